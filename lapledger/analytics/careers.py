@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import entries, summed, total_points, wins, with_race
 from lapledger.operators.ordering import run_label
 from lapledger.schemas import LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def driver_career_summary(tables: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.values import sum_or_zero
 from lapledger.schemas import LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def with_race(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:

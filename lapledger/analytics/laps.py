@@ -12,7 +12,7 @@ from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import exact_quantiles, run_label
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 

@@ -7,7 +7,7 @@ from lapledger.analytics.common import laps_with_stops, with_race
 from lapledger.operators.ordering import exact_quantiles, with_rank
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def pit_stop_ranking(tables: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from lapledger.functions.parsing import duration_ms
 from lapledger.functions.values import percentage
 from lapledger.operators.ordering import has_crowded_group, over_tally
 from lapledger.schemas import CAR
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 _SESSIONS = ("q1", "q2", "q3")
 

@@ -8,7 +8,7 @@ from lapledger.operators.frames import records_frame, union_all
 from lapledger.operators.ordering import has_crowded_group, over_tally
 from lapledger.runtime import Scratch, materialize
 from lapledger.schemas import CAR
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 START_RATING = 1500.0
 RATING_SCALE = 400.0

@@ -7,7 +7,7 @@ from lapledger.analytics.common import entries, summed, total_points, wins, with
 from lapledger.functions.values import percentage
 from lapledger.operators.ordering import with_rank
 from lapledger.runtime import materialize
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def season_driver_ranking(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from lapledger.functions.text import same_name
 from lapledger.operators.frames import union_all
 from lapledger.operators.graph import connected_components
 from lapledger.runtime import Scratch, materialize
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 _GARAGE = ["raceid", "constructorid"]
 

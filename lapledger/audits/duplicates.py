@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lapledger.operators.similarity import similar_spellings
 from lapledger.runtime import materialize
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def duplicate_driver_candidates(tables: Tables, max_edits: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from lapledger.analytics.common import total_points, wins, with_race
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import stack_tables
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 # Sums of points that differ by no more than this are equal.
 POINTS_TOLERANCE = 0.001

@@ -13,7 +13,7 @@ from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import join_null_safe
 from lapledger.runtime import materialize, write_measured
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 TIMING_FAULTS = ("no_time", "conflicting_times", "too_fast", "missed_crossing", "too_slow")
 

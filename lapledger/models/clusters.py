@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapledger.models.training import feature_vector
 from lapledger.runtime import write_measured
 from lapledger.sources import files
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 _MEASURES = ("mean_grid", "mean_order", "classified_share")
 _MIN_RESULTS = 5
@@ -37,15 +37,15 @@ def cluster_driver_profiles(tables: Tables, model_dir: str, clusters: int = 5, s
         **{f"{name}_mean": F.avg(name) for name in _MEASURES},
         **{f"{name}_deviation": F.stddev_pop(name) for name in _MEASURES},
     )
-    if not measured["rows"]:
-        return profiles.withColumn("cluster", F.lit(0))
-
-    def standardised(name: str) -> str:
-        mean, deviation = measured[f"{name}_mean"], measured[f"{name}_deviation"]
-        return f"({name} - {mean!r}D) / {deviation!r}D" if deviation > _NO_SPREAD else "0"
-
-    points = profiles.withColumn("features", feature_vector({name: standardised(name) for name in _MEASURES}))
-    model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(points)
-    centres = [dict(zip(_MEASURES, centre.tolist(), strict=True)) for centre in model.clusterCenters()]
-    files.create_text(points.sparkSession, f"{model_dir}/clusters.json", json.dumps({"scaling": measured, "centres": centres}))
-    return model.transform(points).drop("features")
+    varying = [name for name in _MEASURES if (measured[f"{name}_deviation"] or 0) > _NO_SPREAD]
+    scaled = {name: f"({name} - {measured[name + '_mean']}D) / {measured[name + '_deviation']}D" for name in varying}
+
+    centres, clustered = [{}], profiles.withColumn("cluster", F.lit(0))
+    if varying:
+        points = profiles.withColumn("features", feature_vector(scaled))
+        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(points)
+        centres = [dict(zip(varying, centre.tolist(), strict=True)) for centre in model.clusterCenters()]
+        clustered = model.transform(points).drop("features")
+    saved = json.dumps({"scaling": measured, "centres": centres})
+    files.create_text(profiles.sparkSession, f"{model_dir}/clusters.json", saved)
+    return clustered

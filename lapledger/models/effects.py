@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.runtime import Scratch, materialize
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def driver_and_team_effects(tables: Tables, penalty: float = 10.0, tolerance: float = 0.002) -> DataFrame:

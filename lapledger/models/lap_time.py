@@ -8,7 +8,7 @@ from lapledger.analytics.common import laps_with_stops, with_race
 from lapledger.models.training import FIRST_TEST_YEAR, Forecast, feature_vector, linear_score, publish_forecast
 from lapledger.runtime import Scratch
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 # No forecast foresees a suspended race, so a single lap's error counts as at most this.
 MAX_ERROR_MS = 30_000

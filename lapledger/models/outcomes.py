@@ -11,7 +11,7 @@ from lapledger.models.training import FIRST_TEST_YEAR, Forecast, feature_vector,
 from lapledger.operators.frames import join_null_safe
 from lapledger.runtime import Scratch
 from lapledger.schemas import CAR
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 # A record counts as if it began with this many average results, so a short one says little.
 _PRIOR_RESULTS = 10

@@ -10,7 +10,7 @@ from lapledger.operators.cleaning import text_columns
 from lapledger.operators.frames import stack_tables, union_all
 from lapledger.operators.profiling import per_column
 from lapledger.schemas import MAX_TEXT_LENGTH, OPERATIONAL, PARENT_TABLES, TableSpec
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def has_null(columns: Sequence[str]) -> Column:

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators.frames import records_frame
-from lapledger.plans import publishing, quarantine
+from lapledger.schemas import TableSpec
+from lapledger.plans import loading, publishing, quarantine
 from lapledger.plans.registration import register_sign_ups
 from lapledger.runtime import fresh_folder
 from lapledger.sources.archive import cleaned_tables, raw_tables, typed_tables
 from lapledger.sources.store import TableStore
 
+TEAM_SEASONS = TableSpec.of(
+    "team_seasons", "year int, constructorid bigint, entries bigint, total_points double", "year", "constructorid"
+)
+
+TEAM_SEASONS_STATEMENT = """
+    SELECT year, constructorid, count(*) AS entries, sum(points) AS total_points
+    FROM results JOIN races USING (raceid)
+    WHERE year IS NOT NULL AND constructorid IS NOT NULL
+    GROUP BY year, constructorid
+"""
+
 
 def load_with_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the operational tables row by row, and count per table the rows stored and those set aside."""
@@ -27,6 +39,15 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publishing.describe_published(spark, output_dir)
 
 
+def insert_select(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fill a keyed table of team totals per season from a SQL statement, and return the stored rows."""
+    store = TableStore(spark, store_dir or fresh_folder(spark))
+    result = loading.insert_select(store, TEAM_SEASONS, typed_tables(spark, data_dir), TEAM_SEASONS_STATEMENT)
+    if result.refusal:
+        raise ValueError(f"{TEAM_SEASONS.name} was not filled: {result.refusal}")
+    return store.read(TEAM_SEASONS.name)
+
+
 def append_if_absent(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sign all drivers up to the register, and tell for each whether it was accepted."""
     store = TableStore(spark, store_dir or fresh_folder(spark))

@@ -1,22 +1,35 @@
 """A caller's own SQL over the tables."""
 
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources.archive import Tables
+from lapledger.schemas import OPERATIONAL
+from lapledger.sources.tables import Tables
 
 
 def run_sql(
-    spark: SparkSession, tables: Tables, names: Iterable[str], statement: str, values: Mapping[str, Any]
+    spark: SparkSession,
+    tables: Tables,
+    statement: str,
+    values: Mapping[str, Any],
+    names: Iterable[str] = tuple(OPERATIONAL),
 ) -> DataFrame:
     """Run a query in which the named tables are visible and each ``:marker`` stands for one of ``values``.
 
     Spark binds the values after it has parsed the statement, so they can only ever be data. A marker without a
     value is an error. The tables are visible to this statement alone, and no view is left in the session.
     """
-    used = {name: tables[name] for name in names if name in statement.lower()}
+    words = set(re.findall(r"\w+", statement.lower()))
+    used = {}
+    for name in words.intersection(names):
+        # The word may be a column alias, and then it is no fault that a table of that name is absent.
+        with suppress(AnalysisException, LookupError):
+            used[name] = tables[name]
     if not used:
         return spark.sql(statement, args=dict(values))
     scope = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)

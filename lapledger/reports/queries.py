@@ -95,4 +95,4 @@ def sql_with_params(
 ) -> DataFrame:
     """Entries and points per season and circuit from a statement with bound values, under any label text."""
     values = {"first_year": first_year, "last_year": last_year, "label": label}
-    return run_sql(spark, typed_tables(spark, data_dir), ("results", "races"), CIRCUIT_TOTALS_STATEMENT, values)
+    return run_sql(spark, typed_tables(spark, data_dir), CIRCUIT_TOTALS_STATEMENT, values)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import alphabetical, mentions, same_name
 from lapledger.functions.values import percentage
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def _require(kind: type, **parameters: object) -> None:

@@ -1,40 +1,11 @@
-"""Sets of named tables, and the archive export: a folder with one ``<table>.parquet`` per raw table."""
+"""The archive export: a folder with one ``<table>.parquet`` file or folder per raw table."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lapledger.operators.cleaning import clean, coerce
 from lapledger.schemas import RAW
-
-
-class Tables:
-    """Tables by name, as ``tables["races"]`` or ``tables.races``.
-
-    A table is opened on first use and then kept, so all queries over one ``Tables`` read the same files.
-    """
-
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
-
-    @classmethod
-    def of(cls, **frames: DataFrame) -> "Tables":
-        return cls(frames.__getitem__)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened.setdefault(name, self._open_table(name))
-        return self._opened[name]
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self[name]
-
-    def replacing(self, **frames: DataFrame) -> "Tables":
-        """The same tables, with the given ones swapped in."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+from lapledger.sources.store import TableStore
+from lapledger.sources.tables import Tables
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -49,6 +20,12 @@ def cleaned_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def typed_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The export with the columns and types of the operational tables, but with no constraint enforced."""
+    """The operational tables of a folder: those loaded into it, or else its export in their columns and types.
+
+    No constraint is enforced on an export, so everything that reads these tables allows for orphans and copies.
+    """
+    store = TableStore(spark, data_dir)
+    if store.exists("races"):
+        return store.tables()
     cleaned = cleaned_tables(spark, data_dir)
     return Tables(lambda name: coerce(cleaned[name]))

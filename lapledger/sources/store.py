@@ -25,7 +25,7 @@ from lapledger.operators.frames import records_frame
 from lapledger.runtime import write_measured
 from lapledger.schemas import TableSpec
 from lapledger.sources import files
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 # Up to this many distinct ids are handed to the Parquet reader one by one; more are handed over as a range.
 _MAX_LISTED_IDS = 1000

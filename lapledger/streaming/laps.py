@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapledger.functions.values import pair_order
 from lapledger.runtime import concurrently
 from lapledger.schemas import CAR, LAP, OPERATIONAL, WAREHOUSE, TableSpec
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 from lapledger.sources.store import TableStore
 from lapledger.streaming.feeds import StreamTarget
 from lapledger.warehouse.facts import fact_lap_times

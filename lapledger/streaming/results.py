@@ -12,7 +12,7 @@ from lapledger.analytics.common import entries, total_points, with_race
 from lapledger.functions.text import mentions
 from lapledger.functions.values import percentage
 from lapledger.schemas import TableSpec
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 from lapledger.streaming.feeds import StreamTarget
 
 LEADERBOARD = TableSpec.of(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.values import date_key, seconds
 from lapledger.operators.cleaning import sentinel_cast
 from lapledger.schemas import CAR, LAP
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 
 def fact_race_results(tables: Tables) -> DataFrame:

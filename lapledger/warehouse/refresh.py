@@ -7,7 +7,7 @@ from lapledger.operators.frames import join_null_safe
 from lapledger.operators.integrity import has_null
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, WAREHOUSE, TableSpec
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 from lapledger.sources.store import TableStore, scan_filter
 from lapledger.warehouse.facts import fact_race_results
 

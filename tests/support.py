@@ -1,8 +1,10 @@
 """Helpers shared by the tests: small tables, DuckDB views and row comparison."""
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.operators.cleaning import conform
 from lapledger.operators.frames import records_frame
 from lapledger.schemas import EXPORTED, OPERATIONAL, RAW, TableSpec
-from lapledger.sources.archive import Tables
+from lapledger.sources.tables import Tables
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
@@ -22,6 +24,18 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     columns = TableSpec.of("rows", ddl).columns
     return records_frame(spark, [dict(zip(columns, row, strict=True)) for row in rows], ddl)
@@ -59,6 +73,22 @@ def write_archive(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def write_raw_csv(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """One raw CSV file per table, written without Spark."""
+    folder.mkdir(exist_ok=True)
+    for name in {*EXPORTED, *tables}:
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, RAW[name].columns, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(tables.get(name, ()))
+    return str(folder)
+
+
+def text_in(folder: Path) -> str:
+    """What Spark wrote to a folder, in the order of its file names."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in EXPORTED:
