@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.values import sum_or_zero
+from lapledger.operators.skew import colocate
 from lapledger.schemas import LAP
 from lapledger.sources.tables import Tables
 
@@ -13,11 +14,6 @@ def with_race(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     return rows.join(tables.races.select("raceid", *columns).dropna(), "raceid")
 
 
-def timed_laps(tables: Tables) -> DataFrame:
-    """Each lap that has a positive time, once. Copies collapse before the shuffle, however many there are."""
-    return tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds").distinct()
-
-
 def laps_with_stops(tables: Tables) -> DataFrame:
     """One row per lap that has a positive time or a pit stop, with its ``milliseconds`` and whether it ``pitted``.
 
@@ -25,7 +21,11 @@ def laps_with_stops(tables: Tables) -> DataFrame:
     """
     laps = tables.lap_times.filter("milliseconds > 0").selectExpr(*LAP, "milliseconds", "false AS pitted")
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(*LAP, "NULL AS milliseconds", "true AS pitted")
-    return laps.union(stops).groupBy(LAP).agg(F.expr("max(milliseconds) AS milliseconds"), F.expr("max(pitted) AS pitted"))
+    return (
+        colocate(laps.union(stops), ["raceid"])
+        .groupBy(LAP)
+        .agg(F.expr("max(milliseconds) AS milliseconds"), F.expr("max(pitted) AS pitted"))
+    )
 
 
 def entries() -> Column:

@@ -1,15 +1,16 @@
 """Races lap by lap, and pace across races.
 
-Laps are the largest table, and one driver can hold a large share of it. A window here spans the distinct laps of
-one car in one race, or the cars on one lap. Anything wider is first reduced by an aggregate.
+Laps are the largest table, and one driver can hold a large share of it. Work within a race takes one shuffle,
+unless a race turns out too large for a task. Work across races starts from an aggregate.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.analytics.common import timed_laps, with_race
+from lapledger.analytics.common import with_race
 from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import exact_quantiles, run_label
+from lapledger.operators.skew import has_crowded_group, join_summary
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -17,26 +18,62 @@ from lapledger.sources.tables import Tables
 _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 
 
+def _timed_laps(tables: Tables) -> tuple[DataFrame, bool]:
+    """Each lap that has a positive time, once, and whether a race is crowded. If none is, races lie together."""
+    laps = tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")
+    crowded = has_crowded_group(tables.lap_times, ["raceid"])
+    return (laps if crowded else laps.repartition("raceid")).distinct(), crowded
+
+
 def lap_gaps(tables: Tables) -> DataFrame:
     """Each lap's elapsed time and its gaps to the leader and to the car ahead, from the lap times alone.
 
     A car's elapsed time is unknown after a missing lap, so its later laps are left out.
     """
+    laps, crowded = _timed_laps(tables)
     own_laps = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
-    on_the_road = Window.partitionBy("raceid", "lap").orderBy("elapsed_ms", "driverid")
-    elapsed = F.col("elapsed_ms")
-    return (
-        timed_laps(tables)
-        .filter("lap >= 1")
+    crossings = (
+        laps.filter("lap >= 1")
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
-        .select(
-            *LAP,
-            "elapsed_ms",
-            (elapsed - F.min(elapsed).over(on_the_road)).alias("gap_to_leader_ms"),
-            F.lag("driverid").over(on_the_road).alias("ahead_driverid"),
-            (elapsed - F.lag(elapsed).over(on_the_road)).alias("gap_ahead_ms"),
-        )
+        .select(*LAP, "elapsed_ms")
+    )
+    ordered = _in_road_order_by_second(crossings) if crowded else _in_road_order(crossings, ["raceid", "lap"])
+    return ordered.selectExpr(
+        *LAP,
+        "elapsed_ms",
+        "elapsed_ms - leader_ms AS gap_to_leader_ms",
+        "ahead_driverid",
+        "elapsed_ms - ahead_ms AS gap_ahead_ms",
+    )
+
+
+def _in_road_order(crossings: DataFrame, group: list[str]) -> DataFrame:
+    """Add the first elapsed time of each group, and the car just before each one."""
+    road = Window.partitionBy(group).orderBy("elapsed_ms", "driverid")
+    return crossings.withColumns(
+        {
+            "leader_ms": F.min("elapsed_ms").over(road.rowsBetween(Window.unboundedPreceding, 0)),
+            "ahead_ms": F.lag("elapsed_ms").over(road),
+            "ahead_driverid": F.lag("driverid").over(road),
+        }
+    )
+
+
+def _in_road_order_by_second(crossings: DataFrame) -> DataFrame:
+    """``_in_road_order`` for laps with very many cars. Each second is sorted alone and chained to the one before."""
+    second = ["raceid", "lap", "second"]
+    sliced = materialize(_in_road_order(crossings.withColumn("second", F.expr("elapsed_ms div 1000")), second))
+    in_turn = Window.partitionBy("raceid", "lap").orderBy("second")
+    handovers = sliced.groupBy(second).agg(
+        F.min(F.min("elapsed_ms")).over(in_turn).alias("leader_ms"),
+        F.lag(F.max(F.struct("elapsed_ms", "driverid"))).over(in_turn).alias("before"),
+    )
+    return join_summary(sliced.drop("leader_ms"), handovers, second).withColumns(
+        {
+            "ahead_ms": F.coalesce("ahead_ms", "before.elapsed_ms"),
+            "ahead_driverid": F.coalesce("ahead_driverid", "before.driverid"),
+        }
     )
 
 
@@ -57,12 +94,11 @@ def race_lead_spells(tables: Tables) -> DataFrame:
 
 def driver_season_pace(tables: Tables) -> DataFrame:
     """Each driver's best and exact median lap per season, as a ratio to the median lap of the same race."""
-    laps = timed_laps(tables)
+    laps, crowded = _timed_laps(tables)
     medians = with_race(laps.groupBy("raceid").agg(F.median("milliseconds").alias("median_ms")), tables, "year")
+    compared = join_summary(laps, medians, ["raceid"]) if crowded else laps.join(medians, "raceid")
     season = ["year", "driverid"]
-    ratios = materialize(
-        laps.join(medians, "raceid").selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio")
-    )
+    ratios = materialize(compared.selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio"))
     totals = ratios.groupBy(season).agg(
         F.count_distinct("raceid").alias("races"), F.count("*").alias("laps"), F.min("ratio").alias("best_ratio")
     )

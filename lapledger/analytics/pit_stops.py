@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import laps_with_stops, with_race
 from lapledger.operators.ordering import exact_quantiles, with_rank
+from lapledger.operators.skew import join_summary
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -16,7 +17,7 @@ def pit_stop_ranking(tables: Tables) -> DataFrame:
     A stop belongs to the team of its car's first result. Rows that were sent twice count once.
     """
     teams = tables.results.groupBy(CAR).agg(F.min_by("constructorid", "resultid").alias("constructorid")).dropna()
-    stops = tables.pit_stops.filter("milliseconds > 0").distinct().join(teams, CAR)
+    stops = join_summary(tables.pit_stops.filter("milliseconds > 0").distinct(), teams, CAR)
     season = ["year", "constructorid"]
     durations = materialize(with_race(stops, tables, "year").groupBy(*season, "milliseconds").count())
     totals = durations.groupBy(season).agg(F.sum("count").alias("stops"), F.min("milliseconds").alias("best_ms"))

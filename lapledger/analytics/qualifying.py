@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import with_race
 from lapledger.functions.parsing import duration_ms
 from lapledger.functions.values import percentage
-from lapledger.operators.ordering import has_crowded_group, over_tally
+from lapledger.operators.skew import has_crowded_group, over_tally
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
 

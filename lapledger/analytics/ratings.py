@@ -1,12 +1,12 @@
 """Driver strength from who finished ahead of whom. Neither method builds a row per pair of drivers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
 from lapledger.operators.frames import records_frame, union_all
-from lapledger.operators.ordering import has_crowded_group, over_tally
-from lapledger.runtime import Scratch, materialize
+from lapledger.operators.skew import has_crowded_group, join_summary, over_tally
+from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
 
@@ -14,56 +14,63 @@ START_RATING = 1500.0
 RATING_SCALE = 400.0
 SEASON_STEP = 200.0
 
-# A race's field is cut into heats of about this many drivers, to bound the lists that a task holds.
+# A larger field is cut into heats of about this many drivers, to bound the lists that a task holds.
 _HEAT_SIZE = 1000
 
 _RATING_COLUMNS = "year int, driverid bigint, duels bigint, rating_before double, rating_after double"
 
+# A driver's score minus the expected score, summed over a field. A duel with oneself adds exactly nothing.
+_SURPLUS = f"""aggregate(field, 0D, (total, rival) -> total
+    + (1 + sign(rival.place - place)) / 2
+    - 1 / (1 + pow(10, (rival.rating - rating) / {RATING_SCALE}D)))"""
 
-def _places(tables: Tables) -> DataFrame:
+
+def _places(results: DataFrame) -> DataFrame:
     """Each driver's best ``place`` in each race."""
-    placed = tables.results.dropna(subset=[*CAR, "positionorder"])
+    placed = results.dropna(subset=[*CAR, "positionorder"])
     return placed.groupBy(CAR).agg(F.expr("bigint(min(positionorder)) AS place"))
 
 
 def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over defeats: a driver's score is shared out among everyone who ever finished ahead of them.
 
-    What a driver receives in a race is the sum of the shares of all cars behind, a running total down the order.
+    What a driver receives in a race is the sum of the shares of all cars behind, a running total up the order.
     The score of those who were never beaten is spread over everybody. Scores add up to 1.
     """
-    by_place = Window.partitionBy("raceid").orderBy(F.desc("place"))
-    behind = by_place.rangeBetween(Window.unboundedPreceding, -1)
-    ahead = Window.partitionBy("raceid").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
-
-    with Scratch(tables.results.sparkSession) as scratch:
-        places = scratch.save(_places(tables))
-        crowded = has_crowded_group(places, ["raceid"])
-
-        def total_over(rows: DataFrame, weight: str, frame) -> DataFrame:
-            windowed = {"total": F.coalesce(F.sum(weight).over(frame), F.lit(0))}
-            return over_tally(rows, ["raceid", "place"], weight, windowed) if crowded else rows.withColumns(windowed)
-
-        records = total_over(places.withColumn("cars", F.lit(1)), "cars", ahead).groupBy("driverid")
-        drivers, measured = scratch.save_measured(
-            records.agg(F.expr("count(*) AS races"), F.expr("sum(total) AS defeats")),
+    crowded = has_crowded_group(tables.results.dropna(subset=["raceid"]), ["raceid"])
+
+    def total_before(order: Column) -> dict[str, Column]:
+        before = Window.partitionBy("raceid").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return {"total": F.coalesce(F.sum("weight").over(before), F.lit(0))}
+
+    def within_races(rows: DataFrame, total: dict[str, Column]) -> DataFrame:
+        return over_tally(rows, ["raceid", "place"], "weight", total) if crowded else rows.withColumns(total)
+
+    ahead, behind = total_before(F.asc("place")), total_before(F.desc("place"))
+    results = tables.results if crowded else tables.results.repartition("raceid")
+    with cached(_places(results)) as places, Scratch(results.sparkSession) as scratch:
+        drivers, measured = checkpoint_measured(
+            within_races(places.withColumn("weight", F.lit(1)), ahead)
+            .groupBy("driverid")
+            .agg(F.expr("count(*) AS races"), F.expr("sum(total) AS defeats")),
             unbeaten=F.expr("count_if(defeats = 0)"),
         )
-        field_size = max(measured["rows"], 1)
-        scores = drivers.withColumn("score", F.lit(1 / field_size))
-        unbeaten_score = measured["unbeaten"] / field_size
+        driver_count = max(measured["rows"], 1)
+        scores = drivers.withColumn("score", F.lit(1 / driver_count))
+        unbeaten_score = measured["unbeaten"] / driver_count
 
         for _ in range(iterations):
-            shares = places.join(scores.selectExpr("*", "try_divide(score, defeats) AS share"), "driverid")
-            base = (1 - damping + damping * unbeaten_score) / field_size
-            scores, measured = scratch.save_measured(
-                total_over(shares, "share", behind)
-                .groupBy("driverid", "races", "defeats")
-                .agg(F.expr(f"{base!r}D + {damping!r}D * sum(total) AS score")),
-                unbeaten=F.expr("sum(if(defeats = 0, score, 0))"),
+            shares = scores.selectExpr(*drivers.columns, "try_divide(score, defeats) AS weight")
+            offered = places.join(broadcast_if_small(shares, driver_count), "driverid")
+            base = (1 - damping + damping * unbeaten_score) / driver_count
+            scores, measured = checkpoint_measured(
+                within_races(scratch.save(offered) if crowded else offered, behind)
+                .groupBy(drivers.columns)
+                .agg(F.expr(f"{base}D + {damping}D * sum(total) AS score")),
+                unbeaten=F.expr("coalesce(sum(if(defeats = 0, score, 0)), 0)"),
             )
-            unbeaten_score = measured["unbeaten"] or 0.0
-        return materialize(scores.drop("defeats"))
+            unbeaten_score = measured["unbeaten"]
+    return scores.drop("defeats")
 
 
 def driver_season_ratings(tables: Tables) -> DataFrame:
@@ -73,43 +80,56 @@ def driver_season_ratings(tables: Tables) -> DataFrame:
     by season first, so every step reads only its own.
     """
     spark = tables.results.sparkSession
-    places = with_race(_places(tables), tables, "year")
-    fields = places.groupBy("raceid").agg(F.expr("count(*) - 1 AS rivals")).filter("rivals > 0")
-    entries = places.join(fields, "raceid").withColumn(
-        "heat", F.expr(f"pmod(xxhash64(driverid), ceil(rivals / {_HEAT_SIZE}))")
+    places = _places(tables.results)
+    fields = with_race(places.groupBy("raceid").count().filter("count > 1"), tables, "year")
+    entries = join_summary(places, fields, ["raceid"]).selectExpr(
+        *places.columns, f"pmod(xxhash64(driverid), ceil(count / {_HEAT_SIZE})) AS heat", "year"
     )
 
+    ratings, rated_drivers = records_frame(spark, [], _RATING_COLUMNS), 0
+    seasons = [ratings]
     with Scratch(spark) as scratch:
-        path = scratch.new_path()
-        entries.hint("rebalance", "year").write.partitionBy("year").parquet(path)
-        entries = spark.read.schema(entries.schema).parquet(path)
-        years = sorted(row.year for row in entries.select("year").distinct().collect())
-
-        latest = records_frame(spark, [], _RATING_COLUMNS)
-        seasons = [latest]
-        for year in years:
-            latest = scratch.save(_after_season(latest, entries.filter(f"year = {year}")))
-            seasons.append(latest.filter(f"year = {year}"))
-        return materialize(union_all(seasons))
-
-
-def _after_season(latest: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every driver's latest rating line once one more season has been driven."""
-    rated = entries.join(latest.select("driverid", "rating_after"), "driverid", "left").selectExpr(
-        *entries.columns, f"coalesce(rating_after, {START_RATING}D) AS rating"
+        entries, found = scratch.save_measured(
+            entries.hint("rebalance", "year"), ["year"], years=F.collect_set("year"), last_heat=F.max("heat")
+        )
+        for year in sorted(found["years"]):
+            known = ratings.selectExpr("driverid", "rating_after AS rating")
+            starters = entries.filter(f"year = {year}").join(broadcast_if_small(known, rated_drivers), "driverid", "left")
+            starters = starters.fillna({"rating": START_RATING})
+            opposed = _against_heats(scratch.save(starters)) if found["last_heat"] else _against_field(starters)
+            ratings, measured = checkpoint_measured(_after_season(known, opposed))
+            rated_drivers = measured["rows"]
+            seasons.append(ratings)
+    return union_all(seasons).filter("duels > 0")
+
+
+def _against_field(starters: DataFrame) -> DataFrame:
+    """Each starter with the places and ratings of the race's whole ``field``, and the number of ``duels``."""
+    return starters.selectExpr("*", "collect_list(struct(place, rating)) OVER (PARTITION BY raceid) AS field").selectExpr(
+        "*", "size(field) - 1 AS duels"
     )
-    heats = rated.groupBy("raceid", "heat").agg(F.expr("collect_list(struct(place, rating)) AS field"))
-    # The field includes the driver, whose duel with themselves is an expected draw and adds nothing.
-    surplus = f"""aggregate(field, 0D, (total, rival) -> total
-        + (1 + sign(rival.place - place)) / 2
-        - 1 / (1 + pow(10, (rival.rating - rating) / {RATING_SCALE}D)))"""
-    driven = (
-        rated.join(heats.drop("heat"), "raceid")
-        .selectExpr("year", "driverid", "rating", "size(field) AS met", "raceid", "rivals", f"{surplus} AS surplus")
-        .groupBy("year", "driverid", "rating")
-        .agg(F.expr("bigint(round(sum(met * rivals / (rivals + 1)))) AS duels"), F.expr("sum(surplus) AS surplus"))
+
+
+def _against_heats(starters: DataFrame) -> DataFrame:
+    """Like ``_against_field``, with one row per starter and heat of the race."""
+    heats = starters.groupBy("raceid", F.expr("heat AS rival_heat")).agg(
+        F.expr("collect_list(struct(place, rating)) AS field")
+    )
+    return starters.join(heats, "raceid").selectExpr("*", "size(field) - int(heat = rival_heat) AS duels")
+
+
+def _after_season(known: DataFrame, opposed: DataFrame) -> DataFrame:
+    """Everybody's rating after one more season. Those who sat it out keep theirs, and have no year or duels."""
+    return (
+        opposed.selectExpr("driverid", "rating", "year", "duels", f"{_SURPLUS} AS surplus")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("driverid", "rating")
+        .agg(F.expr("max(year) AS year"), F.expr("sum(duels) AS duels"), F.expr("sum(surplus) AS surplus"))
         .selectExpr(
-            "year", "driverid", "duels", "rating AS rating_before", f"rating + {SEASON_STEP}D * surplus / duels AS rating_after"
+            "year",
+            "driverid",
+            "duels",
+            "rating AS rating_before",
+            f"rating + coalesce({SEASON_STEP}D * surplus / duels, 0) AS rating_after",
         )
     )
-    return driven.unionByName(latest.join(entries, "driverid", "anti"))

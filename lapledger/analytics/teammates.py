@@ -1,14 +1,13 @@
 """Teammates: drivers who have a result for the same team in the same race."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import same_name
 from lapledger.operators.frames import union_all
 from lapledger.operators.graph import connected_components
-from lapledger.runtime import Scratch, materialize
+from lapledger.operators.skew import join_summary
+from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured, materialize
 from lapledger.sources.tables import Tables
 
 _GARAGE = ["raceid", "constructorid"]
@@ -64,19 +63,24 @@ def teammate_distance(tables: Tables, forename: str, surname: str) -> DataFrame:
     and goes from drivers to their crews and back, so its cost follows the number of seats, not of pairs.
     """
     named = tables.drivers.filter(same_name("forename", forename) & same_name("surname", surname))
-    with Scratch(named.sparkSession) as scratch:
-        crews = scratch.save(_crews(tables).select("crew", "driverid"))
-        levels = [named.selectExpr("driverid", "0 AS distance", "bigint(NULL) AS via_driverid")]
-        for distance in count(1):
-            entered = crews.join(levels[-1], "driverid", "semi").groupBy("crew").agg(F.expr("min(driverid) AS via"))
-            # A teammate of the last level who is not new lies on that level or on the one before it.
-            reached = crews.join(entered, "crew").join(union_all(levels[-2:]), "driverid", "anti")
-            level, measured = scratch.save_measured(
-                reached.groupBy("driverid").agg(F.expr(f"{distance} AS distance"), F.expr("min(via) AS via_driverid"))
+    frontier, found = checkpoint_measured(
+        named.selectExpr("driverid", "0 AS distance", "bigint(NULL) AS via_driverid")
+    )
+    levels = [frontier]
+    nearest = F.expr("min(distance) AS distance")
+    with cached(_crews(tables).select("crew", "driverid")) as crews:
+        while found["rows"]:
+            entered = (
+                crews.join(broadcast_if_small(frontier, found["rows"]), "driverid")
+                .groupBy("crew")
+                .agg(F.expr("min(distance) + 1 AS distance"), F.expr("min(driverid) AS via_driverid"))
             )
-            if not measured["rows"]:
-                return materialize(union_all(levels))
-            levels.append(level)
+            # A teammate of the frontier who is not new lies on the frontier or on the level before it.
+            met = union_all([join_summary(crews, entered, ["crew"]).drop("crew"), *levels[-2:]])
+            closest = met.groupBy("driverid").agg(nearest, F.expr("min(via_driverid) AS via_driverid"))
+            frontier, found = checkpoint_measured(closest.filter(f"distance = {len(levels)}"))
+            levels.append(frontier)
+    return union_all(levels)
 
 
 def _crews(tables: Tables) -> DataFrame:
@@ -91,14 +95,14 @@ def _crews(tables: Tables) -> DataFrame:
         .filter("size > 1")
     )
     crew = "struct(size, if(size = 2, first, raceid) AS a, if(size = 2, last, constructorid) AS b) AS crew"
-    return seats.join(shared, _GARAGE).selectExpr(crew, "first", "driverid").distinct()
+    return join_summary(seats, shared, _GARAGE).selectExpr(crew, "first", "driverid").distinct()
 
 
 def _teammate_counts(crews: DataFrame) -> DataFrame:
     """Distinct teammates per driver: all of the driver's largest crew, which is never spelt out, plus the rest."""
     largest = crews.groupBy("driverid").agg(F.max("crew").alias("largest"))
     elsewhere = (
-        crews.join(largest, "driverid")
+        join_summary(crews, largest, ["driverid"])
         .filter("crew != largest")
         .join(crews.selectExpr("crew", "driverid AS mate"), "crew")
         .join(crews.selectExpr("crew AS largest", "driverid AS mate"), ["largest", "mate"], "anti")

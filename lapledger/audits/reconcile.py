@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import total_points, wins, with_race
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import stack_tables
+from lapledger.operators.skew import colocate
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -34,8 +35,9 @@ def reconcile_driver_standings(tables: Tables) -> DataFrame:
             F.sum("wins").over(so_far).alias("expected_wins"),
         )
     )
+    # The null-safe comparison lets Spark split a hot driver's seasons, as in join_summary.
     holds = F.expr(
-        "driverid = scorer AND year = scored_in AND round >= from_round AND coalesce(round < until_round, true)"
+        "driverid <=> scorer AND year = scored_in AND round >= from_round AND coalesce(round < until_round, true)"
     )
     agrees = F.expr(f"abs(points - expected_points) <= {POINTS_TOLERANCE} AND wins = expected_wins")
     return (
@@ -76,7 +78,7 @@ def reconcile_constructor_points(tables: Tables) -> DataFrame:
 def reconcile_laps_with_results(tables: Tables) -> DataFrame:
     """A verdict for every timed car on whether its laps add up to the laps and race time of its first result."""
     recorded = (
-        tables.lap_times.select(*LAP, "milliseconds")
+        colocate(tables.lap_times.select(*LAP, "milliseconds"), CAR)
         .distinct()
         .groupBy(CAR)
         .agg(

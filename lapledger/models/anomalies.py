@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import join_null_safe
+from lapledger.operators.skew import colocate
 from lapledger.runtime import materialize, write_measured
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -26,7 +27,7 @@ _MIN_SCATTER = 0.005
 _KIND = """
     CASE
         WHEN coalesce(milliseconds, 0) <= 0 THEN 'no_time'
-        WHEN text_ms != milliseconds THEN 'conflicting_times'
+        WHEN text_differs THEN 'conflicting_times'
         WHEN ln(milliseconds / least(expected_ms, usual_ms)) < -12 * scatter THEN 'too_fast'
         WHEN pitted AND (pit_ms IS NULL OR ratio < 1.8) THEN 'pit_lap'
         WHEN ratio < 1.8 AND expected_ms > 3 * usual_ms THEN 'suspension'
@@ -34,7 +35,7 @@ _KIND = """
         WHEN ratio BETWEEN 1.8 AND 3.2 AND abs(ratio / round(ratio) - 1) < 4 * scatter THEN 'missed_crossing'
         WHEN ratio >= 1.8 AND witnessed AND kept_place THEN 'too_slow'
         WHEN ratio > 3 AND NOT witnessed THEN 'suspension'
-        WHEN ratio > 1.25 AND NOT witnessed AND neighbour_ratio > 1.25 THEN 'slow_period'
+        WHEN ratio > 1.25 AND NOT witnessed AND beside_slow_lap THEN 'slow_period'
         WHEN (milliseconds - expected_ms) / stop_ms BETWEEN 0.75 AND 1.4 THEN 'unrecorded_stop'
         WHEN score > 6 AND (witnessed OR lap > 1) THEN 'driver_error'
         ELSE 'normal'
@@ -72,57 +73,59 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     )
 
 
-def _with_expectation(tables: Tables) -> DataFrame:
-    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that."""
-    stops = tables.pit_stops.groupBy(LAP).agg(
-        F.expr("true AS pitted"), F.expr("max(if(milliseconds > 0, milliseconds, NULL)) AS pit_ms")
+def _laps_with_pit_times(tables: Tables) -> DataFrame:
+    """Each lap once, with the time its text states and its pit stop if it had one."""
+    laps = tables.lap_times.select(
+        *LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"), F.lit(False).alias("pitted")
     )
-    laps = materialize(
-        tables.lap_times.select(*LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"))
-        .dropDuplicates(LAP)
-        .join(stops, LAP, "left")
-        .fillna({"pitted": False})
-    ).withColumn("clean_ms", F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)"))
-
-    field = (
-        laps.groupBy("raceid", "lap")
-        .agg(
-            F.expr("percentile_approx(clean_ms, 0.5, 200) AS field_ms"),
-            F.expr(f"count(clean_ms) >= {_QUORUM} AS witnessed"),
-            F.expr("max(position) AS last_place"),
-        )
-        .withColumn("race_ms", F.median("field_ms").over(Window.partitionBy("raceid")))
-        .withColumn("field_ms", F.expr("if(witnessed, field_ms, race_ms)"))
-        .join(tables.races.select("raceid", "circuitid"), "raceid", "left")
+    stops = tables.pit_stops.dropna(subset=LAP).selectExpr(
+        *LAP, "true AS pitted", "if(milliseconds > 0, milliseconds, NULL) AS pit_ms"
     )
+    both = colocate(laps.unionByName(stops, allowMissingColumns=True), ["raceid"])
+    merged = [F.expr(f"max({column}) AS {column}") for column in both.columns if column not in LAP]
+    return both.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
 
-    in_order = Window.partitionBy(*CAR).orderBy("lap")
-    whole_race = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    relative = F.col("relative")
-    return (
-        laps.join(field, ["raceid", "lap"])
-        .withColumn("relative", F.expr("clean_ms / field_ms"))
+
+def _with_expectation(tables: Tables) -> DataFrame:
+    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
+
+    A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
+    """
+    field = Window.partitionBy("raceid", "lap")
+    car = Window.partitionBy(*CAR)
+    in_order = car.orderBy("lap")
+    laps = (
+        _laps_with_pit_times(tables)
+        .withColumn("clean_ms", F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)"))
         .withColumns(
             {
-                "car_factor": F.when(
-                    F.count(relative).over(whole_race) >= _QUORUM, F.median(relative).over(Window.partitionBy(*CAR))
-                ).otherwise(1.0),
-                "neighbour_ratio": F.greatest(F.lag(relative).over(in_order), F.lead(relative).over(in_order)),
-                "previous_place": F.lag("position").over(in_order),
+                "field_ms": F.median("clean_ms").over(field),
+                "witnessed": F.count("clean_ms").over(field) >= _QUORUM,
+                "last_place": F.max("position").over(field),
             }
         )
-        .selectExpr(
-            *LAP,
-            "circuitid",
-            "milliseconds",
-            "text_ms",
-            "pitted",
-            "pit_ms",
-            "witnessed",
-            "neighbour_ratio",
-            "position <= previous_place AND position < last_place AS kept_place",
-            "race_ms * car_factor AS usual_ms",
-            "field_ms * car_factor AS expected_ms",
-            "(double(milliseconds) - coalesce(pit_ms, 0)) / (field_ms * car_factor) AS ratio",
+        .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
+        .withColumns(
+            {
+                "neighbour_ms": F.greatest(F.lag("clean_ms").over(in_order), F.lead("clean_ms").over(in_order)),
+                "previous_place": F.lag("position").over(in_order),
+                "usual_ms": F.percentile("clean_ms", 0.25).over(car),
+                "car_factor": F.when(F.count("relative").over(car) >= _QUORUM, F.median("relative").over(car)),
+            }
         )
+        .withColumn("expected_ms", F.expr("if(witnessed, field_ms * coalesce(car_factor, 1), usual_ms)"))
+    )
+    return laps.join(tables.races.select("raceid", "circuitid"), "raceid", "left").selectExpr(
+        *LAP,
+        "circuitid",
+        "milliseconds",
+        "pitted",
+        "pit_ms",
+        "witnessed",
+        "usual_ms",
+        "expected_ms",
+        "text_ms != milliseconds AS text_differs",
+        "neighbour_ms > 1.25 * usual_ms AS beside_slow_lap",
+        "position <= previous_place AND position < last_place AS kept_place",
+        "(double(milliseconds) - coalesce(pit_ms, 0)) / expected_ms AS ratio",
     )

@@ -3,47 +3,72 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.runtime import Scratch, materialize
+from lapledger.runtime import broadcast_if_small, checkpoint_measured
 from lapledger.sources.tables import Tables
 
+_PARTY = ["is_team", "entity_id"]
+_STATE = ("entries", "effect", "residual", "direction")
+
 
 def driver_and_team_effects(tables: Tables, penalty: float = 10.0, tolerance: float = 0.002) -> DataFrame:
     """One ``effect`` per driver and per team, in places behind the average, by ridge regression.
 
-    There is one unknown for every driver and team, too many to gather in one place. The fit therefore stays in
-    tables and alternates: the best team effects given the drivers', then the reverse, until no driver's effect
-    moves by more than ``tolerance``. Each step reads one row per driver and team pair, not the results.
+    There is one unknown for every driver and team, too many to gather in one place. They stay in a table, and
+    the normal equations are solved by preconditioned conjugate gradients, with one join per step on one row per
+    driver and team pair. The fit ends when no effect is more than ``tolerance`` from its best value given the rest.
     """
     used = tables.results.dropna(subset=["driverid", "constructorid", "positionorder"])
-    with Scratch(used.sparkSession) as scratch:
-        pairs, measured = scratch.save_measured(
-            used.groupBy("driverid", "constructorid").agg(
-                F.expr("count(*) AS results"), F.expr("sum(positionorder) AS orders")
-            ),
-            mean=F.expr("sum(orders) / sum(results)"),
-        )
-        best_effect = F.sum(F.col("orders") - F.col("results") * (F.col("other") + (measured["mean"] or 0.0))) / (
-            F.sum("results") + penalty
-        )
-        fitted = [F.expr("sum(results) AS entries"), best_effect.alias("effect")]
-
-        def given(effects: DataFrame, key: str) -> DataFrame:
-            return pairs.join(effects.selectExpr(key, "effect AS other"), key)
-
-        drivers = pairs.withColumn("other", F.lit(0.0)).groupBy("driverid").agg(*fitted)
-        moved = float("inf")
-        while moved > tolerance:
-            teams = given(drivers, "driverid").groupBy("constructorid").agg(*fitted)
-            refitted = given(teams, "constructorid").groupBy("driverid").agg(*fitted)
-            drivers, measured = scratch.save_measured(
-                refitted.join(drivers.selectExpr("driverid", "effect AS before"), "driverid"),
-                moved=F.expr("max(abs(effect - before))"),
-            )
-            moved = measured["moved"] or 0.0
-
-        teams = given(drivers, "driverid").groupBy("constructorid").agg(*fitted)
-        return materialize(
-            drivers.selectExpr("'driver' AS kind", "driverid AS entity_id", "entries", "effect").union(
-                teams.selectExpr("'constructor'", "constructorid", "entries", "effect")
-            )
+    pairs, measured = checkpoint_measured(
+        used.groupBy("driverid", "constructorid").agg(
+            F.expr("count(*) AS results"), F.expr("sum(positionorder) AS orders")
+        ),
+        mean=F.expr("coalesce(sum(orders) / sum(results), 0)"),
+    )
+    links = pairs.selectExpr(
+        "stack(2, false, driverid, constructorid, true, constructorid, driverid) AS (is_team, entity_id, partner)",
+        "results",
+        f"orders - results * {measured['mean']}D AS excess",
+    )
+    parties, measured = checkpoint_measured(
+        links.groupBy(_PARTY).agg(F.expr("sum(results) AS entries"), F.expr("sum(excess) AS residual"))
+    )
+    state = parties.selectExpr("*", "0D AS effect", f"residual / (entries + {penalty}D) AS direction")
+
+    weight = f"(entries + {penalty}D)"
+    figures = {
+        "furthest": F.expr(f"coalesce(max(abs(residual) / {weight}), 0)"),
+        "norm": F.expr(f"sum(residual * residual / {weight})"),
+        "overlap": F.expr(f"sum(residual * response / {weight})"),
+        "response_norm": F.expr(f"sum(response * response / {weight})"),
+        "curvature": F.expr("sum(direction * response)"),
+    }
+    while True:
+        state, measured = checkpoint_measured(_with_response(state, measured["rows"], links, weight), **figures)
+        if measured["furthest"] <= tolerance:
+            return state.selectExpr("if(is_team, 'constructor', 'driver') AS kind", "entity_id", "entries", "effect")
+
+        step = measured["norm"] / measured["curvature"]
+        # The norm after the step follows from the sums at hand, which saves a second pass over the state.
+        next_norm = measured["norm"] - 2 * step * measured["overlap"] + step**2 * measured["response_norm"]
+        residual = f"(residual - {step}D * response)"
+        state = state.selectExpr(
+            *_PARTY,
+            "entries",
+            f"effect + {step}D * direction AS effect",
+            f"{residual} AS residual",
+            f"{residual} / {weight} + {next_norm / measured['norm']}D * direction AS direction",
         )
+
+
+def _with_response(state: DataFrame, parties: int, links: DataFrame, weight: str) -> DataFrame:
+    """Add the ``response``: the product of the normal equations' matrix with the search direction."""
+    directions = broadcast_if_small(state.select(*_PARTY, "direction"), parties)
+    from_partners = links.join(directions, _PARTY).selectExpr(
+        "NOT is_team AS is_team", "partner AS entity_id", "results * direction AS response"
+    )
+    return (
+        state.selectExpr("*", f"{weight} * direction AS response")
+        .unionByName(from_partners, allowMissingColumns=True)
+        .groupBy(_PARTY)
+        .agg(*(F.expr(f"max({column}) AS {column}") for column in _STATE), F.expr("sum(response) AS response"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import laps_with_stops, with_race
 from lapledger.models.training import FIRST_TEST_YEAR, Forecast, feature_vector, linear_score, publish_forecast
-from lapledger.runtime import Scratch
+from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -35,18 +35,17 @@ def predict_lap_time(tables: Tables, model_dir: str, first_test_year: int = FIRS
     because spins and suspensions would otherwise shift every forecast. The error is the mean absolute error, and
     the baseline repeats the previous lap.
     """
-    with Scratch(tables.lap_times.sparkSession) as scratch:
-        earlier = _laps_with_history(tables.replacing(races=tables.races.filter(f"year < {first_test_year}")))
-        uneventful = earlier.filter(f"actual_ms / pace_ms BETWEEN 0.85 AND if(pitted OR {_SLOW}, 1.6, 1.05)")
-        training, measured = scratch.save_measured(
-            uneventful.select(F.expr("double(actual_ms - pace_ms) AS label"), feature_vector(_FEATURES).alias("features"))
-        )
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training) if measured["rows"] else None
+    laps = materialize(_laps_with_history(tables))
+    training = laps.filter(
+        f"year < {first_test_year} AND actual_ms / pace_ms BETWEEN 0.85 AND if(pitted OR {_SLOW}, 1.6, 1.05)"
+    ).select(F.expr("double(actual_ms - pace_ms) AS label"), feature_vector(_FEATURES).alias("features"))
+    model = None if training.isEmpty() else LinearRegression(solver="normal", regParam=1e-3).fit(training)
 
     pace = F.col("pace_ms")
     predicted = F.greatest(pace + (linear_score(_FEATURES, model) if model else 0.0), pace / 2)
-    held_out = _laps_with_history(tables.replacing(races=tables.races.filter(f"year >= {first_test_year}")))
-    scored = held_out.select(*LAP, "actual_ms", predicted.alias("predicted_ms"), F.expr("previous_ms AS baseline"))
+    scored = laps.filter(f"year >= {first_test_year}").select(
+        *LAP, "actual_ms", predicted.alias("predicted_ms"), F.expr("previous_ms AS baseline")
+    )
     model_error, baseline_error = (
         F.expr(f"least(abs({name} - actual_ms), {MAX_ERROR_MS})") for name in ("predicted_ms", "baseline")
     )
@@ -54,21 +53,16 @@ def predict_lap_time(tables: Tables, model_dir: str, first_test_year: int = FIRS
 
 
 def _laps_with_history(tables: Tables) -> DataFrame:
-    """The laps of the given races, each with what its car's lower-numbered laps reveal."""
+    """Each lap that follows a timed one, with what its car's lower-numbered laps reveal."""
     own_laps = Window.partitionBy(*CAR).orderBy("lap")
-    in_races = tables.replacing(
-        lap_times=with_race(tables.lap_times, tables), pit_stops=with_race(tables.pit_stops, tables)
-    )
-    return (
-        laps_with_stops(in_races)
-        .select(
-            *LAP,
-            "pitted",
-            F.col("milliseconds").alias("actual_ms"),
-            F.lag("lap").over(own_laps).alias("previous_lap"),
-            F.lag("milliseconds").over(own_laps).alias("previous_ms"),
-            F.lag("pitted").over(own_laps).alias("stopped_before"),
-            F.min("milliseconds").over(own_laps.rowsBetween(-_PACE_LAPS, -1)).alias("pace_ms"),
-        )
-        .filter("actual_ms IS NOT NULL AND previous_ms IS NOT NULL AND previous_lap + 1 = lap")
+    history = laps_with_stops(tables).select(
+        *LAP,
+        "pitted",
+        F.col("milliseconds").alias("actual_ms"),
+        F.lag("lap").over(own_laps).alias("previous_lap"),
+        F.lag("milliseconds").over(own_laps).alias("previous_ms"),
+        F.lag("pitted").over(own_laps).alias("stopped_before"),
+        F.min("milliseconds").over(own_laps.rowsBetween(-_PACE_LAPS, -1)).alias("pace_ms"),
     )
+    consecutive = history.filter("actual_ms IS NOT NULL AND previous_ms IS NOT NULL AND previous_lap + 1 = lap")
+    return with_race(consecutive.drop("previous_lap"), tables, "year")

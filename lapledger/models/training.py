@@ -12,7 +12,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.runtime import concurrently, write_measured
+from lapledger.runtime import side_by_side, write_measured
 from lapledger.sources import files
 
 log = logging.getLogger(__name__)
@@ -59,11 +59,11 @@ def publish_forecast(
     """
     spark = scored.sparkSession
     errors = {"model_error": F.avg(model_error), "baseline_error": F.avg(baseline_error)}
-    writes = [
+    (rows, measured), _ = side_by_side(
+        spark,
         lambda: write_measured(scored, f"{model_dir}/predictions", **errors),
         lambda: model and model.save(f"{model_dir}/model"),
-    ]
-    (rows, measured), _ = concurrently(spark, lambda write: write(), writes)
+    )
     files.create_text(spark, f"{model_dir}/evaluation.json", json.dumps({**measured, "features": dict(features)}))
     log.info("saved a model to %s: %s", model_dir, measured)
     return Forecast(rows, measured["model_error"], measured["baseline_error"])

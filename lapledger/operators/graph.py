@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.skew import join_summary
 from lapledger.runtime import Scratch
 
 
@@ -23,13 +24,14 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS lowest"))
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_summary(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
-    return links.join(lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    linked = join_summary(links, lowest, ["high"])
+    return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

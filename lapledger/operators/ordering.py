@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.values import constant
 from lapledger.operators.frames import join_null_safe
+from lapledger.operators.skew import over_tally
 from lapledger.runtime import checkpoint
 
-# The most rows that one window partition should hold.
-MAX_WINDOW_ROWS = 1_000_000
-
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -40,21 +38,6 @@ def with_sorted_index(rows: DataFrame, order: Sequence[str], name: str) -> DataF
     return with_row_index(spread.drop("_origin"), name)
 
 
-def has_crowded_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group has too many rows for one task to sort. Only the group columns are scanned."""
-    return not rows.groupBy(*group).count().filter(f"count > {MAX_WINDOW_ROWS}").isEmpty()
-
-
-def over_tally(rows: DataFrame, by: Sequence[str], weight: str, windowed: Mapping[str, Column]) -> DataFrame:
-    """Add window columns that depend only on the columns ``by`` and on sums of ``weight``.
-
-    The windows run over one summed row per distinct value of ``by``, and the result is joined back. A window's
-    size then follows the number of distinct values in its group instead of the number of rows.
-    """
-    tally = rows.groupBy(*by).agg(F.sum(weight).alias(weight))
-    return join_null_safe(rows, tally.withColumns(dict(windowed)).drop(weight), by)
-
-
 def with_rank(
     rows: DataFrame, group: Sequence[str], score: Sequence[str], name: str, descending: bool = False
 ) -> DataFrame:

@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import alphabetical, mentions, same_name
 from lapledger.functions.values import percentage
+from lapledger.operators.pruning import scan_filter
+from lapledger.reports.parameters import require_type
 from lapledger.sources.tables import Tables
 
 
-def _require(kind: type, **parameters: object) -> None:
-    for name, value in parameters.items():
-        if type(value) is not kind:
-            raise TypeError(f"{name} must be of type {kind.__name__}, not {value!r}")
-
-
 def _leaderboard(events: DataFrame, entities: DataFrame, key: str, labels: list[str], total: str) -> DataFrame:
     counted = events.groupBy(key).agg(F.count("*").alias(total))
     return counted.join(entities, key).select(*labels, total).orderBy(F.desc(total), *labels)
@@ -27,10 +23,11 @@ def _leaderboard(events: DataFrame, entities: DataFrame, key: str, labels: list[
 
 def driver_points_by_season(tables: Tables, forename: str, surname: str) -> DataFrame:
     """The race points per season of everyone with that name, earliest season first."""
-    _require(str, forename=forename, surname=surname)
+    require_type(str, forename=forename, surname=surname)
     named = tables.drivers.filter(same_name("forename", forename) & same_name("surname", surname))
     return (
-        tables.results.join(named, "driverid", "semi")
+        tables.results.filter(scan_filter(named, "driverid"))
+        .join(named, "driverid", "semi")
         .join(tables.races.select("raceid", "year"), "raceid")
         .groupBy("year")
         .agg(F.sum("points").alias("total_points"))
@@ -40,13 +37,15 @@ def driver_points_by_season(tables: Tables, forename: str, surname: str) -> Data
 
 def retirement_rate_by_season(tables: Tables, status_text: str = "Brakes") -> DataFrame:
     """Per season, the results whose status mentions the text, as a count and a share of all its results."""
-    _require(str, status_text=status_text)
+    require_type(str, status_text=status_text)
     matching = tables.statuses.filter(mentions("status", status_text))
     return (
-        tables.results.join(tables.races.select("raceid", "year").dropna(), "raceid")
-        .join(matching, "statusid", "left")
+        tables.results.join(matching, "statusid", "left")
+        .groupBy("raceid")
+        .agg(F.count("status").alias("retirements"), F.count("*").alias("entries"))
+        .join(tables.races.select("raceid", "year").dropna(), "raceid")
         .groupBy("year")
-        .agg(F.count("status").alias("total_retirements"), F.count("*").alias("entries"))
+        .agg(F.sum("retirements").alias("total_retirements"), F.sum("entries").alias("entries"))
         .filter("total_retirements > 0")
         .withColumn("retirement_percentage", percentage("total_retirements", "entries"))
         .drop("entries")
@@ -79,7 +78,7 @@ def races_by_circuit(tables: Tables) -> DataFrame:
 
 def finishers_at_position(tables: Tables, year: int, rank: int) -> DataFrame:
     """Who finished in position ``rank`` in each race of a season, by date."""
-    _require(int, year=year, rank=rank)
+    require_type(int, year=year, rank=rank)
     races = tables.races.filter(F.col("year") == year).select("raceid", "circuitid", "date", "name")
     return (
         tables.results.filter(F.col("position") == rank)
@@ -98,10 +97,11 @@ def driver_tenure_at_constructor(tables: Tables, team: str) -> DataFrame:
     The fields keep their published French names: ``ecurie`` is the team, ``debut`` and ``fin`` the first and
     last season, ``annee`` the span in years and ``nbr_gp`` the number of results that have a points value.
     """
-    _require(str, team=team)
+    require_type(str, team=team)
     teams = tables.constructors.filter(same_name("name", team)).select("constructorid", "name")
     per_driver = (
-        tables.results.join(teams, "constructorid")
+        tables.results.filter(scan_filter(teams, "constructorid"))
+        .join(teams, "constructorid")
         .join(tables.races.select("raceid", "year"), "raceid")
         .groupBy("name", "driverid")
         .agg(F.min("year").alias("first"), F.max("year").alias("last"), F.count("points").alias("entries"))

@@ -6,8 +6,9 @@ the loss of any executor, and their true size tells Spark whether a join may bro
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -64,6 +65,11 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -89,23 +95,55 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{uuid4().hex}"
 
 
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows also compute the given aggregates, and their count as ``rows``.
+
+    Call this after the last shuffle. The figures then cost no second pass, and a retried task counts once.
+    """
+    observation = Observation()
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.observe(observation, F.expr("count(*) AS rows"), *aggregates), observation
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Pin rows to their partitions, in their order, in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write rows as Parquet. Return them as written, with the given aggregates and their count as ``rows``.
+def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the state of an iterative job. Return it with the figures of ``observed``."""
+    rows, observation = observed(rows, **metrics)
+    return checkpoint(rows), observation.get
 
-    The writing tasks compute the aggregates, so these cost no second pass and a retried task counts once.
-    """
-    observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.expr("count(*) AS rows"), *aggregates).write.parquet(path)
+
+def write_measured(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Write rows as Parquet. Return them as written, with the figures of ``observed``."""
+    rows, observation = observed(rows, **metrics)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table of numbers for broadcast if it is within the session's size limit for that.
+
+    Spark cannot tell the size of a checkpoint, and would shuffle the other side of the join to find out.
+    """
+    size = row_count * 8 * (len(rows.columns) + 1)
+    return F.broadcast(rows) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the fixed input of a loop on the executors. Blocks that are lost are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them for the rest of the application."""
     return Scratch(rows.sparkSession).save(rows)
@@ -123,15 +161,17 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def new_path(self) -> str:
-        return f"{self._folder.path}/{uuid4().hex}"
-
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows and return them as written, without their lineage."""
-        path = self.new_path()
+        path = self._new_path()
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``save``, with the measurements of ``write_measured``."""
-        return write_measured(rows, self.new_path(), **metrics)
+    def save_measured(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``save``, with the figures of ``observed``."""
+        return write_measured(rows, self._new_path(), partition_by, **metrics)
+
+    def _new_path(self) -> str:
+        return f"{self._folder.path}/{uuid4().hex}"

@@ -17,9 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from lapledger.functions.parsing import quoted
 from lapledger.operators.cleaning import conform
 from lapledger.operators.frames import records_frame
 from lapledger.runtime import write_measured
@@ -27,9 +25,6 @@ from lapledger.schemas import TableSpec
 from lapledger.sources import files
 from lapledger.sources.tables import Tables
 
-# Up to this many distinct ids are handed to the Parquet reader one by one; more are handed over as a range.
-_MAX_LISTED_IDS = 1000
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -86,14 +81,6 @@ class TableStore:
     def tables(self) -> Tables:
         return Tables(self.read)
 
-    def read_near(self, name: str, probe: DataFrame, column: str) -> DataFrame:
-        """A part of the table that includes every row sharing a value of ``column`` with ``probe``.
-
-        Join with this instead of the whole table: the scan then skips row groups that cannot match.
-        """
-        stored = self.read(name)
-        return stored if self.is_empty(name) else stored.filter(scan_filter(probe, column))
-
     def draft(self, name: str, rows: DataFrame, **metrics: Column) -> Draft:
         """Write rows for a table without showing them to its readers."""
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}/data")
@@ -116,25 +103,30 @@ class TableStore:
         self.publish(spec.name, draft, replace=True, **notes)
         return draft.row_count
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, match_on: Sequence[str] = ()) -> int:
+    def upsert(
+        self, spec: TableSpec, rows: DataFrame, match_on: Sequence[str] = (), within: Column | None = None
+    ) -> int:
         """Store rows in place of all those equal to them in ``match_on``, by default the table's key.
 
-        Only the files that hold such a row are rewritten. Returns the number of rows given.
+        Only the files that hold such a row are rewritten. ``within`` is a condition that all those rows are known
+        to meet, and narrows the search for the files. Returns the number of rows given.
         """
-        key = list(match_on or spec.key)
-        current = self._current(spec.name)
-        incoming = self.draft(spec.name, conform(rows, spec))
+        name, key = spec.name, list(match_on or spec.key)
+        current = self._current(name)
+        incoming = self.draft(name, conform(rows, spec), low=F.min(key[0]), high=F.max(key[0]))
         if not incoming.row_count:
             incoming.discard()
             return 0
+
+        if within is None:
+            within = F.col(key[0]).between(incoming.metrics["low"], incoming.metrics["high"])
+        stored = self._read_paths(name, current.ddl, current.paths)
         kept, drafts = current.paths, [incoming]
-        stored = self._read_paths(spec.name, current.ddl, current.paths)
-        touched = _files_matching(stored, incoming.rows, key) if current.paths else set()
-        if touched:
-            survivors = self._read_paths(spec.name, current.ddl, sorted(touched)).join(incoming.rows, key, "anti")
-            drafts.append(self.draft(spec.name, conform(survivors, spec)))
+        if kept and (touched := _files_matching(stored.filter(within), incoming.rows, key)):
+            survivors = self._read_paths(name, current.ddl, sorted(touched)).join(incoming.rows, key, "anti")
+            drafts.append(self.draft(name, conform(survivors, spec)))
             kept = sorted({"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched)
-        self._advance(spec.name, current, kept, drafts, {})
+        self._advance(name, current, kept, drafts, {})
         return incoming.row_count
 
     def compact(self, name: str, cluster_by: Sequence[str]) -> None:
@@ -172,17 +164,6 @@ class TableStore:
         files.create_text(self.spark, path, json.dumps(asdict(commit)))
 
 
-def scan_filter(probe: DataFrame, column: str) -> Column:
-    """A condition that Parquet can test on its statistics and that all the probe's values of a column meet."""
-    values = probe.select(column).dropna()
-    if isinstance(values.schema[0].dataType, IntegralType):
-        listed = [str(row[0]) for row in values.distinct().take(_MAX_LISTED_IDS + 1)]
-        if len(listed) <= _MAX_LISTED_IDS:
-            return F.expr(f"{quoted(column)} IN ({', '.join(listed) or 'NULL'})")
-    return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
-
-
 def _files_matching(stored: DataFrame, probe: DataFrame, key: list[str]) -> set[str]:
-    nearby = stored.filter(scan_filter(probe, key[0]))
-    located = nearby.select(*key, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+    located = stored.select(*key, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
     return {row[0] for row in located.join(probe, key, "semi").select("_file").distinct().collect()}

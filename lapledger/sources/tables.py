@@ -15,10 +15,6 @@ class Tables:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def of(cls, **frames: DataFrame) -> "Tables":
-        return cls(frames.__getitem__)
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened.setdefault(name, self._open_table(name))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.values import pair_order
-from lapledger.runtime import concurrently
+from lapledger.operators.pruning import scan_filter
+from lapledger.runtime import side_by_side
 from lapledger.schemas import CAR, LAP, OPERATIONAL, WAREHOUSE, TableSpec
 from lapledger.sources.tables import Tables
 from lapledger.sources.store import TableStore
 from lapledger.streaming.feeds import StreamTarget
-from lapledger.warehouse.facts import fact_lap_times
+from lapledger.warehouse.facts import in_lap_fact_form
 
 LAP_FACT = WAREHOUSE["fact_lap_times"]
 ORPHAN_LAPS = OPERATIONAL["lap_times"].quarantine
@@ -32,7 +33,7 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
 
     A lap is new if the fact does not have it, so the job can also continue a fact that was built in bulk.
     """
-    store = target.store
+    store, key = target.store, list(LAP_FACT.key)
     store.create(LAP_FACT, ORPHAN_LAPS)
     races = parents.races.selectExpr("raceid", "true AS known_race")
     drivers = parents.drivers.selectExpr("driverid", "true AS known_driver")
@@ -43,14 +44,14 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
         judged = judged.select(*batch.columns, F.lit("lap_times").alias("table_name"), reason.alias("reason"))
 
         def store_new_laps() -> None:
-            sound = fact_lap_times(Tables.of(lap_times=judged.filter("reason IS NULL")))
-            stored = store.read_near(LAP_FACT.name, batch.selectExpr("raceid AS race_id"), "race_id")
-            store.append(LAP_FACT, sound.join(stored, list(LAP_FACT.key), "anti").sortWithinPartitions("race_id"))
+            sound = in_lap_fact_form(judged.filter("reason IS NULL")).dropDuplicates(key)
+            stored = store.read(LAP_FACT.name).filter(scan_filter(in_lap_fact_form(batch), "race_id"))
+            store.append(LAP_FACT, sound.join(stored, key, "anti").sortWithinPartitions(key))
 
         def set_orphans_aside() -> None:
             target.append_once(ORPHAN_LAPS, judged.filter("reason IS NOT NULL"), batch_id)
 
-        concurrently(store.spark, lambda write: write(), [store_new_laps, set_orphans_aside])
+        side_by_side(store.spark, store_new_laps, set_orphans_aside)
 
     return target.start(laps, apply_batch)
 
@@ -76,14 +77,16 @@ def maintain_race_board(laps: DataFrame, target: StreamTarget) -> StreamingQuery
             "lap AS best_lap",
             "if(milliseconds > 0, bigint(milliseconds), NULL) AS total_ms",
         )
-        stored = store.read_near(BOARD.name, batch, "raceid")
+        nearby = scan_filter(batch, "raceid")
+        stored = store.read(BOARD.name).filter(nearby)
         uncounted = (
             arrived.join(stored.selectExpr(*key, "seen AS counted"), key, "left")
             .filter("coalesce(seen & counted, 0) = 0")
             .drop("counted")
         )
-        touched = stored.join(arrived.select(key).distinct(), key, "semi")
-        store.upsert(BOARD, _combined(uncounted.unionByName(touched), key).sortWithinPartitions("raceid"))
+        touched = stored.join(batch.select(CAR).distinct(), CAR, "semi")
+        updated = _combined(uncounted.unionByName(touched), key)
+        store.upsert(BOARD, updated.sortWithinPartitions("raceid"), within=nearby)
 
     return target.start(laps.select(*LAP, "position", "milliseconds"), apply_batch)
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.parsing import clock_seconds
 from lapledger.operators.frames import join_null_safe
+from lapledger.operators.pruning import scan_filter
 from lapledger.runtime import concurrently
 from lapledger.schemas import CAR, LAP, TableSpec
-from lapledger.sources.store import scan_filter
 from lapledger.streaming.feeds import StreamTarget
 
 PIT_LAPS = TableSpec.of(
@@ -52,7 +52,9 @@ def match_stops_with_laps(stops: DataFrame, laps: DataFrame, target: StreamTarge
         )
         matches = (
             stops_seen.distinct()
-            .join(laps_seen.distinct(), LAP)
+            .join(batch.select(CAR).distinct(), CAR, "semi")
+            .join(laps_seen, LAP)
+            .distinct()
             .withColumn("track_ms", F.expr("bigint(lap_ms) - pit_ms"))
         )
         store.append(PIT_LAPS, join_null_safe(matches, stored, [*LAP, "stop", "pit_ms"], "anti"))
@@ -70,8 +72,9 @@ def maintain_pit_sessions(stops: DataFrame, target: StreamTarget, gap_seconds: i
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         target.append_once(_TIMES_SEEN, batch, batch_id)
-        times = store.read_near(_TIMES_SEEN.name, batch, "raceid").join(batch.select("raceid").distinct(), "raceid")
-        store.upsert(PIT_SESSIONS, _sessions(times, gap_seconds), match_on=["raceid"])
+        nearby = scan_filter(batch, "raceid")
+        times = store.read(_TIMES_SEEN.name).filter(nearby).join(batch, "raceid", "semi")
+        store.upsert(PIT_SESSIONS, _sessions(times, gap_seconds), match_on=["raceid"], within=nearby)
 
     return target.start(stops.select(*CAR, clock_seconds("time").alias("second")).dropna(), apply_batch)
 

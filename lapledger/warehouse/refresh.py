@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
 from lapledger.operators.integrity import has_null
-from lapledger.runtime import materialize
+from lapledger.operators.pruning import scan_filter
+from lapledger.runtime import materialize, side_by_side
 from lapledger.schemas import CAR, WAREHOUSE, TableSpec
 from lapledger.sources.tables import Tables
-from lapledger.sources.store import TableStore, scan_filter
+from lapledger.sources.store import TableStore
 from lapledger.warehouse.facts import fact_race_results
 
 RACE_FACT = WAREHOUSE["fact_race_results"]
@@ -33,20 +34,17 @@ def merge_late_rows(
     are computed again, from ``source``, so the fact ends up equal to a full rebuild. Returns the rows that changed:
     whether each was ``inserted`` or ``updated``, its number of pit stops before, and its pit totals now.
     """
-    late_cars = late_pit_stops.select(CAR).dropna().distinct()
-    stopped_late = source.results.join(late_cars, CAR, "semi").join(late_results, "resultid", "anti")
+    stopped_late = source.results.join(late_pit_stops, CAR, "semi").join(late_results, "resultid", "anti")
     results = materialize(late_results.unionByName(stopped_late))
-    nearby = scan_filter(results, "raceid")
     affected = source.replacing(
         results=results,
-        qualifying=source.qualifying.filter(nearby).join(results, CAR, "semi"),
-        pit_stops=source.pit_stops.filter(nearby).join(results, CAR, "semi"),
+        qualifying=source.qualifying.join(results, CAR, "semi"),
+        pit_stops=source.pit_stops.join(results, CAR, "semi"),
     )
 
     content = F.struct(*RACE_FACT.columns)
-    stored = warehouse.read_near(RACE_FACT.name, results.selectExpr("raceid AS race_id"), "race_id").select(
-        *_FACT_ROW, content.alias("before")
-    )
+    nearby = scan_filter(results.selectExpr("raceid AS race_id"), "race_id")
+    stored = warehouse.read(RACE_FACT.name).filter(nearby).select(*_FACT_ROW, content.alias("before"))
     fresh = materialize(
         join_null_safe(fact_race_results(affected), stored, _FACT_ROW, "left").select(
             *RACE_FACT.columns,
@@ -55,7 +53,8 @@ def merge_late_rows(
         )
     )
     changed = fresh.filter("changed")
-    warehouse.upsert(RACE_FACT, fresh.join(changed, "race_result_id", "semi").select(*RACE_FACT.columns))
+    of_changed_results = fresh.join(changed, "race_result_id", "semi").select(*RACE_FACT.columns)
+    warehouse.upsert(RACE_FACT, of_changed_results, within=nearby)
     return changed.select(
         *_FACT_ROW,
         F.when(F.isnull("previous_pit_stops"), "inserted").otherwise("updated").alias("action"),
@@ -77,14 +76,18 @@ def merge_driver_standings(warehouse: TableStore, batch: DataFrame) -> int:
         *spec.columns
     )
 
-    keyless = issues.filter(has_null(key)).withColumns({"table_name": F.lit(spec.name), "reason": F.lit("null_key")})
-    warehouse.append(spec.quarantine, keyless.join(warehouse.read(spec.quarantine.name), "source_id", "anti"))
+    def set_keyless_aside() -> int:
+        keyless = issues.filter(has_null(key)).join(warehouse.read(spec.quarantine.name), "source_id", "anti")
+        labelled = keyless.withColumns({"table_name": F.lit(spec.name), "reason": F.lit("null_key")})
+        return warehouse.append(spec.quarantine, labelled)
 
-    newest = (
-        issues.dropna(subset=key)
-        .groupBy(key)
-        .agg(*(F.max_by(column, "source_id").alias(column) for column in spec.columns if column not in key))
-    )
-    stored = warehouse.read_near(spec.name, issues, "race_id").select(*key, F.expr("source_id AS stored_id"))
-    newer = newest.join(stored, key, "left").filter("stored_id IS NULL OR source_id > stored_id")
-    return warehouse.upsert(spec, newer.drop("stored_id"))
+    def merge_newer() -> int:
+        latest = [F.max_by(column, "source_id").alias(column) for column in spec.columns if column not in key]
+        newest = issues.dropna(subset=key).groupBy(key).agg(*latest)
+        nearby = scan_filter(issues, "race_id")
+        stored = warehouse.read(spec.name).filter(nearby).selectExpr(*key, "source_id AS stored_id")
+        newer = newest.join(stored, key, "left").filter("stored_id IS NULL OR source_id > stored_id")
+        return warehouse.upsert(spec, newer.drop("stored_id"), within=nearby)
+
+    _, changes = side_by_side(warehouse.spark, set_keyless_aside, merge_newer)
+    return changes

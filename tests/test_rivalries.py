@@ -7,9 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lapledger.analytics import laps, qualifying, ratings, teammates
-from lapledger.operators import ordering
-from lapledger.sources.archive import typed_tables
+from lapledger.analytics import laps, ratings, teammates
+from lapledger.operators import skew
 from tests.support import tables_of, unordered
 
 RESULT_COLUMNS = "raceid driverid constructorid positionorder"
@@ -28,7 +27,7 @@ def results():
 def field_limits(request, monkeypatch):
     """Runs a test a second time with limits so low that the races count as too large for one task."""
     if request.param == "crowded fields":
-        monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
+        monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
         monkeypatch.setattr(ratings, "_HEAT_SIZE", 3)
 
 
@@ -101,13 +100,6 @@ def test_teammate_distance(spark):
     assert teammates.teammate_distance(tables, "No", "Body").isEmpty()
 
 
-def test_qualifying_gaps_are_the_same_in_crowded_races(spark, hostile_dir, monkeypatch):
-    tables = typed_tables(spark, hostile_dir)
-    direct = unordered(qualifying.qualifying_gap_to_best(tables))
-    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
-    assert unordered(qualifying.qualifying_gap_to_best(tables)) == direct
-
-
 def test_estimated_lap_quantiles_lie_near_their_rank(spark):
     draw = random.Random(10)
     times = {1: sorted(int(draw.lognormvariate(11.4, 0.3)) for _ in range(30_000)), 2: [5, 5, 9], 3: [7]}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger import runtime
+from lapledger.operators.pruning import scan_filter
 from lapledger.schemas import TableSpec
 from lapledger.sources import files
 from lapledger.sources.store import TableStore
@@ -65,11 +66,11 @@ def test_upsert_rewrites_only_the_files_it_touches(spark, store):
 
 
 @pytest.mark.parametrize("step", [1, 500])
-def test_read_near_covers_few_and_many_ids(spark, store, step):
+def test_scan_filter_covers_few_and_many_ids(spark, store, step):
     store.create(SCORES)
     store.append(SCORES, spark.range(5000))
     probe = spark.range(1000, 3000, step)
-    nearby = store.read_near("scores", probe, "id")
+    nearby = store.read("scores").filter(scan_filter(probe, "id"))
     assert probe.join(nearby, "id", "anti").isEmpty() and nearby.count() <= 2000
 
 
