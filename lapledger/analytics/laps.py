@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
 from lapledger.functions.values import pair_order
-from lapledger.operators.ordering import exact_quantiles, run_label
+from lapledger.operators.ordering import run_label
+from lapledger.operators.quantiles import exact_quantiles
 from lapledger.operators.skew import has_crowded_group, join_summary
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
@@ -95,8 +96,14 @@ def race_lead_spells(tables: Tables) -> DataFrame:
 def driver_season_pace(tables: Tables) -> DataFrame:
     """Each driver's best and exact median lap per season, as a ratio to the median lap of the same race."""
     laps, crowded = _timed_laps(tables)
-    medians = with_race(laps.groupBy("raceid").agg(F.median("milliseconds").alias("median_ms")), tables, "year")
-    compared = join_summary(laps, medians, ["raceid"]) if crowded else laps.join(medians, "raceid")
+    if crowded:
+        laps = materialize(laps)
+        medians = exact_quantiles(laps, ["raceid"], "milliseconds", {"median_ms": 0.5})
+        compared = join_summary(laps, with_race(medians, tables, "year"), ["raceid"])
+    else:
+        median = F.median("milliseconds").over(Window.partitionBy("raceid"))
+        compared = with_race(laps.withColumn("median_ms", median), tables, "year")
+
     season = ["year", "driverid"]
     ratios = materialize(compared.selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio"))
     totals = ratios.groupBy(season).agg(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import laps_with_stops, with_race
-from lapledger.operators.ordering import exact_quantiles, with_rank
+from lapledger.operators.ordering import with_rank
+from lapledger.operators.quantiles import exact_quantiles
 from lapledger.operators.skew import join_summary
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
@@ -67,10 +68,12 @@ def pit_stop_undercuts(tables: Tables, max_delay: int = 3) -> DataFrame:
         .distinct()
         .withColumn("previous_pit_lap", F.lag("pit_lap").over(Window.partitionBy(*CAR).orderBy("pit_lap")))
     )
+    # Joining on stretches of 16 laps bounds the laps that each stop is compared with.
     stops = materialize(
-        stops.withColumn("offset", F.explode(F.lit(list(offsets))))
-        .withColumn("lap", F.try_add("pit_lap", "offset"))
-        .join(tables.lap_times.select(*LAP, "position"), LAP)
+        stops.selectExpr("*", f"explode(sequence((pit_lap - {reach}L) >> 4, (pit_lap + {reach}L) >> 4)) AS stretch")
+        .join(tables.lap_times.selectExpr(*LAP, "position", "bigint(lap >> 4) AS stretch"), [*CAR, "stretch"])
+        .withColumn("offset", F.expr("lap - pit_lap"))
+        .filter(f"abs(offset) <= {reach}")
         .groupBy(stops.columns)
         .agg(F.array(*(F.expr(f"max(if(offset = {at}, position, NULL))") for at in offsets)).alias("positions"))
     )

@@ -12,6 +12,11 @@ def season_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_driver_ranking(typed_tables(spark, data_dir))
 
 
+def season_constructor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams' points per season, ranked within each season."""
+    return seasons.season_constructor_ranking(typed_tables(spark, data_dir))
+
+
 def status_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outcome's count and share per season."""
     return seasons.status_share_by_season(typed_tables(spark, data_dir))

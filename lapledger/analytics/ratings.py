@@ -94,8 +94,11 @@ def driver_season_ratings(tables: Tables) -> DataFrame:
         )
         for year in sorted(found["years"]):
             known = ratings.selectExpr("driverid", "rating_after AS rating")
-            starters = entries.filter(f"year = {year}").join(broadcast_if_small(known, rated_drivers), "driverid", "left")
-            starters = starters.fillna({"rating": START_RATING})
+            starters = (
+                entries.filter(f"year = {year}")
+                .join(broadcast_if_small(known, rated_drivers), "driverid", "left")
+                .fillna({"rating": START_RATING})
+            )
             opposed = _against_heats(scratch.save(starters)) if found["last_heat"] else _against_field(starters)
             ratings, measured = checkpoint_measured(_after_season(known, opposed))
             rated_drivers = measured["rows"]
@@ -105,9 +108,8 @@ def driver_season_ratings(tables: Tables) -> DataFrame:
 
 def _against_field(starters: DataFrame) -> DataFrame:
     """Each starter with the places and ratings of the race's whole ``field``, and the number of ``duels``."""
-    return starters.selectExpr("*", "collect_list(struct(place, rating)) OVER (PARTITION BY raceid) AS field").selectExpr(
-        "*", "size(field) - 1 AS duels"
-    )
+    field = "collect_list(struct(place, rating)) OVER (PARTITION BY raceid)"
+    return starters.selectExpr("*", f"{field} AS field").selectExpr("*", "size(field) - 1 AS duels")
 
 
 def _against_heats(starters: DataFrame) -> DataFrame:

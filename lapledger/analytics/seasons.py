@@ -16,17 +16,26 @@ def season_driver_ranking(tables: Tables) -> DataFrame:
     Points are compared to three decimals, so the order in which they were added cannot break a tie.
     ``previous_points`` is the total of the season directly before, or null if the driver sat that one out.
     """
-    season_before = Window.partitionBy("driverid").orderBy("year").rangeBetween(-1, -1)
+    return _season_ranking(tables, "driverid")
+
+
+def season_constructor_ranking(tables: Tables) -> DataFrame:
+    """``season_driver_ranking`` for teams, over the results of all their cars."""
+    return _season_ranking(tables, "constructorid")
+
+
+def _season_ranking(tables: Tables, competitor: str) -> DataFrame:
+    season_before = Window.partitionBy(competitor).orderBy("year").rangeBetween(-1, -1)
     totals = (
-        with_race(tables.results.dropna(subset=["driverid"]), tables, "year")
-        .groupBy("year", "driverid")
+        with_race(tables.results.dropna(subset=[competitor]), tables, "year")
+        .groupBy("year", competitor)
         .agg(entries(), total_points(), wins())
         .withColumns(
             {"score": F.round("total_points", 3), "previous_points": F.max("total_points").over(season_before)}
         )
     )
     ranked = with_rank(materialize(totals), ["year"], ["score", "wins"], "season_rank", descending=True)
-    return ranked.select("year", "driverid", "entries", "total_points", "wins", "season_rank", "previous_points")
+    return ranked.select("year", competitor, "entries", "total_points", "wins", "season_rank", "previous_points")
 
 
 def status_share_by_season(tables: Tables) -> DataFrame:

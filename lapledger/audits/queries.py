@@ -11,6 +11,11 @@ def reconcile_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_driver_standings(typed_tables(spark, data_dir))
 
 
+def reconcile_constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published team standings that disagree with the race results."""
+    return reconcile.reconcile_constructor_standings(typed_tables(spark, data_dir))
+
+
 def reconcile_constructor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races in which a team's published points disagree with those of its cars."""
     return reconcile.reconcile_constructor_points(typed_tables(spark, data_dir))

@@ -15,19 +15,24 @@ POINTS_TOLERANCE = 0.001
 
 
 def reconcile_driver_standings(tables: Tables) -> DataFrame:
-    """The published standings whose points or wins are not the running totals of that season's results.
+    """The published driver standings whose points or wins are not the running totals of that season's results."""
+    return _disputed_standings(tables, tables.driver_standings, "driverstandingsid", "driverid")
 
-    A running total holds from one round in which the driver has a result until the next, so a standing also
-    finds its total in a round that the driver missed.
-    """
-    season = ["driverid", "year"]
-    so_far = Window.partitionBy(*season).orderBy("round")
+
+def reconcile_constructor_standings(tables: Tables) -> DataFrame:
+    """The published team standings whose points or wins are not the running totals of that season's results."""
+    return _disputed_standings(tables, tables.constructor_standings, "constructorstandingsid", "constructorid")
+
+
+def _disputed_standings(tables: Tables, standings: DataFrame, key: str, competitor: str) -> DataFrame:
+    """A running total holds until the competitor's next result, so it also covers the rounds that they missed."""
+    so_far = Window.partitionBy(competitor, "year").orderBy("round")
     running = (
         with_race(tables.results, tables, "year", "round")
-        .groupBy(*season, "round")
+        .groupBy(competitor, "year", "round")
         .agg(total_points(), wins())
         .select(
-            F.expr("driverid AS scorer"),
+            F.expr(f"{competitor} AS scorer"),
             F.expr("year AS scored_in"),
             F.expr("round AS from_round"),
             F.lead("round").over(so_far).alias("until_round"),
@@ -35,23 +40,16 @@ def reconcile_driver_standings(tables: Tables) -> DataFrame:
             F.sum("wins").over(so_far).alias("expected_wins"),
         )
     )
-    # The null-safe comparison lets Spark split a hot driver's seasons, as in join_summary.
+    # The null-safe comparison lets Spark split a hot competitor's seasons, as in join_summary.
     holds = F.expr(
-        "driverid <=> scorer AND year = scored_in AND round >= from_round AND coalesce(round < until_round, true)"
+        f"{competitor} <=> scorer AND year = scored_in AND round >= from_round AND coalesce(round < until_round, true)"
     )
-    agrees = F.expr(f"abs(points - expected_points) <= {POINTS_TOLERANCE} AND wins = expected_wins")
     return (
-        with_race(tables.driver_standings.dropna(subset=["driverid"]), tables, "year", "round")
+        with_race(standings.dropna(subset=[competitor]), tables, "year", "round")
         .join(running, holds, "left")
-        .selectExpr(
-            "driverstandingsid",
-            *CAR,
-            "points",
-            "coalesce(expected_points, 0) AS expected_points",
-            "wins",
-            "coalesce(expected_wins, 0) AS expected_wins",
-        )
-        .filter(~agrees.eqNullSafe(True))
+        .fillna(0, ["expected_points", "expected_wins"])
+        .select(key, "raceid", competitor, "points", "expected_points", "wins", "expected_wins")
+        .filter(f"(abs(points - expected_points) <= {POINTS_TOLERANCE} AND wins = expected_wins) IS NOT TRUE")
     )
 
 
@@ -111,7 +109,9 @@ def audit_duration_text(tables: Tables) -> DataFrame:
         return parsed.filter("(parsed_ms = milliseconds) IS NOT TRUE")
 
     problem = (
-        F.when(F.isnull("parsed_ms"), "unreadable").when(F.isnull("milliseconds"), "no_milliseconds").otherwise("differs")
+        F.when(F.isnull("parsed_ms"), "unreadable")
+        .when(F.isnull("milliseconds"), "no_milliseconds")
+        .otherwise("differs")
     )
     found = {"lap_times": offending(tables.lap_times, "time"), "pit_stops": offending(tables.pit_stops, "duration")}
     return stack_tables(found).distinct().withColumn("problem", problem)

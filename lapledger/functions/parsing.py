@@ -43,6 +43,7 @@ def whole_number(column: str) -> Column:
     significant_digits = f"length(btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0'))"
     return F.expr(f"""
         CASE
+            WHEN {text} = r'{MISSING_MARKER}' THEN NULL
             WHEN {text} RLIKE r'{_SMALL_COUNT}' THEN try_cast({text} AS INT)
             WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
             WHEN {significant_digits} = 0 THEN 0

@@ -57,7 +57,8 @@ def predict_podium(tables: Tables, model_dir: str, first_test_year: int = FIRST_
         examples, means = _with_records(starters, ["grid", "start"], measures, first_test_year, scratch)
         by_slot = examples.filter("training").groupBy("grid").agg(F.avg("podium").alias("baseline"))
         held_out = join_null_safe(examples.filter("NOT training"), by_slot, ["grid"], "left")
-        return _fit_and_score(examples, held_out.fillna({"baseline": means["podium"]}), "podium", _PODIUM_FEATURES, model_dir)
+        held_out = held_out.fillna({"baseline": means["podium"]})
+        return _fit_and_score(examples, held_out, "podium", _PODIUM_FEATURES, model_dir)
 
 
 def predict_retirement(tables: Tables, model_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> Forecast:

@@ -1,22 +1,18 @@
-"""Row numbers, ranks, runs and exact quantiles that never sort a large group in one task."""
+"""Row numbers, ranks and runs that never sort a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.functions.values import constant
-from lapledger.operators.frames import join_null_safe
 from lapledger.operators.skew import over_tally
 from lapledger.runtime import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
-# Value bands per unit of natural logarithm: neighbouring bands lie about 0.1% apart.
-_BANDS_PER_LOG_UNIT = 1024
-
 
 def with_row_index(rows: DataFrame, name: str) -> DataFrame:
     """Put a gapless 0-based index in front of the rows, following their present order.
@@ -43,7 +39,7 @@ def with_rank(
 ) -> DataFrame:
     """Add each row's rank within its group, however large. Ties share a rank, as with SQL's ``rank()``."""
     ordered = Window.partitionBy(*group).orderBy(*map(F.desc if descending else F.asc, score))
-    rank = (_rows_before(ordered) + 1).cast("int")
+    rank = (rows_before(ordered) + 1).cast("int")
     return over_tally(rows.withColumn("_rows", F.lit(1)), [*group, *score], "_rows", {name: rank}).drop("_rows")
 
 
@@ -52,56 +48,6 @@ def run_label(group: Sequence[str], step: str) -> Column:
     return F.col(step).cast("bigint") - F.row_number().over(Window.partitionBy(*group).orderBy(step))
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    probabilities: Mapping[str, float],
-    weight: str | None = None,
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, one column per entry of ``probabilities``.
-
-    Spark's ``percentile`` keeps all distinct values of a group in one task's memory. This counts the rows per
-    narrow band of values first, and then sorts only the bands in which a wanted place falls. Nulls and NaN are
-    skipped. ``weight`` names a column that says how many rows each row stands for. The input is read twice.
-    """
-    values = (
-        rows.selectExpr(*group, f"double({value}) AS _value", f"{weight or 1} AS _rows")
-        .dropna(subset=["_value"])
-        .withColumn("_band", F.expr(f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_LOG_UNIT})"))
-    )
-    places = {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
-    wanted = [f"{rounding}({place})" for place in places.values() for rounding in ("floor", "ceil")]
-
-    whole_group = Window.partitionBy(*group)
-    bands = (
-        values.groupBy(*group, "_band")
-        .agg(F.expr("sum(_rows) AS _rows"))
-        .withColumn("_before", _rows_before(whole_group.orderBy("_band")))
-        .withColumn("_total", F.sum("_rows").over(whole_group))
-        .filter(" OR ".join(map(_covers, wanted)))
-        .select(*group, "_band", "_before", "_total")
-    )
-    candidates = (
-        join_null_safe(values, bands, [*group, "_band"])
-        .groupBy(*group, "_band", "_before", "_total", "_value")
-        .agg(F.expr("sum(_rows) AS _rows"))
-        .withColumn(
-            "_before", F.col("_before") + _rows_before(Window.partitionBy(*group, "_band").orderBy("_value"))
-        )
-    )
-    quantiles = [_value_at(place).alias(name) for name, place in places.items()]
-    return candidates.groupBy(*group, "_total").agg(*quantiles).drop("_total")
-
-
-def _rows_before(ordered: WindowSpec) -> Column:
+def rows_before(ordered: WindowSpec) -> Column:
+    """The sum of ``_rows`` over the earlier rows of a window."""
     return F.coalesce(F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _covers(place: str) -> str:
-    return f"({place} >= _before AND {place} < _before + _rows)"
-
-
-def _value_at(place: str) -> Column:
-    low, high = (f"max(if({_covers(f'{rounding}({place})')}, _value, NULL))" for rounding in ("floor", "ceil"))
-    return F.expr(f"if({low} = {high}, {low}, {low} + ({place} - floor({place})) * ({high} - {low}))")

@@ -10,7 +10,7 @@ from lapledger.functions.parsing import MISSING_MARKER, quoted
 from lapledger.functions.values import constant
 from lapledger.operators.cleaning import text_columns
 from lapledger.operators.frames import records_frame
-from lapledger.operators.ordering import exact_quantiles
+from lapledger.operators.quantiles import exact_quantiles
 from lapledger.runtime import materialize
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -41,8 +41,10 @@ def similar_spellings(rows: DataFrame, block: Sequence[str], text: str, max_edit
             )
         )
 
+    # Spark's size estimate does not know that each spelling has become many rows, so it must not broadcast on it.
     return (
         cut("text_a", own)
+        .hint("merge")
         .join(cut("text_b", sought), [*block, "base_length", "piece", "letters"])
         .filter("length(text_a) < length(text_b) OR text_a <= text_b")
         .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))

@@ -11,9 +11,13 @@ from lapledger.operators.frames import join_null_safe
 MAX_GROUP_ROWS = 1_000_000
 
 
+def crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups that are too large for one task. Only per-task counts are shuffled to find them."""
+    return rows.groupBy(*group).count().filter(f"count > {MAX_GROUP_ROWS}").drop("count")
+
+
 def has_crowded_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group is too large for one task. Only per-task counts are shuffled to find out."""
-    return not rows.groupBy(*group).count().filter(f"count > {MAX_GROUP_ROWS}").isEmpty()
+    return not crowded_groups(rows, group).isEmpty()
 
 
 def colocate(rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -136,6 +136,14 @@ class TableStore:
         clustered = stored.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         self._advance(name, current, [], [self.draft(name, clustered)], {})
 
+    def superseded(self, name: str) -> list[str]:
+        """The data files that the table no longer uses. Ask while no job is writing to it: drafts are listed too."""
+        current = self._current(name)
+        if not files.last_match(self.spark, f"{self.root}/{name}/data/*"):
+            return []
+        written, in_use = (self._read_paths(name, current.ddl, paths).inputFiles() for paths in (["*"], current.paths))
+        return sorted(set(written) - set(in_use))
+
     def _read_paths(self, name: str, ddl: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return records_frame(self.spark, [], ddl).limit(0)

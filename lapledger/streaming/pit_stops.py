@@ -88,7 +88,11 @@ def _sessions(times: DataFrame, gap_seconds: int) -> DataFrame:
         .withColumn("after_pause", F.col("second") - F.lag("second").over(in_order) > gap_seconds)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("raceid", "session")
-        .agg(_clock("min(second)").alias("first_time"), _clock("max(second)").alias("last_time"), F.expr("sum(stops) AS stops"))
+        .agg(
+            _clock("min(second)").alias("first_time"),
+            _clock("max(second)").alias("last_time"),
+            F.sum("stops").alias("stops"),
+        )
         .drop("session")
     )
 

@@ -103,14 +103,18 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "circuits": keyed("circuits", ids["circuitid"]),
         "races": keyed("races", ids["raceid"]),
         "drivers": keyed("drivers", ids["driverid"]),
-        "constructors": [row("constructors", constructorid=key, name=draw.choice([*_TEAMS, None])) for key in ids["constructorid"]],
+        "constructors": [
+            row("constructors", constructorid=key, name=draw.choice([*_TEAMS, None])) for key in ids["constructorid"]
+        ],
         "statuses": [row("statuses", statusid=key, status=text) for key, text in enumerate(_STATUSES)],
         "results": keyed("results", [*range(-510, 900, 3), 2**62 + 95, 2**62 + 96]),
         "qualifying": keyed("qualifying", list(range(250))),
         "constructor_results": keyed("constructor_results", list(range(150))),
         "constructor_standings": keyed("constructor_standings", list(range(150))),
         "driver_standings": keyed("driver_standings", list(range(300))),
-        "lap_times": with_copies([row("lap_times", raceid=race, driverid=driver, lap=lap) for race, driver, lap in laps]),
+        "lap_times": with_copies(
+            [row("lap_times", raceid=race, driverid=driver, lap=lap) for race, driver, lap in laps]
+        ),
         "pit_stops": with_copies([row("pit_stops", time=draw.choice(_CLOCKS * 3 + _NOT_CLOCKS)) for _ in range(500)]),
     }
     for rows in tables.values():

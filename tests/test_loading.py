@@ -5,12 +5,12 @@ import random
 
 import pytest
 
+from lapledger.operators.integrity import key_violations, missing_parents
 from lapledger.plans.end_to_end import Layout, run_stages
 from lapledger.plans.loading import append_batch, load_files, staged_manifest
 from lapledger.plans.quarantine import load_with_quarantine
 from lapledger.plans.registration import REGISTER, register_sign_ups
 from lapledger.plans.staging import stage_raw_files
-from lapledger.operators.integrity import key_violations, missing_parents
 from lapledger.schemas import EXPORTED, OPERATIONAL, TableSpec
 from lapledger.sources.archive import cleaned_tables
 from lapledger.sources.store import TableStore
@@ -167,7 +167,8 @@ def test_sign_ups_end_as_if_offered_one_at_a_time(spark, store, batch_size):
     sign_ups = [(driverid, *wish) for driverid, wish in enumerate(wishes, start=-5)]
 
     def offer(rows):
-        return unordered(register_sign_ups(store, frame(spark, "driverid bigint, driverref string, url string", rows[::-1])))
+        batch = frame(spark, "driverid bigint, driverref string, url string", rows[::-1])
+        return unordered(register_sign_ups(store, batch))
 
     outcomes = [row for at in range(0, len(sign_ups), batch_size) for row in offer(sign_ups[at : at + batch_size])]
     assert outcomes == list(one_at_a_time(sign_ups))

@@ -153,5 +153,6 @@ def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path):
     )
     laps = anomalies.classify_laps(tables, str(tmp_path)).collect()
     assert len(laps) == len(rows)
-    assert {lap[:3]: lap.kind for lap in laps if lap.kind != "normal"} == {key: kind for key, (_, kind) in planted.items()}
+    unusual = {lap[:3]: lap.kind for lap in laps if lap.kind != "normal"}
+    assert unusual == {key: kind for key, (_, kind) in planted.items()}
     assert sum(lap.timing_fault for lap in laps) == 7

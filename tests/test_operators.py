@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.operators import ordering, profiling, sketches
+from lapledger.operators import ordering, profiling, sketches, skew
 from lapledger.operators.graph import connected_components
+from lapledger.operators.quantiles import exact_quantiles
 from lapledger.operators.similarity import similar_spellings
 from lapledger.runtime import Scratch
 from tests.support import frame, settings, tuples, unordered
@@ -39,7 +40,9 @@ def test_rank_is_shared_by_ties_and_kept_for_a_null_group(spark):
     assert unordered(ordering.with_rank(table, ["year"], ["points", "wins"], "rank", True)) == unordered(expected)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("max_group_rows", [5, skew.MAX_GROUP_ROWS])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, max_group_rows):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", max_group_rows)
     draw = random.Random(2)
     groups = {
         "one": [3.0],
@@ -51,7 +54,7 @@ def test_exact_quantiles_match_numpy(spark):
     }
     probabilities = {"low": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "high": 1.0}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, float("nan")]]
-    found = ordering.exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", probabilities)
+    found = exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", probabilities)
     assert {name: quantiles for name, *quantiles in tuples(found)} == {
         name: pytest.approx(list(np.quantile(values, list(probabilities.values()))), rel=1e-13)
         for name, values in groups.items()
@@ -69,7 +72,7 @@ def test_describe_handles_columns_with_few_or_no_values(spark):
 
 def test_distinct_estimates_are_within_five_percent(spark):
     table = spark.range(200_000, numPartitions=4).selectExpr(
-        "id", "string(id % 3000) AS text", "nullif(elt(int(id % 4) + 1, 'a', 'A', '', 'x'), 'x') AS code", "int(NULL) AS none"
+        "id", "string(id % 3000) AS text", "get(array('a', 'A', ''), int(id % 4)) AS code", "int(NULL) AS none"
     )
     assert tuples(sketches.approx_distinct_counts(table)) == [
         ("id", 200_000, pytest.approx(200_000, rel=0.05)),

@@ -45,7 +45,8 @@ def test_work_within_ordinary_races_takes_one_shuffle(spark, name):
 
 def test_a_named_driver_reaches_the_scan_of_results_as_ids(spark):
     plan = final_plan(QUERIES["driver_points_by_season"](spark, sample_dir("sf0.001")))
-    assert re.search(r"PushedFilters: \[(In|EqualTo)\(driverid.*ReadSchema: struct<raceid:bigint,driverid:bigint,points", plan)
+    assert re.search(r"PushedFilters: \[(In|EqualTo)\(driverid", plan)
+    assert "ReadSchema: struct<raceid:bigint,driverid:bigint,points:double>" in plan
 
 
 def test_spark_splits_a_hot_key_in_a_join_with_its_summary(spark):

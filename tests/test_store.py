@@ -78,7 +78,10 @@ def test_compact_keeps_rows_and_notes(spark, store):
     store.create(SCORES)
     for number in range(3):
         store.append(SCORES, scores(spark, (number, 1)), batch=number)
+    small_files = sorted(store.read("scores").inputFiles())
+    assert store.superseded("scores") == []
     store.compact("scores", ["id"])
+    assert store.superseded("scores") == small_files
     assert len(store.read("scores").inputFiles()) == 1
     assert unordered(store.read("scores")) == [(0, 1), (1, 1), (2, 1)] and store.notes("scores")["batch"] == 2
 

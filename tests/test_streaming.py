@@ -89,7 +89,8 @@ RESULTS = (
 
 def test_the_leaderboard_adds_up_across_batches(run, store):
     run("driver_leaderboard", *RESULTS)
-    assert unordered(store.read(results.LEADERBOARD.name)) == [(7, "Bo", "Lee", 3, 2, 50.5), (8, "Bo", "Lee", 1, 0, 0.0)]
+    leaderboard = unordered(store.read(results.LEADERBOARD.name))
+    assert leaderboard == [(7, "Bo", "Lee", 3, 2, 50.5), (8, "Bo", "Lee", 1, 0, 0.0)]
 
 
 def test_late_results_reach_their_month(run, store):
