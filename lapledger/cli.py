@@ -47,7 +47,7 @@ def profile(spark: SparkSession, options: Options) -> None:
 
 def stage(spark: SparkSession, options: Options) -> None:
     """Profile and clean raw CSV files, and write the staged files."""
-    stage_raw_files(spark, options.raw_dir, options.staged_dir, options.tables, not options.single_line)
+    stage_raw_files(spark, options.raw_dir, options.staged_dir, options.tables)
 
 
 def load(spark: SparkSession, options: Options) -> bool:
@@ -155,7 +155,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     arguments = command(stage, "raw_dir", "staged_dir")
     arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, default=(), metavar="TABLE")
-    arguments.add_argument("--single-line", action="store_true", help="no field holds a line break: split files")
 
     arguments = command(load, "staged_dir", "store")
     arguments.add_argument(

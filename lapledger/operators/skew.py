@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
 
-# A group with more rows than this is too large to hand to one task.
-MAX_GROUP_ROWS = 1_000_000
+# A group with more rows than this is not handed to one task. An ordinary race has about a thousand laps.
+MAX_GROUP_ROWS = 100_000
 
 
 def crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:

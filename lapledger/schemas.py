@@ -129,11 +129,16 @@ EXPORTED = tuple(name for name in RAW if name != "seasons")
 DROPPED_COLUMNS = {
     "races": (
         "time",
-        *(
-            f"{session}_{part}"
-            for session in ("fp1", "fp2", "fp3", "quali", "sprint")
-            for part in ("date", "time")
-        ),
+        "fp1_date",
+        "fp1_time",
+        "fp2_date",
+        "fp2_time",
+        "fp3_date",
+        "fp3_time",
+        "quali_date",
+        "quali_time",
+        "sprint_date",
+        "sprint_time",
     ),
     "drivers": ("driverref", "number", "code"),
     "constructors": ("constructorref",),

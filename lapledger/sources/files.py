@@ -1,5 +1,7 @@
 """Small-file operations on whichever file system a path names: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of a file, or the mean size of the files in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    content = file_system.getContentSummary(hadoop_path)
+    return content.getLength() / max(content.getFileCount(), 1)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -37,29 +46,47 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path. An existing destination is an error."""
+    file_system, target = _resolve(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(f"{destination} already exists; is another job writing to the same place?")
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if not file_system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
-    file_system, target = _resolve(spark, path)
-    pending = target.suffix(f".{uuid4().hex}.pending")
-    stream = file_system.create(pending, False)
+    pending = f"{path}.{uuid4().hex}.pending"
+    file_system, hadoop_path = _resolve(spark, pending)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(pending, target):
-        raise FileExistsError(f"{path} already exists; is another job writing to the same place?")
-
-
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Fail unless the path is free or holds only earlier Spark output, so a mistyped path loses no data."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return
-    if file_system.getFileStatus(hadoop_path).isDirectory():
-        _, output_files = _resolve(spark, folder + "/{part-*,_SUCCESS,_temporary}")
-        if len(file_system.globStatus(output_files) or ()) == len(file_system.listStatus(hadoop_path)):
-            return
-    raise FileExistsError(f"{folder} holds something other than earlier output and is not replaced")
+    move(spark, pending, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a path to write new output to, and put that output in the folder's place once it is complete.
+
+    A failed write leaves the earlier output as it was. After a successful one, the earlier output is kept under
+    ``_superseded`` beside the folder. A path that holds anything but Spark output is refused.
+    """
+    file_system, target = _resolve(spark, folder)
+    _, output_files = _resolve(spark, folder + "/{part-*,_SUCCESS}")
+    taken = file_system.exists(target)
+    if taken and len(file_system.globStatus(output_files) or ()) != len(file_system.listStatus(target)):
+        raise FileExistsError(f"{folder} holds something other than earlier output and is not replaced")
+
+    parent, name = file_system.makeQualified(target).toString().rsplit("/", 1)
+    pending = f"{parent}/_{name}.{uuid4().hex}.pending"
+    yield pending
+    if taken:
+        move(spark, folder, f"{parent}/_superseded/{name}.{uuid4().hex}")
+    move(spark, pending, folder)
 
 
 class OwnFolder:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.cleaning import conform
-from lapledger.operators.frames import records_frame
+from lapledger.operators.frames import records_frame, stack_tables
 from lapledger.runtime import write_measured
 from lapledger.schemas import TableSpec
 from lapledger.sources import files
@@ -81,6 +81,11 @@ class TableStore:
     def tables(self) -> Tables:
         return Tables(self.read)
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """The number of rows in each table, counted by one job."""
+        counted = stack_tables({name: self.read(name).select() for name in names}).groupBy("table_name").count()
+        return dict.fromkeys(names, 0) | dict(counted.collect())
+
     def draft(self, name: str, rows: DataFrame, **metrics: Column) -> Draft:
         """Write rows for a table without showing them to its readers."""
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}/data")
@@ -91,6 +96,10 @@ class TableStore:
         current = self._current(name)
         self._advance(name, current, [] if replace else current.paths, drafts, notes)
 
+    def clear(self, name: str) -> None:
+        if not self.is_empty(name):
+            self.publish(name, replace=True)
+
     def append(self, spec: TableSpec, rows: DataFrame, **notes: Any) -> int:
         """Add rows, matching columns by name, and return their number."""
         draft = self.draft(spec.name, conform(rows, spec))

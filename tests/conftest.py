@@ -1,3 +1,5 @@
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,7 +43,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each kind of archive in turn: a realistic one, one made of odd rows, and one without rows."""
     return sample_dir("sf0.001") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def answers(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[Callable, Future]]:
+    """The rows of each ``query`` that the module's selected tests name. Small queries mostly wait, so they overlap."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}

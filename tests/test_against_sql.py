@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, duck_over
 SQL = SqlFiles(LIBRARY_DIR)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    expected = duck_over(data_dir).sql(SQL.statement(name)).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+@pytest.mark.parametrize("query", [query for name, query in QUERIES.items() if name in SQL])
+def test_query_returns_what_its_sql_states(answers, data_dir, query):
+    expected = duck_over(data_dir).sql(SQL.statement(query.__name__)).to_arrow_table()
+    assert_same_rows(answers[query].result(), expected)

@@ -1,15 +1,15 @@
 """CSV, JSON and database exchange. The awkward texts are made up for these tests."""
 
+import csv
 import json
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from lapledger.operators.ordering import with_row_index
+from lapledger.runtime import JOB_ERRORS
 from lapledger.sources import csv_files, database, files, json_files
-from tests.support import frame, text_in, tuples, unordered
+from tests.support import frame, settings, text_in, tuples, unordered
 
 AWKWARD = ['a,"b"', '"', "back\\slash\\", r"\N", " pad ", "two\nlines", "cr\rlf\r\n", "#hash", "Åñé🏁", "id"]
 
@@ -31,12 +31,23 @@ def test_missing_words_are_null_whether_quoted_or_not(spark, tmp_path):
     assert tuples(csv_files.read_fields(spark, str(path))) == expected
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path, multi_line):
+def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path):
     path = tmp_path / "status.csv"
-    path.write_bytes('﻿status,statusId\r\n"Finished",1\r\n'.encode())
-    rows = csv_files.read_csv(spark, str(path), {"statusid": "bigint", "status": "string"}, multi_line=multi_line)
-    assert tuples(rows) == [(1, "Finished")]
+    path.write_bytes('status,statusId\r\n"Finished",1\r\n'.encode("utf-8-sig"))
+    assert tuples(csv_files.read_csv(spark, str(path), {"statusid": "bigint", "status": "string"})) == [(1, "Finished")]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_split_unless_its_fields_hold_line_breaks(spark, tmp_path, monkeypatch, line_breaks):
+    monkeypatch.setattr(csv_files, "_MAX_UNSPLIT_BYTES", 0)
+    texts = [text for text in [*AWKWARD, '"' * 20_000] if line_breaks or len(text.splitlines()) == 1]
+    rows = [(text, str(number)) for number, text in enumerate(texts * 2)]
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("text", "id"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        fields = csv_files.read_fields(spark, file.name)
+        assert tuples(fields) == rows
+        assert (fields.rdd.getNumPartitions() == 1) == line_breaks
 
 
 def test_types_are_inferred_when_none_are_declared(spark, tmp_path):
@@ -53,7 +64,7 @@ def test_types_are_inferred_when_none_are_declared(spark, tmp_path):
 def test_part_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+    with pytest.raises(JOB_ERRORS, match="FAILED_READ_FILE"):
         csv_files.read_fields(spark, str(tmp_path)).collect()
 
 
@@ -80,6 +91,16 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_earlier_output_survives_a_failed_write_and_is_kept_after_a_good_one(spark, tmp_path):
+    json_files.write_records(spark.range(1), str(tmp_path / "out"))
+    with pytest.raises(JOB_ERRORS):
+        json_files.write_records(spark.range(2).filter("assert_true(id = 0) IS NULL"), str(tmp_path / "out"))
+    assert text_in(tmp_path / "out") == '{"id":0}\n'
+    json_files.write_records(spark.range(5, 6), str(tmp_path / "out"))
+    (superseded,) = (tmp_path / "_superseded").iterdir()
+    assert (text_in(tmp_path / "out"), text_in(superseded)) == ('{"id":5}\n', '{"id":0}\n')
+
+
 def test_a_small_file_is_created_only_once(spark, tmp_path):
     path = str(tmp_path / "note.json")
     files.create_text(spark, path, "Å")

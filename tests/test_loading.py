@@ -88,7 +88,7 @@ def test_a_restarted_load_keeps_finished_tables_and_doubles_nothing(spark, store
     outcomes = [step.outcome for step in load_files(restarted, manifest)]
     assert outcomes == ["kept"] * 10 + ["loaded", "missing", "loaded"]
     assert restarted.read("pit_stops").inputFiles() == written
-    assert {name: restarted.read(name).count() for name in tables} == {name: len(rows) for name, rows in tables.items()}
+    assert restarted.row_counts(list(tables)) == {name: len(rows) for name, rows in tables.items()}
 
 
 def test_further_files_are_checked_against_stored_keys(store, tmp_path):

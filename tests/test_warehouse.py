@@ -1,6 +1,8 @@
 """Building the star schema, resuming a build, and merging late rows."""
 
 import itertools
+import json
+from pathlib import Path
 
 import pytest
 
@@ -26,7 +28,7 @@ def pit_totals(fact):
 def test_a_sound_source_fills_all_ten_tables(spark, store, tmp_path):
     steps = build.build_warehouse(typed_tables(spark, write_archive(tmp_path, championship())), store)
     assert [(step.table_name, step.outcome) for step in steps] == [(name, "loaded") for name in WAREHOUSE]
-    assert [step.rows_stored for step in steps] == [store.read(name).count() for name in WAREHOUSE]
+    assert {step.table_name: step.rows_stored for step in steps} == store.row_counts(list(WAREHOUSE))
     assert (4, " Solo", None, None) in unordered(store.read("dim_driver"))
     assert {(1, 1, 2, 41.75), (2, None, 0, None), (5, 2, 1, None)} < set(pit_totals(store.read("fact_race_results")))
 
@@ -40,6 +42,8 @@ def test_the_build_stops_at_the_first_broken_key(spark, store, tmp_path):
     assert [step.outcome for step in steps] == ["loaded"] * 6 + ["failed"] + ["not_run"] * 3
     assert "repeated in 2" in steps[6].cause
     assert [store.is_empty(name) for name in WAREHOUSE] == [False] * 6 + [True] * 4
+    (account,) = (json.loads(path.read_text()) for path in Path(store.root, "_runs").glob("*.json"))
+    assert account["started"] < account["ended"] and account["steps"][6]["cause"] == steps[6].cause
 
 
 def test_a_build_that_dies_in_a_write_is_finished_by_the_next_run(spark, store, tmp_path):
