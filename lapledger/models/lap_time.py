@@ -49,7 +49,7 @@ def predict_lap_time(tables: Tables, model_dir: str, first_test_year: int = FIRS
     model_error, baseline_error = (
         F.expr(f"least(abs({name} - actual_ms), {MAX_ERROR_MS})") for name in ("predicted_ms", "baseline")
     )
-    return publish_forecast(model, _FEATURES, scored, model_dir, model_error, baseline_error)
+    return publish_forecast(model, {"features": _FEATURES}, scored, model_dir, model_error, baseline_error)
 
 
 def _laps_with_history(tables: Tables) -> DataFrame:

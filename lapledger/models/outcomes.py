@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
@@ -64,13 +64,14 @@ def predict_podium(tables: Tables, model_dir: str, first_test_year: int = FIRST_
 def predict_retirement(tables: Tables, model_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> Forecast:
     """The ``probability`` of not being classified, from the team's and the driver's reliability so far.
 
-    The error is the mean squared error. The baseline is the team's retirement rate on earlier days.
+    The error is the mean squared error. The baseline is the team's retirement rate on earlier days. Reliability
+    changes from era to era, so the forecast goes only halfway from that rate to what older seasons suggest.
     """
     starters = with_race(tables.results.dropna(subset=["constructorid"]), tables, "year", "date")
     with Scratch(starters.sparkSession) as scratch:
         examples, _ = _with_records(starters, ["grid"], {"retired": "position IS NULL"}, first_test_year, scratch)
         held_out = examples.filter("NOT training").withColumn("baseline", F.col("team_retired"))
-        return _fit_and_score(examples, held_out, "retired", _RETIREMENT_FEATURES, model_dir)
+        return _fit_and_score(examples, held_out, "retired", _RETIREMENT_FEATURES, model_dir, trust=0.5)
 
 
 def _with_records(
@@ -104,7 +105,7 @@ def _records(starters: DataFrame, key: str, party: str, means: Mapping[str, floa
     """Running means up to the eve of each race day. The window runs over days, however busy the driver or team."""
     earlier = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
-    def before(aggregate):
+    def before(aggregate: Column) -> Column:
         return F.coalesce(F.sum(aggregate).over(earlier), F.lit(0))
 
     return starters.groupBy(key, "date").agg(
@@ -119,13 +120,15 @@ def _records(starters: DataFrame, key: str, party: str, means: Mapping[str, floa
 
 
 def _fit_and_score(
-    examples: DataFrame, held_out: DataFrame, label: str, features: Mapping[str, str], model_dir: str
+    examples: DataFrame, held_out: DataFrame, label: str, features: Mapping[str, str], model_dir: str, trust: float = 1
 ) -> Forecast:
+    """``trust`` is the model's weight against the baseline's. Without training rows, the baseline is all there is."""
     training = examples.filter("training").select(label, feature_vector(features).alias("features"))
     model, probability = None, F.col("baseline")
     if not training.isEmpty():
-        model = LogisticRegression(labelCol=label, regParam=0.001, tol=1e-4).fit(training)
-        probability = 1 / (1 + F.exp(-linear_score(features, model)))
+        model = GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=0.001, tol=1e-3).fit(training)
+        probability = trust / (1 + F.exp(-linear_score(features, model))) + (1 - trust) * probability
     scored = held_out.select("resultid", F.col(label).cast("boolean"), probability.alias("probability"), "baseline")
     model_error, baseline_error = (F.expr(f"pow({name} - int({label}), 2)") for name in ("probability", "baseline"))
-    return publish_forecast(model, features, scored, model_dir, model_error, baseline_error)
+    recipe = {"features": features, "trust": trust}
+    return publish_forecast(model, recipe, scored, model_dir, model_error, baseline_error)

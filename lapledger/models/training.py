@@ -5,10 +5,8 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.ml.util import MLWritable
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,8 @@ log = logging.getLogger(__name__)
 # Models learn from the seasons before this one, and are judged on it and later ones.
 FIRST_TEST_YEAR = 2020
 
+LinearModel = LinearRegressionModel | GeneralizedLinearRegressionModel
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -35,7 +35,7 @@ def feature_vector(features: Mapping[str, str]) -> Column:
     return array_to_vector(F.array(*_numbers(features)))
 
 
-def linear_score(features: Mapping[str, str], model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+def linear_score(features: Mapping[str, str], model: LinearModel) -> Column:
     """A linear model's weighted sum as a plain expression, so that scoring builds no vectors."""
     terms = zip(_numbers(features), model.coefficients.toArray().tolist(), strict=True)
     return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
@@ -46,8 +46,8 @@ def _numbers(features: Mapping[str, str]) -> list[Column]:
 
 
 def publish_forecast(
-    model: MLWritable | None,
-    features: Mapping[str, str],
+    model: LinearModel | None,
+    recipe: Mapping[str, object],
     scored: DataFrame,
     model_dir: str,
     model_error: Column,
@@ -55,7 +55,8 @@ def publish_forecast(
 ) -> Forecast:
     """Fill the new folder ``model_dir`` with the ``model``, its ``predictions`` and ``evaluation.json``.
 
-    ``model`` is None if there was nothing to learn from. The two errors are per row, and are averaged here.
+    ``model`` is None if there was nothing to learn from, and ``recipe`` is what else it takes to apply it. The two
+    errors are per row, and are averaged here.
     """
     spark = scored.sparkSession
     errors = {"model_error": F.avg(model_error), "baseline_error": F.avg(baseline_error)}
@@ -64,6 +65,6 @@ def publish_forecast(
         lambda: write_measured(scored, f"{model_dir}/predictions", **errors),
         lambda: model and model.save(f"{model_dir}/model"),
     )
-    files.create_text(spark, f"{model_dir}/evaluation.json", json.dumps({**measured, "features": dict(features)}))
+    files.create_text(spark, f"{model_dir}/evaluation.json", json.dumps({**measured, **recipe}))
     log.info("saved a model to %s: %s", model_dir, measured)
     return Forecast(rows, measured["model_error"], measured["baseline_error"])

@@ -9,6 +9,8 @@ from lapledger.functions.parsing import is_missing, is_unreadable, quoted
 from lapledger.operators.cleaning import text_columns
 from lapledger.operators.frames import stack_tables, union_all
 from lapledger.operators.profiling import per_column
+from lapledger.operators.skew import join_summary
+from lapledger.runtime import Scratch
 from lapledger.schemas import MAX_TEXT_LENGTH, OPERATIONAL, PARENT_TABLES, TableSpec
 from lapledger.sources.tables import Tables
 
@@ -59,6 +61,32 @@ def missing_parents(children: Mapping[str, DataFrame], parents: Tables) -> DataF
     )
 
 
+def unknown_ids(rows: DataFrame, spec: TableSpec, parents: Tables, scratch: Scratch) -> dict[str, DataFrame]:
+    """The ids without a parent, saved as one table for each foreign-key column that has any."""
+    if not spec.foreign_keys:
+        return {}
+    missing, found = scratch.save_measured(
+        missing_parents({spec.name: rows}, parents), broken=F.collect_set("column_name")
+    )
+    return {
+        column: missing.filter(f"column_name = '{column}'").selectExpr(f"missing_id AS {column}")
+        for column in spec.foreign_keys
+        if column in found["broken"]
+    }
+
+
+def flag_orphans(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``unknown_parents``, which names the columns in which a row has one of ``unknown_ids``, or is null.
+
+    Such ids are usually few. Spark then flags the rows where they lie, without a shuffle per foreign key.
+    """
+    flagged = rows
+    for column, ids in unknown.items():
+        flagged = join_summary(flagged, ids.withColumn(f"_{column}", F.lit(f"unknown {column}")), [column], "left")
+    listed = F.concat_ws("; ", *(f"_{column}" for column in unknown))
+    return flagged.select(*rows.columns, F.nullif(listed, F.lit("")).alias("unknown_parents"))
+
+
 def type_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
     """Per text column, the values that are present and those among them that do not fit the declared type."""
 

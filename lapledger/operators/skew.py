@@ -32,8 +32,8 @@ def colocate(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate on the same key, such that Spark can split a hot key over many tasks.
 
-    Adaptive execution splits a key only if both sides come straight from a shuffle, and a plain join would reuse
-    the aggregate's. A null-safe condition makes it shuffle the summary anew. Null therefore matches null.
+    Adaptive execution splits a key only in a join that shares its shuffle with no other step, and a plain join
+    would share the aggregate's. A null-safe condition gets a shuffle of its own. Null therefore matches null.
     """
     return join_null_safe(rows, summary, key, how)
 

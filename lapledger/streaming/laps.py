@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.values import pair_order
+from lapledger.operators.integrity import flag_orphans, unknown_ids
 from lapledger.operators.pruning import scan_filter
-from lapledger.runtime import side_by_side
+from lapledger.runtime import Scratch, side_by_side
 from lapledger.schemas import CAR, LAP, OPERATIONAL, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
 from lapledger.sources.tables import Tables
@@ -35,23 +36,23 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
     """
     store, key = target.store, list(LAP_FACT.key)
     store.create(LAP_FACT, ORPHAN_LAPS)
-    races = parents.races.selectExpr("raceid", "true AS known_race")
-    drivers = parents.drivers.selectExpr("driverid", "true AS known_driver")
-    reason = F.when(F.isnull("known_race"), "unknown_race").when(F.isnull("known_driver"), "unknown_driver")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.join(drivers, "driverid", "left").join(races, "raceid", "left")
-        judged = judged.select(*batch.columns, F.lit("lap_times").alias("table_name"), reason.alias("reason"))
-
-        def store_new_laps() -> None:
-            sound = in_lap_fact_form(judged.filter("reason IS NULL")).dropDuplicates(key)
-            stored = store.read(LAP_FACT.name).filter(scan_filter(in_lap_fact_form(batch), "race_id"))
-            store.append(LAP_FACT, sound.join(stored, key, "anti").sortWithinPartitions(key))
+    def store_new_laps(sound: DataFrame) -> None:
+        arrived = in_lap_fact_form(sound)
+        stored = store.read(LAP_FACT.name).filter(scan_filter(arrived, "race_id"))
+        store.append(LAP_FACT, arrived.dropDuplicates(key).join(stored, key, "anti").sortWithinPartitions(key))
 
-        def set_orphans_aside() -> None:
-            target.append_once(ORPHAN_LAPS, judged.filter("reason IS NOT NULL"), batch_id)
-
-        side_by_side(store.spark, store_new_laps, set_orphans_aside)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(store.spark) as scratch:
+            flagged = flag_orphans(batch, unknown_ids(batch, OPERATIONAL["lap_times"], parents, scratch))
+            orphans = flagged.filter("unknown_parents IS NOT NULL").selectExpr(
+                *batch.columns, "'lap_times' AS table_name", "'orphan' AS reason", "unknown_parents AS detail"
+            )
+            side_by_side(
+                store.spark,
+                lambda: store_new_laps(flagged.filter("unknown_parents IS NULL")),
+                lambda: target.append_once(ORPHAN_LAPS, orphans, batch_id),
+            )
 
     return target.start(laps, apply_batch)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapledger.functions.parsing import clock_seconds
 from lapledger.operators.frames import join_null_safe
 from lapledger.operators.pruning import scan_filter
+from lapledger.operators.skew import join_summary
 from lapledger.runtime import concurrently
 from lapledger.schemas import CAR, LAP, TableSpec
 from lapledger.streaming.feeds import StreamTarget
@@ -50,10 +51,9 @@ def match_stops_with_laps(stops: DataFrame, laps: DataFrame, target: StreamTarge
         stops_seen, laps_seen, stored = (
             store.read(spec.name).filter(nearby) for spec in (_STOPS_SEEN, _LAPS_SEEN, PIT_LAPS)
         )
+        of_touched_cars = stops_seen.distinct().join(batch.select(CAR).distinct(), CAR, "semi")
         matches = (
-            stops_seen.distinct()
-            .join(batch.select(CAR).distinct(), CAR, "semi")
-            .join(laps_seen, LAP)
+            join_summary(laps_seen, of_touched_cars, LAP)
             .distinct()
             .withColumn("track_ms", F.expr("bigint(lap_ms) - pit_ms"))
         )
@@ -73,19 +73,23 @@ def maintain_pit_sessions(stops: DataFrame, target: StreamTarget, gap_seconds: i
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         target.append_once(_TIMES_SEEN, batch, batch_id)
         nearby = scan_filter(batch, "raceid")
-        times = store.read(_TIMES_SEEN.name).filter(nearby).join(batch, "raceid", "semi")
-        store.upsert(PIT_SESSIONS, _sessions(times, gap_seconds), match_on=["raceid"], within=nearby)
+        per_second = (
+            store.read(_TIMES_SEEN.name)
+            .filter(nearby)
+            .groupBy("raceid", "second")
+            .agg(F.count_distinct("driverid").alias("stops"))
+            .join(batch.select("raceid").distinct(), "raceid", "semi")
+        )
+        store.upsert(PIT_SESSIONS, _sessions(per_second, gap_seconds), match_on=["raceid"], within=nearby)
 
     return target.start(stops.select(*CAR, clock_seconds("time").alias("second")).dropna(), apply_batch)
 
 
-def _sessions(times: DataFrame, gap_seconds: int) -> DataFrame:
+def _sessions(per_second: DataFrame, gap_seconds: int) -> DataFrame:
     """The window runs over a race's distinct seconds, of which a day has 86,400."""
     in_order = Window.partitionBy("raceid").orderBy("second")
     return (
-        times.groupBy("raceid", "second")
-        .agg(F.count_distinct("driverid").alias("stops"))
-        .withColumn("after_pause", F.col("second") - F.lag("second").over(in_order) > gap_seconds)
+        per_second.withColumn("after_pause", F.col("second") - F.lag("second").over(in_order) > gap_seconds)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("raceid", "session")
         .agg(

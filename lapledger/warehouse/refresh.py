@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.frames import join_null_safe
 from lapledger.operators.integrity import has_null
 from lapledger.operators.pruning import scan_filter
+from lapledger.operators.skew import join_summary
 from lapledger.runtime import materialize, side_by_side
 from lapledger.schemas import CAR, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
@@ -34,12 +35,12 @@ def merge_late_rows(
     are computed again, from ``source``, so the fact ends up equal to a full rebuild. Returns the rows that changed:
     whether each was ``inserted`` or ``updated``, its number of pit stops before, and its pit totals now.
     """
-    stopped_late = source.results.join(late_pit_stops, CAR, "semi").join(late_results, "resultid", "anti")
+    stopped_late = _of_cars_in(source.results, late_pit_stops).join(late_results, "resultid", "anti")
     results = materialize(late_results.unionByName(stopped_late))
     affected = source.replacing(
         results=results,
-        qualifying=source.qualifying.join(results, CAR, "semi"),
-        pit_stops=source.pit_stops.join(results, CAR, "semi"),
+        qualifying=_of_cars_in(source.qualifying, results),
+        pit_stops=_of_cars_in(source.pit_stops, results),
     )
 
     content = F.struct(*RACE_FACT.columns)
@@ -64,6 +65,10 @@ def merge_late_rows(
     )
 
 
+def _of_cars_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_summary(rows, others.select(CAR).dropna().distinct(), CAR, "semi")
+
+
 def merge_driver_standings(warehouse: TableStore, batch: DataFrame) -> int:
     """Merge published standings into the one current standing per race and driver, and count the changes.
 

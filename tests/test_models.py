@@ -5,8 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from lapledger.models import anomalies, clusters, effects, lap_time, outcomes, queries
@@ -22,8 +21,8 @@ def sample(spark):
 @pytest.mark.parametrize(
     ("predict", "model_class", "error_ratio"),
     [
-        (outcomes.predict_podium, LogisticRegressionModel, 1.0),
-        (outcomes.predict_retirement, LogisticRegressionModel, 1.02),
+        (outcomes.predict_podium, GeneralizedLinearRegressionModel, 1.0),
+        (outcomes.predict_retirement, GeneralizedLinearRegressionModel, 1.02),
         (lap_time.predict_lap_time, LinearRegressionModel, 0.75),
     ],
 )

@@ -64,8 +64,8 @@ def test_each_lap_is_ingested_once(run, store):
         {"lap_times": [(1, 7, 2, 1, 90_500), (1, 7, 1, None, None), (1, 99, 1, 1, 1)]},
     )
     assert unordered(store.read(laps.LAP_FACT.name)) == [(1, 7, 1, None, None), (1, 7, 2, 1, 90.5)]
-    orphans = store.read(laps.ORPHAN_LAPS.name).select("raceid", "driverid", "reason")
-    assert unordered(orphans) == [(1, 99, "unknown_driver"), (9, 7, "unknown_race")]
+    orphans = store.read(laps.ORPHAN_LAPS.name).select("raceid", "driverid", "reason", "detail")
+    assert unordered(orphans) == [(1, 99, "orphan", "unknown driverid"), (9, 7, "orphan", "unknown raceid")]
 
 
 def test_the_board_counts_distinct_laps_in_any_order(run, store):
