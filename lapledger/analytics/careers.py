@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import entries, summed, total_points, wins, with_race
+from lapledger.functions.values import zero_if_null
 from lapledger.operators.ordering import run_label
 from lapledger.schemas import LAP
 from lapledger.sources.tables import Tables
@@ -31,7 +32,7 @@ def driver_career_summary(tables: Tables) -> DataFrame:
         .join(results, "driverid", "left")
         .join(poles, "driverid", "left")
         .join(led.groupBy("driverid").agg(F.count("*").alias("laps_led")), "driverid", "left")
-        .fillna(0, ["entries", "wins", "podiums", "total_points", "teams", "poles", "laps_led"])
+        .withColumns(zero_if_null("entries", "wins", "podiums", "total_points", "teams", "poles", "laps_led"))
     )
 
 

@@ -43,14 +43,16 @@ def teammate_components(tables: Tables) -> DataFrame:
         # Linking each member to the crew's first connects the same drivers as linking every two of them.
         labels = connected_components(crews.select("driverid", "first"), scratch).toDF("driverid", "lowest")
         sizes = labels.groupBy(F.expr("lowest AS component_id")).agg(F.expr("count(*) + 1 AS component_size"))
-        return materialize(
+        drivers = (
             tables.results.select("driverid")
             .dropna()
             .distinct()
             .join(labels, "driverid", "left")
             .join(_teammate_counts(crews), "driverid", "left")
             .withColumn("component_id", F.coalesce("lowest", "driverid"))
-            .join(sizes, "component_id", "left")
+        )
+        return materialize(
+            join_summary(drivers, sizes, ["component_id"], "left")
             .fillna({"component_size": 1, "teammates": 0})
             .select("driverid", "component_id", "component_size", "teammates")
         )
@@ -63,20 +65,20 @@ def teammate_distance(tables: Tables, forename: str, surname: str) -> DataFrame:
     and goes from drivers to their crews and back, so its cost follows the number of seats, not of pairs.
     """
     named = tables.drivers.filter(same_name("forename", forename) & same_name("surname", surname))
-    frontier, found = checkpoint_measured(
-        named.selectExpr("driverid", "0 AS distance", "bigint(NULL) AS via_driverid")
-    )
+    frontier, found = checkpoint_measured(named.selectExpr("driverid", "0 AS distance", "bigint(NULL) AS via_driverid"))
     levels = [frontier]
     nearest = F.expr("min(distance) AS distance")
     with cached(_crews(tables).select("crew", "driverid")) as crews:
+        seats = crews.count()
         while found["rows"]:
             entered = (
                 crews.join(broadcast_if_small(frontier, found["rows"]), "driverid")
                 .groupBy("crew")
                 .agg(F.expr("min(distance) + 1 AS distance"), F.expr("min(driverid) AS via_driverid"))
             )
+            teammates = join_summary(crews, broadcast_if_small(entered, seats), ["crew"]).drop("crew")
             # A teammate of the frontier who is not new lies on the frontier or on the level before it.
-            met = union_all([join_summary(crews, entered, ["crew"]).drop("crew"), *levels[-2:]])
+            met = union_all([teammates, *levels[-2:]])
             closest = met.groupBy("driverid").agg(nearest, F.expr("min(via_driverid) AS via_driverid"))
             frontier, found = checkpoint_measured(closest.filter(f"distance = {len(levels)}"))
             levels.append(frontier)

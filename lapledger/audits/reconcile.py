@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import total_points, wins, with_race
 from lapledger.functions.parsing import duration_ms
+from lapledger.functions.values import zero_if_null
 from lapledger.operators.frames import stack_tables
 from lapledger.operators.skew import colocate
 from lapledger.schemas import CAR, LAP
@@ -47,7 +48,7 @@ def _disputed_standings(tables: Tables, standings: DataFrame, key: str, competit
     return (
         with_race(standings.dropna(subset=[competitor]), tables, "year", "round")
         .join(running, holds, "left")
-        .fillna(0, ["expected_points", "expected_wins"])
+        .withColumns(zero_if_null("expected_points", "expected_wins"))
         .select(key, "raceid", competitor, "points", "expected_points", "wins", "expected_wins")
         .filter(f"(abs(points - expected_points) <= {POINTS_TOLERANCE} AND wins = expected_wins) IS NOT TRUE")
     )

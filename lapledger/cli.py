@@ -17,6 +17,7 @@ from lapledger.operators import profiling
 from lapledger.plans.end_to_end import STAGES, Layout, run_stages
 from lapledger.plans.loading import load_files, staged_manifest
 from lapledger.plans.publishing import publish_reports
+from lapledger.plans.quarantine import load_staged_with_quarantine
 from lapledger.plans.staging import stage_raw_files
 from lapledger.reports.adhoc import run_sql
 from lapledger.reports.parameters import ReportParameters
@@ -31,6 +32,7 @@ from lapledger.sources.store import TableStore
 from lapledger.streaming.feeds import StreamTarget
 from lapledger.streaming.jobs import STREAM_JOBS
 from lapledger.warehouse.build import build_warehouse
+from lapledger.warehouse.refresh import merge_driver_standings, merge_late_rows
 
 Options = argparse.Namespace
 
@@ -52,8 +54,12 @@ def stage(spark: SparkSession, options: Options) -> None:
 
 def load(spark: SparkSession, options: Options) -> bool:
     """Append staged files to the operational tables, each whole or not at all. Safe to run again."""
+    store = TableStore(spark, options.store)
+    if options.quarantine:
+        load_staged_with_quarantine(options.staged_dir, store)
+        return True
     listed = [(f"{options.staged_dir}/{name}", table) for name, table in options.file]
-    steps = load_files(TableStore(spark, options.store), listed or staged_manifest(options.staged_dir))
+    steps = load_files(store, listed or staged_manifest(options.staged_dir))
     return all(step.outcome != "failed" for step in steps)
 
 
@@ -64,6 +70,19 @@ def warehouse(spark: SparkSession, options: Options) -> bool:
     return all(step.outcome != "failed" for step in steps)
 
 
+def refresh(spark: SparkSession, options: Options) -> None:
+    """Merge the results and pit stops of the export LATE_DIR, which SOURCE already holds, into the race fact."""
+    source, late = typed_tables(spark, options.source), typed_tables(spark, options.late_dir)
+    changes = merge_late_rows(TableStore(spark, options.store), source, late.results, late.pit_stops)
+    changes.groupBy("action").count().show()
+
+
+def standings(spark: SparkSession, options: Options) -> None:
+    """Merge the driver standings of SOURCE into the current standing per race and driver."""
+    batch = typed_tables(spark, options.source).driver_standings
+    print(merge_driver_standings(TableStore(spark, options.store), batch), "standings changed")
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Publish standard reports as JSON records."""
     source = typed_tables(spark, options.source)
@@ -88,7 +107,8 @@ def query(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a stored table current from the Parquet files that arrive in FEED_DIR/<table>."""
     target = StreamTarget(TableStore(spark, options.store), options.progress_dir, options.interval)
-    STREAM_JOBS[options.job].start(options.feed_dir, typed_tables(spark, options.source), target).awaitTermination()
+    parents = typed_tables(spark, options.source)
+    STREAM_JOBS[options.job].start(options.feed_dir, parents, target, options.files_per_batch).awaitTermination()
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -156,16 +176,18 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = command(stage, "raw_dir", "staged_dir")
     arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, default=(), metavar="TABLE")
 
-    arguments = command(load, "staged_dir", "store")
-    arguments.add_argument(
-        "--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="in load order"
-    )
+    arguments = command(load, "staged_dir", "store").add_mutually_exclusive_group()
+    arguments.add_argument("--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="in order")
+    arguments.add_argument("--quarantine", action="store_true", help="replace all tables and set bad rows aside")
 
     arguments = command(warehouse, "source", "store")
     arguments.add_argument("--tables", nargs="+", choices=WAREHOUSE, default=tuple(WAREHOUSE), metavar="TABLE")
     arguments.add_argument("--quarantine", action="store_true", help="set key violations aside instead of failing")
     arguments.add_argument("--build-id", help="give the same id again to resume a stopped build")
 
+    command(refresh, "source", "late_dir", "store")
+    command(standings, "source", "store")
+
     arguments = command(publish, "source", "output_dir")
     arguments.add_argument("--reports", nargs="+", choices=REPORTS, default=tuple(REPORTS), metavar="REPORT")
 
@@ -175,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     arguments = command(stream, "job", "feed_dir", "source", "store", "progress_dir")
     arguments.add_argument("--interval", help="such as '30 seconds'; without it, stop when caught up")
+    arguments.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
 
     command(export, "store", "table", "connection")
     command(compact, "store", "table").add_argument("columns", nargs="+", metavar="COLUMN")

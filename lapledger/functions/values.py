@@ -24,7 +24,17 @@ def percentage(part: str, whole: str) -> Column:
 
 def sum_or_zero(column: Column | str) -> Column:
     """A sum in which nulls count as zero."""
-    return F.coalesce(F.sum(column), F.lit(0))
+    return F.zeroifnull(F.sum(column))
+
+
+def zero_if_null(*columns: str) -> dict[str, Column]:
+    """Replacements for ``withColumns``. Unlike ``fillna``, they do not hide a NaN."""
+    return {column: F.zeroifnull(column) for column in columns}
+
+
+def listed(*texts: Column | str) -> Column:
+    """The texts that are not null, joined by semicolons. Null if there is none."""
+    return F.when(F.isnotnull(F.coalesce(*texts, F.lit(None))), F.concat_ws("; ", *texts))
 
 
 def constant(value: Any, data_type: str) -> Column:

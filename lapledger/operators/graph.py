@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.skew import join_summary
-from lapledger.runtime import Scratch
+from lapledger.runtime import Scratch, broadcast_if_small
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -15,22 +15,23 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges never grow in number, and a node's neighbours are only ever reduced to their minimum, never gathered.
     """
     links = edges.toDF("a", "b").filter("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = scratch.save(links.distinct())
+    links, measured = scratch.save_measured(links.distinct())
     while not _are_stars(links):
-        links = scratch.save(_small_star(_large_star(links)))
+        links = scratch.save(_small_star(_large_star(links, measured["rows"]), measured["rows"]))
     return links.toDF("node", "component")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, max_links: int) -> DataFrame:
     """Hand every node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS lowest"))
-    return join_summary(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    linked = join_summary(links, broadcast_if_small(lowest, max_links), ["low"], "left")
+    return linked.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, max_links: int) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
-    linked = join_summary(links, lowest, ["high"])
+    linked = join_summary(links, broadcast_if_small(lowest, max_links), ["high"])
     return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import is_missing, is_unreadable, quoted
+from lapledger.functions.values import listed
 from lapledger.operators.cleaning import text_columns
 from lapledger.operators.frames import stack_tables, union_all
 from lapledger.operators.profiling import per_column
@@ -83,8 +84,7 @@ def flag_orphans(rows: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame
     flagged = rows
     for column, ids in unknown.items():
         flagged = join_summary(flagged, ids.withColumn(f"_{column}", F.lit(f"unknown {column}")), [column], "left")
-    listed = F.concat_ws("; ", *(f"_{column}" for column in unknown))
-    return flagged.select(*rows.columns, F.nullif(listed, F.lit("")).alias("unknown_parents"))
+    return flagged.select(*rows.columns, listed(*(f"_{column}" for column in unknown)).alias("unknown_parents"))
 
 
 def type_violations(table: DataFrame, spec: TableSpec) -> DataFrame:

@@ -38,6 +38,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -127,11 +129,11 @@ def write_measured(
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted table of numbers for broadcast if it is within the session's size limit for that.
+    """Mark a table of at most ``row_count`` fixed-width rows for broadcast, if that is within the session's limit.
 
     Spark cannot tell the size of a checkpoint, and would shuffle the other side of the join to find out.
     """
-    size = row_count * 8 * (len(rows.columns) + 1)
+    size = row_count * (8 + rows._jdf.schema().defaultSize())
     return F.broadcast(rows) if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else rows
 
 

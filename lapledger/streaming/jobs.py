@@ -18,8 +18,11 @@ class StreamJob:
     feeds: tuple[str, ...]
     needs_parents: bool = False
 
-    def start(self, feed_dir: str, parents: Tables, target: StreamTarget) -> StreamingQuery:
-        streams = [read_feed(target.store.spark, f"{feed_dir}/{table}", table) for table in self.feeds]
+    def start(
+        self, feed_dir: str, parents: Tables, target: StreamTarget, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Start the job. ``parents`` are taken as they are now, so restart it after loading new races or drivers."""
+        streams = [read_feed(target.store.spark, f"{feed_dir}/{table}", table, files_per_batch) for table in self.feeds]
         return self.run(*streams, parents, target) if self.needs_parents else self.run(*streams, target)
 
 

@@ -37,10 +37,10 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
     store, key = target.store, list(LAP_FACT.key)
     store.create(LAP_FACT, ORPHAN_LAPS)
 
-    def store_new_laps(sound: DataFrame) -> None:
-        arrived = in_lap_fact_form(sound)
-        stored = store.read(LAP_FACT.name).filter(scan_filter(arrived, "race_id"))
-        store.append(LAP_FACT, arrived.dropDuplicates(key).join(stored, key, "anti").sortWithinPartitions(key))
+    def store_new_laps(batch: DataFrame, sound: DataFrame) -> None:
+        stored = store.read(LAP_FACT.name).filter(scan_filter(in_lap_fact_form(batch), "race_id"))
+        new_laps = in_lap_fact_form(sound).dropDuplicates(key).join(stored, key, "anti")
+        store.append(LAP_FACT, new_laps.sortWithinPartitions(key))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(store.spark) as scratch:
@@ -50,7 +50,7 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
             )
             side_by_side(
                 store.spark,
-                lambda: store_new_laps(flagged.filter("unknown_parents IS NULL")),
+                lambda: store_new_laps(batch, flagged.filter("unknown_parents IS NULL")),
                 lambda: target.append_once(ORPHAN_LAPS, orphans, batch_id),
             )
 

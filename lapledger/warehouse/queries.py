@@ -22,10 +22,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def _load(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    spec = WAREHOUSE[name]
     warehouse = TableStore(spark, warehouse_dir or fresh_folder(spark))
     build.require_success(build.build_warehouse(typed_tables(spark, data_dir), warehouse, [name], quarantine=True))
-    return warehouse.read(name).union(warehouse.read(spec.quarantine.name).select(*spec.columns))
+    return build.all_rows(warehouse, WAREHOUSE[name])
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep stored facts current without rebuilding them. Every merge can be repeated without effect."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
@@ -11,6 +11,7 @@ from lapledger.runtime import materialize, side_by_side
 from lapledger.schemas import CAR, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
 from lapledger.sources.tables import Tables
+from lapledger.warehouse.build import all_rows
 from lapledger.warehouse.facts import fact_race_results
 
 RACE_FACT = WAREHOUSE["fact_race_results"]
@@ -31,9 +32,9 @@ def merge_late_rows(
 ) -> DataFrame:
     """Bring the stored race fact up to date with results and pit stops that arrived after it was built.
 
-    ``source`` already includes the late rows. Only the fact rows of late results and of cars with a late stop
-    are computed again, from ``source``, so the fact ends up equal to a full rebuild. Returns the rows that changed:
-    whether each was ``inserted`` or ``updated``, its number of pit stops before, and its pit totals now.
+    ``source`` already includes the late rows. Only the fact rows of late results and of cars with a late stop are
+    computed again, from ``source``, so the fact and its quarantine end up equal to a full rebuild. Returns the rows
+    that changed: whether each was ``inserted`` or ``updated``, its number of pit stops before, and its totals now.
     """
     stopped_late = _of_cars_in(source.results, late_pit_stops).join(late_results, "resultid", "anti")
     results = materialize(late_results.unionByName(stopped_late))
@@ -43,20 +44,19 @@ def merge_late_rows(
         pit_stops=_of_cars_in(source.pit_stops, results),
     )
 
-    content = F.struct(*RACE_FACT.columns)
+    warehouse.create(RACE_FACT, RACE_FACT.quarantine)
     nearby = scan_filter(results.selectExpr("raceid AS race_id"), "race_id")
-    stored = warehouse.read(RACE_FACT.name).filter(nearby).select(*_FACT_ROW, content.alias("before"))
-    fresh = materialize(
-        join_null_safe(fact_race_results(affected), stored, _FACT_ROW, "left").select(
-            *RACE_FACT.columns,
-            F.expr("before.pit_stops AS previous_pit_stops"),
-            (~F.equal_null(content, "before")).alias("changed"),
-        )
+    fresh = materialize(_changed_rows(fact_race_results(affected), all_rows(warehouse, RACE_FACT).filter(nearby)))
+    sound = fresh.filter("NOT shared").select(*RACE_FACT.columns)
+    unsound = fresh.filter("shared").selectExpr(
+        *RACE_FACT.columns, f"'{RACE_FACT.name}' AS table_name", "'repeated_key' AS reason"
     )
-    changed = fresh.filter("changed")
-    of_changed_results = fresh.join(changed, "race_result_id", "semi").select(*RACE_FACT.columns)
-    warehouse.upsert(RACE_FACT, of_changed_results, within=nearby)
-    return changed.select(
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.upsert(RACE_FACT, sound, within=nearby),
+        lambda: warehouse.upsert(RACE_FACT.quarantine, unsound, RACE_FACT.key, within=nearby),
+    )
+    return fresh.select(
         *_FACT_ROW,
         F.when(F.isnull("previous_pit_stops"), "inserted").otherwise("updated").alias("action"),
         "previous_pit_stops",
@@ -65,6 +65,22 @@ def merge_late_rows(
     )
 
 
+def _changed_rows(computed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The computed rows of every result that differs from what is stored, and whether they are several."""
+    content = F.struct(*RACE_FACT.columns)
+    of_result = Window.partitionBy("race_result_id")
+    return (
+        join_null_safe(computed, stored.select(*_FACT_ROW, content.alias("before")), _FACT_ROW, "left")
+        .select(
+            *RACE_FACT.columns,
+            F.expr("before.pit_stops AS previous_pit_stops"),
+            (F.count("*").over(of_result) > 1).alias("shared"),
+            F.every(F.equal_null(content, "before")).over(of_result).alias("unchanged"),
+        )
+        .filter("NOT unchanged")
+    )
+
+
 def _of_cars_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     return join_summary(rows, others.select(CAR).dropna().distinct(), CAR, "semi")
 
@@ -77,9 +93,7 @@ def merge_driver_standings(warehouse: TableStore, batch: DataFrame) -> int:
     """
     spec, key = CURRENT_STANDINGS, list(CURRENT_STANDINGS.key)
     warehouse.create(spec, spec.quarantine)
-    issues = batch.select("raceid", "driverid", "points", "position", "wins", "driverstandingsid").toDF(
-        *spec.columns
-    )
+    issues = batch.select("raceid", "driverid", "points", "position", "wins", "driverstandingsid").toDF(*spec.columns)
 
     def set_keyless_aside() -> int:
         keyless = issues.filter(has_null(key)).join(warehouse.read(spec.quarantine.name), "source_id", "anti")

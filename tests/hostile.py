@@ -71,7 +71,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "dob": lambda: date([1970]),
         "forename": pick(_FORENAMES * 3, ["", " ", "NA"]),
         "surname": pick(_SURNAMES),
-        "points": pick([0.0, -0.0, 0.1, 0.2, 0.3, 1.5, 25.0, -3.0]),
+        "points": pick([0.0, -0.0, 0.1, 0.2, 0.3, 1.5, 25.0, -3.0] * 15, [float("nan")]),
         "lap": pick(list(range(-1, 9)), [63, 64]),
     }
     by_name_and_type = {

@@ -108,9 +108,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((value is not None, round(value, 6) if isinstance(value, float) else value) for value in row)
+    return tuple((value is not None, _rounded(value) if isinstance(value, float) else value) for value in row)
+
+
+def _rounded(value: float) -> float:
+    return math.inf if math.isnan(value) else round(value, 6)

@@ -5,7 +5,7 @@ import pytest
 from lapledger.cli import main
 from lapledger.sources.store import TableStore
 from tests.championship import championship
-from tests.support import text_in, unordered, write_parquet, write_raw_csv
+from tests.support import text_in, unordered, write_archive, write_parquet, write_raw_csv
 
 
 @pytest.fixture
@@ -31,6 +31,12 @@ def test_each_stage_by_hand(spark, lapledger, tmp_path, capsys):
     assert "Bay GP" in capsys.readouterr().out
 
 
+def test_late_rows_are_merged(lapledger, store, tmp_path):
+    export = write_archive(tmp_path, championship())
+    assert lapledger("refresh", export, export, store.root) == lapledger("standings", export, store.root) == 0
+    assert list(store.row_counts(["fact_race_results", "current_driver_standings"]).values()) == [8, 1]
+
+
 def test_a_failed_table_gives_exit_status_one(lapledger, tmp_path):
     (tmp_path / "years.csv").write_text(",year\n0,2019\n1,2019\n")
     assert lapledger("load", tmp_path, tmp_path / "store", "--file", "years.csv=seasons") == 1

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from lapledger.operators.integrity import key_violations
 from lapledger.schemas import WAREHOUSE
 from lapledger.sources.archive import typed_tables
 from lapledger.sources.store import TableStore
 from lapledger.warehouse import build, refresh
 from lapledger.warehouse.facts import fact_race_results
 from tests.championship import championship
-from tests.support import operational, unordered, write_archive
+from tests.support import assert_same_rows, operational, unordered, write_archive
 
 
 def with_second_qualifying_row(spark, tmp_path, position):
@@ -71,13 +72,13 @@ def test_merging_late_rows_equals_a_rebuild(spark, store, hostile_dir):
     on_time = source.replacing(
         results=source.results.filter("resultid <= 600"), pit_stops=source.pit_stops.exceptAll(late_stops)
     )
-    store.create(refresh.RACE_FACT)
-    store.replace(refresh.RACE_FACT, fact_race_results(on_time))
+    build.build_warehouse(on_time, store, ["fact_race_results"], quarantine=True)
 
     changes = refresh.merge_late_rows(store, source, late_results, late_stops)
     assert unordered(changes.select("action").distinct()) == [("inserted",), ("updated",)]
+    assert_same_rows(build.all_rows(store, refresh.RACE_FACT).toArrow(), fact_race_results(source).toArrow())
     merged = store.read("fact_race_results")
-    assert unordered(merged) == unordered(fact_race_results(source))
+    assert key_violations(merged, refresh.RACE_FACT.key).isEmpty()
 
     assert refresh.merge_late_rows(store, source, late_results, late_stops).isEmpty()
     assert store.read("fact_race_results").inputFiles() == merged.inputFiles()
