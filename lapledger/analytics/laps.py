@@ -11,7 +11,7 @@ from lapledger.analytics.common import with_race
 from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import run_label
 from lapledger.operators.quantiles import exact_quantiles
-from lapledger.operators.skew import has_crowded_group, join_summary
+from lapledger.operators.skew import Grouping, join_summary
 from lapledger.runtime import materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -19,11 +19,9 @@ from lapledger.sources.tables import Tables
 _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 
 
-def _timed_laps(tables: Tables) -> tuple[DataFrame, bool]:
-    """Each lap that has a positive time, once, and whether a race is crowded. If none is, races lie together."""
-    laps = tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")
-    crowded = has_crowded_group(tables.lap_times, ["raceid"])
-    return (laps if crowded else laps.repartition("raceid")).distinct(), crowded
+def _timed_laps(tables: Tables, races: Grouping) -> DataFrame:
+    """Each lap that has a positive time, once."""
+    return races.colocate(tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")).distinct()
 
 
 def lap_gaps(tables: Tables) -> DataFrame:
@@ -31,15 +29,16 @@ def lap_gaps(tables: Tables) -> DataFrame:
 
     A car's elapsed time is unknown after a missing lap, so its later laps are left out.
     """
-    laps, crowded = _timed_laps(tables)
+    races = Grouping.measure(tables.lap_times, "raceid")
     own_laps = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     crossings = (
-        laps.filter("lap >= 1")
+        _timed_laps(tables, races)
+        .filter("lap >= 1")
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
         .select(*LAP, "elapsed_ms")
     )
-    ordered = _in_road_order_by_second(crossings) if crowded else _in_road_order(crossings, ["raceid", "lap"])
+    ordered = _in_road_order_by_second(crossings) if races.crowded else _in_road_order(crossings, ["raceid", "lap"])
     return ordered.selectExpr(
         *LAP,
         "elapsed_ms",
@@ -95,17 +94,12 @@ def race_lead_spells(tables: Tables) -> DataFrame:
 
 def driver_season_pace(tables: Tables) -> DataFrame:
     """Each driver's best and exact median lap per season, as a ratio to the median lap of the same race."""
-    laps, crowded = _timed_laps(tables)
-    if crowded:
-        laps = materialize(laps)
-        medians = exact_quantiles(laps, ["raceid"], "milliseconds", {"median_ms": 0.5})
-        compared = join_summary(laps, with_race(medians, tables, "year"), ["raceid"])
-    else:
-        median = F.median("milliseconds").over(Window.partitionBy("raceid"))
-        compared = with_race(laps.withColumn("median_ms", median), tables, "year")
-
+    races = Grouping.measure(tables.lap_times, "raceid")
+    compared = races.with_aggregates(_timed_laps(tables, races), ["raceid"], {"median_ms": F.median("milliseconds")})
     season = ["year", "driverid"]
-    ratios = materialize(compared.selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio"))
+    ratios = materialize(
+        with_race(compared, tables, "year").selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio")
+    )
     totals = ratios.groupBy(season).agg(
         F.count_distinct("raceid").alias("races"), F.count("*").alias("laps"), F.min("ratio").alias("best_ratio")
     )

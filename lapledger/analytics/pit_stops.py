@@ -23,7 +23,7 @@ def pit_stop_ranking(tables: Tables) -> DataFrame:
     durations = materialize(with_race(stops, tables, "year").groupBy(*season, "milliseconds").count())
     totals = durations.groupBy(season).agg(F.sum("count").alias("stops"), F.min("milliseconds").alias("best_ms"))
     medians = exact_quantiles(durations, season, "milliseconds", {"median_ms": 0.5}, weight="count")
-    return with_rank(materialize(totals.join(medians, season)), ["year"], ["median_ms"], "season_rank")
+    return with_rank(totals.join(medians, season), ["year"], ["median_ms"], "season_rank")
 
 
 def stint_degradation(tables: Tables) -> DataFrame:

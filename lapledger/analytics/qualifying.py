@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import with_race
 from lapledger.functions.parsing import duration_ms
 from lapledger.functions.values import percentage
-from lapledger.operators.skew import has_crowded_group, over_tally
+from lapledger.operators.skew import Grouping
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
 
@@ -33,10 +33,7 @@ def qualifying_gap_to_best(tables: Tables) -> DataFrame:
         "gap_ms": F.col("best_ms") - F.min("best_ms").over(by_time),
         "time_rank": (F.coalesce(faster, F.lit(0)) + 1).cast("int"),
     }
-    if has_crowded_group(entered, ["raceid"]):
-        ranked = over_tally(timed, ["raceid", "best_ms"], "times", standing)
-    else:
-        ranked = timed.withColumns(standing)
+    ranked = Grouping.measure(entered, "raceid").with_windows(timed, ["raceid", "best_ms"], "times", standing)
     # Untimed entries leave only now: a filter before the window would have every text parsed twice.
     return ranked.filter("gap_ms IS NOT NULL").drop("times")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
 from lapledger.operators.frames import records_frame, union_all
-from lapledger.operators.skew import has_crowded_group, join_summary, over_tally
+from lapledger.operators.skew import Grouping, join_summary
 from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
@@ -31,26 +31,24 @@ def _places(results: DataFrame) -> DataFrame:
     return placed.groupBy(CAR).agg(F.expr("bigint(min(positionorder)) AS place"))
 
 
+def _weight_before(order: Column) -> Column:
+    """The summed ``weight`` of the race's cars that come strictly earlier in the given order."""
+    before = Window.partitionBy("raceid").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("weight").over(before), F.lit(0))
+
+
 def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over defeats: a driver's score is shared out among everyone who ever finished ahead of them.
 
     What a driver receives in a race is the sum of the shares of all cars behind, a running total up the order.
     The score of those who were never beaten is spread over everybody. Scores add up to 1.
     """
-    crowded = has_crowded_group(tables.results.dropna(subset=["raceid"]), ["raceid"])
-
-    def total_before(order: Column) -> dict[str, Column]:
-        before = Window.partitionBy("raceid").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        return {"total": F.coalesce(F.sum("weight").over(before), F.lit(0))}
-
-    def within_races(rows: DataFrame, total: dict[str, Column]) -> DataFrame:
-        return over_tally(rows, ["raceid", "place"], "weight", total) if crowded else rows.withColumns(total)
-
-    ahead, behind = total_before(F.asc("place")), total_before(F.desc("place"))
-    results = tables.results if crowded else tables.results.repartition("raceid")
-    with cached(_places(results)) as places, Scratch(results.sparkSession) as scratch:
+    races = Grouping.measure(tables.results.dropna(subset=["raceid"]), "raceid")
+    ahead, behind = _weight_before(F.asc("place")), _weight_before(F.desc("place"))
+    slot = ["raceid", "place"]
+    with cached(_places(races.colocate(tables.results))) as places:
         drivers, measured = checkpoint_measured(
-            within_races(places.withColumn("weight", F.lit(1)), ahead)
+            races.with_windows(places.withColumn("weight", F.lit(1)), slot, "weight", {"total": ahead})
             .groupBy("driverid")
             .agg(F.expr("count(*) AS races"), F.expr("sum(total) AS defeats")),
             unbeaten=F.expr("count_if(defeats = 0)"),
@@ -64,7 +62,7 @@ def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float =
             offered = places.join(broadcast_if_small(shares, driver_count), "driverid")
             base = (1 - damping + damping * unbeaten_score) / driver_count
             scores, measured = checkpoint_measured(
-                within_races(scratch.save(offered) if crowded else offered, behind)
+                races.with_windows(offered, slot, "weight", {"total": behind})
                 .groupBy(drivers.columns)
                 .agg(F.expr(f"{base}D + {damping}D * sum(total) AS score")),
                 unbeaten=F.expr("coalesce(sum(if(defeats = 0, score, 0)), 0)"),

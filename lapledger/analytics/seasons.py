@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import entries, summed, total_points, wins, with_race
 from lapledger.functions.values import percentage
 from lapledger.operators.ordering import with_rank
-from lapledger.runtime import materialize
 from lapledger.sources.tables import Tables
 
 
@@ -34,7 +33,7 @@ def _season_ranking(tables: Tables, competitor: str) -> DataFrame:
             {"score": F.round("total_points", 3), "previous_points": F.max("total_points").over(season_before)}
         )
     )
-    ranked = with_rank(materialize(totals), ["year"], ["score", "wins"], "season_rank", descending=True)
+    ranked = with_rank(totals, ["year"], ["score", "wins"], "season_rank", descending=True)
     return ranked.select("year", competitor, "entries", "total_points", "wins", "season_rank", "previous_points")
 
 

@@ -95,8 +95,11 @@ def run(spark: SparkSession, options: Options) -> None:
 
 
 def sql(spark: SparkSession, options: Options) -> None:
-    """Run a SQL query over the operational tables, with values bound to its :markers."""
-    _emit(run_sql(spark, typed_tables(spark, options.source), options.statement, _values(options)), options)
+    """Run a SQL query, with values bound to its :markers. SOURCE may be any store, also the warehouse."""
+    store = TableStore(spark, options.source)
+    stored = store.names()
+    tables = store.tables() if stored else typed_tables(spark, options.source)
+    _emit(run_sql(spark, tables, options.statement, _values(options), stored or OPERATIONAL), options)
 
 
 def query(spark: SparkSession, options: Options) -> None:

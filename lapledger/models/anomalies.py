@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import join_null_safe
-from lapledger.operators.skew import colocate
+from lapledger.operators.skew import Grouping
 from lapledger.runtime import materialize, write_measured
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -73,7 +73,7 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     )
 
 
-def _laps_with_pit_times(tables: Tables) -> DataFrame:
+def _laps_with_pit_times(tables: Tables, races: Grouping) -> DataFrame:
     """Each lap once, with the time its text states and its pit stop if it had one."""
     laps = tables.lap_times.select(
         *LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"), F.lit(False).alias("pitted")
@@ -81,7 +81,7 @@ def _laps_with_pit_times(tables: Tables) -> DataFrame:
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(
         *LAP, "true AS pitted", "if(milliseconds > 0, milliseconds, NULL) AS pit_ms"
     )
-    both = colocate(laps.unionByName(stops, allowMissingColumns=True), ["raceid"])
+    both = races.colocate(laps.unionByName(stops, allowMissingColumns=True))
     merged = [F.expr(f"max({column}) AS {column}") for column in both.columns if column not in LAP]
     return both.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
 
@@ -91,19 +91,19 @@ def _with_expectation(tables: Tables) -> DataFrame:
 
     A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
     """
-    field = Window.partitionBy("raceid", "lap")
+    races = Grouping.measure(tables.lap_times.select(LAP).union(tables.pit_stops.select(LAP).dropna()), "raceid")
+    clean_ms = F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)")
+    of_the_field = {
+        "field_ms": F.median("clean_ms"),
+        "field_size": F.count("clean_ms"),
+        "last_place": F.max("position"),
+    }
     car = Window.partitionBy(*CAR)
     in_order = car.orderBy("lap")
+    laps = _laps_with_pit_times(tables, races).withColumn("clean_ms", clean_ms)
     laps = (
-        _laps_with_pit_times(tables)
-        .withColumn("clean_ms", F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)"))
-        .withColumns(
-            {
-                "field_ms": F.median("clean_ms").over(field),
-                "witnessed": F.count("clean_ms").over(field) >= _QUORUM,
-                "last_place": F.max("position").over(field),
-            }
-        )
+        races.with_aggregates(laps, ["raceid", "lap"], of_the_field)
+        .withColumn("witnessed", F.col("field_size") >= _QUORUM)
         .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
         .withColumns(
             {

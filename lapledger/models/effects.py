@@ -8,6 +8,7 @@ from lapledger.sources.tables import Tables
 
 _PARTY = ["is_team", "entity_id"]
 _STATE = ("entries", "effect", "residual", "direction")
+_MAX_STEPS = 1000
 
 
 def driver_and_team_effects(tables: Tables, penalty: float = 10.0, tolerance: float = 0.002) -> DataFrame:
@@ -42,7 +43,7 @@ def driver_and_team_effects(tables: Tables, penalty: float = 10.0, tolerance: fl
         "response_norm": F.expr(f"sum(response * response / {weight})"),
         "curvature": F.expr("sum(direction * response)"),
     }
-    while True:
+    for _ in range(_MAX_STEPS):
         state, measured = checkpoint_measured(_with_response(state, measured["rows"], links, weight), **figures)
         if measured["furthest"] <= tolerance:
             return state.selectExpr("if(is_team, 'constructor', 'driver') AS kind", "entity_id", "entries", "effect")
@@ -58,6 +59,7 @@ def driver_and_team_effects(tables: Tables, penalty: float = 10.0, tolerance: fl
             f"{residual} AS residual",
             f"{residual} / {weight} + {next_norm / measured['norm']}D * direction AS direction",
         )
+    raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")
 
 
 def _with_response(state: DataFrame, parties: int, links: DataFrame, weight: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
 from lapledger.operators.ordering import rows_before
-from lapledger.operators.skew import crowded_groups, has_crowded_group, join_summary
+from lapledger.operators.skew import crowded_groups, join_summary
 from lapledger.runtime import materialize
 
 # Value bands per unit of natural logarithm: neighbouring bands lie about 0.0015% apart.
@@ -27,13 +27,14 @@ def exact_quantiles(
     values = values.dropna(subset=["_value"])
     places = {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
 
-    if has_crowded_group(rows, group):
-        crowded = materialize(crowded_groups(rows, group))
+    crowded = crowded_groups(rows, group)
+    if crowded.isEmpty():
+        placed = _placed(values, group, "_value")
+    else:
+        crowded = materialize(crowded)
         placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
             _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
         )
-    else:
-        placed = _placed(values, group, "_value")
     quantiles = [_value_at(place).alias(name) for name, place in places.items()]
     return placed.groupBy(*group, "_total").agg(*quantiles).drop("_total")
 

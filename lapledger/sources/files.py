@@ -30,11 +30,12 @@ def mean_file_size(spark: SparkSession, path: str) -> float:
     return content.getLength() / max(content.getFileCount(), 1)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+def matches(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str]:
+    """The paths that match a glob pattern, in order. ``last_only`` spares fetching the others from the JVM."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(hadoop_path) or ()
+    places = range(len(found))
+    return [found[place].getPath().toString() for place in (places[-1:] if last_only else places)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

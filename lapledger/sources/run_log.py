@@ -2,10 +2,9 @@
 
 import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
+from typing import Any
 
 from lapledger.sources import files
 from lapledger.sources.store import TableStore
@@ -13,23 +12,31 @@ from lapledger.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def recorded_run(store: TableStore, job: str) -> Iterator[list]:
-    """Give the job a list for its steps. Log them with start, end and duration, and save all that in ``_runs``."""
-    steps: list = []
-    started = datetime.now(UTC)
-    log.info("%s started at %s", job, started.isoformat(timespec="seconds"))
-    yield steps
+class RunLog:
+    """Logs a job's steps as they end, and saves them in the store's ``_runs`` with start, end and duration."""
 
-    ended = datetime.now(UTC)
-    for step in steps:
+    def __init__(self, store: TableStore, job: str):
+        self._store = store
+        self._job = job
+        self._started = datetime.now(UTC)
+        self.steps: list[Any] = []
+        log.info("%s started at %s", job, self._started.isoformat(timespec="seconds"))
+
+    def add(self, step: Any) -> None:
         log.info("%s", step)
-    log.info("%s ended at %s after %s", job, ended.isoformat(timespec="seconds"), ended - started)
-    account = {
-        "job": job,
-        "started": started.isoformat(),
-        "ended": ended.isoformat(),
-        "seconds": (ended - started).total_seconds(),
-        "steps": [asdict(step) for step in steps],
-    }
-    files.create_text(store.spark, f"{store.root}/_runs/{started:%Y%m%dT%H%M%S%f}-{job}.json", json.dumps(account))
+        self.steps.append(step)
+
+    def finish(self) -> list[Any]:
+        """Save the account and return the steps."""
+        started, ended = self._started, datetime.now(UTC)
+        log.info("%s ended at %s after %s", self._job, ended.isoformat(timespec="seconds"), ended - started)
+        account = {
+            "job": self._job,
+            "started": started.isoformat(),
+            "ended": ended.isoformat(),
+            "seconds": (ended - started).total_seconds(),
+            "steps": [asdict(step) for step in self.steps],
+        }
+        path = f"{self._store.root}/_runs/{started:%Y%m%dT%H%M%S%f}-{self._job}.json"
+        files.create_text(self._store.spark, path, json.dumps(account))
+        return self.steps

@@ -64,7 +64,10 @@ class TableStore:
                 self._commit(spec.name, _Commit(0, spec.ddl, [], {}))
 
     def exists(self, name: str) -> bool:
-        return self._last_commit_file(name) is not None
+        return files.exists(self.spark, self._commit_file(name, 0))
+
+    def names(self) -> list[str]:
+        return [path.split("/")[-3] for path in files.matches(self.spark, self._commit_file("*", 0))]
 
     def notes(self, name: str) -> Mapping[str, Any]:
         """What writers have recorded about the table. A note lasts until a later commit overwrites it."""
@@ -148,7 +151,7 @@ class TableStore:
     def superseded(self, name: str) -> list[str]:
         """The data files that the table no longer uses. Ask while no job is writing to it: drafts are listed too."""
         current = self._current(name)
-        if not files.last_match(self.spark, f"{self.root}/{name}/data/*"):
+        if not files.matches(self.spark, f"{self.root}/{name}/data/*", last_only=True):
             return []
         written, in_use = (self._read_paths(name, current.ddl, paths).inputFiles() for paths in (["*"], current.paths))
         return sorted(set(written) - set(in_use))
@@ -158,14 +161,14 @@ class TableStore:
             return records_frame(self.spark, [], ddl).limit(0)
         return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{name}/data/{path}" for path in paths))
 
-    def _last_commit_file(self, name: str) -> str | None:
-        return files.last_match(self.spark, f"{self.root}/{name}/commits/*.json")
+    def _commit_file(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/commits/{version:010d}.json"
 
     def _current(self, name: str) -> _Commit:
-        commit_file = self._last_commit_file(name)
-        if commit_file is None:
+        latest = files.matches(self.spark, f"{self.root}/{name}/commits/*.json", last_only=True)
+        if not latest:
             raise LookupError(f"there is no table {name} in {self.root}")
-        return _Commit(**json.loads(files.read_text(self.spark, commit_file)))
+        return _Commit(**json.loads(files.read_text(self.spark, latest[0])))
 
     def _advance(
         self, name: str, current: _Commit, kept: list[str], drafts: Sequence[Draft], notes: dict[str, Any]
@@ -177,8 +180,7 @@ class TableStore:
                 draft.discard()
 
     def _commit(self, name: str, commit: _Commit) -> None:
-        path = f"{self.root}/{name}/commits/{commit.version:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(commit)))
+        files.create_text(self.spark, self._commit_file(name, commit.version), json.dumps(asdict(commit)))
 
 
 def _files_matching(stored: DataFrame, probe: DataFrame, key: list[str]) -> set[str]:

@@ -29,6 +29,8 @@ def test_each_stage_by_hand(spark, lapledger, tmp_path, capsys):
 
     assert lapledger("sql", store, "SELECT name FROM races WHERE round = :round", "--set", "round=2") == 0
     assert "Bay GP" in capsys.readouterr().out
+    assert lapledger("sql", star, "SELECT full_name FROM dim_driver") == 0
+    assert "Ana Roy" in capsys.readouterr().out
 
 
 def test_late_rows_are_merged(lapledger, store, tmp_path):
