@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
 from lapledger.operators.frames import records_frame, union_all
-from lapledger.operators.skew import Grouping, join_summary
+from lapledger.operators.skew import Grouping
 from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
@@ -25,9 +25,13 @@ _SURPLUS = f"""aggregate(field, 0D, (total, rival) -> total
     - 1 / (1 + pow(10, (rival.rating - rating) / {RATING_SCALE}D)))"""
 
 
-def _places(results: DataFrame) -> DataFrame:
+def _races(tables: Tables) -> Grouping:
+    return Grouping.measure(tables.results.dropna(subset=["raceid"]), "raceid")
+
+
+def _places(tables: Tables, races: Grouping) -> DataFrame:
     """Each driver's best ``place`` in each race."""
-    placed = results.dropna(subset=[*CAR, "positionorder"])
+    placed = races.colocate(tables.results.dropna(subset=[*CAR, "positionorder"]))
     return placed.groupBy(CAR).agg(F.expr("bigint(min(positionorder)) AS place"))
 
 
@@ -43,10 +47,10 @@ def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float =
     What a driver receives in a race is the sum of the shares of all cars behind, a running total up the order.
     The score of those who were never beaten is spread over everybody. Scores add up to 1.
     """
-    races = Grouping.measure(tables.results.dropna(subset=["raceid"]), "raceid")
+    races = _races(tables)
     ahead, behind = _weight_before(F.asc("place")), _weight_before(F.desc("place"))
     slot = ["raceid", "place"]
-    with cached(_places(races.colocate(tables.results))) as places:
+    with cached(_places(tables, races)) as places:
         drivers, measured = checkpoint_measured(
             races.with_windows(places.withColumn("weight", F.lit(1)), slot, "weight", {"total": ahead})
             .groupBy("driverid")
@@ -78,10 +82,10 @@ def driver_season_ratings(tables: Tables) -> DataFrame:
     by season first, so every step reads only its own.
     """
     spark = tables.results.sparkSession
-    places = _places(tables.results)
-    fields = with_race(places.groupBy("raceid").count().filter("count > 1"), tables, "year")
-    entries = join_summary(places, fields, ["raceid"]).selectExpr(
-        *places.columns, f"pmod(xxhash64(driverid), ceil(count / {_HEAT_SIZE})) AS heat", "year"
+    races = _races(tables)
+    places = races.with_aggregates(_places(tables, races), ["raceid"], {"starters": F.count("*")})
+    entries = with_race(places.filter("starters > 1"), tables, "year").selectExpr(
+        *CAR, "place", f"pmod(xxhash64(driverid), ceil(starters / {_HEAT_SIZE})) AS heat", "year"
     )
 
     ratings, rated_drivers = records_frame(spark, [], _RATING_COLUMNS), 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import same_name
 from lapledger.operators.frames import union_all
 from lapledger.operators.graph import connected_components
-from lapledger.operators.skew import join_summary
+from lapledger.operators.skew import Grouping, join_summary
 from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured, materialize
 from lapledger.sources.tables import Tables
 
@@ -90,14 +90,16 @@ def _crews(tables: Tables) -> DataFrame:
 
     A crew of two is identified by its members, so a pair that shared a hundred races is a single crew.
     """
-    seats = tables.results.select(*_GARAGE, "driverid").dropna().distinct()
-    shared = (
-        seats.groupBy(_GARAGE)
-        .agg(F.expr("count(*) AS size"), F.expr("min(driverid) AS first"), F.expr("max(driverid) AS last"))
+    seats = tables.results.select(*_GARAGE, "driverid").dropna()
+    races = Grouping.measure(seats, "raceid")
+    members = {"size": F.count("*"), "first": F.min("driverid"), "last": F.max("driverid")}
+    crew = "struct(size, if(size = 2, first, raceid) AS a, if(size = 2, last, constructorid) AS b) AS crew"
+    return (
+        races.with_aggregates(races.colocate(seats).distinct(), _GARAGE, members)
         .filter("size > 1")
+        .selectExpr(crew, "first", "driverid")
+        .distinct()
     )
-    crew = "struct(size, if(size = 2, first, raceid) AS a, if(size = 2, last, constructorid) AS b) AS crew"
-    return join_summary(seats, shared, _GARAGE).selectExpr(crew, "first", "driverid").distinct()
 
 
 def _teammate_counts(crews: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MISSING_MARKER = r"\N"
 
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_AT_MOST_TEN_DIGITS = r"^(?=[\s+-]*+[0.]*+(\d\.?){0,10}+[0.]*+(?!\d))"
+_ALL_ZEROS = r"^[^1-9]*([eE]|\z)"
 _SMALL_COUNT = r"^\d{1,9}\z"
 _PLAIN_ID = r"^\d{1,18}\z"
 _ID = r"^\s*[+-]?\d+(\.0*)?\s*\z"
@@ -40,14 +42,13 @@ def whole_number(column: str) -> Column:
     """
     text = quoted(column)
     value = f"try_cast({text} AS DOUBLE)"
-    significant_digits = f"length(btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0'))"
     return F.expr(f"""
         CASE
             WHEN {text} = r'{MISSING_MARKER}' THEN NULL
             WHEN {text} RLIKE r'{_SMALL_COUNT}' THEN try_cast({text} AS INT)
-            WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {significant_digits} = 0 THEN 0
-            WHEN {significant_digits} <= 10 AND {value} != 0 AND {value} % 1 = 0 THEN try_cast({value} AS INT)
+            WHEN {text} NOT RLIKE r'{_AT_MOST_TEN_DIGITS}{_NUMBER}' THEN NULL
+            WHEN {text} RLIKE r'{_ALL_ZEROS}' THEN 0
+            WHEN {value} % 1 = 0 AND {value} != 0 THEN try_cast({value} AS INT)
         END""")
 
 
@@ -80,22 +81,20 @@ def iso_date(column: str) -> Column:
 def duration_ms(column: str) -> Column:
     """The milliseconds in a duration written exactly ``s.mmm``, ``m:ss.mmm`` or ``h:mm:ss.mmm``."""
     text = quoted(column)
-    padded = f"lpad({text}, 12, '00:00:00')"
+    seconds, minutes, hours = (f"try_cast(substr({text}, {start}, 2) AS BIGINT)" for start in (-6, -9, -12))
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_DURATION}'
-            THEN ({_seconds(padded)}) * 1000L + try_cast(right({text}, 3) AS INT)
+        CASE WHEN {text} RLIKE r'{_DURATION}' THEN
+            try_cast(right({text}, 3) AS BIGINT) + 1000 * {seconds}
+            + if(length({text}) > 6, 60000 * {minutes}, 0)
+            + if(length({text}) > 9, 3600000 * {hours}, 0)
         END""")
 
 
 def clock_seconds(column: str) -> Column:
     """The seconds since midnight of a time written exactly ``HH:mm:ss``."""
     text = quoted(column)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_CLOCK}' THEN {_seconds(text)} END")
-
-
-def _seconds(clock: str) -> str:
-    hours, minutes, seconds = (f"try_cast(substr({clock}, {start}, 2) AS INT)" for start in (1, 4, 7))
-    return f"{hours} * 3600 + {minutes} * 60 + {seconds}"
+    hours, minutes, seconds = (f"try_cast(substr({text}, {start}, 2) AS INT)" for start in (1, 4, 7))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_CLOCK}' THEN 3600 * {hours} + 60 * {minutes} + {seconds} END")
 
 
 _READERS = {"int": whole_number, "bigint": identifier, "double": decimal_number, "date": iso_date}

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapledger.functions.values import pair_order
 from lapledger.operators.integrity import flag_orphans, unknown_ids
 from lapledger.operators.pruning import scan_filter
+from lapledger.operators.skew import colocate
 from lapledger.runtime import Scratch, side_by_side
 from lapledger.schemas import CAR, LAP, OPERATIONAL, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
@@ -67,17 +68,7 @@ def maintain_race_board(laps: DataFrame, target: StreamTarget) -> StreamingQuery
     store.create(BOARD)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.dropDuplicates(LAP).selectExpr(
-            *CAR,
-            "shiftright(lap, 6) AS block",
-            "shiftleft(1L, lap & 63) AS seen",
-            "1L AS laps_seen",
-            "lap AS last_lap",
-            "position AS last_position",
-            "if(milliseconds > 0, milliseconds, NULL) AS best_ms",
-            "lap AS best_lap",
-            "if(milliseconds > 0, bigint(milliseconds), NULL) AS total_ms",
-        )
+        arrived = colocate(_as_board_rows(batch), key).dropDuplicates([*key, "seen"])
         nearby = scan_filter(batch, "raceid")
         stored = store.read(BOARD.name).filter(nearby)
         uncounted = (
@@ -97,6 +88,21 @@ def race_board(store: TableStore) -> DataFrame:
     return _combined(store.read(BOARD.name), CAR).drop("seen")
 
 
+def _as_board_rows(laps: DataFrame) -> DataFrame:
+    """Each lap as the board row of a car that has driven only that lap."""
+    return laps.selectExpr(
+        *CAR,
+        "shiftright(lap, 6) AS block",
+        "shiftleft(1L, lap & 63) AS seen",
+        "1L AS laps_seen",
+        "lap AS last_lap",
+        "position AS last_position",
+        "if(milliseconds > 0, milliseconds, NULL) AS best_ms",
+        "lap AS best_lap",
+        "if(milliseconds > 0, bigint(milliseconds), NULL) AS total_ms",
+    )
+
+
 def _combined(parts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add up board rows that cover different laps."""
     return parts.groupBy(*key).agg(

@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegres
 from pyspark.sql import functions as F
 
 from lapledger.models import anomalies, clusters, effects, lap_time, outcomes, queries
+from lapledger.operators import skew
 from lapledger.sources.archive import typed_tables
 from tests.support import sample_dir, tables_of, tuples, unordered
 
@@ -119,8 +120,10 @@ def test_identical_profiles_form_one_cluster(spark, tmp_path):
     assert found == [(1, 3.0, 4.0, 1.0, 0), (2, 3.0, 4.0, 1.0, 0)]
 
 
-def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path):
+@pytest.mark.parametrize("max_group_rows", [3, skew.MAX_GROUP_ROWS])
+def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path, monkeypatch, max_group_rows):
     """Race 1 is timed for eight cars and race 2 for one. All times, sound and corrupted, are made up."""
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", max_group_rows)
     draw = random.Random(12)
     cars = [(1, driver) for driver in range(1, 9)] + [(2, 1)]
     planted = {

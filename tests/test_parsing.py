@@ -1,6 +1,9 @@
 """Reading numbers, dates and durations from text. The corrupted values are made up for these tests."""
 
+import random
+from contextlib import suppress
 from datetime import date
+from fractions import Fraction
 
 import pytest
 from pyspark.errors import PySparkException
@@ -64,6 +67,26 @@ def test_reader(spark, reader, ansi):
         assert dict(tuples(texts.select("text", reader("text")))) == expected
 
 
+def test_whole_numbers_agree_with_exact_arithmetic(spark):
+    draw = random.Random(13)
+
+    def digits() -> str:
+        return "".join(draw.choices("0000000127", k=draw.choice([0, 1, 2, 5, 10, 11, 25])))
+
+    def exact(text: str) -> int | None:
+        with suppress(ValueError):
+            value = Fraction(text)
+            return int(value) if value.denominator == 1 and -(2**31) <= value < 2**31 else None
+        return None
+
+    signs, points, exponents = ["", "-", " +"], ["", "."], ["", "e0", "E3", "e-2", "e+9 ", "e-20", "e22", "e"]
+    texts = {
+        draw.choice(signs) + digits() + draw.choice(points) + digits() + draw.choice(exponents) for _ in range(9000)
+    }
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    assert dict(tuples(rows.select("text", parsing.whole_number("text")))) == {text: exact(text) for text in texts}
+
+
 def test_coercion_goes_by_column_name_and_can_be_repeated(spark):
     rows = frame(spark, "dob string, rank string, grid string", [("1980-05-06", "2.0", "3.0")])
     assert tuples(cleaning.coerce(cleaning.coerce(rows))) == [(date(1980, 5, 6), 2, "3.0")]

@@ -29,6 +29,7 @@ def final_plan(rows: DataFrame) -> str:
         "qualifying_gap_to_best",
         "reconcile_laps_with_results",
         "fact_lap_times",
+        "teammate_components",
     ],
 )
 def test_crowded_races_give_the_same_rows(spark, hostile_dir, monkeypatch, name):
