@@ -30,12 +30,10 @@ def mean_file_size(spark: SparkSession, path: str) -> float:
     return content.getLength() / max(content.getFileCount(), 1)
 
 
-def matches(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str]:
-    """The paths that match a glob pattern, in order. ``last_only`` spares fetching the others from the JVM."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or ()
-    places = range(len(found))
-    return [found[place].getPath().toString() for place in (places[-1:] if last_only else places)]
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ data. Each table is meant to have one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -151,7 +152,7 @@ class TableStore:
     def superseded(self, name: str) -> list[str]:
         """The data files that the table no longer uses. Ask while no job is writing to it: drafts are listed too."""
         current = self._current(name)
-        if not files.matches(self.spark, f"{self.root}/{name}/data/*", last_only=True):
+        if not files.matches(self.spark, f"{self.root}/{name}/data/*"):
             return []
         written, in_use = (self._read_paths(name, current.ddl, paths).inputFiles() for paths in (["*"], current.paths))
         return sorted(set(written) - set(in_use))
@@ -165,10 +166,18 @@ class TableStore:
         return f"{self.root}/{name}/commits/{version:010d}.json"
 
     def _current(self, name: str) -> _Commit:
-        latest = files.matches(self.spark, f"{self.root}/{name}/commits/*.json", last_only=True)
-        if not latest:
+        """The last commit. Versions have no gaps, so it is found by bisection and a long history is never listed."""
+        if not self.exists(name):
             raise LookupError(f"there is no table {name} in {self.root}")
-        return _Commit(**json.loads(files.read_text(self.spark, latest[0])))
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(name, version))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        last = bisect_left(range(bound), True, bound // 2 + 1, key=is_unused) - 1
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(name, last))))
 
     def _advance(
         self, name: str, current: _Commit, kept: list[str], drafts: Sequence[Draft], notes: dict[str, Any]

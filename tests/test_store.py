@@ -30,6 +30,14 @@ def test_create_leaves_an_existing_table_alone(spark, store):
     assert reopened.notes("scores")["origin"] == "first"
 
 
+def test_the_last_of_many_commits_counts(store):
+    store.create(SCORES)
+    for number in range(20):
+        store.publish("scores", batch=number)
+        assert store.notes("scores") == {"batch": number}
+    assert store.names() == ["scores"]
+
+
 def test_reading_an_absent_table_fails(store):
     with pytest.raises(LookupError, match="scores"):
         store.read("scores")
