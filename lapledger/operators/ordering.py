@@ -14,6 +14,11 @@ from lapledger.runtime import checkpoint
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """The number of rows that come before a row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def with_row_index(rows: DataFrame, name: str) -> DataFrame:
     """Put a gapless 0-based index in front of the rows, following their present order.
 
@@ -23,8 +28,7 @@ def with_row_index(rows: DataFrame, name: str) -> DataFrame:
     sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
     offsets = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
     offset = F.get(constant(list(offsets), "array<bigint>"), F.spark_partition_id())
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return pinned.select((offset + place).alias(name), "*")
+    return pinned.select((offset + place_in_partition()).alias(name), "*")
 
 
 def with_sorted_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -55,18 +55,22 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
     pending = f"{path}.{uuid4().hex}.pending"
     file_system, hadoop_path = _resolve(spark, pending)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, pending, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create(spark, path, text.encode())
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give a path to write new output to, and put that output in the folder's place once it is complete.
