@@ -99,8 +99,10 @@ def _pair_ranks(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     pairs, places = _sort_with_places(symbols[:-1].astype(np.int64) * alphabet + symbols[1:], alphabet**2)
     counts = np.diff(run_offsets(pairs))
     frequent = np.flatnonzero(counts >= _MIN_USES)
+    # Ties fall at random. In the order of the ids, a repeated rising passage would lose only its last pair per pass.
+    lots = np.random.default_rng(0).random(len(frequent))
     by_pair = np.zeros(len(counts), np.int32)
-    by_pair[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(1, len(frequent) + 1)
+    by_pair[frequent[np.argsort(counts[frequent] + lots)]] = np.arange(1, len(frequent) + 1)
     ranks = np.empty(len(pairs), np.int32)
     ranks[places] = np.repeat(by_pair, counts)
     return ranks
