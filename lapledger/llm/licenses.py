@@ -67,7 +67,7 @@ def scan_licenses(
 
 
 def _legal_passages(text: Column, is_license_file: Column) -> Column:
-    """Every legal line, every stretch of such lines, and a licence file as a whole."""
+    """Every legal line alone and with the next, every stretch of such lines, and a licence file as a whole."""
 
     def passages(lines: Column) -> Column:
         def from_numbers(legal: Column) -> Column:
@@ -78,7 +78,8 @@ def _legal_passages(text: Column, is_license_file: Column) -> Column:
             lasts = F.filter(legal, lambda number, i: apart(number, F.get(legal, i + 1)))
             stretches = F.zip_with(firsts, lasts, lambda first, last: F.slice(lines, first + 1, last - first + 1))
             headers = F.transform(stretches, lambda stretch: F.array_join(stretch, "\n"))
-            return F.concat(F.transform(legal, lambda number: lines[number]), headers)
+            wrapped = F.transform(legal, lambda number: F.array_join(F.slice(lines, number + 1, 2), "\n"))
+            return F.concat(F.transform(legal, lambda number: lines[number]), wrapped, headers)
 
         numbers = F.transform(lines, lambda line, i: F.when(line.rlike(_LEGAL_WORD), i))
         return let(F.array_compact(numbers), from_numbers)
