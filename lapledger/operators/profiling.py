@@ -15,8 +15,8 @@ from lapledger.runtime import materialize
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# What a text value can look like, in the order in which the looks are tried.
-_VALUE_KINDS = ("missing", "integers", "decimals", "dates", "others")
+# What a text value can look like, and the bit that stands for it.
+_VALUE_KINDS = {"missing": 1, "integers": 2, "decimals": 4, "dates": 8, "others": 16}
 
 
 def per_column(
@@ -85,13 +85,19 @@ def _gap_counts(column: str, data_type: str) -> str:
 def infer_column_types(table: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each text column, and how many values look like each type."""
     columns = text_columns(table)
+    kinds = table.select([value_kind(column).alias(column) for column in columns])
+    return per_column(kinds, columns, count_kinds).withColumn("inferred_type", inferred_type())
 
-    def tally(column: str) -> Column:
-        counts = (f"count_if({quoted(column)} = '{kind}') AS {kind}" for kind in _VALUE_KINDS)
-        return F.expr(f"struct({', '.join(counts)})")
 
-    kinds = table.selectExpr(*(f"{_value_kind(quoted(column))} AS {quoted(column)}" for column in columns))
-    inferred = F.expr("""
+def count_kinds(column: str) -> Column:
+    """Over a column of ``value_kind``, a struct with the number of values of each kind."""
+    counts = (f"count_if({quoted(column)} = {code}) AS {kind}" for kind, code in _VALUE_KINDS.items())
+    return F.expr(f"struct({', '.join(counts)})")
+
+
+def inferred_type() -> Column:
+    """The narrowest type that fits, given the fields of ``count_kinds`` as columns."""
+    return F.expr("""
         CASE
             WHEN others > 0 OR integers + decimals + dates = 0 THEN 'string'
             WHEN decimals + dates = 0 THEN 'bigint'
@@ -99,19 +105,26 @@ def infer_column_types(table: DataFrame) -> DataFrame:
             WHEN integers + decimals = 0 THEN 'date'
             ELSE 'string'
         END""")
-    return per_column(kinds, columns, tally).withColumn("inferred_type", inferred)
 
 
-def _value_kind(text: str) -> str:
-    return rf"""
+def kinds_present(bits: str) -> dict[str, Column]:
+    """The columns that ``inferred_type`` needs, from the bitwise OR of a column's ``value_kind``."""
+    return {kind: F.col(bits).bitwiseAND(code) for kind, code in _VALUE_KINDS.items()}
+
+
+def value_kind(column: str) -> Column:
+    """What a text value looks like, as one bit."""
+    text = quoted(column)
+    missing, integer, decimal, date, other = _VALUE_KINDS.values()
+    return F.expr(rf"""
         CASE
-            WHEN {text} IS NULL OR {text} IN ('', r'{MISSING_MARKER}') THEN 'missing'
-            WHEN {text} NOT RLIKE r'^[0-9.+-]++\z' THEN 'others'
-            WHEN {text} RLIKE r'^[+-]?\d{{1,18}}\z' THEN 'integers'
-            WHEN {text} RLIKE r'^[+-]?\d+\.\d+\z' THEN 'decimals'
-            WHEN {text} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z' AND try_cast({text} AS DATE) IS NOT NULL THEN 'dates'
-            ELSE 'others'
-        END"""
+            WHEN {text} IS NULL OR {text} IN ('', r'{MISSING_MARKER}') THEN {missing}
+            WHEN {text} RLIKE r'^[+-]?\d{{1,18}}+\z' THEN {integer}
+            WHEN {text} NOT RLIKE r'^[0-9.+-]++\z' THEN {other}
+            WHEN {text} RLIKE r'^[+-]?\d+\.\d+\z' THEN {decimal}
+            WHEN {text} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z' AND try_cast({text} AS DATE) IS NOT NULL THEN {date}
+            ELSE {other}
+        END""")
 
 
 def numeric_columns(table: DataFrame) -> list[str]:

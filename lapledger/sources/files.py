@@ -1,5 +1,6 @@
 """Small-file operations on whichever file system a path names: local disk, HDFS or an object store."""
 
+import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -23,11 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of a file, or the mean size of the files in a folder."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a file or of the files in a folder. Writing them anew changes it."""
     file_system, hadoop_path = _resolve(spark, path)
-    content = file_system.getContentSummary(hadoop_path)
-    return content.getLength() / max(content.getFileCount(), 1)
+    parts = file_system.listStatus(hadoop_path)
+    listed = sorted((part.getPath().getName(), part.getLen(), part.getModificationTime()) for part in parts)
+    return hashlib.sha256(repr(listed).encode()).hexdigest()
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
@@ -78,18 +80,29 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     A failed write leaves the earlier output as it was. After a successful one, the earlier output is kept under
     ``_superseded`` beside the folder. A path that holds anything but Spark output is refused.
     """
+    _holds_output(spark, folder)
+    parent, name = qualified(spark, folder).rsplit("/", 1)
+    pending = f"{parent}/_{name}.{uuid4().hex}.pending"
+    yield pending
+    supersede(spark, folder)
+    move(spark, pending, folder)
+
+
+def supersede(spark: SparkSession, folder: str) -> None:
+    """Set earlier output, if there is any, aside under ``_superseded`` beside its folder."""
+    if _holds_output(spark, folder):
+        parent, name = qualified(spark, folder).rsplit("/", 1)
+        move(spark, folder, f"{parent}/_superseded/{name}.{uuid4().hex}")
+
+
+def _holds_output(spark: SparkSession, folder: str) -> bool:
+    """Whether the path is taken. It is an error if by anything but a folder of Spark output."""
     file_system, target = _resolve(spark, folder)
     _, output_files = _resolve(spark, folder + "/{part-*,_SUCCESS}")
     taken = file_system.exists(target)
     if taken and len(file_system.globStatus(output_files) or ()) != len(file_system.listStatus(target)):
         raise FileExistsError(f"{folder} holds something other than earlier output and is not replaced")
-
-    parent, name = file_system.makeQualified(target).toString().rsplit("/", 1)
-    pending = f"{parent}/_{name}.{uuid4().hex}.pending"
-    yield pending
-    if taken:
-        move(spark, folder, f"{parent}/_superseded/{name}.{uuid4().hex}")
-    move(spark, pending, folder)
+    return taken
 
 
 class OwnFolder:

@@ -11,7 +11,7 @@ from lapledger.runtime import JOB_ERRORS
 from lapledger.sources import csv_files, database, files, json_files
 from tests.support import frame, settings, text_in, tuples, unordered
 
-AWKWARD = ['a,"b"', '"', "back\\slash\\", r"\N", " pad ", "two\nlines", "cr\rlf\r\n", "#hash", "Åñé🏁", "id"]
+AWKWARD = ['a,"b"', '"', "back\\slash\\", r"\N", " pad ", "two\nlines", "cr\rlf\r\n", "#hash", "Åñé🏁", "id", "cr\r"]
 
 
 @pytest.mark.parametrize("quote_all", [False, True])
@@ -38,16 +38,41 @@ def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_split_unless_its_fields_hold_line_breaks(spark, tmp_path, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "_MAX_UNSPLIT_BYTES", 0)
-    texts = [text for text in [*AWKWARD, '"' * 20_000] if line_breaks or len(text.splitlines()) == 1]
+def test_a_large_file_is_read_in_parallel_whatever_its_fields_hold(spark, tmp_path, line_breaks):
+    candidates = [*AWKWARD, '"' * 20_000, '",\n' * 9000, "\n" * 25_000]
+    texts = [text for text in candidates if line_breaks or len(text.splitlines()) == 1]
     rows = [(text, str(number)) for number, text in enumerate(texts * 2)]
     with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("text", "id"), *rows])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, small_splits):
         fields = csv_files.read_fields(spark, file.name)
-        assert tuples(fields) == rows
-        assert (fields.rdd.getNumPartitions() == 1) == line_breaks
+        assert tuples(fields) == rows and fields.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+@pytest.mark.parametrize(
+    ("content", "rows", "malformed"),
+    [
+        (b"id,t\r\n1,a\n2,NA\r\n3,c\r\n", [("1", "a"), ("2", None), ("3", "c")], []),
+        (b'\nid,t\n\n1,5" disk\r\n  \n\r\n2\n3, c', [("1", '5" disk'), ("2", None), ("3", " c")], []),
+        (b'id,t\r\n1,"a\r\n\r\nb"\r\n"2\n","c"""\nid,t\n', [("1", "a\r\n\r\nb"), ("2\n", 'c"'), ("id", "t")], []),
+        (b'id,t\n7,Brakes, rear\r\n8,"a"b\n9,ok\n', [("9", "ok")], ["7,Brakes, rear", '8,"a"b']),
+        (b'id,t\n1,x"y\n2,"open\n3,c\n', [("1", 'x"y')], ['2,"open\n3,c']),
+    ],
+)
+def test_rows_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes, content, rows, malformed):
+    (tmp_path / "any.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        file = csv_files.CsvFile(spark, str(tmp_path / "any.csv"))
+        assert (tuples(file.sound_rows()), [row.text for row in file.malformed().collect()]) == (rows, malformed)
+
+
+@pytest.mark.parametrize("record", [b"7,Brakes, rear", b'7,"Brakes', b"7,Br\xe4kes"])
+def test_a_malformed_record_is_a_named_error_whichever_columns_are_read(spark, tmp_path, record):
+    (tmp_path / "status.csv").write_bytes(b"id,status\n" + record + b"\n8,Engine\n")
+    with pytest.raises(JOB_ERRORS, match="malformed CSV record in .*status.csv: 7,"):
+        csv_files.read_fields(spark, str(tmp_path / "status.csv")).count()
 
 
 def test_types_are_inferred_when_none_are_declared(spark, tmp_path):
@@ -64,7 +89,7 @@ def test_types_are_inferred_when_none_are_declared(spark, tmp_path):
 def test_part_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(JOB_ERRORS, match="FAILED_READ_FILE"):
+    with pytest.raises(JOB_ERRORS, match="different headers"):
         csv_files.read_fields(spark, str(tmp_path)).collect()
 
 
