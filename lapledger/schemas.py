@@ -25,17 +25,18 @@ LAP = ["raceid", "driverid", "lap"]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its Spark type per column, its primary key and its foreign-key columns."""
+    """A table's name, Spark type per column, primary key, foreign-key columns, and the id it is stored by if any."""
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @classmethod
-    def of(cls, name: str, ddl: str, *key: str) -> "TableSpec":
+    def of(cls, name: str, ddl: str, *key: str, bucket_by: str | None = None) -> "TableSpec":
         """Declare a table from a list such as ``"year int, url string"`` and its key columns."""
-        return cls(name, dict(column.split() for column in ddl.split(", ")), key)
+        return cls(name, dict(column.split() for column in ddl.split(", ")), key, bucket_by=bucket_by)
 
     @property
     def ddl(self) -> str:
@@ -45,7 +46,7 @@ class TableSpec:
     def quarantine(self) -> "TableSpec":
         """The keyless companion table for the rows that this table refuses."""
         labels = {"table_name": "string", "reason": "string", "detail": "string"}
-        return TableSpec(f"{self.name}_quarantine", {**self.columns, **labels})
+        return TableSpec(f"{self.name}_quarantine", {**self.columns, **labels}, bucket_by=self.bucket_by)
 
 
 def _by_name(*specs: TableSpec) -> dict[str, TableSpec]:
@@ -188,6 +189,7 @@ WAREHOUSE = _by_name(
         "points double, laps_completed int, fastest_lap_time string, fastest_lap_speed double, "
         "status_id bigint, pit_stops bigint, total_pit_stop_duration double",
         "race_result_id",
+        bucket_by="race_id",
     ),
     TableSpec.of(
         "fact_lap_times",
@@ -195,6 +197,7 @@ WAREHOUSE = _by_name(
         "race_id",
         "driver_id",
         "lap",
+        bucket_by="race_id",
     ),
     TableSpec.of(
         "fact_constructor_standings",

@@ -3,17 +3,22 @@
 Spark's own Parquet writer can leave half a table behind. Here rows are first written as a *draft* that no
 reader sees, can be checked there, and become part of the table when one small commit file names them::
 
-    <root>/<table>/data/<draft>/part-*.parquet
+    <root>/<table>/data/<draft>/[bucket=<n>/]part-*.parquet
     <root>/<table>/commits/0000000007.json
 
+A table that changes in small steps is dealt into buckets by the hash of one column, usually the race. A step then
+reads and rewrites only the buckets of its own rows.
+
 A commit also carries notes, such as the files already loaded, so a job's progress can never disagree with its
 data. Each table is meant to have one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +26,24 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.cleaning import conform
 from lapledger.operators.frames import records_frame, stack_tables
-from lapledger.runtime import write_measured
+from lapledger.runtime import Scratch, observed
 from lapledger.schemas import TableSpec
 from lapledger.sources import files
 from lapledger.sources.tables import Tables
 
+# The number of buckets that a new table gets. Without this setting it gets one per core of the cluster.
+BUCKETS_SETTING = "spark.lapledger.buckets"
+
+# This many small folders of a bucket are merged into one, this many of those into a larger one, and so on.
+_MERGE_FAN_IN = 8
+
 
 @dataclass(frozen=True)
 class Draft:
     """Rows written beside a table but not yet part of it, with what was measured while writing them."""
 
     folder: files.OwnFolder
+    paths: Sequence[str]
     rows: DataFrame
     metrics: Mapping[str, Any]
 
@@ -45,10 +57,21 @@ class Draft:
 
 @dataclass(frozen=True)
 class _Commit:
+    """``paths`` has the folders that make up the table, each with the number of merges that made it."""
+
     version: int
     ddl: str
-    paths: list[str]
-    notes: dict[str, Any]
+    bucket_by: str | None
+    buckets: int
+    paths: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def bucket(self) -> Column:
+        return F.expr(f"pmod(xxhash64(bigint({self.bucket_by})), {self.buckets})" if self.bucket_by else "0")
+
+    def paths_in(self, buckets: Collection[int]) -> list[str]:
+        return [path for path in self.paths if _bucket_of(path) in buckets]
 
 
 class TableStore:
@@ -60,9 +83,10 @@ class TableStore:
 
     def create(self, *specs: TableSpec) -> None:
         """Create the tables that are absent, empty. Existing ones are left as they are."""
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
         for spec in specs:
             if not self.exists(spec.name):
-                self._commit(spec.name, _Commit(0, spec.ddl, [], {}))
+                self._commit(spec.name, _Commit(0, spec.ddl, spec.bucket_by, buckets))
 
     def exists(self, name: str) -> bool:
         return files.exists(self.spark, self._commit_file(name, 0))
@@ -77,10 +101,16 @@ class TableStore:
     def is_empty(self, name: str) -> bool:
         return not self._current(name).paths
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned frame."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later commits do not change the returned frame.
+
+        ``near`` has the column that the table is bucketed by, and only the buckets of its values are read.
+        """
         current = self._current(name)
-        return self._read_paths(name, current.ddl, current.paths)
+        paths = list(current.paths)
+        if paths and near is not None:
+            paths = current.paths_in({bucket for (bucket,) in near.select(current.bucket).distinct().collect()})
+        return self._read_paths(name, current.ddl, paths)
 
     def tables(self) -> Tables:
         return Tables(self.read)
@@ -92,13 +122,35 @@ class TableStore:
 
     def draft(self, name: str, rows: DataFrame, **metrics: Column) -> Draft:
         """Write rows for a table without showing them to its readers."""
-        folder = files.OwnFolder(self.spark, f"{self.root}/{name}/data")
-        return Draft(folder, *write_measured(rows, folder.path, **metrics))
+        current, folder = self._current(name), self._new_folder(name)
+        measured = _write(rows, current, folder, [], buckets=F.collect_set(current.bucket), **metrics)
+        return self._drafted(name, current, folder, measured)
+
+    def draft_judged(self, spec: TableSpec, judged: DataFrame, **metrics: Column) -> tuple[Draft, Draft]:
+        """In one write, draft the rows whose ``reason`` is null for a table and the others for its quarantine."""
+        current, staging = self._current(spec.name), self._new_folder(spec.name)
+        rows = judged.withColumn("table_name", F.when(F.isnotnull("reason"), spec.name))
+        rows = conform(rows, spec.quarantine).withColumn("refused", F.isnotnull("reason"))
+        sides = {"false": spec, "true": spec.quarantine}
+        for side in sides:
+            taken = F.expr(f"refused = {side}")
+            metrics[side] = F.struct(F.count_if(taken), F.collect_set(F.when(taken, current.bucket)))
+        measured = _write(rows, current, staging, ["refused"], **metrics)
+
+        drafts = []
+        for side, table in sides.items():
+            folder, (row_count, buckets) = self._new_folder(table.name), measured[side]
+            if row_count:
+                files.move(self.spark, f"{staging.path}/refused={side}", folder.path)
+            own = measured | {"rows": row_count, "buckets": buckets}
+            drafts.append(self._drafted(table.name, replace(current, ddl=table.ddl), folder, own))
+        staging.remove()
+        return drafts[0], drafts[1]
 
     def publish(self, name: str, *drafts: Draft, replace: bool = False, **notes: Any) -> None:
         """Add drafts to the table in one step, or with ``replace`` make them its whole content."""
         current = self._current(name)
-        self._advance(name, current, [] if replace else current.paths, drafts, notes)
+        self._merge_small_folders(name, self._advance(name, current, current.paths if replace else (), drafts, notes))
 
     def clear(self, name: str) -> None:
         if not self.is_empty(name):
@@ -116,48 +168,56 @@ class TableStore:
         self.publish(spec.name, draft, replace=True, **notes)
         return draft.row_count
 
-    def upsert(
-        self, spec: TableSpec, rows: DataFrame, match_on: Sequence[str] = (), within: Column | None = None
-    ) -> int:
-        """Store rows in place of all those equal to them in ``match_on``, by default the table's key.
+    def upsert(self, spec: TableSpec, rows: DataFrame, match_on: Sequence[str] = ()) -> int:
+        """Store rows in place of those in their buckets that equal them in ``match_on``, by default the table's key.
 
-        Only the files that hold such a row are rewritten. ``within`` is a condition that all those rows are known
-        to meet, and narrows the search for the files. Returns the number of rows given.
+        Only those buckets are read and rewritten. Returns the number of rows given.
         """
-        name, key = spec.name, list(match_on or spec.key)
-        current = self._current(name)
-        incoming = self.draft(name, conform(rows, spec), low=F.min(key[0]), high=F.max(key[0]))
-        if not incoming.row_count:
-            incoming.discard()
-            return 0
-
-        if within is None:
-            within = F.col(key[0]).between(incoming.metrics["low"], incoming.metrics["high"])
-        stored = self._read_paths(name, current.ddl, current.paths)
-        kept, drafts = current.paths, [incoming]
-        if kept and (touched := _files_matching(stored.filter(within), incoming.rows, key)):
-            survivors = self._read_paths(name, current.ddl, sorted(touched)).join(incoming.rows, key, "anti")
-            drafts.append(self.draft(name, conform(survivors, spec)))
-            kept = sorted({"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched)
-        self._advance(name, current, kept, drafts, {})
-        return incoming.row_count
+        current = self._current(spec.name)
+        with Scratch(self.spark) as scratch:
+            incoming, measured = scratch.save_measured(conform(rows, spec), buckets=F.collect_set(current.bucket))
+            if measured["rows"]:
+                touched = current.paths_in(set(measured["buckets"]))
+                stored = self._read_paths(spec.name, current.ddl, touched)
+                merged = incoming.unionByName(stored.join(incoming, list(match_on or spec.key), "anti"))
+                self._advance(spec.name, current, touched, [self.draft(spec.name, merged)], {})
+        return measured["rows"]
 
     def compact(self, name: str, cluster_by: Sequence[str]) -> None:
-        """Rewrite a table that grew in small steps into full-sized files, each with a narrow key range."""
+        """Rewrite a table into full-sized files. Unless it is bucketed, each covers a narrow range of the columns."""
         current = self._current(name)
         stored = self._read_paths(name, current.ddl, current.paths)
-        clustered = stored.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        self._advance(name, current, [], [self.draft(name, clustered)], {})
+        if not current.bucket_by:
+            stored = stored.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        self._advance(name, current, current.paths, [self.draft(name, stored)], {})
 
     def superseded(self, name: str) -> list[str]:
         """The data files that the table no longer uses. Ask while no job is writing to it: drafts are listed too."""
-        current = self._current(name)
-        if not files.matches(self.spark, f"{self.root}/{name}/data/*"):
+        current, data = self._current(name), f"{self.root}/{name}/data"
+        if not files.exists(self.spark, data):
             return []
-        written, in_use = (self._read_paths(name, current.ddl, paths).inputFiles() for paths in (["*"], current.paths))
-        return sorted(set(written) - set(in_use))
-
-    def _read_paths(self, name: str, ddl: str, paths: Sequence[str]) -> DataFrame:
+        written = self.spark.read.schema(current.ddl).parquet(data, recursiveFileLookup=True).inputFiles()
+        return sorted(set(written) - set(self.read(name).inputFiles()))
+
+    def _merge_small_folders(self, name: str, current: _Commit) -> None:
+        """Keep a bucket's folders logarithmic in the number of appends, and so too the times a row is rewritten."""
+        for merges in count():
+            peers = [path for path, made_by in current.paths.items() if made_by == merges]
+            crowded = {bucket for bucket, size in Counter(map(_bucket_of, peers)).items() if size >= _MERGE_FAN_IN}
+            if not crowded:
+                return
+            merged = [path for path in peers if _bucket_of(path) in crowded]
+            draft = self.draft(name, self._read_paths(name, current.ddl, merged))
+            current = self._advance(name, current, merged, [draft], {}, merges + 1)
+
+    def _new_folder(self, name: str) -> files.OwnFolder:
+        return files.OwnFolder(self.spark, f"{self.root}/{name}/data")
+
+    def _drafted(self, name: str, current: _Commit, folder: files.OwnFolder, measured: Mapping[str, Any]) -> Draft:
+        paths = [f"{folder.name}/bucket={each}" if current.bucket_by else folder.name for each in measured["buckets"]]
+        return Draft(folder, paths, self._read_paths(name, current.ddl, paths), measured)
+
+    def _read_paths(self, name: str, ddl: str, paths: Collection[str]) -> DataFrame:
         if not paths:
             return records_frame(self.spark, [], ddl).limit(0)
         return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{name}/data/{path}" for path in paths))
@@ -180,18 +240,40 @@ class TableStore:
         return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(name, last))))
 
     def _advance(
-        self, name: str, current: _Commit, kept: list[str], drafts: Sequence[Draft], notes: dict[str, Any]
-    ) -> None:
-        paths = kept + [draft.folder.name for draft in drafts if draft.row_count]
-        self._commit(name, _Commit(current.version + 1, current.ddl, paths, current.notes | notes))
+        self,
+        name: str,
+        current: _Commit,
+        dropped: Iterable[str],
+        drafts: Sequence[Draft],
+        notes: dict[str, Any],
+        merges: int = 0,
+    ) -> _Commit:
+        gone = set(dropped)
+        paths = {path: made_by for path, made_by in current.paths.items() if path not in gone}
+        paths |= {path: merges for draft in drafts for path in draft.paths}
+        following = replace(current, version=current.version + 1, paths=paths, notes=current.notes | notes)
+        self._commit(name, following)
         for draft in drafts:
-            if not draft.row_count:
+            if not draft.paths:
                 draft.discard()
+        return following
 
     def _commit(self, name: str, commit: _Commit) -> None:
         files.create_text(self.spark, self._commit_file(name, commit.version), json.dumps(asdict(commit)))
 
 
-def _files_matching(stored: DataFrame, probe: DataFrame, key: list[str]) -> set[str]:
-    located = stored.select(*key, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-    return {row[0] for row in located.join(probe, key, "semi").select("_file").distinct().collect()}
+def _bucket_of(path: str) -> int:
+    return int(path.partition("/bucket=")[2] or 0)
+
+
+def _write(
+    rows: DataFrame, layout: _Commit, folder: files.OwnFolder, subfolders: list[str], **metrics: Column
+) -> dict[str, Any]:
+    """Write rows, bucket by bucket if the table has buckets. A large bucket is split over tasks and files."""
+    if layout.bucket_by:
+        subfolders = [*subfolders, "bucket"]
+        rows = rows.withColumn("bucket", layout.bucket).hint("rebalance", "bucket")
+        rows = rows.sortWithinPartitions(*subfolders, layout.bucket_by)
+    rows, observation = observed(rows, **metrics)
+    rows.write.parquet(folder.path, partitionBy=subfolders or None)
+    return observation.get

@@ -1,7 +1,7 @@
 """Feeds of arriving rows, and how a job applies their batches to stored tables exactly once.
 
 No job here has a watermark, because a row counts however late it comes. What must be remembered about single
-laps and stops therefore lies in Parquet tables, of which a batch reads only the part near its own races. Spark's
+laps and stops therefore lies in Parquet tables, of which a batch reads only the buckets of its own races. Spark's
 state store is used only for running totals, which take one row per line of the report.
 """
 

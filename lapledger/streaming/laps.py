@@ -8,8 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.values import pair_order
 from lapledger.operators.integrity import flag_orphans, unknown_ids
-from lapledger.operators.pruning import scan_filter
-from lapledger.operators.skew import colocate
 from lapledger.runtime import Scratch, side_by_side
 from lapledger.schemas import CAR, LAP, OPERATIONAL, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
@@ -27,6 +25,7 @@ BOARD = TableSpec.of(
     "last_position int, best_ms int, best_lap int, total_ms bigint",
     *CAR,
     "block",
+    bucket_by="raceid",
 )
 
 
@@ -39,9 +38,8 @@ def ingest_laps(laps: DataFrame, parents: Tables, target: StreamTarget) -> Strea
     store.create(LAP_FACT, ORPHAN_LAPS)
 
     def store_new_laps(batch: DataFrame, sound: DataFrame) -> None:
-        stored = store.read(LAP_FACT.name).filter(scan_filter(in_lap_fact_form(batch), "race_id"))
-        new_laps = in_lap_fact_form(sound).dropDuplicates(key).join(stored, key, "anti")
-        store.append(LAP_FACT, new_laps.sortWithinPartitions(key))
+        stored = store.read(LAP_FACT.name, near=in_lap_fact_form(batch))
+        store.append(LAP_FACT, in_lap_fact_form(sound).dropDuplicates(key).join(stored, key, "anti"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(store.spark) as scratch:
@@ -68,17 +66,15 @@ def maintain_race_board(laps: DataFrame, target: StreamTarget) -> StreamingQuery
     store.create(BOARD)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = colocate(_as_board_rows(batch), key).dropDuplicates([*key, "seen"])
-        nearby = scan_filter(batch, "raceid")
-        stored = store.read(BOARD.name).filter(nearby)
+        arrived = _as_board_rows(batch).dropDuplicates([*key, "seen"])
+        stored = store.read(BOARD.name, near=batch)
         uncounted = (
             arrived.join(stored.selectExpr(*key, "seen AS counted"), key, "left")
             .filter("coalesce(seen & counted, 0) = 0")
             .drop("counted")
         )
         touched = stored.join(batch.select(CAR).distinct(), CAR, "semi")
-        updated = _combined(uncounted.unionByName(touched), key)
-        store.upsert(BOARD, updated.sortWithinPartitions("raceid"), within=nearby)
+        store.upsert(BOARD, _combined(uncounted.unionByName(touched), key))
 
     return target.start(laps.select(*LAP, "position", "milliseconds"), apply_batch)
 

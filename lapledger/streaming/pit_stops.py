@@ -1,29 +1,32 @@
 """Jobs on the pit-stop feed."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.parsing import clock_seconds
 from lapledger.operators.frames import join_null_safe
-from lapledger.operators.pruning import scan_filter
 from lapledger.operators.skew import join_summary
 from lapledger.runtime import concurrently
 from lapledger.schemas import CAR, LAP, TableSpec
 from lapledger.streaming.feeds import StreamTarget
 
-PIT_LAPS = TableSpec.of(
+_by_race = partial(TableSpec.of, bucket_by="raceid")
+
+PIT_LAPS = _by_race(
     "pit_laps",
     "raceid bigint, driverid bigint, lap int, stop int, pit_ms int, position int, lap_ms int, track_ms bigint",
 )
-PIT_SESSIONS = TableSpec.of(
+PIT_SESSIONS = _by_race(
     "pit_sessions", "raceid bigint, first_time string, last_time string, stops bigint", "raceid", "first_time"
 )
 
 # What the jobs remember of the feeds, so that a row can meet its partners however long ago they came.
-_STOPS_SEEN = TableSpec.of("pit_laps_stops_seen", "raceid bigint, driverid bigint, lap int, stop int, pit_ms int")
-_LAPS_SEEN = TableSpec.of("pit_laps_laps_seen", "raceid bigint, driverid bigint, lap int, position int, lap_ms int")
-_TIMES_SEEN = TableSpec.of("pit_sessions_times_seen", "raceid bigint, driverid bigint, second int")
+_STOPS_SEEN = _by_race("pit_laps_stops_seen", "raceid bigint, driverid bigint, lap int, stop int, pit_ms int")
+_LAPS_SEEN = _by_race("pit_laps_laps_seen", "raceid bigint, driverid bigint, lap int, position int, lap_ms int")
+_TIMES_SEEN = _by_race("pit_sessions_times_seen", "raceid bigint, driverid bigint, second int")
 
 
 def match_stops_with_laps(stops: DataFrame, laps: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -47,9 +50,8 @@ def match_stops_with_laps(stops: DataFrame, laps: DataFrame, target: StreamTarge
             target.append_once(spec, batch.filter(F.col("kept_in") == spec.name).select(*spec.columns), batch_id)
 
         concurrently(store.spark, remember, [_STOPS_SEEN, _LAPS_SEEN])
-        nearby = scan_filter(batch, "raceid")
-        stops_seen, laps_seen, stored = (
-            store.read(spec.name).filter(nearby) for spec in (_STOPS_SEEN, _LAPS_SEEN, PIT_LAPS)
+        stops_seen, laps_seen, stored = concurrently(
+            store.spark, lambda spec: store.read(spec.name, near=batch), [_STOPS_SEEN, _LAPS_SEEN, PIT_LAPS]
         )
         of_touched_cars = stops_seen.distinct().join(batch.select(CAR).distinct(), CAR, "semi")
         matches = (
@@ -72,15 +74,13 @@ def maintain_pit_sessions(stops: DataFrame, target: StreamTarget, gap_seconds: i
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         target.append_once(_TIMES_SEEN, batch, batch_id)
-        nearby = scan_filter(batch, "raceid")
         per_second = (
-            store.read(_TIMES_SEEN.name)
-            .filter(nearby)
+            store.read(_TIMES_SEEN.name, near=batch)
             .groupBy("raceid", "second")
             .agg(F.count_distinct("driverid").alias("stops"))
             .join(batch.select("raceid").distinct(), "raceid", "semi")
         )
-        store.upsert(PIT_SESSIONS, _sessions(per_second, gap_seconds), match_on=["raceid"], within=nearby)
+        store.upsert(PIT_SESSIONS, _sessions(per_second, gap_seconds), match_on=["raceid"])
 
     return target.start(stops.select(*CAR, clock_seconds("time").alias("second")).dropna(), apply_batch)
 

@@ -19,6 +19,7 @@ LEADERBOARD = TableSpec.of(
     "driver_leaderboard",
     "driverid bigint, forename string, surname string, entries bigint, victories bigint, total_points double",
     "driverid",
+    bucket_by="driverid",
 )
 
 MONTHLY_RETIREMENTS = TableSpec.of(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.values import date_key, seconds
 from lapledger.operators.cleaning import sentinel_cast
-from lapledger.operators.skew import colocate
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -41,14 +40,13 @@ def fact_race_results(tables: Tables) -> DataFrame:
         "pit_stops": F.expr("coalesce(stops, 0)") * repeats,
         "total_pit_stop_duration": seconds(F.expr("double(pit_ms)") * repeats),
     }
-    joined = tables.results.join(races, "raceid").join(qualifying.join(stops, CAR, "full"), CAR, "left")
+    joined = tables.results.join(races, "raceid").join(qualifying, CAR, "left").join(stops, CAR, "left")
     return joined.select(*columns.values()).toDF(*columns)
 
 
 def fact_lap_times(tables: Tables) -> DataFrame:
-    """Each lap once, with its time in seconds. A race's laps lie together, so readers can skip the others."""
-    key = ["race_id", "driver_id", "lap"]
-    return colocate(in_lap_fact_form(tables.lap_times), ["race_id"]).dropDuplicates(key).sortWithinPartitions(key)
+    """Each lap once, with its time in seconds."""
+    return in_lap_fact_form(tables.lap_times.dropDuplicates(LAP))
 
 
 def in_lap_fact_form(lap_times: DataFrame) -> DataFrame:

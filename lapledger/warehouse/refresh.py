@@ -7,7 +7,7 @@ from lapledger.operators.frames import join_null_safe
 from lapledger.operators.integrity import has_null
 from lapledger.operators.pruning import scan_filter
 from lapledger.operators.skew import join_summary
-from lapledger.runtime import materialize, side_by_side
+from lapledger.runtime import Scratch, materialize, side_by_side
 from lapledger.schemas import CAR, WAREHOUSE, TableSpec
 from lapledger.sources.store import TableStore
 from lapledger.sources.tables import Tables
@@ -21,6 +21,7 @@ CURRENT_STANDINGS = TableSpec.of(
     "race_id bigint, driver_id bigint, points double, position int, wins int, source_id bigint",
     "race_id",
     "driver_id",
+    bucket_by="race_id",
 )
 
 # A result with differing qualifying positions has one fact row for each.
@@ -37,24 +38,25 @@ def merge_late_rows(
     that changed: whether each was ``inserted`` or ``updated``, its number of pit stops before, and its totals now.
     """
     stopped_late = _of_cars_in(source.results, late_pit_stops).join(late_results, "resultid", "anti")
-    results = materialize(late_results.unionByName(stopped_late))
-    affected = source.replacing(
-        results=results,
-        qualifying=_of_cars_in(source.qualifying, results),
-        pit_stops=_of_cars_in(source.pit_stops, results),
-    )
-
     warehouse.create(RACE_FACT, RACE_FACT.quarantine)
-    nearby = scan_filter(results.selectExpr("raceid AS race_id"), "race_id")
-    fresh = materialize(_changed_rows(fact_race_results(affected), all_rows(warehouse, RACE_FACT).filter(nearby)))
+    with Scratch(warehouse.spark) as scratch:
+        results = scratch.save(late_results.unionByName(stopped_late))
+        affected = source.replacing(
+            results=results,
+            qualifying=_of_cars_in(source.qualifying, results),
+            pit_stops=_of_cars_in(source.pit_stops, results),
+        )
+        stored = all_rows(warehouse, RACE_FACT, near=results.selectExpr("raceid AS race_id"))
+        fresh = materialize(_changed_rows(fact_race_results(affected), stored))
+
     sound = fresh.filter("NOT shared").select(*RACE_FACT.columns)
     unsound = fresh.filter("shared").selectExpr(
         *RACE_FACT.columns, f"'{RACE_FACT.name}' AS table_name", "'repeated_key' AS reason"
     )
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.upsert(RACE_FACT, sound, within=nearby),
-        lambda: warehouse.upsert(RACE_FACT.quarantine, unsound, RACE_FACT.key, within=nearby),
+        lambda: warehouse.upsert(RACE_FACT, sound),
+        lambda: warehouse.upsert(RACE_FACT.quarantine, unsound, RACE_FACT.key),
     )
     return fresh.select(
         *_FACT_ROW,
@@ -82,7 +84,8 @@ def _changed_rows(computed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _of_cars_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return join_summary(rows, others.select(CAR).dropna().distinct(), CAR, "semi")
+    nearby = rows.filter(scan_filter(others, "raceid"))
+    return join_summary(nearby, others.select(CAR).dropna().distinct(), CAR, "semi")
 
 
 def merge_driver_standings(warehouse: TableStore, batch: DataFrame) -> int:
@@ -103,10 +106,9 @@ def merge_driver_standings(warehouse: TableStore, batch: DataFrame) -> int:
     def merge_newer() -> int:
         latest = [F.max_by(column, "source_id").alias(column) for column in spec.columns if column not in key]
         newest = issues.dropna(subset=key).groupBy(key).agg(*latest)
-        nearby = scan_filter(issues, "race_id")
-        stored = warehouse.read(spec.name).filter(nearby).selectExpr(*key, "source_id AS stored_id")
+        stored = warehouse.read(spec.name, near=issues).selectExpr(*key, "source_id AS stored_id")
         newer = newest.join(stored, key, "left").filter("stored_id IS NULL OR source_id > stored_id")
-        return warehouse.upsert(spec, newer.drop("stored_id"), within=nearby)
+        return warehouse.upsert(spec, newer.drop("stored_id"))
 
     _, changes = side_by_side(warehouse.spark, set_keyless_aside, merge_newer)
     return changes

@@ -9,10 +9,11 @@ from lapledger import runtime
 from lapledger.operators.pruning import scan_filter
 from lapledger.schemas import TableSpec
 from lapledger.sources import files
-from lapledger.sources.store import TableStore
+from lapledger.sources.store import BUCKETS_SETTING, TableStore
 from tests.support import frame, unordered
 
 SCORES = TableSpec.of("scores", "id bigint, score int", "id")
+BUCKETED = TableSpec.of("scores", "id bigint, score int", "id", bucket_by="id")
 
 
 def scores(spark, *rows):
@@ -62,22 +63,44 @@ def test_a_reader_keeps_the_state_it_opened(spark, store):
     assert (unordered(opened), unordered(store.read("scores"))) == ([(1, 10)], [(2, 20)])
 
 
-def test_upsert_rewrites_only_the_files_it_touches(spark, store):
+def test_upsert_replaces_rows_by_key(spark, store):
     store.create(SCORES)
     store.append(SCORES, scores(spark, (1, 10), (9, 90)))
-    untouched = set(store.read("scores").inputFiles())
     store.append(SCORES, scores(spark, (3, 30), (4, 40)))
     for _ in range(2):
         store.upsert(SCORES, scores(spark, (4, None), (5, 50)))
         assert unordered(store.read("scores")) == [(1, 10), (3, 30), (4, None), (5, 50), (9, 90)]
-    assert untouched < set(store.read("scores").inputFiles())
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_buckets(spark, store):
+    spark.conf.set(BUCKETS_SETTING, 30)
+    store.create(BUCKETED)
+    spark.conf.unset(BUCKETS_SETTING)
+    store.append(BUCKETED, spark.range(3000).selectExpr("id * 7919000003 % 1000000000039 AS id", "0 AS score"))
+    before = set(store.read("scores").inputFiles())
+    batch = scores(spark, (0, 1), (100 * 7919000003, 1))
+    nearby = store.read("scores", near=batch)
+    assert len(before) == 30 and len(nearby.inputFiles()) == 2 and nearby.join(batch, "id").count() == 2
+
+    store.upsert(BUCKETED, batch)
+    assert before - set(store.read("scores").inputFiles()) == set(nearby.inputFiles())
+    assert unordered(store.read("scores").groupBy("score").count()) == [(0, 2998), (1, 2)]
+
+
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("lapledger.sources.store._MERGE_FAN_IN", 3)
+    store.create(BUCKETED)
+    for number in range(10):
+        store.append(BUCKETED, scores(spark, (7, number)), batch=number)
+    assert len(store.read("scores").inputFiles()) == 2 and store.notes("scores") == {"batch": 9}
+    assert unordered(store.read("scores")) == [(7, number) for number in range(10)]
 
 
 @pytest.mark.parametrize("step", [1, 500])
 def test_scan_filter_covers_few_and_many_ids(spark, store, step):
     store.create(SCORES)
-    store.append(SCORES, spark.range(5000))
-    probe = spark.range(1000, 3000, step)
+    store.append(SCORES, spark.range(50_000))
+    probe = spark.range(1000, 2000, step).union(spark.range(48_000, 49_000, step))
     nearby = store.read("scores").filter(scan_filter(probe, "id"))
     assert probe.join(nearby, "id", "anti").isEmpty() and nearby.count() <= 2000
 

@@ -47,6 +47,14 @@ def test_the_build_stops_at_the_first_broken_key(spark, store, tmp_path):
     assert account["started"] < account["ended"] and account["steps"][6]["cause"] == steps[6].cause
 
 
+def test_a_failed_rebuild_reports_the_rows_that_stay_stored(spark, store, tmp_path_factory):
+    names = ["fact_race_results", "fact_lap_times"]
+    sound = typed_tables(spark, write_archive(tmp_path_factory.mktemp("a"), championship()))
+    build.build_warehouse(sound, store, names)
+    steps = build.build_warehouse(with_second_qualifying_row(spark, tmp_path_factory.mktemp("b"), 9), store, names)
+    assert [(step.outcome, step.rows_stored) for step in steps] == [("failed", 8), ("not_run", 2)]
+
+
 def test_a_build_that_dies_in_a_write_is_finished_by_the_next_run(spark, store, tmp_path):
     source = with_second_qualifying_row(spark, tmp_path, 5)
     dying = source.replacing(lap_times=source.lap_times.filter("assert_true(lap = 1) IS NULL"))
