@@ -1,7 +1,7 @@
 """Races lap by lap, and pace across races.
 
-Laps are the largest table, and one driver can hold a large share of it. Work within a race takes one shuffle,
-unless a race turns out too large for a task. Work across races starts from an aggregate.
+Laps are the largest table, and one driver or race can hold a large share of it. No task is given a whole race, and
+work across races starts from an aggregate.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,70 +11,56 @@ from lapledger.analytics.common import with_race
 from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import run_label
 from lapledger.operators.quantiles import exact_quantiles
-from lapledger.operators.skew import Grouping, join_summary
-from lapledger.runtime import materialize
+from lapledger.operators.skew import with_aggregates
+from lapledger.runtime import Scratch, materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
+_SLICE_MS = 60_000
 _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 
 
-def _timed_laps(tables: Tables, races: Grouping) -> DataFrame:
+def _timed_laps(tables: Tables) -> DataFrame:
     """Each lap that has a positive time, once."""
-    return races.colocate(tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")).distinct()
+    return tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds").distinct()
 
 
 def lap_gaps(tables: Tables) -> DataFrame:
     """Each lap's elapsed time and its gaps to the leader and to the car ahead, from the lap times alone.
 
     A car's elapsed time is unknown after a missing lap, so its later laps are left out.
+
+    The cars that complete one lap of a race are sorted in slices of time, so that no task needs them all. Each slice
+    but the first is led by a marker row, which has the leader's time and stands for the last car of the slice before.
     """
-    races = Grouping.measure(tables.lap_times, "raceid")
     own_laps = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     crossings = (
-        _timed_laps(tables, races)
+        _timed_laps(tables)
         .filter("lap >= 1")
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
-        .select(*LAP, "elapsed_ms")
-    )
-    ordered = _in_road_order_by_second(crossings) if races.crowded else _in_road_order(crossings, ["raceid", "lap"])
-    return ordered.selectExpr(
-        *LAP,
-        "elapsed_ms",
-        "elapsed_ms - leader_ms AS gap_to_leader_ms",
-        "ahead_driverid",
-        "elapsed_ms - ahead_ms AS gap_ahead_ms",
-    )
-
-
-def _in_road_order(crossings: DataFrame, group: list[str]) -> DataFrame:
-    """Add the first elapsed time of each group, and the car just before each one."""
-    road = Window.partitionBy(group).orderBy("elapsed_ms", "driverid")
-    return crossings.withColumns(
-        {
-            "leader_ms": F.min("elapsed_ms").over(road.rowsBetween(Window.unboundedPreceding, 0)),
-            "ahead_ms": F.lag("elapsed_ms").over(road),
-            "ahead_driverid": F.lag("driverid").over(road),
-        }
-    )
-
-
-def _in_road_order_by_second(crossings: DataFrame) -> DataFrame:
-    """``_in_road_order`` for laps with very many cars. Each second is sorted alone and chained to the one before."""
-    second = ["raceid", "lap", "second"]
-    sliced = materialize(_in_road_order(crossings.withColumn("second", F.expr("elapsed_ms div 1000")), second))
-    in_turn = Window.partitionBy("raceid", "lap").orderBy("second")
-    handovers = sliced.groupBy(second).agg(
-        F.min(F.min("elapsed_ms")).over(in_turn).alias("leader_ms"),
-        F.lag(F.max(F.struct("elapsed_ms", "driverid"))).over(in_turn).alias("before"),
+        .selectExpr(*LAP, "elapsed_ms", f"elapsed_ms div {_SLICE_MS} AS slice")
     )
-    return join_summary(sliced.drop("leader_ms"), handovers, second).withColumns(
-        {
-            "ahead_ms": F.coalesce("ahead_ms", "before.elapsed_ms"),
-            "ahead_driverid": F.coalesce("ahead_driverid", "before.driverid"),
-        }
+    in_turn = Window.partitionBy("raceid", "lap").orderBy("slice")
+    markers = (
+        crossings.groupBy("raceid", "lap", "slice")
+        .agg(
+            F.min(F.min("elapsed_ms")).over(in_turn).alias("leader_ms"),
+            F.lag(F.max(F.struct("elapsed_ms", "driverid"))).over(in_turn).alias("before"),
+        )
+        .filter("before IS NOT NULL")
+        .select("raceid", "lap", "slice", "leader_ms", "before.*")
     )
+    road = Window.partitionBy("raceid", "lap", "slice").orderBy("elapsed_ms", "driverid")
+    elapsed = F.col("elapsed_ms")
+    leader = F.first(F.coalesce("leader_ms", elapsed)).over(road.rowsBetween(Window.unboundedPreceding, 0))
+    gaps = {
+        "gap_to_leader_ms": elapsed - leader,
+        "ahead_driverid": F.lag("driverid").over(road),
+        "gap_ahead_ms": elapsed - F.lag(elapsed).over(road),
+    }
+    both = crossings.unionByName(markers, allowMissingColumns=True)
+    return both.withColumns(gaps).filter("leader_ms IS NULL").select(*LAP, "elapsed_ms", *gaps)
 
 
 def race_lead_spells(tables: Tables) -> DataFrame:
@@ -94,16 +80,16 @@ def race_lead_spells(tables: Tables) -> DataFrame:
 
 def driver_season_pace(tables: Tables) -> DataFrame:
     """Each driver's best and exact median lap per season, as a ratio to the median lap of the same race."""
-    races = Grouping.measure(tables.lap_times, "raceid")
-    compared = races.with_aggregates(_timed_laps(tables, races), ["raceid"], {"median_ms": F.median("milliseconds")})
+    compared = with_aggregates(_timed_laps(tables), ["raceid"], {"median_ms": F.median("milliseconds")})
     season = ["year", "driverid"]
-    ratios = materialize(
-        with_race(compared, tables, "year").selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio")
-    )
-    totals = ratios.groupBy(season).agg(
-        F.count_distinct("raceid").alias("races"), F.count("*").alias("laps"), F.min("ratio").alias("best_ratio")
-    )
-    return totals.join(exact_quantiles(ratios, season, "ratio", {"median_ratio": 0.5}), season)
+    with Scratch(compared.sparkSession) as scratch:
+        ratios = scratch.save(
+            with_race(compared, tables, "year").selectExpr(*season, "raceid", "milliseconds / median_ms AS ratio")
+        )
+        totals = ratios.groupBy(season).agg(
+            F.count_distinct("raceid").alias("races"), F.count("*").alias("laps"), F.min("ratio").alias("best_ratio")
+        )
+        return materialize(totals.join(exact_quantiles(ratios, season, "ratio", {"median_ratio": 0.5}), season))
 
 
 def _best_lap_per_car(tables: Tables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import with_race
 from lapledger.functions.parsing import duration_ms
 from lapledger.functions.values import percentage
-from lapledger.operators.skew import Grouping
+from lapledger.operators.skew import over_tally
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
 
@@ -15,9 +15,9 @@ _SESSIONS = ("q1", "q2", "q3")
 
 def qualifying_gap_to_best(tables: Tables) -> DataFrame:
     """Each timed entry's best lap and session, and its gap and rank against the race's other entries."""
-    entered = tables.qualifying.dropna(subset=["raceid"])
     timed = (
-        entered.withColumns({session: duration_ms(session) for session in _SESSIONS})
+        tables.qualifying.dropna(subset=["raceid"])
+        .withColumns({session: duration_ms(session) for session in _SESSIONS})
         .withColumn("best_ms", F.least(*_SESSIONS))
         .selectExpr(
             "qualifyid",
@@ -33,7 +33,7 @@ def qualifying_gap_to_best(tables: Tables) -> DataFrame:
         "gap_ms": F.col("best_ms") - F.min("best_ms").over(by_time),
         "time_rank": (F.coalesce(faster, F.lit(0)) + 1).cast("int"),
     }
-    ranked = Grouping.measure(entered, "raceid").with_windows(timed, ["raceid", "best_ms"], "times", standing)
+    ranked = over_tally(timed, ["raceid", "best_ms"], "times", standing)
     # Untimed entries leave only now: a filter before the window would have every text parsed twice.
     return ranked.filter("gap_ms IS NOT NULL").drop("times")
 

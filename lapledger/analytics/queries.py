@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.analytics import careers, laps, pit_stops, qualifying, ratings, seasons, teammates
-from lapledger.reports.parameters import DEFAULTS
+from lapledger.reports.parameters import EXAMPLE
 from lapledger.sources.archive import typed_tables
 
 
@@ -108,7 +108,7 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teammate_distance(
-    spark: SparkSession, data_dir: str, forename: str = DEFAULTS.forename, surname: str = DEFAULTS.surname
+    spark: SparkSession, data_dir: str, forename: str = EXAMPLE.forename, surname: str = EXAMPLE.surname
 ) -> DataFrame:
     """The teammate steps that separate every driver from one named driver."""
     return teammates.teammate_distance(typed_tables(spark, data_dir), forename, surname)

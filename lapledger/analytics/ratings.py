@@ -1,11 +1,14 @@
-"""Driver strength from who finished ahead of whom. Neither method builds a row per pair of drivers."""
+"""Driver strength from who finished ahead of whom. Neither method builds a row per pair of drivers.
 
-from pyspark.sql import Column, DataFrame, Window
+Both cut each race into heats of bounded size, and no task holds more than two heats. An ordinary race is one heat.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import with_race
 from lapledger.operators.frames import records_frame, union_all
-from lapledger.operators.skew import Grouping
+from lapledger.operators.skew import with_aggregates
 from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured
 from lapledger.schemas import CAR
 from lapledger.sources.tables import Tables
@@ -14,31 +17,29 @@ START_RATING = 1500.0
 RATING_SCALE = 400.0
 SEASON_STEP = 200.0
 
-# A larger field is cut into heats of about this many drivers, to bound the lists that a task holds.
-_HEAT_SIZE = 1000
+# About this many drivers make a heat where each meets every other, and where a running total passes through them.
+_DUEL_HEAT = 1000
+_TOTAL_HEAT = 100_000
+# A driver with more races than this has them spread over several tasks.
+_RACES_PER_SALT = 10_000
 
-_RATING_COLUMNS = "year int, driverid bigint, duels bigint, rating_before double, rating_after double"
+_RATING_COLUMNS = "year int, driverid bigint, duels bigint, rating_before double, rating_after double, last_year int"
 
-# A driver's score minus the expected score, summed over a field. A duel with oneself adds exactly nothing.
-_SURPLUS = f"""aggregate(field, 0D, (total, rival) -> total
+# A driver's score minus the expected score, summed over the rivals. A duel with oneself adds exactly nothing.
+_SURPLUS = f"""aggregate(rivals, 0D, (total, rival) -> total
     + (1 + sign(rival.place - place)) / 2
     - 1 / (1 + pow(10, (rival.rating - rating) / {RATING_SCALE}D)))"""
 
 
-def _races(tables: Tables) -> Grouping:
-    return Grouping.measure(tables.results.dropna(subset=["raceid"]), "raceid")
-
-
-def _places(tables: Tables, races: Grouping) -> DataFrame:
-    """Each driver's best ``place`` in each race."""
-    placed = races.colocate(tables.results.dropna(subset=[*CAR, "positionorder"]))
-    return placed.groupBy(CAR).agg(F.expr("bigint(min(positionorder)) AS place"))
-
-
-def _weight_before(order: Column) -> Column:
-    """The summed ``weight`` of the race's cars that come strictly earlier in the given order."""
-    before = Window.partitionBy("raceid").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("weight").over(before), F.lit(0))
+def _places(tables: Tables, heat_size: int) -> DataFrame:
+    """Each driver's best ``place`` in each race, the race's ``starters`` and ``heats``, and the driver's ``heat``."""
+    placed = tables.results.dropna(subset=[*CAR, "positionorder"])
+    places = placed.groupBy(CAR).agg(F.expr("bigint(min(positionorder)) AS place"))
+    return (
+        with_aggregates(places, ["raceid"], {"starters": F.count("place")})
+        .withColumn("heats", F.ceil(F.col("starters") / heat_size))
+        .withColumn("heat", F.expr("pmod(xxhash64(driverid), heats)"))
+    )
 
 
 def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -46,13 +47,15 @@ def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float =
 
     What a driver receives in a race is the sum of the shares of all cars behind, a running total up the order.
     The score of those who were never beaten is spread over everybody. Scores add up to 1.
+
+    The places are dealt out once, by driver and salt, so that in every round only the scores move to meet them.
     """
-    races = _races(tables)
-    ahead, behind = _weight_before(F.asc("place")), _weight_before(F.desc("place"))
-    slot = ["raceid", "place"]
-    with cached(_places(tables, races)) as places:
+    places = with_aggregates(_places(tables, _TOTAL_HEAT), ["driverid"], {"races": F.count("place")})
+    salts = f"ceil(races / {_RACES_PER_SALT})"
+    salted = places.withColumn("salt", F.expr(f"pmod(xxhash64(raceid), {salts})")).drop("starters", "races")
+    with cached(salted.repartition("driverid", "salt").sortWithinPartitions("driverid", "salt")) as places:
         drivers, measured = checkpoint_measured(
-            races.with_windows(places.withColumn("weight", F.lit(1)), slot, "weight", {"total": ahead})
+            _with_total_before(places.withColumn("weight", F.lit(1)), "place")
             .groupBy("driverid")
             .agg(F.expr("count(*) AS races"), F.expr("sum(total) AS defeats")),
             unbeaten=F.expr("count_if(defeats = 0)"),
@@ -62,11 +65,12 @@ def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float =
         unbeaten_score = measured["unbeaten"] / driver_count
 
         for _ in range(iterations):
-            shares = scores.selectExpr(*drivers.columns, "try_divide(score, defeats) AS weight")
-            offered = places.join(broadcast_if_small(shares, driver_count), "driverid")
+            shares = scores.selectExpr(
+                *drivers.columns, "try_divide(score, defeats) AS weight", f"explode(sequence(0, {salts} - 1)) AS salt"
+            )
             base = (1 - damping + damping * unbeaten_score) / driver_count
             scores, measured = checkpoint_measured(
-                races.with_windows(offered, slot, "weight", {"total": behind})
+                _with_total_before(places.join(shares.hint("merge"), ["driverid", "salt"]), "-place")
                 .groupBy(drivers.columns)
                 .agg(F.expr(f"{base}D + {damping}D * sum(total) AS score")),
                 unbeaten=F.expr("coalesce(sum(if(defeats = 0, score, 0)), 0)"),
@@ -75,59 +79,65 @@ def driver_dominance_rank(tables: Tables, iterations: int = 20, damping: float =
     return scores.drop("defeats")
 
 
+def _with_total_before(cars: DataFrame, order: str) -> DataFrame:
+    """Add the ``total`` of the ``weight`` of the race's cars that come strictly earlier in the given order.
+
+    In a race of several heats, every heat is sent the race's weight per place, and counts that instead of its cars'.
+    """
+    per_place = cars.filter("heats > 1").groupBy("raceid", "heats", "place").agg(F.sum("weight").alias("weight"))
+    sent = per_place.withColumn("heat", F.expr("explode(sequence(0, heats - 1))"))
+    both = cars.withColumn("weight", F.expr("if(heats = 1, weight, 0)")).unionByName(sent, allowMissingColumns=True)
+    before = Window.partitionBy("raceid", "heat").orderBy(F.expr(order)).rangeBetween(Window.unboundedPreceding, -1)
+    return both.withColumn("total", F.coalesce(F.sum("weight").over(before), F.lit(0))).filter("driverid IS NOT NULL")
+
+
 def driver_season_ratings(tables: Tables) -> DataFrame:
     """Elo ratings, updated once per season from each driver's duels with everyone else in the same races.
 
     Seasons depend on one another and are rated in turn, each in parallel over its races. The entries are stored
-    by season first, so every step reads only its own.
+    by season first, so every step reads only its own, and a rating is carried on only while its driver races again.
     """
     spark = tables.results.sparkSession
-    races = _races(tables)
-    places = races.with_aggregates(_places(tables, races), ["raceid"], {"starters": F.count("*")})
-    entries = with_race(places.filter("starters > 1"), tables, "year").selectExpr(
-        *CAR, "place", f"pmod(xxhash64(driverid), ceil(starters / {_HEAT_SIZE})) AS heat", "year"
-    )
+    entries = with_race(_places(tables, _DUEL_HEAT).filter("starters > 1"), tables, "year").drop("starters")
+    entries = with_aggregates(entries, ["driverid"], {"last_year": F.max("year")})
 
     ratings, rated_drivers = records_frame(spark, [], _RATING_COLUMNS), 0
     seasons = [ratings]
     with Scratch(spark) as scratch:
-        entries, found = scratch.save_measured(
-            entries.hint("rebalance", "year"), ["year"], years=F.collect_set("year"), last_heat=F.max("heat")
-        )
+        entries, found = scratch.save_measured(entries.hint("rebalance", "year"), ["year"], years=F.collect_set("year"))
         for year in sorted(found["years"]):
-            known = ratings.selectExpr("driverid", "rating_after AS rating")
+            known = ratings.filter(f"last_year >= {year}").selectExpr("driverid", "last_year", "rating_after AS rating")
             starters = (
                 entries.filter(f"year = {year}")
-                .join(broadcast_if_small(known, rated_drivers), "driverid", "left")
+                .join(broadcast_if_small(known.drop("last_year"), rated_drivers), "driverid", "left")
                 .fillna({"rating": START_RATING})
             )
-            opposed = _against_heats(scratch.save(starters)) if found["last_heat"] else _against_field(starters)
-            ratings, measured = checkpoint_measured(_after_season(known, opposed))
+            ratings, measured = checkpoint_measured(_after_season(known, _against_each_heat(starters)))
             rated_drivers = measured["rows"]
             seasons.append(ratings)
-    return union_all(seasons).filter("duels > 0")
-
+    return union_all(seasons).filter("duels > 0").drop("last_year")
 
-def _against_field(starters: DataFrame) -> DataFrame:
-    """Each starter with the places and ratings of the race's whole ``field``, and the number of ``duels``."""
-    field = "collect_list(struct(place, rating)) OVER (PARTITION BY raceid)"
-    return starters.selectExpr("*", f"{field} AS field").selectExpr("*", "size(field) - 1 AS duels")
 
+def _against_each_heat(starters: DataFrame) -> DataFrame:
+    """One row per starter and heat of the race, with that heat's ``rivals`` and the number of ``duels``.
 
-def _against_heats(starters: DataFrame) -> DataFrame:
-    """Like ``_against_field``, with one row per starter and heat of the race."""
-    heats = starters.groupBy("raceid", F.expr("heat AS rival_heat")).agg(
-        F.expr("collect_list(struct(place, rating)) AS field")
+    Every two heats meet in a window of their own, so the duels of one huge race are spread over many tasks.
+    """
+    meeting = "PARTITION BY raceid, least(heat, rival_heat), greatest(heat, rival_heat)"
+    lower, higher = (f"collect_list(if(heat {side} rival_heat, struct(place, rating), NULL))" for side in ("<=", ">"))
+    return (
+        starters.withColumn("rival_heat", F.expr("explode(sequence(0, heats - 1))"))
+        .withColumn("rivals", F.expr(f"if(heat < rival_heat, {higher} OVER ({meeting}), {lower} OVER ({meeting}))"))
+        .withColumn("duels", F.expr("size(rivals) - int(heat = rival_heat)"))
     )
-    return starters.join(heats, "raceid").selectExpr("*", "size(field) - int(heat = rival_heat) AS duels")
 
 
 def _after_season(known: DataFrame, opposed: DataFrame) -> DataFrame:
-    """Everybody's rating after one more season. Those who sat it out keep theirs, and have no year or duels."""
+    """The ratings after one more season. Those who sat it out keep theirs, and have no year or duels."""
     return (
-        opposed.selectExpr("driverid", "rating", "year", "duels", f"{_SURPLUS} AS surplus")
+        opposed.selectExpr("driverid", "last_year", "rating", "year", "duels", f"{_SURPLUS} AS surplus")
         .unionByName(known, allowMissingColumns=True)
-        .groupBy("driverid", "rating")
+        .groupBy("driverid", "last_year", "rating")
         .agg(F.expr("max(year) AS year"), F.expr("sum(duels) AS duels"), F.expr("sum(surplus) AS surplus"))
         .selectExpr(
             "year",
@@ -135,5 +145,6 @@ def _after_season(known: DataFrame, opposed: DataFrame) -> DataFrame:
             "duels",
             "rating AS rating_before",
             f"rating + coalesce({SEASON_STEP}D * surplus / duels, 0) AS rating_after",
+            "last_year",
         )
     )

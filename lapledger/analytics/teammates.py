@@ -1,12 +1,12 @@
 """Teammates: drivers who have a result for the same team in the same race."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import same_name
 from lapledger.operators.frames import union_all
 from lapledger.operators.graph import connected_components
-from lapledger.operators.skew import Grouping, join_summary
+from lapledger.operators.skew import join_summary, with_aggregates
 from lapledger.runtime import Scratch, broadcast_if_small, cached, checkpoint_measured, materialize
 from lapledger.sources.tables import Tables
 
@@ -48,7 +48,7 @@ def teammate_components(tables: Tables) -> DataFrame:
             .dropna()
             .distinct()
             .join(labels, "driverid", "left")
-            .join(_teammate_counts(crews), "driverid", "left")
+            .join(_teammate_counts(crews, scratch), "driverid", "left")
             .withColumn("component_id", F.coalesce("lowest", "driverid"))
         )
         return materialize(
@@ -88,31 +88,40 @@ def teammate_distance(tables: Tables, forename: str, surname: str) -> DataFrame:
 def _crews(tables: Tables) -> DataFrame:
     """One row per member of a crew: the two or more drivers of one team in one race, the ``first`` being lowest.
 
-    A crew of two is identified by its members, so a pair that shared a hundred races is a single crew.
+    A crew is identified by its members, so drivers who shared a hundred races are a single crew.
     """
-    seats = tables.results.select(*_GARAGE, "driverid").dropna()
-    races = Grouping.measure(seats, "raceid")
-    members = {"size": F.count("*"), "first": F.min("driverid"), "last": F.max("driverid")}
-    crew = "struct(size, if(size = 2, first, raceid) AS a, if(size = 2, last, constructorid) AS b) AS crew"
-    return (
-        races.with_aggregates(races.colocate(seats).distinct(), _GARAGE, members)
-        .filter("size > 1")
-        .selectExpr(crew, "first", "driverid")
-        .distinct()
-    )
+    seats = tables.results.select(*_GARAGE, "driverid").dropna().distinct()
+    crews = with_aggregates(seats, _GARAGE, {"crew": _set_digest("driverid"), "first": F.min("driverid")})
+    return crews.filter("crew.size > 1").select("crew", "first", "driverid").distinct()
 
 
-def _teammate_counts(crews: DataFrame) -> DataFrame:
-    """Distinct teammates per driver: all of the driver's largest crew, which is never spelt out, plus the rest."""
-    largest = crews.groupBy("driverid").agg(F.max("crew").alias("largest"))
-    elsewhere = (
-        join_summary(crews, largest, ["driverid"])
-        .filter("crew != largest")
-        .join(crews.selectExpr("crew", "driverid AS mate"), "crew")
-        .join(crews.selectExpr("crew AS largest", "driverid AS mate"), ["largest", "mate"], "anti")
-        .groupBy("driverid")
-        .agg(F.count_distinct("mate").alias("others"))
-    )
-    return largest.join(elsewhere, "driverid", "left").selectExpr(
+def _set_digest(member: str) -> Column:
+    """The size of a group of distinct values, and a 128-bit hash that does not depend on their order."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low"))
+    return F.struct(F.count("*").alias("size"), *halves)
+
+
+def _teammate_counts(crews: DataFrame, scratch: Scratch) -> DataFrame:
+    """Distinct teammates per driver: all of the driver's largest crew, which is never spelt out, plus the rest.
+
+    Drivers who were in exactly the same crews are counted as one cohort, so crews that overlap widely are small.
+    """
+    careers = crews.groupBy("driverid").agg(_set_digest("crew").alias("cohort"), F.max("crew").alias("largest"))
+    careers = scratch.save(careers)
+    cohorts = careers.groupBy("cohort", "largest").agg(F.min("driverid").alias("driverid"), F.count("*").alias("heads"))
+    seats = scratch.save(join_summary(crews, cohorts, ["driverid"]))
+    others = _mates_elsewhere(seats).distinct().groupBy("cohort").agg(F.sum("heads").alias("others"))
+    return join_summary(careers, others, ["cohort"], "left").selectExpr(
         "driverid", "largest.size - 1 + coalesce(others, 0) AS teammates"
     )
+
+
+def _mates_elsewhere(seats: DataFrame) -> DataFrame:
+    """For each ``cohort``, the cohorts that it met only outside its largest crew, with their ``heads``."""
+    return (
+        seats.filter("crew != largest")
+        .select("cohort", "crew", "largest")
+        .join(seats.selectExpr("crew", "driverid AS mate", "heads"), "crew")
+        .join(seats.selectExpr("crew AS largest", "driverid AS mate"), ["largest", "mate"], "anti")
+        .select("cohort", "mate", "heads")
+    )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import join_null_safe
-from lapledger.operators.skew import Grouping
-from lapledger.runtime import materialize, write_measured
+from lapledger.operators.skew import with_aggregates
+from lapledger.runtime import Scratch, write_measured
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -54,26 +54,29 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     - ``too_slow``: nearly two laps long or more, and yet the car lost no place.
 
     The other kinds are real: ``pit_lap``, ``unrecorded_stop``, ``slow_period``, ``suspension``, ``driver_error``
-    and ``normal``. What is learnt per circuit is saved as ``norms`` in the new folder ``model_dir``.
+    and ``normal``. The new folder ``model_dir`` gets what is learnt per circuit as ``norms``, and these ``laps``.
     """
-    laps = materialize(_with_expectation(tables))
     quartiles = "percentile_approx(if(pitted, NULL, ln(ratio)), array(0.25, 0.75), 200)"
-    norms, _ = write_measured(
-        laps.groupBy("circuitid").agg(
-            F.expr(f"greatest(({quartiles}[1] - {quartiles}[0]) / 1.349, {_MIN_SCATTER}) AS scatter"),
-            F.expr("percentile_approx(pit_ms, 0.5, 200) AS stop_ms"),
-        ),
-        f"{model_dir}/norms",
-    )
-    return (
-        join_null_safe(laps, norms, ["circuitid"])
-        .withColumn("score", F.expr("ln(ratio) / scatter"))
-        .selectExpr(*LAP, "milliseconds", "expected_ms", "score", f"{_KIND} AS kind")
-        .withColumn("timing_fault", F.col("kind").isin(*TIMING_FAULTS))
-    )
+    with Scratch(tables.lap_times.sparkSession) as scratch:
+        laps = scratch.save(_with_expectation(tables))
+        norms, _ = write_measured(
+            laps.groupBy("circuitid").agg(
+                F.expr(f"greatest(({quartiles}[1] - {quartiles}[0]) / 1.349, {_MIN_SCATTER}) AS scatter"),
+                F.expr("percentile_approx(pit_ms, 0.5, 200) AS stop_ms"),
+            ),
+            f"{model_dir}/norms",
+        )
+        classified, _ = write_measured(
+            join_null_safe(laps, norms, ["circuitid"])
+            .withColumn("score", F.expr("ln(ratio) / scatter"))
+            .selectExpr(*LAP, "milliseconds", "expected_ms", "score", f"{_KIND} AS kind")
+            .withColumn("timing_fault", F.col("kind").isin(*TIMING_FAULTS)),
+            f"{model_dir}/laps",
+        )
+    return classified
 
 
-def _laps_with_pit_times(tables: Tables, races: Grouping) -> DataFrame:
+def _laps_with_pit_times(tables: Tables) -> DataFrame:
     """Each lap once, with the time its text states and its pit stop if it had one."""
     laps = tables.lap_times.select(
         *LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"), F.lit(False).alias("pitted")
@@ -81,7 +84,7 @@ def _laps_with_pit_times(tables: Tables, races: Grouping) -> DataFrame:
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(
         *LAP, "true AS pitted", "if(milliseconds > 0, milliseconds, NULL) AS pit_ms"
     )
-    both = races.colocate(laps.unionByName(stops, allowMissingColumns=True))
+    both = laps.unionByName(stops, allowMissingColumns=True)
     merged = [F.expr(f"max({column}) AS {column}") for column in both.columns if column not in LAP]
     return both.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
 
@@ -91,7 +94,6 @@ def _with_expectation(tables: Tables) -> DataFrame:
 
     A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
     """
-    races = Grouping.measure(tables.lap_times.select(LAP).union(tables.pit_stops.select(LAP).dropna()), "raceid")
     clean_ms = F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)")
     of_the_field = {
         "field_ms": F.median("clean_ms"),
@@ -100,9 +102,9 @@ def _with_expectation(tables: Tables) -> DataFrame:
     }
     car = Window.partitionBy(*CAR)
     in_order = car.orderBy("lap")
-    laps = _laps_with_pit_times(tables, races).withColumn("clean_ms", clean_ms)
+    laps = _laps_with_pit_times(tables).withColumn("clean_ms", clean_ms)
     laps = (
-        races.with_aggregates(laps, ["raceid", "lap"], of_the_field)
+        with_aggregates(laps, ["raceid", "lap"], of_the_field)
         .withColumn("witnessed", F.col("field_size") >= _QUORUM)
         .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
         .withColumns(

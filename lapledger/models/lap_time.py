@@ -1,18 +1,21 @@
 """A car's next lap time, by linear regression on its race so far."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.analytics.common import laps_with_stops, with_race
 from lapledger.models.training import FIRST_TEST_YEAR, Forecast, feature_vector, linear_score, publish_forecast
-from lapledger.runtime import materialize
+from lapledger.runtime import Scratch
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
 # No forecast foresees a suspended race, so a single lap's error counts as at most this.
 MAX_ERROR_MS = 30_000
 
+# The error at which a lap counts half, in each fit in turn. It narrows as the model comes to explain pit stops.
+_ERROR_SCALES_MS = (20_000, 3_000, 1_000)
+
 # A car's pace is the best of this many preceding laps: enough to reach back past a stop or a slow period.
 _PACE_LAPS = 6
 
@@ -31,21 +34,31 @@ _FEATURES = {
 def predict_lap_time(tables: Tables, model_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> Forecast:
     """``predicted_ms`` for every lap that follows a timed lap, knowing only whether the car stops on it.
 
-    The model predicts the time lost against the car's recent pace. It learns from laps that ran their course,
-    because spins and suspensions would otherwise shift every forecast. The error is the mean absolute error, and
-    the baseline repeats the previous lap.
+    The model predicts the time lost against the car's recent pace, and learns from every lap of the earlier seasons.
+    The error is the mean absolute error, and the baseline repeats the previous lap.
     """
-    laps = materialize(_laps_with_history(tables))
-    training = laps.filter(
-        f"year < {first_test_year} AND actual_ms / pace_ms BETWEEN 0.85 AND if(pitted OR {_SLOW}, 1.6, 1.05)"
-    ).select(F.expr("double(actual_ms - pace_ms) AS label"), feature_vector(_FEATURES).alias("features"))
-    model = None if training.isEmpty() else LinearRegression(solver="normal", regParam=1e-3).fit(training)
+    with Scratch(tables.lap_times.sparkSession) as scratch:
+        laps = scratch.save(_laps_with_history(tables))
+        training = laps.filter(f"year < {first_test_year}")
+        model = None if training.isEmpty() else _fit_robustly(training)
+        return _forecast(model, laps.filter(f"year >= {first_test_year}"), model_dir)
+
+
+def _fit_robustly(laps: DataFrame) -> LinearRegressionModel:
+    """Iteratively reweighted least squares under a Cauchy loss: spins and suspensions count, but only a little."""
+    examples = laps.withColumns({"label": F.expr("double(actual_ms - pace_ms)"), "features": feature_vector(_FEATURES)})
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    expected = F.lit(0.0)
+    for scale_ms in _ERROR_SCALES_MS:
+        model = regression.fit(examples.withColumn("weight", 1 / (1 + ((F.col("label") - expected) / scale_ms) ** 2)))
+        expected = linear_score(_FEATURES, model)
+    return model
 
+
+def _forecast(model: LinearRegressionModel | None, laps: DataFrame, model_dir: str) -> Forecast:
     pace = F.col("pace_ms")
     predicted = F.greatest(pace + (linear_score(_FEATURES, model) if model else 0.0), pace / 2)
-    scored = laps.filter(f"year >= {first_test_year}").select(
-        *LAP, "actual_ms", predicted.alias("predicted_ms"), F.expr("previous_ms AS baseline")
-    )
+    scored = laps.select(*LAP, "actual_ms", predicted.alias("predicted_ms"), F.expr("previous_ms AS baseline"))
     model_error, baseline_error = (
         F.expr(f"least(abs({name} - actual_ms), {MAX_ERROR_MS})") for name in ("predicted_ms", "baseline")
     )

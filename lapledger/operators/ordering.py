@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.values import constant
 from lapledger.operators.skew import over_tally
-from lapledger.runtime import checkpoint
+from lapledger.runtime import checkpoint, materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -44,7 +44,9 @@ def with_rank(
     """Add each row's rank within its group, however large. Ties share a rank, as with SQL's ``rank()``."""
     ordered = Window.partitionBy(*group).orderBy(*map(F.desc if descending else F.asc, score))
     rank = (rows_before(ordered) + 1).cast("int")
-    return over_tally(rows.withColumn("_rows", F.lit(1)), [*group, *score], "_rows", {name: rank}).drop("_rows")
+    # A sum of doubles may come out differently when computed again, and then would not find its rank.
+    pinned = materialize(rows.withColumn("_rows", F.lit(1)))
+    return over_tally(pinned, [*group, *score], "_rows", {name: rank}).drop("_rows")
 
 
 def run_label(group: Sequence[str], step: str) -> Column:

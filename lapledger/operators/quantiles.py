@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
 from lapledger.operators.ordering import rows_before
-from lapledger.operators.skew import crowded_groups, join_summary
-from lapledger.runtime import materialize
+from lapledger.operators.skew import join_summary
+
+# A group with more rows than this is not sorted by one task.
+MAX_SORTED_ROWS = 100_000
 
 # Value bands per unit of natural logarithm: neighbouring bands lie about 0.0015% apart.
 _BANDS_PER_LOG_UNIT = 65_536
@@ -27,14 +29,10 @@ def exact_quantiles(
     values = values.dropna(subset=["_value"])
     places = {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
 
-    crowded = crowded_groups(rows, group)
-    if crowded.isEmpty():
-        placed = _placed(values, group, "_value")
-    else:
-        crowded = materialize(crowded)
-        placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
-            _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
-        )
+    crowded = rows.groupBy(*group).count().filter(f"count > {MAX_SORTED_ROWS}").drop("count")
+    placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
+        _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
+    )
     quantiles = [_value_at(place).alias(name) for name, place in places.items()]
     return placed.groupBy(*group, "_total").agg(*quantiles).drop("_total")
 

@@ -1,21 +1,11 @@
 """Ways to group and join that hold up when a single key has a large share of all rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.frames import join_null_safe
-from lapledger.runtime import materialize
-
-# A group with more rows than this is not handed to one task. An ordinary race has about a thousand laps.
-MAX_GROUP_ROWS = 100_000
-
-
-def crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups that are too large for one task. Only per-task counts are shuffled to find them."""
-    return rows.groupBy(*group).count().filter(f"count > {MAX_GROUP_ROWS}").drop("count")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,49 +17,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
     return join_null_safe(rows, summary, key, how)
 
 
+def with_aggregates(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Give each row aggregates over all rows that share its values of ``by``, without gathering those in one task.
+
+    The rows are read twice, and must be the same both times.
+    """
+    return join_summary(rows, rows.groupBy(*by).agg(*(total.alias(name) for name, total in aggregates.items())), by)
+
+
 def over_tally(rows: DataFrame, by: Sequence[str], weight: str, windowed: Mapping[str, Column]) -> DataFrame:
     """Add window columns that depend only on the columns ``by`` and on sums of ``weight``.
 
     The windows run over one summed row per distinct value of ``by``, and the result is joined back. A window's
-    size then follows the number of distinct values in its group instead of the number of rows.
+    size then follows the number of distinct values in its group instead of the number of rows. The rows are read
+    twice, and must be the same both times.
     """
-    rows = materialize(rows)
     tally = rows.groupBy(*by).agg(F.sum(weight).alias(weight))
     return join_summary(rows, tally.withColumns(dict(windowed)).drop(weight), by)
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """Work within groups, such as races, done in the cheapest way that their measured sizes allow.
-
-    Small groups are shuffled once, and every later aggregate and window runs where they lie. If a group is
-    ``crowded``, each step instead combines what it can before its own shuffle. The rows that result are the same.
-    """
-
-    group: tuple[str, ...]
-    crowded: bool
-
-    @classmethod
-    def measure(cls, rows: DataFrame, *group: str) -> "Grouping":
-        return cls(group, not crowded_groups(rows, group).isEmpty())
-
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        return rows if self.crowded else rows.repartition(*self.group)
-
-    def with_aggregates(self, rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-        """Give each row aggregates over all rows that share its values of ``by``."""
-        if not self.crowded:
-            return rows.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in aggregates.items()})
-        rows = materialize(rows)
-        return join_summary(rows, rows.groupBy(*by).agg(*(total.alias(name) for name, total in aggregates.items())), by)
-
-    def with_windows(
-        self, rows: DataFrame, by: Sequence[str], weight: str, windowed: Mapping[str, Column]
-    ) -> DataFrame:
-        """Add window columns of the kind that ``over_tally`` takes. They need range frames, so that ties agree."""
-        return over_tally(rows, by, weight, windowed) if self.crowded else rows.withColumns(dict(windowed))
-
-
-def colocate(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Shuffle once by ``group`` so that later steps within it need no shuffle, unless a group is crowded."""
-    return Grouping.measure(rows, *group).colocate(rows)

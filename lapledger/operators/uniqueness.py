@@ -2,35 +2,72 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.frames import union_all
+from lapledger.operators.graph import connected_components
+from lapledger.operators.skew import with_aggregates
 from lapledger.runtime import Scratch
 
+# How many claims of one conflict group a task tries in turn. Up to this many, Spark picks them before it shuffles.
+_TURNS_PER_PASS = 1000
+
 
 def first_claims(claims: DataFrame, order: str, unique: Sequence[str], scratch: Scratch) -> DataFrame:
     """The claims that succeed if they are tried one by one, each needing all its ``unique`` values unused.
 
     ``order`` identifies a claim and gives its turn. A refused claim blocks nobody, so keeping the first row per
-    value is not enough. Each pass grants every open claim that is first in line for all of its values and
-    closes those that clash with one. A value wanted by any number of claims costs one aggregated row per pass.
-    The number of passes is the length of the longest chain of claims that wait for one another.
+    value is not enough. A pass grants every open claim that is first in line for all of its values and closes those
+    that clash with one. That settles unconflicted claims at once, and a hot value at the cost of one aggregated row.
+
+    Claims that wait for one another in a chain would yield only a link per pass. So when a pass fails to halve
+    the open claims, the earliest of each conflict group are tried in turn, all groups in parallel.
     """
     granted = []
-    waiting = claims.select(order, *unique)
-    while True:
-        wishes = waiting.unpivot(order, list(unique), "_column", "_value")
-        first_in_all_lines = (
-            wishes.groupBy("_column", "_value")
-            .agg(F.min(order).alias(order))
-            .groupBy(order)
-            .agg(*(F.max(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in unique))
-            .dropna()
-        )
-        granted.append(scratch.save(first_in_all_lines))
+
+    def settle(waiting: DataFrame, winners: DataFrame) -> tuple[DataFrame, int]:
+        granted.append(scratch.save(winners))
         for name in unique:
             waiting = waiting.join(granted[-1], name, "anti")
         waiting, measured = scratch.save_measured(waiting)
-        if not measured["rows"]:
-            return union_all(granted)
+        return waiting, measured["rows"]
+
+    waiting = claims.select(order, *unique)
+    waiting, left = settle(waiting, _first_in_all_lines(waiting, order, unique))
+    while before := left:
+        waiting, left = settle(waiting, _first_in_all_lines(waiting, order, unique))
+        if 2 * left > before:
+            if "_group" not in waiting.columns:
+                waiting = _with_conflict_groups(waiting, order, unique, scratch)
+            waiting, left = settle(waiting, _tried_in_turn(waiting, order, unique))
+    return union_all(granted)
+
+
+def _first_in_all_lines(waiting: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
+    return (
+        waiting.unpivot(order, list(unique), "_column", "_value")
+        .groupBy("_column", "_value")
+        .agg(F.min(order).alias(order))
+        .groupBy(order)
+        .agg(*(F.max(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in unique))
+        .dropna()
+    )
+
+
+def _with_conflict_groups(waiting: DataFrame, order: str, unique: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add a ``_group`` that claims share if a chain of common values connects them."""
+    wishes = waiting.unpivot(order, list(unique), "_column", "_value")
+    clashes = with_aggregates(wishes, ["_column", "_value"], {"_first": F.min(order)}).select(order, "_first")
+    groups = connected_components(clashes, scratch).toDF(order, "_group")
+    return waiting.join(groups, order, "left").withColumn("_group", F.coalesce("_group", order))
+
+
+def _tried_in_turn(waiting: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
+    """The winners among the earliest claims of each group. No later claim can change their fate."""
+    turn = F.row_number().over(Window.partitionBy("_group").orderBy(order))
+    earliest = waiting.withColumn("_turn", turn).filter(f"_turn <= {_TURNS_PER_PASS}")
+    queues = earliest.groupBy("_group").agg(F.sort_array(F.collect_list(F.struct(order, *unique))).alias("queue"))
+    clash = " OR ".join(f"array_contains(won.{name}, claim.{name})" for name in unique)
+    take_turn = f"(won, claim) -> if({clash}, won, array_append(won, claim))"
+    return queues.selectExpr(f"inline(aggregate(queue, slice(queue, 1, 0), {take_turn}))")

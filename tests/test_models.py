@@ -9,7 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegres
 from pyspark.sql import functions as F
 
 from lapledger.models import anomalies, clusters, effects, lap_time, outcomes, queries
-from lapledger.operators import skew
 from lapledger.sources.archive import typed_tables
 from tests.support import sample_dir, tables_of, tuples, unordered
 
@@ -29,7 +28,11 @@ def sample(spark):
 )
 def test_forecast_holds_up_against_its_baseline_and_is_saved(sample, tmp_path, predict, model_class, error_ratio):
     forecast = predict(sample, str(tmp_path))
-    assert forecast.model_error <= error_ratio * forecast.baseline_error
+    actual, predicted, baseline = np.array([row[-3:] for row in forecast.rows.collect()], float).T
+    misses = np.abs([predicted - actual, baseline - actual])
+    errors = (np.minimum(misses, 30_000) if model_class is LinearRegressionModel else misses**2).mean(axis=1)
+    assert [forecast.model_error, forecast.baseline_error] == pytest.approx(errors)
+    assert errors[0] < error_ratio * errors[1] and (predicted != baseline).mean() > 0.9
     evaluation = json.loads((tmp_path / "evaluation.json").read_text())
     assert evaluation["model_error"] == forecast.model_error and evaluation["rows"] == forecast.rows.count()
     assert model_class.load(str(tmp_path / "model")).numFeatures == len(evaluation["features"])
@@ -120,10 +123,8 @@ def test_identical_profiles_form_one_cluster(spark, tmp_path):
     assert found == [(1, 3.0, 4.0, 1.0, 0), (2, 3.0, 4.0, 1.0, 0)]
 
 
-@pytest.mark.parametrize("max_group_rows", [3, skew.MAX_GROUP_ROWS])
-def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path, monkeypatch, max_group_rows):
+def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path):
     """Race 1 is timed for eight cars and race 2 for one. All times, sound and corrupted, are made up."""
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", max_group_rows)
     draw = random.Random(12)
     cars = [(1, driver) for driver in range(1, 9)] + [(2, 1)]
     planted = {

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.operators import ordering, profiling, sketches, skew
+from lapledger.operators import ordering, profiling, quantiles, sketches
 from lapledger.operators.graph import connected_components
 from lapledger.operators.quantiles import exact_quantiles
 from lapledger.operators.similarity import similar_spellings
@@ -40,9 +40,9 @@ def test_rank_is_shared_by_ties_and_kept_for_a_null_group(spark):
     assert unordered(ordering.with_rank(table, ["year"], ["points", "wins"], "rank", True)) == unordered(expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [5, skew.MAX_GROUP_ROWS])
+@pytest.mark.parametrize("max_group_rows", [5, quantiles.MAX_SORTED_ROWS])
 def test_exact_quantiles_match_numpy(spark, monkeypatch, max_group_rows):
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", max_group_rows)
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_group_rows)
     draw = random.Random(2)
     groups = {
         "one": [3.0],
@@ -55,7 +55,7 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, max_group_rows):
     probabilities = {"low": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "high": 1.0}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, float("nan")]]
     found = exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", probabilities)
-    assert {name: quantiles for name, *quantiles in tuples(found)} == {
+    assert {name: values for name, *values in tuples(found)} == {
         name: pytest.approx(list(np.quantile(values, list(probabilities.values()))), rel=1e-13)
         for name, values in groups.items()
     }

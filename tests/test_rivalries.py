@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from lapledger.analytics import laps, ratings, teammates
-from lapledger.operators import skew
 from tests.support import tables_of, unordered
 
 RESULT_COLUMNS = "raceid driverid constructorid positionorder"
@@ -27,8 +26,8 @@ def results():
 def field_limits(request, monkeypatch):
     """Runs a test a second time with limits so low that the races count as too large for one task."""
     if request.param == "crowded fields":
-        monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
-        monkeypatch.setattr(ratings, "_HEAT_SIZE", 3)
+        for limit in ("_DUEL_HEAT", "_TOTAL_HEAT", "_RACES_PER_SALT"):
+            monkeypatch.setattr(ratings, limit, 3)
 
 
 def best_places(results):
@@ -113,3 +112,12 @@ def test_estimated_lap_quantiles_lie_near_their_rank(spark):
         for p, estimate in zip((0.25, 0.5, 0.75, 0.99), estimates, strict=True):
             first, last = max(math.floor((p - 0.002) * count), 1), min(math.ceil((p + 0.002) * count) + 1, count)
             assert values[first - 1] <= estimate <= values[last - 1]
+
+
+def test_large_crews_that_overlap_form_no_pairs(spark, monkeypatch):
+    paired, mates = [], teammates._mates_elsewhere
+    monkeypatch.setattr(teammates, "_mates_elsewhere", lambda rows: paired.append(mates(rows).count()) or mates(rows))
+    crews = {1: range(2000), 2: range(2000), 3: range(1, 2002)}
+    results = [(race, driver, 1, 1) for race, crew in crews.items() for driver in crew]
+    found = teammates.teammate_components(tables_of(spark, results=(RESULT_COLUMNS, results)))
+    assert unordered(found.groupBy("teammates").count()) == [(1999, 1), (2000, 2), (2001, 1999)] and paired == [1]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.analytics import laps
 from lapledger.catalog import QUERIES
 from lapledger.crosscheck import LIBRARY_DIR, SqlFiles
-from lapledger.operators import skew
+from lapledger.operators import quantiles, skew
 from lapledger.runtime import broadcast_if_small
 from tests.support import assert_same_rows, duck_over, sample_dir, settings
 
@@ -32,16 +33,19 @@ def final_plan(rows: DataFrame) -> str:
         "teammate_components",
     ],
 )
-def test_crowded_races_give_the_same_rows(spark, hostile_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
+def test_work_within_races_gives_the_same_rows_without_broadcasts(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 3)
+    monkeypatch.setattr(laps, "_SLICE_MS", 1000)
     expected = duck_over(hostile_dir).sql(SqlFiles(LIBRARY_DIR).statement(name)).to_arrow_table()
     with settings(spark, NO_BROADCAST):
         assert_same_rows(QUERIES[name](spark, hostile_dir).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", ["lap_gaps", "stint_degradation", "qualifying_gap_to_best"])
-def test_work_within_ordinary_races_takes_one_shuffle(spark, name):
-    assert final_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count("Exchange") == 1
+def test_work_within_races_is_planned_without_reading_the_data(spark, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    QUERIES[name](spark, sample_dir("sf0.001"))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
 
 
 def test_a_named_driver_reaches_the_scan_of_results_as_ids(spark):
