@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,15 @@ from lapledger.reports import queries as reports
 from lapledger.sources import queries as sources
 from lapledger.warehouse import queries as warehouse
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (sources, operators, plans, warehouse, reports, audits, analytics, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules themselves define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(sources, operators, plans, warehouse, reports, audits, analytics, models)

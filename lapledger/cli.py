@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.catalog import QUERIES
 from lapledger.operators import profiling
-from lapledger.plans.end_to_end import STAGES, Layout, run_stages
+from lapledger.plans.end_to_end import OUTPUT_STAGES, STAGES, Layout, ingest_export, run_from_database, run_stages
 from lapledger.plans.loading import load_files, staged_manifest
 from lapledger.plans.publishing import publish_reports
 from lapledger.plans.quarantine import load_staged_with_quarantine
-from lapledger.plans.staging import stage_raw_files
+from lapledger.plans.staging import stage_raw_files, usual_files
+from lapledger.plans.updating import apply_export
 from lapledger.reports.adhoc import run_sql
 from lapledger.reports.parameters import ReportParameters
 from lapledger.reports.standard import REPORTS
@@ -49,7 +50,13 @@ def profile(spark: SparkSession, options: Options) -> None:
 
 def stage(spark: SparkSession, options: Options) -> None:
     """Profile and clean raw CSV files, and write the staged files."""
-    stage_raw_files(spark, options.raw_dir, options.staged_dir, options.tables)
+    stage_raw_files(spark, options.raw_dir, options.staged_dir, _file_tables(options), options.quarantine)
+
+
+def ingest(spark: SparkSession, options: Options) -> None:
+    """Stage and load an export as it was delivered, setting aside whatever is malformed or breaks a constraint."""
+    for outcome in ingest_export(options.raw_dir, _file_tables(options), TableStore(spark, options.store)):
+        print(outcome)
 
 
 def load(spark: SparkSession, options: Options) -> bool:
@@ -63,6 +70,11 @@ def load(spark: SparkSession, options: Options) -> bool:
     return all(step.outcome != "failed" for step in steps)
 
 
+def apply(spark: SparkSession, options: Options) -> None:
+    """Bring the operational tables up to date with a newer staged export, and log every row that changes."""
+    apply_export(options.staged_dir, TableStore(spark, options.store))
+
+
 def warehouse(spark: SparkSession, options: Options) -> bool:
     """Build the star schema."""
     source, store = typed_tables(spark, options.source), TableStore(spark, options.store)
@@ -91,7 +103,14 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def run(spark: SparkSession, options: Options) -> None:
     """Run all stages, or chosen ones, from raw CSV files to warehouse and reports."""
-    run_stages(options.raw_dir, Layout(spark, options.root), options.stages, _report_parameters(options))
+    layout = Layout(spark, options.root)
+    run_stages(options.raw_dir, layout, options.stages, _report_parameters(options), _file_tables(options))
+
+
+def pull(spark: SparkSession, options: Options) -> None:
+    """Build the warehouse and the reports from a SQL database. CONNECTION is as for export."""
+    database, layout = _database(spark, options), Layout(spark, options.root)
+    run_from_database(database, layout, options.stages, _report_parameters(options), options.prefix)
 
 
 def sql(spark: SparkSession, options: Options) -> None:
@@ -103,8 +122,13 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 
 def query(spark: SparkSession, options: Options) -> None:
-    """Run one named report, check, analysis or model."""
-    _emit(QUERIES[options.name](spark, options.source, **_values(options)), options)
+    """Run one named report, check, analysis or model. Names and output folders that it takes must be set."""
+    function, values = QUERIES[options.name], _values(options)
+    _, _, *parameters = inspect.signature(function).parameters
+    needed = [name for name in parameters if name.endswith("_dir") or name in ("forename", "surname", "team")]
+    if unset := [name for name in needed if name not in values]:
+        raise SystemExit(f"{options.name} needs " + " ".join(f"--set {name}=..." for name in unset))
+    _emit(function(spark, options.source, **values), options)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -116,8 +140,7 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Append a stored table to a SQL database. CONNECTION is a JSON file with its url and properties."""
-    database = Database(**json.loads(files.read_text(spark, options.connection)))
-    append_table(TableStore(spark, options.store).read(options.table), database, options.table)
+    append_table(TableStore(spark, options.store).read(options.table), _database(spark, options), options.table)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -132,6 +155,15 @@ def _emit(rows: DataFrame, options: Options) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _database(spark: SparkSession, options: Options) -> Database:
+    return Database(**json.loads(files.read_text(spark, options.connection)))
+
+
+def _file_tables(options: Options) -> dict[str, str]:
+    named = dict(options.file)
+    return usual_files(table for table in options.tables if table not in named.values()) | named
+
+
 def _report_parameters(options: Options) -> ReportParameters:
     return ReportParameters(**{field.name: getattr(options, field.name) for field in fields(ReportParameters)})
 
@@ -164,7 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
         for name in positionals:
             choices = {"name": QUERIES, "job": STREAM_JOBS}.get(name)
             arguments.add_argument(name, metavar=name.upper(), choices=choices, help=choices and "one of %(choices)s")
-        if handler in (publish, run):
+        if handler in (stage, ingest, run):
+            arguments.set_defaults(tables=OPERATIONAL)
+            arguments.add_argument(
+                "--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="if not TABLE.csv"
+            )
+        if handler in (publish, run, pull):
             for field in fields(ReportParameters):
                 arguments.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
         if handler in (sql, query):
@@ -177,7 +214,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(profile, "path")
 
     arguments = command(stage, "raw_dir", "staged_dir")
-    arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, default=(), metavar="TABLE")
+    arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, metavar="TABLE")
+    arguments.add_argument("--quarantine", action="store_true", help="set malformed records aside instead of failing")
+
+    command(ingest, "raw_dir", "store")
+    command(apply, "staged_dir", "store")
 
     arguments = command(load, "staged_dir", "store").add_mutually_exclusive_group()
     arguments.add_argument("--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="in order")
@@ -195,6 +236,11 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--reports", nargs="+", choices=REPORTS, default=tuple(REPORTS), metavar="REPORT")
 
     command(run, "raw_dir", "root").add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+
+    arguments = command(pull, "connection", "root")
+    arguments.add_argument("--stages", nargs="+", choices=OUTPUT_STAGES, default=OUTPUT_STAGES)
+    arguments.add_argument("--prefix", default="", help="what stands before each table's name, such as 'archive.'")
+
     command(sql, "source", "statement")
     command(query, "name", "source")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.operators.frames import records_frame
 from lapledger.plans import loading, publishing, quarantine
 from lapledger.plans.registration import register_sign_ups
+from lapledger.reports.parameters import EXAMPLE
 from lapledger.runtime import fresh_folder
 from lapledger.schemas import TableSpec
 from lapledger.sources.archive import cleaned_tables, raw_tables, typed_tables
@@ -35,7 +36,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, store_dir: str | No
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all thirteen reports as JSON, and count the records and null fields that were written."""
     output_dir = output_dir or fresh_folder(spark)
-    publishing.publish_reports(spark, typed_tables(spark, data_dir), output_dir)
+    publishing.publish_reports(spark, typed_tables(spark, data_dir), output_dir, parameters=EXAMPLE)
     return publishing.describe_published(spark, output_dir)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.reports import standard
 from lapledger.reports.adhoc import run_sql
-from lapledger.reports.parameters import DEFAULTS
+from lapledger.reports.parameters import EXAMPLE
 from lapledger.sources.archive import typed_tables
 
 CIRCUIT_TOTALS_STATEMENT = """
@@ -16,14 +16,14 @@ CIRCUIT_TOTALS_STATEMENT = """
 
 
 def driver_points_by_season(
-    spark: SparkSession, data_dir: str, forename: str = DEFAULTS.forename, surname: str = DEFAULTS.surname
+    spark: SparkSession, data_dir: str, forename: str = EXAMPLE.forename, surname: str = EXAMPLE.surname
 ) -> DataFrame:
     """One named driver's race points per season."""
     return standard.driver_points_by_season(typed_tables(spark, data_dir), forename, surname)
 
 
 def retirement_rate_by_season(
-    spark: SparkSession, data_dir: str, status_text: str = DEFAULTS.status_text
+    spark: SparkSession, data_dir: str, status_text: str = EXAMPLE.status_text
 ) -> DataFrame:
     """Per season, how many results ended with a kind of status, and their share of all results."""
     return standard.retirement_rate_by_season(typed_tables(spark, data_dir), status_text)
@@ -50,13 +50,13 @@ def races_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finishers_at_position(
-    spark: SparkSession, data_dir: str, year: int = DEFAULTS.year, rank: int = DEFAULTS.rank
+    spark: SparkSession, data_dir: str, year: int = EXAMPLE.year, rank: int = EXAMPLE.rank
 ) -> DataFrame:
     """Who finished in a given position in each race of a season."""
     return standard.finishers_at_position(typed_tables(spark, data_dir), year, rank)
 
 
-def driver_tenure_at_constructor(spark: SparkSession, data_dir: str, team: str = DEFAULTS.team) -> DataFrame:
+def driver_tenure_at_constructor(spark: SparkSession, data_dir: str, team: str = EXAMPLE.team) -> DataFrame:
     """Each driver's first year, last year, span and entries with one named team."""
     return standard.driver_tenure_at_constructor(typed_tables(spark, data_dir), team)
 

@@ -55,3 +55,16 @@ def test_stream_works_off_the_feed_and_stops(lapledger, store, tmp_path):
     write_parquet(tmp_path / "lap_times" / "1.parquet", "lap_times", championship()["lap_times"])
     assert lapledger("stream", "race_board", tmp_path, tmp_path, store.root, tmp_path / "progress") == 0
     assert unordered(store.read("race_board").select("laps_seen", "best_ms")) == [(2, 90_000)]
+
+
+def test_an_export_with_other_file_names_and_missing_files_is_staged_and_applied(lapledger, store, tmp_path):
+    (tmp_path / "status.csv").write_text("statusId,status\n1,Finished\n")
+    assert lapledger("stage", tmp_path, tmp_path / "staged", "--file", "status.csv=statuses") == 0
+    assert lapledger("apply", tmp_path / "staged", store.root) == 0
+    assert unordered(store.read("statuses")) == [(1, "Finished")]
+
+
+@pytest.mark.parametrize(("name", "unset"), [("predict_podium", "model_dir"), ("driver_points_by_season", "surname")])
+def test_a_query_neither_writes_to_a_vanishing_folder_nor_guesses_a_name(lapledger, tmp_path, name, unset):
+    with pytest.raises(SystemExit, match=unset):
+        lapledger("query", name, tmp_path)

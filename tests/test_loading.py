@@ -2,15 +2,18 @@
 
 import json
 import random
+from dataclasses import astuple
 
 import pytest
 
+from lapledger.operators import uniqueness
 from lapledger.operators.integrity import key_violations, missing_parents
-from lapledger.plans.end_to_end import Layout, run_stages
+from lapledger.plans.end_to_end import Layout, ingest_export, run_stages
 from lapledger.plans.loading import append_batch, load_files, staged_manifest
-from lapledger.plans.quarantine import load_with_quarantine
+from lapledger.plans.quarantine import load_staged_with_quarantine, load_with_quarantine
 from lapledger.plans.registration import REGISTER, register_sign_ups
-from lapledger.plans.staging import stage_raw_files
+from lapledger.plans.staging import stage_raw_files, usual_files
+from lapledger.runtime import JOB_ERRORS, Scratch
 from lapledger.schemas import EXPORTED, OPERATIONAL, TableSpec
 from lapledger.sources.archive import cleaned_tables
 from lapledger.sources.store import TableStore
@@ -30,7 +33,7 @@ def test_staging_cleans_and_records_the_raw_profile(spark, tmp_path):
         {"constructorid": 2, "name": " Äero "},
     ]
     raw_dir = write_raw_csv(tmp_path / "raw", {"constructors": teams})
-    stage_raw_files(spark, raw_dir, str(tmp_path), ["constructors"])
+    stage_raw_files(spark, raw_dir, str(tmp_path), usual_files(["constructors"]))
     assert text_in(tmp_path / "constructors.csv").splitlines() == [
         ",constructorid,name,nationality,url",
         r'0,8,"A, ""B""",,\N',
@@ -46,6 +49,41 @@ def test_staging_cleans_and_records_the_raw_profile(spark, tmp_path):
     ]
 
 
+def test_the_raw_profile_measures_types_instead_of_assuming_them(spark, tmp_path):
+    (tmp_path / "status.csv").write_text("statusId,status,since,share\nabc,1,2020-01-05,1\ndef,\\N,NA,0.5\n")
+    stage_raw_files(spark, str(tmp_path), str(tmp_path / "staged"), {"status.csv": "statuses"})
+    profile = [json.loads(line) for line in text_in(tmp_path / "staged" / "raw_profile").splitlines()]
+    assert [line["data_type"] for line in profile] == ["string", "bigint", "date", "double"]
+
+
+def test_an_export_is_ingested_despite_missing_files_and_malformed_records(spark, store, tmp_path):
+    file_tables = {"status.csv": "statuses", "years.csv": "seasons"}
+    for folder in ("first", "second"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "status.csv").write_bytes(b"statusId,status\r\n1,Finished\n7,Brakes, rear\r\n1,Again\n")
+    (tmp_path / "first" / "years.csv").write_text("year,url\n2019,u\n")
+    assert ingest_export(str(tmp_path / "first"), file_tables, store)[1].rows_stored == 1
+    assert [astuple(file) for file in ingest_export(str(tmp_path / "second"), file_tables, store)] == [
+        ("statuses", "status.csv", "loaded", 3, 1, 1, 1),
+        ("seasons", "years.csv", "missing", 0, 0, 0, 0),
+    ]
+    assert unordered(store.read("statuses")) == [(1, "Finished")] and store.is_empty("seasons")
+    set_aside = json.loads(text_in(tmp_path / "store" / "_staged" / "malformed" / "statuses"))
+    assert (set_aside["file_name"], set_aside["text"]) == ("status.csv", "7,Brakes, rear")
+    with pytest.raises(JOB_ERRORS, match="malformed CSV record"):
+        stage_raw_files(spark, str(tmp_path / "second"), str(tmp_path / "strict"), file_tables)
+
+
+def test_a_file_is_neither_doubled_after_a_lenient_load_nor_skipped_after_a_change(store, tmp_path):
+    path = tmp_path / "pit_stops.csv"
+    path.write_text(",stop\n0,1\n1,1\n")
+    load_staged_with_quarantine(str(tmp_path), store, ["pit_stops"])
+    assert [step.outcome for step in load_files(store, [(str(path), "pit_stops")])] == ["kept"]
+    path.write_text(",stop\n0,1\n1,1\n2,2\n")
+    (step,) = load_files(store, [(str(path), "pit_stops")])
+    assert step.outcome == "failed" and "has changed" in step.reason and store.read("pit_stops").count() == 2
+
+
 def test_staging_writes_nothing_if_a_column_to_drop_is_absent(spark, tmp_path):
     raw_dir = write_raw_csv(tmp_path / "raw", championship())
     (tmp_path / "raw" / "constructors.csv").write_text("constructorid,name,nationality,url\n")
@@ -175,3 +213,13 @@ def test_sign_ups_end_as_if_offered_one_at_a_time(spark, store, batch_size):
     assert all(outcome != "accepted" for _, outcome, _ in offer(sign_ups))
     members = unordered(store.read(REGISTER.name).select("driverid", "is_active"))
     assert members == [(driverid, True) for driverid, _, is_active in outcomes if is_active]
+
+
+def test_a_long_chain_of_claims_takes_few_passes(spark, monkeypatch):
+    passes, one_pass = [], uniqueness._first_in_all_lines
+    monkeypatch.setattr(uniqueness, "_first_in_all_lines", lambda *given: passes.append(1) or one_pass(*given))
+    chain = spark.range(5000).selectExpr("id", "string((id + 1) div 2) AS ref", "string(id div 2) AS url")
+    with Scratch(spark) as scratch:
+        granted = uniqueness.first_claims(chain, "id", ["ref", "url"], scratch)
+        assert unordered(granted.select("id")) == [(link,) for link in range(0, 5000, 2)]
+    assert len(passes) < 10
