@@ -47,7 +47,8 @@ def test_every_occurrence_of_every_pattern_is_found(length, alphabet):
 def test_odd_texts_and_items_in_one_pass_or_several(spark, part_bytes):
     long = prose(1, 20)
     quote = " ".join(long.split()[3:16])
-    items = [(10, long), (9, long), (10, long), (2, "Two, words!"), (3, "é"), (None, "again again"), (5, None), (6, "?")]
+    items = [(10, long), (9, long), (10, long), (2, "Two, words!"), (3, "é"), (None, "again again")]
+    items += [(5, None), (6, "?")]
     texts = [
         *ODD_TEXTS,
         quote.upper().replace(" ", " - "),
@@ -57,7 +58,8 @@ def test_odd_texts_and_items_in_one_pass_or_several(spark, part_bytes):
         quote.rpartition(" ")[2],
         *(" ".join(random.Random(seed).choices([long, quote, "two", "words", "x"], k=9)) for seed in range(9)),
     ]
-    found = by_id(mark_contamination(documents(spark, texts).coalesce(1), table(spark, ITEMS, items), 13, 5, part_bytes))
+    docs = documents(spark, texts).coalesce(1)
+    found = by_id(mark_contamination(docs, table(spark, ITEMS, items), part_bytes=part_bytes))
     assert [found[number][2:] for number in range(len(texts))] == list(brute_force(texts, items))
     assert [found[len(ODD_TEXTS) + number].contaminated for number in range(4)] == [True, True, False, False]
 

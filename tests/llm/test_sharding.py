@@ -49,7 +49,8 @@ def test_the_order_follows_the_seed_and_not_the_input(spark):
 
     first = order(1)
     assert (first == order(1)).all() and (first != order(2)).mean() > 0.99
-    assert abs(np.corrcoef(first, np.arange(8000))[0, 1]) < 0.04 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.04
+    assert abs(np.corrcoef(first, np.arange(8000))[0, 1]) < 0.04
+    assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.04
 
 
 def test_the_query_tells_sizes_and_checksums(spark):

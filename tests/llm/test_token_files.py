@@ -55,7 +55,8 @@ def test_pairs_are_sorted_with_or_without_spare_bits(bound):
 def test_odd_rows_come_back_in_order_from_many_files_and_shards(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(seed, 80, 30) for seed in range(30))]
     rows = [((17 * number) % 43 - 5, text) for number, text in enumerate(texts)] + [(None, "no id"), (99, "twin")] * 2
-    docs, path = table(spark, "doc_id bigint, text string, part int", [(*row, 1) for row in rows]), str(tmp_path / "ids")
+    docs = table(spark, "doc_id bigint, text string, part int", [(*row, 1) for row in rows])
+    path = str(tmp_path / "ids")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(docs, path, tokenizer_file(BYTES), shard_tokens=400)
     expected = list(stream_of(rows))
@@ -63,7 +64,8 @@ def test_odd_rows_come_back_in_order_from_many_files_and_shards(spark, tmp_path)
 
     stream = b"".join(ids for *_, ids in expected)
     for start, stop in [(0, 1), (333, 4321), (len(stream) // 4 - 3, 10**9), (50, 50)]:
-        assert b"".join(ids for _, ids in unordered(read_span(spark, path, start, stop))) == stream[4 * start : 4 * stop]
+        parts = unordered(read_span(spark, path, start, stop))
+        assert b"".join(ids for _, ids in parts) == stream[4 * start : 4 * stop]
 
 
 def test_an_empty_table_reads_back_as_empty(spark, tmp_path):
