@@ -1,10 +1,10 @@
 """What the corpus operators share on the Spark side: adding columns, calling Python, sampling and saving."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import BATCH_BYTES, text_batches
-from lapledger.runtime import shared_folder
+from lapledger.runtime import fresh_folder
 from lapledger.sources import files
 
 _LIBRARY = Path(__file__).parents[1]
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_shipping = threading.Lock()
+
 
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns that are not named, whatever characters their own names hold."""
@@ -46,20 +48,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this library, whether or not it is installed there."""
-    _ship_once(spark, shared_folder(spark))
-
-
-@cache
-def _ship_once(spark: SparkSession, folder: str) -> None:
-    path = f"{folder}/{_LIBRARY.name}.zip"
-    if files.exists(spark, path):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    files.create(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    name = f"{_LIBRARY.name}.zip"
+    with _shipping:
+        if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in _LIBRARY.rglob("*.py"):
+                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+        path = f"{fresh_folder(spark)}/{name}"
+        files.create(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def per_text(
