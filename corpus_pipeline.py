@@ -5,6 +5,8 @@ the ``labels`` and ``benchmark`` tables. All but the last return the documents'
 An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lapledger.llm.jaccard import drop_near_copies
 from lapledger.llm.quality import keep_good, learn_quality_rules
 from lapledger.llm.queries import packing_layout, read_table
 from lapledger.llm.secret_scan import label_by_rules, redact_secrets, train_secret_classifier
-from lapledger.runtime import Scratch, materialize
+from lapledger.runtime import Scratch, build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
