@@ -66,11 +66,12 @@ def matrix_row(sources: np.ndarray, targets: np.ndarray, source: int, seed: int)
 def _hypergeometric(random: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
     """The balls of each colour among ``draws`` taken without replacement. numpy's own stops at a billion balls.
 
-    Every ball tosses a coin. If the heads are too many the draw goes on among them; otherwise they are all taken.
+    Every ball tosses the same biased coin. If the heads are too many the draw goes on among them; otherwise they
+    are all taken. No ball is favoured, so every choice of balls is equally likely.
     """
     taken = np.zeros_like(urn)
     while draws:
-        heads = random.binomial(urn, 0.5)
+        heads = random.binomial(urn, draws / urn.sum())
         if heads.sum() > draws:
             urn = heads
         else:
