@@ -21,7 +21,7 @@ from lapledger.llm.arrays import binary_array, list_array, offsets_of, ranges, s
 from lapledger.llm.plumbing import carried, per_text, ship_library
 from lapledger.llm.tokens import ENCODE_BATCH_BYTES, shared_encoder
 from lapledger.operators.ordering import with_sorted_index
-from lapledger.runtime import Scratch
+from lapledger.runtime import materialize
 
 CAPACITY = 2048
 
@@ -65,14 +65,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     ship_library(pieces.sparkSession)
     order = ["length", "doc_id", "piece"]
-    with Scratch(pieces.sparkSession) as scratch:
-        saved = scratch.save(pieces.select(carried(pieces, "sequence_id", "offset"), *order))
-        counted = dict(saved.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect())
-        if 0 in counted:
-            raise ValueError(f"{counted[0]} pieces have no length between 1 and {capacity}")
-        ranked = with_sorted_index(saved, order, "rank")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    saved = materialize(pieces.select(carried(pieces, "sequence_id", "offset"), *order, row_id))
+    counted = dict(saved.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect())
+    if 0 in counted:
+        raise ValueError(f"{counted[0]} pieces have no length between 1 and {capacity}")
     plan = plan_packing([counted.get(length, 0) for length in range(capacity + 1)])
-    return ranked.select("row", _locate(plan).alias("place")).select("row.*", "place.*")
+    # Only the keys are sorted. The pieces' ids move once, to meet their places.
+    places = with_sorted_index(saved.drop("row"), order, "rank").select("row_id", _locate(plan).alias("place"))
+    return saved.select("row", "row_id").join(places.hint("shuffle_hash"), "row_id").select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

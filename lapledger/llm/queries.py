@@ -45,13 +45,13 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: i
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
-    return packing_layout(_texts(spark, data_dir), tokenizer_dir)
+    return pack_pieces(checksummed_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, each with the checksum of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of some documents, each with its ``ids`` and their checksum."""
     pieces = cut_pieces(docs, _tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
