@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.decontamination import drop_contaminated
 from lapledger.llm.jaccard import drop_near_copies
+from lapledger.llm.packing import pack_pieces
 from lapledger.llm.quality import keep_good, learn_quality_rules
-from lapledger.llm.queries import packing_layout, read_table
+from lapledger.llm.queries import checksummed_pieces, read_table
 from lapledger.llm.secret_scan import label_by_rules, redact_secrets, train_secret_classifier
 from lapledger.runtime import Scratch, build_session, materialize
 
@@ -40,8 +41,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a training sequence. A null text is packed as an empty one."""
-    return packing_layout(docs)
+    """Each piece of each row with its place in a training sequence and its token ids. A null text counts as empty."""
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
