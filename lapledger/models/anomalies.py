@@ -58,7 +58,7 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     """
     quartiles = "percentile_approx(if(pitted, NULL, ln(ratio)), array(0.25, 0.75), 200)"
     with Scratch(tables.lap_times.sparkSession) as scratch:
-        laps = scratch.save(_with_expectation(tables))
+        laps = scratch.save(with_expectation(tables))
         norms, _ = write_measured(
             laps.groupBy("circuitid").agg(
                 F.expr(f"greatest(({quartiles}[1] - {quartiles}[0]) / 1.349, {_MIN_SCATTER}) AS scatter"),
@@ -89,7 +89,7 @@ def _laps_with_pit_times(tables: Tables) -> DataFrame:
     return both.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
 
 
-def _with_expectation(tables: Tables) -> DataFrame:
+def with_expectation(tables: Tables) -> DataFrame:
     """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
 
     A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.models import anomalies, clusters, effects, lap_time, outcomes
+from lapledger.models import anomalies, clusters, effects, lap_time, outcomes, timing_faults
 from lapledger.runtime import fresh_folder
+from lapledger.schemas import LAP_FEED
 from lapledger.sources.archive import typed_tables
 
 
@@ -39,3 +40,10 @@ def detect_lap_anomalies(spark: SparkSession, data_dir: str, model_dir: str | No
     """Every lap that is not normal, with its likely cause and whether that is a timing fault."""
     laps = anomalies.classify_laps(typed_tables(spark, data_dir), model_dir or fresh_folder(spark))
     return laps.filter("kind != 'normal'")
+
+
+def predict_timing_faults(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each held-out lap of the timing feed with its chance of being a fault, beside whether it was corrected."""
+    feed = spark.read.schema(LAP_FEED.ddl).parquet(f"{data_dir}/{LAP_FEED.name}.parquet")
+    tables = typed_tables(spark, data_dir)
+    return timing_faults.predict_timing_faults(tables, feed, model_dir or fresh_folder(spark)).rows.drop("baseline")

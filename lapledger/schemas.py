@@ -123,6 +123,9 @@ RAW = _by_name(
     TableSpec.of("statuses", "statusid bigint, status string", "statusid"),
 )
 
+# The laps as the timing loop measured them, before any correction. They are no part of the export.
+LAP_FEED = TableSpec.of("lap_feed", "raceid bigint, driverid bigint, lap int, milliseconds int", *LAP)
+
 # The tables that every export holds. seasons is optional, and no report reads it.
 EXPORTED = tuple(name for name in RAW if name != "seasons")
 

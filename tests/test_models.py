@@ -123,6 +123,12 @@ def test_identical_profiles_form_one_cluster(spark, tmp_path):
     assert found == [(1, 3.0, 4.0, 1.0, 0), (2, 3.0, 4.0, 1.0, 0)]
 
 
+def test_most_faults_in_the_feed_of_later_seasons_are_found_and_few_sound_laps_flagged(spark, tmp_path):
+    rows = queries.predict_timing_faults(spark, sample_dir("sf0.01"), str(tmp_path)).dropna()
+    corrected, flagged = np.array(rows.selectExpr("corrected", "probability > 0.5").collect()).T
+    assert flagged[corrected].mean() > 0.8 and corrected[flagged].mean() > 0.9
+
+
 def test_planted_timing_faults_are_told_from_racing_incidents(spark, tmp_path):
     """Race 1 is timed for eight cars and race 2 for one. All times, sound and corrupted, are made up."""
     draw = random.Random(12)
