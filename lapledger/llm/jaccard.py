@@ -27,7 +27,7 @@ from lapledger.llm.arrays import list_array, offsets_of, owners_of, run_offsets,
 from lapledger.llm.plumbing import carried, freeing_shuffles, ship_library, shuffle_partitions
 from lapledger.llm.shingles import shingle_sets
 from lapledger.operators.graph import connected_components
-from lapledger.operators.skew import join_summary
+from lapledger.operators.skew import join_summary, with_aggregates
 from lapledger.runtime import Scratch, materialize
 
 _FRAGMENT_BITS = 3
@@ -122,7 +122,8 @@ def _index(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[D
     chosen = texts.join(scratch.save(leaders.select("doc_id", "digest")).hint("shuffle_hash"), "doc_id").distinct()
     schema = "doc_id bigint, size bigint, segments array<array<bigint>>, sketch array<bigint>"
     sets = scratch.save(_over_sets(chosen, similarity, _cut_into_segments, schema))
-    return members, sets, scratch.save(_postings(sets, similarity))
+    postings = scratch.save(_postings(sets, similarity))
+    return members, sets, scratch.save(_with_hubs(postings, similarity))
 
 
 def _over_sets(
@@ -208,11 +209,18 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.filter(f"100 * rest >= {similarity.percent} * size")
 
 
+def _with_hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each shingle's ``hub``, its holder with the least share of shingles of its own, and drop hopeless holders.
+
+    Those have too little left to link even with the smallest holder, as pages that merely share a template do.
+    """
+    hub = F.expr("min(struct(oddness, doc_id AS other_id, size AS other_size, rest AS other_rest))")
+    hubbed = with_aggregates(postings, ["shingle"], {"hub": hub, "other_size": F.min("size")})
+    return hubbed.filter(similarity.reached("rest")).drop("oddness", "other_size")
+
+
 def _pairs_with_hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the holders of each shingle with the one among them that has the least share of shingles of its own."""
-    hub = F.expr("min(struct(oddness, doc_id AS other_id, size AS other_size, rest AS other_rest)) AS hub")
-    hubs = postings.groupBy("shingle").agg(hub).select("shingle", "hub.*").drop("oddness")
-    pairs = join_summary(postings, hubs, ["shingle"]).filter("doc_id != other_id")
+    pairs = postings.select("doc_id", "size", "rest", "hub.*").filter("doc_id != other_id")
     return pairs.filter(similarity.reached("least(rest, other_rest)")).select(*_PAIR).distinct()
 
 
@@ -227,7 +235,7 @@ def _pairs_across(postings: DataFrame, sets: DataFrame, similarity: Similarity,
         F.expr(f"ceil(sum(count) / {_TILE}) AS columns"),
         F.expr(f"ceil((sum(count) - max(count)) / {_TILE}) AS lines"),
     )
-    holders = join_summary(postings, mixed.filter("lines > 0"), ["shingle"])
+    holders = join_summary(postings.drop("hub"), mixed.filter("lines > 0"), ["shingle"])
     holders = scratch.save(holders.join(sets.select("doc_id", "sketch"), "doc_id"))
 
     seekers = holders.filter("component_id != largest").selectExpr(

@@ -7,6 +7,7 @@ import pytest
 
 from lapledger.llm import jaccard, queries
 from lapledger.llm.jaccard import NEAR_COPY, Similarity, drop_near_copies, similar_pairs, similarity_groups
+from lapledger.runtime import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, sample_texts, table
 from tests.support import sample_dir, unordered
 
@@ -70,6 +71,13 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 5 * len(texts)
 
 
+def test_pages_that_merely_share_a_template_never_look_for_partners(spark):
+    pages = [prose(6, 174) + "".join(f" own{page}x{word}" for word in range(30)) for page in range(300)]
+    with Scratch(spark) as scratch:
+        _, sets, postings = jaccard._index(documents(spark, pages), NEAR_COPY, scratch)
+        assert (sets.count(), postings.count()) == (300, 0)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(4, 100)
     rows = [(7, text), (2, text + " more"), (2, text + " more"), (9, "a"), (9, prose(5, 9)), (None, text), (8, None)]
