@@ -27,7 +27,7 @@ Result = TypeVar("Result")
 # How the work on one table can fail without putting the other tables in doubt.
 JOB_ERRORS = (PySparkException, Py4JJavaError, ValueError)
 
-_CONCURRENT_JOBS = 8
+_CONCURRENT_JOBS = 16
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
