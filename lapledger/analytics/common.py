@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.values import sum_or_zero
-from lapledger.schemas import LAP
+from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
 
@@ -16,12 +16,14 @@ def with_race(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:
 def laps_with_stops(tables: Tables) -> DataFrame:
     """One row per lap that has a positive time or a pit stop, with its ``milliseconds`` and whether it ``pitted``.
 
-    One aggregate removes the copies and merges the two tables. A stop on a lap without a time keeps its row.
+    One aggregate removes the copies and merges the two tables. A stop on a lap without a time keeps its row. The
+    rows are dealt out by car, so that windows over a car's laps need no second shuffle.
     """
     laps = tables.lap_times.filter("milliseconds > 0").selectExpr(*LAP, "milliseconds", "false AS pitted")
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(*LAP, "NULL AS milliseconds", "true AS pitted")
     return (
         laps.union(stops)
+        .repartition(*CAR)
         .groupBy(LAP)
         .agg(F.expr("max(milliseconds) AS milliseconds"), F.expr("max(pitted) AS pitted"))
     )

@@ -21,8 +21,8 @@ _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 
 
 def _timed_laps(tables: Tables) -> DataFrame:
-    """Each lap that has a positive time, once."""
-    return tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds").distinct()
+    """The laps that have a positive time, copies included."""
+    return tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")
 
 
 def lap_gaps(tables: Tables) -> DataFrame:
@@ -37,19 +37,24 @@ def lap_gaps(tables: Tables) -> DataFrame:
     crossings = (
         _timed_laps(tables)
         .filter("lap >= 1")
+        .repartition(*CAR)
+        .distinct()
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
         .selectExpr(*LAP, "elapsed_ms", f"elapsed_ms div {_SLICE_MS} AS slice")
     )
     in_turn = Window.partitionBy("raceid", "lap").orderBy("slice")
+    # Time and driver as one number. A struct would rule out hash aggregation.
+    road_order = F.expr(f"CAST(elapsed_ms AS decimal(17)) * {2**64} + driverid")
     markers = (
         crossings.groupBy("raceid", "lap", "slice")
         .agg(
             F.min(F.min("elapsed_ms")).over(in_turn).alias("leader_ms"),
-            F.lag(F.max(F.struct("elapsed_ms", "driverid"))).over(in_turn).alias("before"),
+            F.lag(F.max("elapsed_ms")).over(in_turn).alias("last_ms"),
+            F.lag(F.max_by("driverid", road_order)).over(in_turn).alias("last_driver"),
         )
-        .filter("before IS NOT NULL")
-        .select("raceid", "lap", "slice", "leader_ms", "before.*")
+        .filter("last_ms IS NOT NULL")
+        .withColumnsRenamed({"last_ms": "elapsed_ms", "last_driver": "driverid"})
     )
     road = Window.partitionBy("raceid", "lap", "slice").orderBy("elapsed_ms", "driverid")
     elapsed = F.col("elapsed_ms")
@@ -80,7 +85,7 @@ def race_lead_spells(tables: Tables) -> DataFrame:
 
 def driver_season_pace(tables: Tables) -> DataFrame:
     """Each driver's best and exact median lap per season, as a ratio to the median lap of the same race."""
-    compared = with_aggregates(_timed_laps(tables), ["raceid"], {"median_ms": F.median("milliseconds")})
+    compared = with_aggregates(_timed_laps(tables).distinct(), ["raceid"], {"median_ms": F.median("milliseconds")})
     season = ["year", "driverid"]
     with Scratch(compared.sparkSession) as scratch:
         ratios = scratch.save(

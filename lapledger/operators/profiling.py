@@ -159,7 +159,7 @@ def describe_counts(counts: DataFrame, group: Sequence[str] = ("column_name",))
             F.expr("max(value) AS max_value"),
         )
     )
-    quartiles = exact_quantiles(counts, group, "value", _QUARTILES, weight="count")
+    quartiles = exact_quantiles(counts, group, "value", _QUARTILES, weight="count", all_crowded=True)
     return summary.join(quartiles, list(group), "left").select(
         *group, "value_count", "mean", "stddev", "min_value", *_QUARTILES, "max_value"
     )

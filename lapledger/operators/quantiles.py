@@ -17,22 +17,30 @@ _BANDS_PER_LOG_UNIT = 65_536
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, probabilities: Mapping[str, float], weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    weight: str | None = None,
+    all_crowded: bool = False,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, one column per entry of ``probabilities``.
 
     Ordinary groups are sorted. A crowded one is first counted by narrow bands of values, and only the bands in
     which a wanted place falls are sorted. Nulls and NaN are skipped. ``weight`` names a column that says how many
-    rows each row stands for. The input is read several times.
+    rows each row stands for. ``all_crowded`` spares telling the two kinds apart. The input is read several times.
     """
     values = rows.selectExpr(*group, f"double({value}) AS _value", f"bigint({weight or 1}) AS _rows")
     values = values.dropna(subset=["_value"])
     places = {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
 
-    crowded = rows.groupBy(*group).count().filter(f"count > {MAX_SORTED_ROWS}").drop("count")
-    placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
-        _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
-    )
+    if all_crowded:
+        placed = _placed_in_wanted_bands(values, group, list(places.values()))
+    else:
+        crowded = rows.groupBy(*group).count().filter(f"count > {MAX_SORTED_ROWS}").drop("count")
+        placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
+            _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
+        )
     quantiles = [_value_at(place).alias(name) for name, place in places.items()]
     return placed.groupBy(*group, "_total").agg(*quantiles).drop("_total")
 
