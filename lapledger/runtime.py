@@ -35,6 +35,8 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write sound and refused rows side by side instead of sorting a whole table to separate them.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

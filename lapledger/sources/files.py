@@ -3,14 +3,21 @@
 import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
