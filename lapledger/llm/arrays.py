@@ -57,6 +57,8 @@ def text_batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[tuple[sli
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     for rows in portions(offsets_of(lengths), size):
         yield rows, texts[rows].fill_null("").cast(pa.string())
+        # Arrow would keep what a batch freed, and numpy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,8 @@ _SCORES = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
 _END = b""
 _COUNTS = pa.schema({"word": pa.binary(), "gram": pa.int64(), "count": pa.int64()})
 _COUNTS_PER_TASK = 1 << 20
+# Every byte becomes an eight-byte gram, so batches are smaller than usual.
+_BATCH_BYTES = 2 << 20
 _GRAMS_PER_GROUP = 1 << 18
 
 
@@ -96,7 +98,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 16
         )
 
     part = "struct<n: bigint, weight: double, rare: array<{}>>"
-    partial = per_text(docs, score_frequent, f"struct<words: {part.format('binary')}, grams: {part.format('bigint')}>")
+    parts = f"struct<words: {part.format('binary')}, grams: {part.format('bigint')}>"
+    partial = per_text(docs, score_frequent, parts, _BATCH_BYTES)
     rows = docs.select(carried(docs, "text", *_SCORES), partial.alias("partial"))
     rows = materialize(rows.select("row", "partial.*", F.monotonically_increasing_id().alias("id")))
 
@@ -170,7 +173,7 @@ def _count(arrivals: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
 
     tallies = [_COUNTS.empty_table()]
     for arrival in arrivals:
-        for _, texts in text_batches(arrival["text"]):
+        for _, texts in text_batches(arrival["text"], _BATCH_BYTES):
             if sum(map(len, tallies)) > _COUNTS_PER_TASK:
                 yield from summed(tallies)
                 tallies.clear()
