@@ -4,8 +4,8 @@ The method is that of Gustedt, "Efficient sampling of random permutations" (2008
 many rows each input partition sends to each target. Drawn from the hypergeometric distribution, and with a local
 permutation on either side of the exchange, it makes every order of the rows equally likely.
 
-The targets are slices of shards, so a shard of any size is built by many tasks. The matrix is never held in one
-place: every task derives its own row from the seed.
+The targets are equal slices of shards, one to a task, so a shard may have any size. The matrix is never held in
+one place: every task derives its own row from the seed.
 """
 
 from collections.abc import Iterator
@@ -16,13 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.llm.arrays import struct_array
 from lapledger.llm.plumbing import carried, ship_library, shuffle_partitions
 from lapledger.operators.ordering import place_in_partition
 from lapledger.runtime import materialize
 
-# Slices reach their tasks by hash. Several to a task even out the loads.
-_SLICES_PER_TASK = 4
-
 
 def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
     """Give every row a ``shard`` from 0 and a gapless ``slot`` in it. The shards' row counts differ by one at most.
@@ -41,12 +39,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> Data
     counted = dict(pinned.groupBy("source").count().collect())
     sources = np.array([counted.get(source, 0) for source in range(max(counted, default=0) + 1)])
 
-    slices = -(-max(len(sources), _SLICES_PER_TASK * shuffle_partitions(spark)) // shards)
+    slices = -(-max(len(sources), shuffle_partitions(spark)) // shards)
     sizes = np.array([_even_parts(size, slices) for size in _even_parts(sources.sum(), shards)])
-    routed = pinned.withColumn("target", _route(sources, sizes, seed))
+    routed = pinned.withColumn("route", _route(sources, sizes, seed)).select("row", "source", "place", "route.*")
     permuted = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "source", "place"), "source", "place")
-    slot = F.col("target.first_slot") + F.row_number().over(permuted) - 1
-    return routed.select("row.*", "target.shard", slot.alias("slot"))
+    slot = F.col("first_slot") + F.row_number().over(permuted) - 1
+    return routed.repartitionById(sizes.size, "target").select("row.*", "shard", slot.alias("slot"))
 
 
 def matrix_row(sources: np.ndarray, targets: np.ndarray, source: int, seed: int) -> np.ndarray:
@@ -96,9 +94,9 @@ def _route(sources: np.ndarray, sizes: np.ndarray, seed: int) -> Column:
 
         for batch in batches:
             source, place = (column.to_numpy() for column in batch)
-            targets = np.empty(len(place), np.int64)
+            targets = np.empty(len(place), np.int32)
             for each in np.unique(source):
                 targets[source == each] = permuted_targets(int(each))[place[source == each]]
-            yield pa.StructArray.from_arrays([shards[targets], first_slots[targets]], ["shard", "first_slot"])
+            yield struct_array(target=targets, shard=shards[targets], first_slot=first_slots[targets])
 
-    return F.arrow_udf(route, "struct<shard: int, first_slot: bigint>")("source", "place")
+    return F.arrow_udf(route, "struct<target: int, shard: int, first_slot: bigint>")("source", "place")
