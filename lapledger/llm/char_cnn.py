@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lapledger.llm.arrays import offsets_of, portions
+from lapledger.llm.arrays import offsets_of, owners_of, portions, run_offsets
 
 Example = tuple[str, str, str]
 Weights = dict[str, np.ndarray]
@@ -64,21 +64,13 @@ class ForwardPass:
     """The ``scores`` of a batch, with what it takes to send their errors back through the network."""
 
     def __init__(self, weights: Weights, examples: Sequence[Example]):
-        marked = ((_PADDING + before, _MARK + text, _MARK + after + _PADDING) for before, text, after in examples)
-        zones = [zone for example in marked for zone in example]
-        points = np.frombuffer("".join([_PADDING, *zones, _PADDING]).encode("utf-32-le"), "<u4")
         self._weights = weights
-        self._lengths = np.fromiter(map(len, zones), np.int64)
-        self._windows = np.lib.stride_tricks.sliding_window_view(np.minimum(points, _FOREIGN), _WIDTH)
-        self._embedded = weights["embedding"].take(self._windows, axis=0).reshape(len(self._windows), -1)
-        self._responses = np.maximum(weights["filters"] @ self._embedded.T + weights["filter_bias"][:, None], 0)
-
+        self._windows, self._lengths = _character_windows(examples)
+        self._embedded, self._responses = _convolve(weights, self._windows)
         starts = offsets_of(self._lengths)[:-1]
         self._peaks = np.maximum.reduceat(self._responses, starts, axis=1)
-        means = np.add.reduceat(self._responses, starts, axis=1) / self._lengths
-        self._pooled = np.vstack([self._peaks, means, np.log(self._lengths) - 3]).T.reshape(len(examples), -1)
-        self._hidden = np.maximum(self._pooled @ weights["hidden"] + weights["hidden_bias"], 0)
-        self.scores = self._hidden @ weights["output"] + weights["output_bias"]
+        sums = np.add.reduceat(self._responses, starts, axis=1)
+        self._pooled, self._hidden, self.scores = _dense_layers(weights, self._peaks, sums, self._lengths)
 
     def gradients(self, by_score: np.ndarray) -> Weights:
         """The derivatives of a loss by the weights, given those by the scores."""
@@ -123,6 +115,28 @@ def initial_weights(random: np.random.Generator) -> Weights:
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+def _character_windows(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes around every character, and the number of characters in each zone."""
+    marked = ((_PADDING + before, _MARK + text, _MARK + after + _PADDING) for before, text, after in examples)
+    zones = [zone for example in marked for zone in example]
+    points = np.frombuffer("".join([_PADDING, *zones, _PADDING]).encode("utf-32-le"), "<u4")
+    windows = np.lib.stride_tricks.sliding_window_view(np.minimum(points, _FOREIGN), _WIDTH)
+    return windows, np.fromiter(map(len, zones), np.int64)
+
+
+def _convolve(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The embedded windows, and every filter's response to each."""
+    embedded = weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
+    return embedded, np.maximum(weights["filters"] @ embedded.T + weights["filter_bias"][:, None], 0)
+
+
+def _dense_layers(weights: Weights, peaks: np.ndarray, sums: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each example's pooled features, hidden values and score, from the responses of its zones."""
+    pooled = np.vstack([peaks, sums / lengths, np.log(lengths) - 3]).T.reshape(len(lengths) // _ZONES, -1)
+    hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+    return pooled, hidden, hidden @ weights["output"] + weights["output_bias"]
+
+
 def _train(examples: Sequence[Example], secret: np.ndarray, steps: int, random: np.random.Generator) -> Weights:
     """Minimise the log loss with Adam, at a learning rate that falls to zero."""
     weights = initial_weights(random)
@@ -140,10 +154,25 @@ def _train(examples: Sequence[Example], secret: np.ndarray, steps: int, random:
 
 def _scores(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
     sizes = offsets_of(np.array([sum(map(len, example)) for example in examples], np.int64))
-    scores = [ForwardPass(weights, examples[batch]).scores for batch in portions(sizes, _BATCH_CHARACTERS)]
+    scores = [_batch_scores(weights, examples[batch]) for batch in portions(sizes, _BATCH_CHARACTERS)]
     return np.concatenate([np.zeros(0), *scores])
 
 
+def _batch_scores(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
+    """The scores of a ``ForwardPass``, pooled stretch by stretch: a candidate may be megabytes of base64."""
+    windows, lengths = _character_windows(examples)
+    zones = owners_of(offsets_of(lengths))
+    peaks, sums = np.zeros((2, _FILTERS, len(lengths)))
+    for first in range(0, len(windows), _BATCH_CHARACTERS):
+        stretch = slice(first, first + _BATCH_CHARACTERS)
+        _, responses = _convolve(weights, windows[stretch])
+        starts = run_offsets(zones[stretch])[:-1]
+        present = zones[stretch][starts]
+        peaks[:, present] = np.maximum(peaks[:, present], np.maximum.reduceat(responses, starts, axis=1))
+        sums[:, present] += np.add.reduceat(responses, starts, axis=1)
+    return _dense_layers(weights, peaks, sums, lengths)[-1]
+
+
 def _platt_scaling(scores: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
     """The logistic regression of the labels on the scores. Softened labels keep it finite on separable classes."""
     targets = np.where(secret, (secret.sum() + 1) / (secret.sum() + 2), 1 / ((~secret).sum() + 2))

@@ -18,7 +18,8 @@ RULES = {
 ANY_SIGN = r"[0-9:=]|[A-Za-z+/_.-][A-Z]|[a-f]{24}"
 
 _ASSIGNED = re.compile(r"""[:=] *["']?([^\x00-\x20"',:;=@&\x7f-\U0010ffff]{6,})""")
-_LONG_RUN = re.compile(r"[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_-]={0,2}")
+# A run is tried from its start only, or a long row of dots would take quadratic time.
+_LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_-]={0,2}")
 _NO_WORD = re.compile(r"[0-9]|.[A-Z]")
 _BEFORE, _AFTER = 24, 12
 

@@ -9,11 +9,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.char_cnn import SecretClassifier
-from lapledger.llm.plumbing import bounded_sample, let, per_text, with_fields
+from lapledger.llm.plumbing import bounded_sample, per_text, with_fields
 from lapledger.llm.secret_examples import generated_findings
 from lapledger.llm.secret_patterns import ANY_SIGN, candidates, in_context, rule_matches
 from lapledger.runtime import Scratch
@@ -49,15 +49,17 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
 
 
 def train_secret_classifier(
-    findings: DataFrame, per_class: int = 1000, generated: int = 8000, min_recall: float = 0.99
+    findings: DataFrame, per_class: int = 1000, generated: int = 8000, min_recall: float = 0.99, max_length: int = 4096
 ) -> SecretClassifier:
     """Fit the network on labelled findings, with the columns that ``label_by_rules`` gives.
 
-    At most ``per_class`` distinct secrets and as many harmless findings are used, chosen by hash, together with
-    ``generated`` made-up ones in well-known formats. Findings without a candidate or a label are ignored, and a null
-    context is empty. The threshold is set so that at least ``min_recall`` of the held-out secrets are found.
+    The sample holds at most ``per_class`` distinct secrets and as many harmless findings, chosen by hash among those
+    of up to ``max_length`` characters, and ``generated`` made-up ones in well-known formats. The network then judges
+    candidates of any length. Findings without a candidate or a label are ignored, and a null context is empty. The
+    threshold is set so that at least ``min_recall`` of the held-out secrets are found.
     """
     usable = findings.select("before", "candidate", "after", "secret").fillna("", ["before", "after"]).dropna()
+    usable = usable.filter(F.length(F.concat("before", "candidate", "after")) <= max_length)
     with Scratch(findings.sparkSession) as scratch:
         distinct = scratch.save(usable.distinct())
         samples = [bounded_sample(distinct.filter(side), per_class).collect() for side in ("secret", "NOT secret")]
@@ -78,32 +80,33 @@ def find_secrets(docs: DataFrame, classifier: SecretClassifier) -> DataFrame:
 
     A null or empty text has none. Each row is scanned alone, repeated or not.
     """
-    return with_fields(docs, F.struct(_secrets(docs, classifier).alias("secrets")))
+    span = "array<struct<start: int, end: int, kind: string, probability: double>>"
+    secrets = per_text(docs, lambda texts: pa.array(_scan(texts, classifier), pa.list_(_SPAN)), span)
+    return with_fields(docs, F.struct(secrets.alias("secrets")))
 
 
 def redact_secrets(docs: DataFrame, classifier: SecretClassifier, replacement: str = "[SECRET]") -> DataFrame:
     """Replace each secret in ``text``, overlapping ones as one. All else stays, a null text too."""
-    text = F.col("text")
-
-    def cut(done: Column, secret: Column) -> Column:
-        kept = text.substr(done.end + 1, secret.start - done.end)
-        longer = F.when(secret.start >= done.end, F.concat(done.text, kept, F.lit(replacement))).otherwise(done.text)
-        return F.struct(longer.alias("text"), F.greatest(done.end, secret.end).alias("end"))
 
-    def redact(secrets: Column) -> Column:
-        nothing = F.expr("struct('' AS text, 0 AS end)")
-        redacted = F.aggregate(secrets, nothing, cut, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
-        return F.when(F.size(secrets) > 0, redacted).otherwise(text)
+    def changed(texts: pa.Array) -> pa.Array:
+        found = zip(texts, _scan(texts, classifier), strict=True)
+        redacted = [_replaced(text.as_py(), spans, replacement) if spans else None for text, spans in found]
+        return pa.array(redacted, pa.string())
 
-    return docs.withColumn("text", let(_secrets(docs, classifier), redact))
+    return docs.withColumn("text", F.coalesce(per_text(docs, changed, "string"), "text"))
 
 
-def _secrets(docs: DataFrame, classifier: SecretClassifier) -> Column:
-    span = "array<struct<start: int, end: int, kind: string, probability: double>>"
-    return per_text(docs, lambda texts: _scan(texts, classifier), span)
+def _replaced(text: str, spans: Iterable[tuple], replacement: str) -> str:
+    kept, done = [], 0
+    for start, end, *_ in spans:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return replacement.join([*kept, text[done:]])
 
 
-def _scan(texts: pa.Array, classifier: SecretClassifier) -> pa.Array:
+def _scan(texts: pa.Array, classifier: SecretClassifier) -> list[list[tuple]]:
+    """Each text's secrets as (start, end, kind, probability), by start."""
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     covered, places, examples = {}, [], []
     for row, text in _suspects(texts):
@@ -116,7 +119,7 @@ def _scan(texts: pa.Array, classifier: SecretClassifier) -> pa.Array:
         if probability >= classifier.threshold and not covered[row][start:end].all():
             covered[row][start:end] = True
             spans[row].append((start, end, LEARNT, probability))
-    return pa.array([sorted(found, key=lambda span: span[0]) for found in spans], pa.list_(_SPAN))
+    return [sorted(found, key=lambda span: span[0]) for found in spans]
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:

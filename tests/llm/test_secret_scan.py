@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from lapledger.llm import queries
-from lapledger.llm.char_cnn import ForwardPass, initial_weights
+from lapledger.llm.char_cnn import ForwardPass, SecretClassifier, initial_weights
 from lapledger.llm.secret_examples import generated_findings
 from lapledger.llm.secret_patterns import candidates, in_context
 from lapledger.llm.secret_scan import find_secrets, label_by_rules, redact_secrets, train_secret_classifier
@@ -95,6 +96,27 @@ def test_the_network_adds_what_the_rules_miss_and_spares_look_alikes(spark, clas
     assert find_secrets(documents(spark, []), classifier).collect() == []
 
 
+def test_long_texts_full_of_secrets_or_dots_are_redacted_whole(spark, classifier):
+    lines = [f"é {hashlib.sha1(b'%d' % number).hexdigest()}\n" for number in range(40_000)]
+    dots = "1 " + "." * 1_000_000
+    redacted = redact_secrets(documents(spark, ["".join(lines), f"{dots} {HEX}"]), classifier)
+    assert unordered(redacted) == [(0, "é [SECRET]\n" * len(lines)), (1, f"{dots} [SECRET]")]
+
+
+def test_a_huge_candidate_is_scored_whole_in_little_memory():
+    untrained = SecretClassifier(initial_weights(np.random.default_rng(0)), 0.1, 0.0, 0.5)
+    examples = [("a", "b", "c"), ("src=", "a" * 70_000 + HEX, " end"), ("src=", "a" * 70_032, " end")]
+    in_one_piece = 1 / (1 + np.exp(-0.1 * ForwardPass(untrained.weights, examples).scores))
+    assert untrained.probabilities(examples) == pytest.approx(in_one_piece, abs=1e-5)
+    assert abs(in_one_piece[1] - in_one_piece[2]) > 1e-4
+
+    tracemalloc.start()
+    untrained.probabilities([("", HEX * 62_500, "")])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_rules_label_only_what_is_beyond_doubt(spark):
     docs = documents(spark, [f"key {HEX} card 4929174550382716 maybe Zk8qP2vXr7LmT4bN9c pin: hunter22", None])
     assert unordered(label_by_rules(docs).select("candidate", "secret")) == [(HEX, True), ("4929174550382716", False)]
