@@ -3,8 +3,8 @@
 Many logs store a conversation again after every exchange. Each turn gets a rolling hash of all turns before it. A
 conversation whose whole hash is among those is the beginning of a longer one, and an anti-join removes it.
 
-Only hashes are compared, and texts are shuffled once. Turns are handled in blocks, so that no conversation has to
-fit into one task, and a prefix that many conversations share is reduced to one row before the join.
+Only hashes are compared. Turns are handled in blocks of neighbouring numbers, so that no conversation has to fit
+into one task, and a prefix that many conversations share is reduced to one row before the join.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.llm.plumbing import let
+from lapledger.runtime import Scratch, materialize
 
-# The hash of some turns: their number, and two 60-bit halves in which the turns' own hashes are combined by XOR.
+# The hash of some turns: their number, and two halves in which the hashes of each turn and its place are XORed.
 _HASH = ["depth", "high", "low"]
+_BLOCK = ["conv_id", "block"]
+_PART = ["conv_id", "part"]
 _LAST = 2**63 - 1
 
 
@@ -35,52 +38,74 @@ CHAT_ML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 def format_chats(conversations: DataFrame, template: ChatTemplate = CHAT_ML, block_turns: int = 512) -> DataFrame:
     """Render the conversations that are not the beginning of a longer one. Of equal ones, the lowest id stays.
 
-    The input has one row per turn: ``conv_id``, the ``turn`` number, ``role`` and ``text``. Turns are equal if the
-    last three are. The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies`` (conversations equal to this one),
-    the rendered ``text``, and ``trained_spans``: the code points of the trained role's texts with their end marker.
-    Every ``block_turns`` turn numbers begin a new part, so an ordinary conversation is the single part 0.
+    The input has one row per turn: ``conv_id``, the ``turn`` number, ``role`` and ``text``. Numbers only give the
+    order; they may start anywhere and have gaps. The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``
+    (conversations equal to this one), the rendered ``text``, and ``trained_spans``: the code points of the trained
+    role's texts with their end marker. A conversation of up to ``block_turns`` turns is the single part 0, and a
+    longer one is cut into parts of about that many.
 
-    Rows without a ``conv_id`` are left out, and repeated rows count once. Turns without a number end the first part,
-    and different turns with one number are ordered by hash. A null role is written as ``unknown`` and a null text as
+    Rows without a ``conv_id`` are left out, and repeated rows count once. Turns without a number come last, and
+    different turns with one number are ordered by hash. A null role is written as ``unknown`` and a null text as
     nothing. Other columns are ignored, and an empty table gives an empty result.
     """
     turns = _hashed_turns(conversations, block_turns)
-    key = ["conv_id", "block"]
-    marks = turns.drop("role", "text").distinct()
-    in_conversation = Window.partitionBy("conv_id").orderBy("block")
-    blocks = marks.groupBy(*key).agg(*_combined())
-    carries = blocks.select(*key, _before(in_conversation).alias("carry"))
-
-    in_block = Window.partitionBy(*key).orderBy("turn", "high", "low")
-    prefixes = marks.select(*key, _before(in_block).alias("near")).join(carries, key)
-    prefixes = prefixes.selectExpr(
-        "carry.depth + near.depth AS depth", "carry.high ^ near.high AS high", "carry.low ^ near.low AS low"
-    )
-    wholes = blocks.groupBy("conv_id").agg(*_combined())
-    distinct = wholes.groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = distinct.join(prefixes.filter("depth > 0").distinct(), _HASH, "left_anti")
+    with Scratch(conversations.sparkSession) as scratch:
+        marks = scratch.save(turns.drop("role", "text").distinct())
+        blocks = scratch.save(_blocks(marks, block_turns))
+        maximal = _maximal(scratch.save(_hashed_with_places(marks, blocks)))
+        kept = materialize(blocks.select(_PART).distinct().join(maximal, "conv_id"))
+        # Few conversations have a second part. Saved apart, their blocks can be joined without moving any text.
+        later = materialize(blocks.filter("part > 0").drop("start"))
 
-    parts = blocks.select(*key, (F.row_number().over(in_conversation) - 1).alias("part"))
-    kept = parts.join(maximal.select("conv_id", "n_copies"), "conv_id")
     ordered = F.sort_array(F.collect_set(F.struct("turn", "high", "low", "role", "text"))).alias("turns")
-    chats = turns.groupBy(*key).agg(ordered).join(kept, key)
-    return chats.select("conv_id", "part", F.size("turns").alias("n_turns"), "n_copies", *_render(template))
+    chats = turns.join(later, _BLOCK, "left").fillna({"part": 0}).groupBy(_PART).agg(ordered).join(kept, _PART)
+    return chats.select(*_PART, F.size("turns").alias("n_turns"), "n_copies", *_render(template))
 
 
 def _hashed_turns(conversations: DataFrame, block_turns: int) -> DataFrame:
-    rows = conversations.filter("conv_id IS NOT NULL").select("conv_id", F.col("turn").cast("bigint"), "role", "text")
-    return rows.withColumn("digest", F.sha2(F.to_json(F.struct("turn", "role", "text")), 256)).selectExpr(
+    rows = conversations.filter("conv_id IS NOT NULL")
+    rows = rows.selectExpr("conv_id", f"nvl(bigint(turn), {_LAST}) AS turn", "role", "text")
+    return rows.withColumn("digest", F.sha2(F.to_json(F.struct("role", "text")), 256)).selectExpr(
         "conv_id",
-        f"nvl(turn, {_LAST}) AS turn",
-        f"nvl(turn div {block_turns}, 0) AS block",
+        "turn",
+        f"turn div {block_turns} AS block",
         "nvl(role, 'unknown') AS role",
         "nvl(text, '') AS text",
-        "1L AS depth",
         "bigint(conv(left(digest, 15), 16, 10)) AS high",
         "bigint(conv(right(digest, 15), 16, 10)) AS low",
     )
 
 
+def _blocks(marks: DataFrame, block_turns: int) -> DataFrame:
+    """Each block's ``part``, and as ``start`` the number of turns before it."""
+    conversation = Window.partitionBy("conv_id")
+    start = F.sum("count").over(conversation.orderBy("block")) - F.col("count")
+    part = F.dense_rank().over(conversation.orderBy(F.expr(f"start div {block_turns}"))) - 1
+    return marks.groupBy(_BLOCK).count().select(*_BLOCK, start.alias("start")).withColumn("part", part)
+
+
+def _hashed_with_places(marks: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Mix each turn's ``place`` in its conversation into its hash, so that the order of turns counts."""
+    place = F.col("start") + F.row_number().over(Window.partitionBy(_BLOCK).orderBy("turn", "high", "low"))
+    placed = marks.join(blocks, _BLOCK).withColumn("place", place)
+    return placed.selectExpr(
+        *_BLOCK, "place", "1L AS depth", "xxhash64(place, high, low) AS high", "xxhash64(low, high, place) AS low"
+    )
+
+
+def _maximal(marks: DataFrame) -> DataFrame:
+    """The lowest ``conv_id`` and the ``n_copies`` of each sequence of turns that no conversation goes beyond."""
+    blocks = marks.groupBy(_BLOCK).agg(*_combined())
+    carries = blocks.select(*_BLOCK, _before(Window.partitionBy("conv_id").orderBy("block")).alias("carry"))
+    prefixes = marks.select(*_BLOCK, _before(Window.partitionBy(_BLOCK).orderBy("place")).alias("near"))
+    prefixes = prefixes.join(carries, _BLOCK).selectExpr(
+        "carry.depth + near.depth AS depth", "carry.high ^ near.high AS high", "carry.low ^ near.low AS low"
+    )
+    wholes = blocks.groupBy("conv_id").agg(*_combined())
+    distinct = wholes.groupBy(_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    return distinct.join(prefixes.filter("depth > 0").distinct(), _HASH, "left_anti").select("conv_id", "n_copies")
+
+
 def _combined() -> list[Column]:
     return [F.sum("depth").alias("depth"), F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low")]
 

@@ -38,6 +38,20 @@ def test_only_maximal_conversations_are_rendered(spark, block_turns):
     assert max(part.n_turns for part in parts) == min(block_turns, 5)
 
 
+@pytest.mark.parametrize("block_turns", [2, 512])
+def test_turn_numbers_only_give_the_order(spark, block_turns):
+    dice = random.Random(1)
+    chats = {key: dice.choices([("user", "a"), ("assistant", "b")], k=dice.randint(1, 6)) for key in range(80)}
+    numbers = {key: sorted(dice.sample(dice.choice([range(9), range(-9000, 9000)]), 6)) for key in chats}
+    rows = [(key, numbers[key][place], *turn) for key, turns in chats.items() for place, turn in enumerate(turns)]
+    parts = sorted(format_chats(table(spark, TURNS, rows), PLAIN, block_turns).collect())
+    assert {part.conv_id: part.n_copies for part in parts} == maximal(chats)
+    for key in maximal(chats):
+        own = [part for part in parts if part.conv_id == key]
+        assert "".join(part.text for part in own) == "".join(f"[{role}]{text};" for role, text in chats[key])
+        assert [part.part for part in own] == list(range(len(own) if len(chats[key]) > block_turns else 1))
+
+
 def test_nulls_ties_and_the_spans_to_train_on(spark):
     rows = [
         (1, 0, "user", "🏁?"),
