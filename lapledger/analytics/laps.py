@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from lapledger.analytics.common import with_race
 from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import run_label
-from lapledger.operators.quantiles import exact_quantiles
+from lapledger.operators.quantiles import MAX_SORTED_ROWS, exact_quantiles
 from lapledger.operators.skew import with_aggregates
 from lapledger.runtime import Scratch, materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
 _SLICE_MS = 60_000
+# Bounds a broadcast. Any further race has under a 100,000th of all laps, and each lap of it is sorted whole.
+_MAX_SLICED_RACES = 100_000
 _LAP_QUANTILES = {"p25_ms": 0.25, "p50_ms": 0.5, "p75_ms": 0.75, "p99_ms": 0.99}
 
 
@@ -25,29 +27,38 @@ def _timed_laps(tables: Tables) -> DataFrame:
     return tables.lap_times.filter("milliseconds > 0").select(*LAP, "milliseconds")
 
 
+def _slice_widths(laps: DataFrame) -> DataFrame:
+    """The races with too many laps for one task, each with a ``slice_ms`` that narrows as the race grows."""
+    crowded = laps.groupBy("raceid").count().filter(f"count > {MAX_SORTED_ROWS}")
+    largest = crowded.orderBy(F.desc("count"), "raceid").limit(_MAX_SLICED_RACES)
+    return F.broadcast(largest.selectExpr("raceid", f"1 + {_SLICE_MS * MAX_SORTED_ROWS} div count AS slice_ms"))
+
+
 def lap_gaps(tables: Tables) -> DataFrame:
     """Each lap's elapsed time and its gaps to the leader and to the car ahead, from the lap times alone.
 
     A car's elapsed time is unknown after a missing lap, so its later laps are left out.
 
-    The cars that complete one lap of a race are sorted in slices of time, so that no task needs them all. Each slice
-    but the first is led by a marker row, which has the leader's time and stands for the last car of the slice before.
+    The cars that complete one lap of a race are sorted in slices of time, so that no task needs all of a huge field.
+    An ordinary race has one slice. Each slice but the first is led by a marker row, which has the leader's time and
+    stands for the last car of the slice before.
     """
     own_laps = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    laps = _timed_laps(tables).filter("lap >= 1")
     crossings = (
-        _timed_laps(tables)
-        .filter("lap >= 1")
-        .repartition(*CAR)
+        laps.repartition(*CAR)
         .distinct()
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
-        .selectExpr(*LAP, "elapsed_ms", f"elapsed_ms div {_SLICE_MS} AS slice")
+        .join(_slice_widths(laps), "raceid", "left")
+        .selectExpr(*LAP, "elapsed_ms", "elapsed_ms div slice_ms AS slice")
     )
     in_turn = Window.partitionBy("raceid", "lap").orderBy("slice")
     # Time and driver as one number. A struct would rule out hash aggregation.
     road_order = F.expr(f"CAST(elapsed_ms AS decimal(17)) * {2**64} + driverid")
     markers = (
-        crossings.groupBy("raceid", "lap", "slice")
+        crossings.filter("slice IS NOT NULL")
+        .groupBy("raceid", "lap", "slice")
         .agg(
             F.min(F.min("elapsed_ms")).over(in_turn).alias("leader_ms"),
             F.lag(F.max("elapsed_ms")).over(in_turn).alias("last_ms"),
