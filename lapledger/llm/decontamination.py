@@ -1,30 +1,33 @@
 """Finding the documents that quote a benchmark, so that a model is not trained on what it will be tested on.
 
-The benchmark's windows become Wu-Manber tables, which every task runs over its own texts; the corpus is never
-shuffled. Tables are built for a bounded part of the benchmark at a time, and each part costs one pass.
+The benchmark's windows become Wu-Manber tables, which every task runs over its own texts, without a shuffle. A
+benchmark too large to broadcast is searched for in parts. Each further part costs one scan, of which only the hits
+are saved, and one join brings all those hits back to their documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import list_array, offsets_of, ranges, split_words, struct_array
 from lapledger.llm.plumbing import carried, let, per_text, with_fields
 from lapledger.llm.wu_manber import PatternSet
-from lapledger.runtime import materialize
+from lapledger.operators.frames import union_all
+from lapledger.runtime import Scratch, materialize
 
 WINDOW = 13
 MIN_PERCENT = 5
-PART_BYTES = 4 << 20
+# The tables take 28 bytes a word, or about six times the size of ordinary text.
+PART_BYTES = 16 << 20
 
 # Words consist of ASCII letters and digits and of anything outside ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_HITS = ("hit_words", "item_ids")
 _FOUND = "struct<n_words: bigint, hit_words: array<bigint>, item_ids: array<string>>"
 
 
@@ -69,15 +72,15 @@ class BenchmarkIndex:
         coded = words.dictionary_encode()
         self._vocabulary, self._item_ids = coded.dictionary, item_ids
         self._sets: list[tuple[PatternSet, pa.Array]] = []
-        n_words = np.diff(offsets)
+        numbers, n_words = coded.indices.to_numpy(), np.diff(offsets)
         lengths = np.minimum(n_words, window)
-        for length in np.unique(lengths[lengths > 0]):
+        for length in np.unique(lengths[lengths > 0]).tolist():
             items = np.flatnonzero(lengths == length)
             counts = n_words[items] - length + 1
-            windows = sliding_window_view(coded.indices.to_numpy(), length)[ranges(offsets[items], counts)]
-            patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
+            starts, pattern_of = _distinct_windows(numbers, ranges(offsets[items], counts), length)
             pattern, item = np.divmod(np.unique(pattern_of * len(texts) + np.repeat(items, counts)), len(texts))
-            self._sets.append((PatternSet(patterns), list_array(item, offsets_of(np.bincount(pattern)))))
+            items_of = list_array(item.astype(np.int32), offsets_of(np.bincount(pattern)))
+            self._sets.append((PatternSet(numbers, starts, length), items_of))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Each text's number of words, the places of those that are hit, and the items that hit them."""
@@ -105,36 +108,56 @@ class BenchmarkIndex:
         )
 
 
+def _distinct_windows(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start for each different window, and which of those each window is. They are told apart word by word."""
+    kinds = np.zeros(len(starts), np.int64)
+    for word in range(length):
+        distinct, kinds = np.unique(kinds << 32 | words[starts + word], return_inverse=True)
+    examples = np.empty(len(distinct), np.int32)
+    examples[kinds] = starts
+    return examples, kinds
+
+
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, part_bytes: int) -> DataFrame:
-    """Each document as ``row``, beside the verdict on it. All passes but the last are saved."""
+    """Each document as ``row``, beside the verdict on it."""
 
     def verdict(found: Column) -> Column:
         n_hit = F.size(found["hit_words"]).cast("bigint")
         return found.withField("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * found["n_words"]))
 
     def with_earlier(new: Column) -> Column:
-        merged = {name: F.array_union(F.col("earlier")[name], new[name]) for name in ("hit_words", "item_ids")}
-        lists = (F.sort_array(F.array_compact(values)).alias(name) for name, values in merged.items())
+        merged = {name: F.coalesce(F.array_union(name, new[name]), new[name]) for name in _HITS}
+        lists = (F.sort_array(F.array_distinct(F.array_compact(values))).alias(name) for name, values in merged.items())
         return F.struct(new["n_words"].alias("n_words"), *lists)
 
-    nothing = F.expr("struct(0, array(), array())").cast(_FOUND)
-    searched, found = docs.select(carried(docs), "text", nothing.alias("earlier")), None
-    for items in _parts(benchmark, part_bytes):
-        if found is not None:
-            searched = materialize(searched.select("row", found.alias("earlier"))).withColumn("text", F.col("row.text"))
-        found = let(_search_part(searched, items, window), with_earlier)
-    return with_fields(searched, let(found, verdict))
+    if window < 1:
+        raise ValueError(f"a window needs at least one word, not {window}")
+    *earlier, last = _parts(benchmark, part_bytes)
+    digest = F.sha2("text", 256).alias("digest")
+    if earlier:
+        hits = _hits_by_digest(docs.select("text", digest), earlier, window)
+        rows = docs.select(carried(docs), digest).join(hits, "digest", "left").select("row", "row.text", *_HITS)
+    else:
+        rows = docs.select(carried(docs), "text", *(F.lit(None).cast(_FOUND)[name].alias(name) for name in _HITS))
+    return with_fields(rows, let(let(_search_part(rows, last, window), with_earlier), verdict))
+
+
+def _hits_by_digest(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """What some parts of the benchmark hit in each distinct text. Texts without hits have no row."""
+    with Scratch(rows.sparkSession) as scratch:
+        searches = (with_fields(rows, _search_part(rows, part, window)).filter("size(hit_words) > 0") for part in parts)
+        hits = union_all(scratch.save(found.select("digest", *_HITS).distinct()) for found in searches)
+        return materialize(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _HITS)))
 
 
-def _search_part(docs: DataFrame, items: pa.Table, window: int) -> Column:
-    item_ids, texts = (column.cast(pa.string()).combine_chunks() for column in items.columns)
+def _search_part(docs: DataFrame, items: DataFrame, window: int) -> Column:
+    item_ids, texts = (column.cast(pa.string()).combine_chunks() for column in items.toArrow().columns)
     index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(item_ids, texts, window))
     return per_text(docs, lambda batch: index.value.search(batch), _FOUND)
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The distinct items, dealt by hash into as many parts as their measured size asks for, one at least."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").filter("text IS NOT NULL").distinct()
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    for part in range(parts):
-        yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]

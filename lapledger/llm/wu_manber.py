@@ -2,7 +2,8 @@
 
 Patterns and text are sequences of word numbers. A window slides over the text, and the block of words at its end is
 hashed. The shift table says how far the window can move before that block could be part of a match. Where it says
-zero, the block's bucket lists the patterns that end in it, and those are compared with the window word by word.
+zero, the block's bucket lists the patterns that end in it. Those whose first block hashes like the window's are
+compared with it word by word, so an ending that thousands of patterns share costs little.
 """
 
 from collections.abc import Iterator
@@ -15,43 +16,47 @@ _BLOCK = 3
 # The text is searched in stretches of this many words, all of which take their steps together.
 _STRETCH = 512
 _COMPARISONS_AT_ONCE = 1 << 20
-_MAX_TABLE_BITS = 22
+_MAX_TABLE_BITS = 24
 # The golden ratio as a 64-bit multiplier.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PatternSet:
-    """The tables for the rows of ``patterns``."""
+    """The tables for the patterns that have ``length`` of the ``words`` from each of ``starts``. None is copied."""
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        self.length = patterns.shape[1]
-        self._block = min(_BLOCK, (self.length + 1) // 2)
-        self._bits = min((8 * patterns.size).bit_length(), _MAX_TABLE_BITS)
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self.length = length
+        self._words, self._starts = words, starts
+        self._block = min(_BLOCK, (length + 1) // 2)
+        self._bits = min((8 * length * len(starts)).bit_length(), _MAX_TABLE_BITS)
 
-        longest_shift = self.length - self._block + 1
-        ends = (np.arange(len(patterns)) + 1) * self.length - 1
+        longest_shift = length - self._block + 1
         self._shifts = np.full(1 << self._bits, longest_shift, np.min_scalar_type(longest_shift))
         for shift in reversed(range(longest_shift)):
-            self._shifts[self._block_hashes(patterns.ravel(), ends - shift)] = shift
-        suffixes = self._block_hashes(patterns.ravel(), ends)
-        self._by_suffix = np.argsort(suffixes, kind="stable")
-        self._suffixes = suffixes[self._by_suffix]
+            self._shifts[self._block_hashes(words, starts + length - 1 - shift)] = shift
+        keys = self._bucket_keys(words, starts)
+        self._by_key = np.argsort(keys, kind="stable").astype(np.int32)
+        self._keys = keys[self._by_key]
 
     def find(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All occurrences, overlapping ones too, as batches of (where it starts, which pattern)."""
-        ends = self._possible_ends(text)
-        suffixes = self._block_hashes(text, ends)
-        firsts = np.searchsorted(self._suffixes, suffixes)
-        sizes = np.searchsorted(self._suffixes, suffixes, "right") - firsts
+        possible = self._possible_ends(text) + 1 - self.length
+        keys = self._bucket_keys(text, possible)
+        firsts = np.searchsorted(self._keys, keys)
+        sizes = np.searchsorted(self._keys, keys, "right") - firsts
         for batch in portions(offsets_of(sizes), _COMPARISONS_AT_ONCE):
-            patterns = self._by_suffix[ranges(firsts[batch], sizes[batch])]
-            starts = np.repeat(ends[batch] + 1 - self.length, sizes[batch])
+            patterns = self._by_key[ranges(firsts[batch], sizes[batch])]
+            starts = np.repeat(possible[batch], sizes[batch])
             for word in range(self.length):
-                equal = text[starts + word] == self.patterns[patterns, word]
+                equal = text[starts + word] == self._words[self._starts[patterns] + word]
                 starts, patterns = starts[equal], patterns[equal]
             yield starts, patterns
 
+    def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of each window's last block, followed by that of its first."""
+        suffixes = self._block_hashes(words, starts + self.length - 1).astype(np.int64)
+        return suffixes << self._bits | self._block_hashes(words, starts + self._block - 1)
+
     def _possible_ends(self, text: np.ndarray) -> np.ndarray:
         """The places at which the shift table cannot rule out that a pattern ends."""
         ends = np.arange(self.length - 1, len(text), _STRETCH)

@@ -1,14 +1,16 @@
 """The benchmark search against a comparison of every window with every place."""
 
 import hashlib
+import pickle
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lapledger.llm import queries
-from lapledger.llm.decontamination import drop_contaminated, mark_contamination
+from lapledger.llm.decontamination import BenchmarkIndex, drop_contaminated, mark_contamination
 from lapledger.llm.wu_manber import PatternSet
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, sample_rows, sample_texts, table
 from tests.support import sample_dir, tuples, unordered
@@ -38,7 +40,8 @@ def brute_force(texts, items):
 def test_every_occurrence_of_every_pattern_is_found(length, alphabet):
     dice = np.random.default_rng(length)
     text, patterns = dice.integers(alphabet, size=5000), np.unique(dice.integers(alphabet, size=(30, length)), axis=0)
-    found = [pair for batch in PatternSet(patterns).find(text) for pair in np.column_stack(batch).tolist()]
+    tables = PatternSet(patterns.ravel(), length * np.arange(len(patterns)), length)
+    found = [pair for batch in tables.find(text) for pair in np.column_stack(batch).tolist()]
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
     assert sorted(found) == np.argwhere((windows[:, None] == patterns).all(axis=2)).tolist() != []
 
@@ -64,6 +67,23 @@ def test_odd_texts_and_items_in_one_pass_or_several(spark, part_bytes):
     assert [found[len(ODD_TEXTS) + number].contaminated for number in range(4)] == [True, True, False, False]
 
 
+def test_items_with_a_common_ending_are_told_apart_by_small_tables():
+    items = [f"{prose(seed, 30)} which of the following" for seed in range(20_000)]
+    index = BenchmarkIndex(pa.array(map(str, range(len(items)))), pa.array(items), 13)
+    found = index.search(pa.array([f"{prose(-1, 5)} which of the following " * 5000, items[77]])).to_pylist()
+    assert [(len(each["hit_words"]), each["item_ids"]) for each in found] == [(0, []), (34, ["77"])]
+    assert len(pickle.dumps(index)) < 10 * sum(map(len, items))
+
+
+def test_a_search_in_parts_saves_hits_but_no_texts(spark):
+    items = [(seed, prose(seed, 13)) for seed in range(4)]
+    texts = [" ".join(text for _, text in items)] * 3 + ["clean"]
+    marked = mark_contamination(documents(spark, texts), table(spark, ITEMS, items), part_bytes=110)
+    assert [row[2:] for _, row in sorted(by_id(marked).items())] == list(brute_force(texts, items))
+    saved = spark.read.parquet(*marked.inputFiles())
+    assert (saved.columns, saved.count()) == (["digest", "hit_words", "item_ids"], 1)
+
+
 def test_columns_with_clashing_names_and_repeated_rows(spark):
     rows = [("clean", "mine", 1, 2), ("a test", "mine", 1, 2), (None, None, None, None)] * 2
     docs, items = table(spark, "text string, contaminated string, row int, earlier int", rows), [(1, "A TEST")]
