@@ -1,6 +1,9 @@
-"""Run one corpus query on a data folder and write its rows."""
+"""Apply one corpus operator to the tables of a data folder and write its result."""
 
 import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from lapledger.llm import queries
 from lapledger.runtime import build_session
@@ -13,20 +16,26 @@ QUERIES = {
         queries.near_copy_groups,
         queries.benchmark_contamination,
         queries.secret_findings,
+        queries.file_licenses,
         queries.language_model_scores,
         queries.packed_sequences,
         queries.shuffled_shards,
     )
 }
+TOKEN_FILES = "token_files"
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser("python -m lapledger.llm", description=__doc__)
-    parser.add_argument("query", choices=QUERIES)
+    parser.add_argument("job", choices=[*QUERIES, TOKEN_FILES])
     parser.add_argument("data_dir", help="the folder with one <table>.parquet per table")
     parser.add_argument("output", help="a new Parquet folder")
-    options = parser.parse_args()
-    QUERIES[options.query](build_session(), options.data_dir).write.parquet(options.output)
+    options = parser.parse_args(arguments)
+    spark = spark or build_session()
+    if options.job == TOKEN_FILES:
+        queries.token_file_contents(spark, options.data_dir, options.output)
+    else:
+        QUERIES[options.job](spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

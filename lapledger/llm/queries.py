@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.chat import format_chats
 from lapledger.llm.decontamination import mark_contamination
 from lapledger.llm.jaccard import similarity_groups
+from lapledger.llm.licenses import scan_licenses
 from lapledger.llm.packing import cut_pieces, pack_pieces
 from lapledger.llm.quality import judge_quality, learn_quality_rules
 from lapledger.llm.scoring import LanguageModel, score_texts
@@ -94,6 +95,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each row of the further table ``files``, which has a ``path`` and a ``text``."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def token_file_contents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
