@@ -27,6 +27,15 @@ def staged(spark, tmp_path, tables):
     return staged_manifest(str(tmp_path / "staged"))
 
 
+def test_a_folder_with_none_of_the_files_is_refused_and_staged_files_stay(spark, tmp_path):
+    statuses, staged_dir = usual_files(["statuses"]), tmp_path / "staged"
+    raw_dir = write_raw_csv(tmp_path / "raw", {"statuses": [{"statusid": 1, "status": "Finished"}]})
+    stage_raw_files(spark, raw_dir, str(staged_dir), statuses)
+    with pytest.raises(FileNotFoundError, match="none of"):
+        stage_raw_files(spark, str(tmp_path / "mistyped"), str(staged_dir), statuses)
+    assert text_in(staged_dir / "statuses.csv").splitlines() == [",statusid,status", "0,1,Finished"]
+
+
 def test_staging_cleans_and_records_the_raw_profile(spark, tmp_path):
     teams = [
         {"constructorid": 8, "constructorref": "x", "name": 'A, "B"', "nationality": "NA", "url": r"\N"},
