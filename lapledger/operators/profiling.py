@@ -9,9 +9,7 @@ from pyspark.sql.types import NumericType
 from lapledger.functions.parsing import MISSING_MARKER, quoted
 from lapledger.functions.values import constant
 from lapledger.operators.cleaning import text_columns
-from lapledger.operators.frames import records_frame
-from lapledger.operators.quantiles import exact_quantiles
-from lapledger.runtime import materialize
+from lapledger.operators.quantiles import summarise_columns
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -131,40 +129,18 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
-def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each number occurs in each column. Every column has at least a row with a null ``value``."""
+def numeric_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``column_name`` and ``value`` of every cell, with NaN as null. An empty column still has a null cell."""
     numbers = table.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in map(quoted, columns)))
-    counted = numbers.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
-    roll_call = [{"column_name": column, "count": 0} for column in columns]
-    return counted.union(
-        records_frame(table.sparkSession, roll_call, "column_name string, value double, count bigint")
-    )
+    blank = table.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))
+    return numbers.union(blank).unpivot([], None, "column_name", "value")
 
 
-def describe_counts(counts: DataFrame, group: Sequence[str] = ("column_name",)) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles from the output of ``value_counts``."""
-    counts = materialize(counts)
-    moments = counts.groupBy(*group).agg(
-        F.expr("coalesce(sum(count) FILTER (WHERE value IS NOT NULL), 0) AS value_count"),
-        F.expr("sum(value * count) / sum(count) FILTER (WHERE value IS NOT NULL) AS mean"),
-    )
-    summary = (
-        counts.join(moments, list(group))
-        .groupBy(*group)
-        .agg(
-            F.expr("max(value_count) AS value_count"),
-            F.expr("max(mean) AS mean"),
-            F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), max(value_count) - 1)) AS stddev"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-        )
-    )
-    quartiles = exact_quantiles(counts, group, "value", _QUARTILES, weight="count", all_crowded=True)
-    return summary.join(quartiles, list(group), "left").select(
-        *group, "value_count", "mean", "stddev", "min_value", *_QUARTILES, "max_value"
-    )
+def describe_cells(cells: DataFrame, column: Sequence[str] = ("column_name",)) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles from the output of ``numeric_cells``."""
+    return summarise_columns(cells, column, _QUARTILES)
 
 
 def describe_numeric(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summary statistics of the given columns, by default all numeric ones. Nulls and NaN are skipped."""
-    return describe_counts(value_counts(table, columns or numeric_columns(table)))
+    return describe_cells(numeric_cells(table, columns or numeric_columns(table)))

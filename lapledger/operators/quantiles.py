@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size. Spark's own ``percentile`` holds a whole group in one task's memory."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,37 +14,67 @@ MAX_SORTED_ROWS = 100_000
 
 # Value bands per unit of natural logarithm: neighbouring bands lie about 0.0015% apart.
 _BANDS_PER_LOG_UNIT = 65_536
+_BAND = f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_LOG_UNIT})"
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    probabilities: Mapping[str, float],
-    weight: str | None = None,
-    all_crowded: bool = False,
+    rows: DataFrame, group: Sequence[str], value: str, probabilities: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, one column per entry of ``probabilities``.
 
     Ordinary groups are sorted. A crowded one is first counted by narrow bands of values, and only the bands in
     which a wanted place falls are sorted. Nulls and NaN are skipped. ``weight`` names a column that says how many
-    rows each row stands for. ``all_crowded`` spares telling the two kinds apart. The input is read several times.
+    rows each row stands for. The input is read several times.
     """
     values = rows.selectExpr(*group, f"double({value}) AS _value", f"bigint({weight or 1}) AS _rows")
     values = values.dropna(subset=["_value"])
-    places = {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
-
-    if all_crowded:
-        placed = _placed_in_wanted_bands(values, group, list(places.values()))
-    else:
-        crowded = rows.groupBy(*group).count().filter(f"count > {MAX_SORTED_ROWS}").drop("count")
-        placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
-            _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, list(places.values()))
-        )
+    places = _places(probabilities)
+    crowded = rows.groupBy(*group).count().filter(f"count > {MAX_SORTED_ROWS}").drop("count")
+    placed = _placed(join_null_safe(values, crowded, group, "anti"), group, "_value").unionByName(
+        _placed_in_wanted_bands(join_null_safe(values, crowded, group, "semi"), group, places.values())
+    )
     quantiles = [_value_at(place).alias(name) for name, place in places.items()]
     return placed.groupBy(*group, "_total").agg(*quantiles).drop("_total")
 
 
+def summarise_columns(cells: DataFrame, column: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quantiles of the ``value`` in the cells of each ``column``.
+
+    The cells are read once and reduced to their distinct values. Those give one outline per column, with its mean
+    and the bands in which its quantiles lie. The outlines are broadcast to the same shuffled values for the rest.
+    """
+    places = _places(probabilities)
+    counted = cells.groupBy(*column, F.expr("value AS _value")).agg(F.expr("count(value) AS _rows"))
+    bands = counted.groupBy(*column, F.expr(f"{_BAND} AS _band")).agg(
+        F.expr("sum(_rows) AS _rows"), F.expr("sum(_value * _rows) AS _sum")
+    )
+    wanted = f"if({_covers_any(places.values())}, struct(_band, _before), NULL)"
+    outlines = _placed(bands, column, "_band").groupBy(*column, "_total").agg(
+        F.expr("try_divide(sum(_sum), _total) AS mean"), F.expr(f"map_from_entries(collect_list({wanted})) AS _wanted")
+    )
+    outlined = join_null_safe(counted, F.broadcast(outlines), column).withColumn("_before", F.expr(f"_wanted[{_BAND}]"))
+    # All values outside the wanted bands collapse into one row.
+    kept = F.expr("nvl2(_before, _value, NULL) AS _kept")
+    narrowed = outlined.groupBy(*column, "_total", "mean", "_before", kept).agg(
+        F.expr("sum(_rows) AS _rows"),
+        F.expr("sum(_rows * pow(_value - mean, 2)) AS _squares"),
+        F.expr("min(_value) AS _min"),
+        F.expr("max(_value) AS _max"),
+    )
+    before = F.col("_before") + rows_before(Window.partitionBy(*column, "_before").orderBy("_kept"))
+    summaries = narrowed.withColumns({"_before": before, "_value": F.col("_kept")}).groupBy(*column, "_total", "mean")
+    return summaries.agg(
+        F.expr("sqrt(try_divide(sum(_squares), _total - 1)) AS stddev"),
+        F.expr("min(_min) AS min_value"),
+        *(_value_at(place).alias(name) for name, place in places.items()),
+        F.expr("max(_max) AS max_value"),
+    ).withColumnRenamed("_total", "value_count")
+
+
+def _places(probabilities: Mapping[str, float]) -> dict[str, str]:
+    return {name: f"double({probability}) * (_total - 1)" for name, probability in probabilities.items()}
+
+
 def _placed(counted: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Add the number of the group's rows ``_before`` each one, and their ``_total``."""
     ordered = Window.partitionBy(*group).orderBy(order)
@@ -52,12 +82,11 @@ def _placed(counted: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     return counted.withColumns({"_before": rows_before(ordered), "_total": F.sum("_rows").over(everything)})
 
 
-def _placed_in_wanted_bands(values: DataFrame, group: Sequence[str], places: Sequence[str]) -> DataFrame:
+def _placed_in_wanted_bands(values: DataFrame, group: Sequence[str], places: Iterable[str]) -> DataFrame:
     band = [*group, "_band"]
-    values = values.withColumn("_band", F.expr(f"floor(sign(_value) * log1p(abs(_value)) * {_BANDS_PER_LOG_UNIT})"))
-    wanted = _placed(values.groupBy(band).agg(F.expr("sum(_rows) AS _rows")), group, "_band").filter(
-        " OR ".join(_covers(f"{rounding}({place})") for place in places for rounding in ("floor", "ceil"))
-    )
+    values = values.withColumn("_band", F.expr(_BAND))
+    bands = values.groupBy(band).agg(F.expr("sum(_rows) AS _rows"))
+    wanted = _placed(bands, group, "_band").filter(_covers_any(places))
     return (
         join_summary(values, wanted.drop("_rows"), band)
         .groupBy(*band, "_before", "_total", "_value")
@@ -71,6 +100,10 @@ def _covers(place: str) -> str:
     return f"({place} >= _before AND {place} < _before + _rows)"
 
 
+def _covers_any(places: Iterable[str]) -> str:
+    return " OR ".join(_covers(f"{rounding}({place})") for place in places for rounding in ("floor", "ceil"))
+
+
 def _value_at(place: str) -> Column:
     low, high = (f"max(if({_covers(f'{rounding}({place})')}, _value, NULL))" for rounding in ("floor", "ceil"))
     return F.expr(f"if({low} = {high}, {low}, {low} + ({place} - floor({place})) * ({high} - {low}))")

@@ -11,7 +11,7 @@ from lapledger.catalog import QUERIES
 from lapledger.crosscheck import LIBRARY_DIR, SqlFiles
 from lapledger.operators import quantiles, skew
 from lapledger.runtime import broadcast_if_small
-from tests.support import assert_same_rows, duck_over, sample_dir, settings
+from tests.support import assert_same_rows, duck_over, sample_dir, settings, tables_of, unordered
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,6 +35,7 @@ def final_plan(rows: DataFrame) -> str:
 )
 def test_work_within_races_gives_the_same_rows_without_broadcasts(spark, hostile_dir, monkeypatch, name):
     monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 3)
+    monkeypatch.setattr(laps, "MAX_SORTED_ROWS", 3)
     monkeypatch.setattr(laps, "_SLICE_MS", 1000)
     expected = duck_over(hostile_dir).sql(SqlFiles(LIBRARY_DIR).statement(name)).to_arrow_table()
     with settings(spark, NO_BROADCAST):
@@ -48,6 +49,22 @@ def test_work_within_races_is_planned_without_reading_the_data(spark, name):
     assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
 
 
+def test_only_a_crowded_race_is_sliced_and_its_gaps_stay_the_same(spark, monkeypatch):
+    cars = [(race, car) for race, field in ((1, 300), (2, 4)) for car in range(field)]
+    rows = [(race, car, lap, 90_000 + car * lap % 97 * 90) for race, car in cars for lap in (1, 2)]
+    tables = tables_of(spark, lap_times=("raceid driverid lap milliseconds", rows))
+    whole = laps.lap_gaps(tables)
+    monkeypatch.setattr(laps, "MAX_SORTED_ROWS", 10)
+    sliced = laps.lap_gaps(tables)
+    assert "max_by" in final_plan(sliced) and "max_by" not in final_plan(whole)
+    assert unordered(sliced) == unordered(whole)
+
+
+def test_column_summaries_scan_each_table_once(spark):
+    plan = final_plan(QUERIES["describe_numeric"](spark, sample_dir("sf0.001")))
+    assert plan.count("FileScan") == 5 and "ReusedExchange" in plan
+
+
 def test_a_named_driver_reaches_the_scan_of_results_as_ids(spark):
     plan = final_plan(QUERIES["driver_points_by_season"](spark, sample_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[(In|EqualTo)\(driverid", plan)
