@@ -1,6 +1,6 @@
 """Exact profiles of a table: its shape, gaps, value types and distributions. Each takes one scan."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from lapledger.functions.parsing import MISSING_MARKER, quoted
 from lapledger.functions.values import constant
 from lapledger.operators.cleaning import text_columns
+from lapledger.operators.frames import union_all
 from lapledger.operators.quantiles import summarise_columns
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -129,18 +130,23 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
-def numeric_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``column_name`` and ``value`` of every cell, with NaN as null. An empty column still has a null cell."""
-    numbers = table.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in map(quoted, columns)))
-    blank = table.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))
-    return numbers.union(blank).unpivot([], None, "column_name", "value")
-
-
-def describe_cells(cells: DataFrame, column: Sequence[str] = ("column_name",)) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles from the output of ``numeric_cells``."""
-    return summarise_columns(cells, column, _QUARTILES)
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of every column. Nulls and NaN are skipped."""
+    names, cells = [], []
+    for table_name, table in tables.items():
+        numbers = ", ".join(f"nanvl(double({quoted(column)}), NULL)" for column in table.columns)
+        listed = table.selectExpr(f"posexplode(array({numbers}))")
+        # Cells are grouped by their column's number, which hashes much faster than two names.
+        cells.append(listed.selectExpr(f"{len(names)} + pos AS number", "col AS value"))
+        names += [{"table_name": table_name, "column_name": column} for column in table.columns]
+    # One null cell each gives empty columns their row too.
+    blanks = cells[0].sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS number", "NULL AS value")
+    summaries = summarise_columns(union_all([*cells, blanks]), ["number"], _QUARTILES)
+    name = F.get(constant(names, "array<struct<table_name: string, column_name: string>>"), "number")
+    return summaries.select(F.inline(F.array(name)), "*").drop("number")
 
 
 def describe_numeric(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Summary statistics of the given columns, by default all numeric ones. Nulls and NaN are skipped."""
-    return describe_cells(numeric_cells(table, columns or numeric_columns(table)))
+    """``describe_tables`` for the given columns of one table, by default all numeric ones."""
+    chosen = table.select([quoted(column) for column in columns or numeric_columns(table)])
+    return describe_tables({"": chosen}).drop("table_name")

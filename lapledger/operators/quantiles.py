@@ -48,10 +48,10 @@ def summarise_columns(cells: DataFrame, column: Sequence[str], probabilities: Ma
     bands = counted.groupBy(*column, F.expr(f"{_BAND} AS _band")).agg(
         F.expr("sum(_rows) AS _rows"), F.expr("sum(_value * _rows) AS _sum")
     )
-    wanted = f"if({_covers_any(places.values())}, struct(_band, _before), NULL)"
-    outlines = _placed(bands, column, "_band").groupBy(*column, "_total").agg(
-        F.expr("try_divide(sum(_sum), _total) AS mean"), F.expr(f"map_from_entries(collect_list({wanted})) AS _wanted")
-    )
+    mean = F.try_divide(F.sum("_sum").over(Window.partitionBy(*column)), "_total")
+    bands = _placed(bands, column, "_band").withColumn("mean", mean)
+    wanted = bands.filter(f"_total = 0 OR {_covers_any(places.values())}").groupBy(*column, "_total", "mean")
+    outlines = wanted.agg(F.expr("map_from_entries(collect_list(struct(nvl(_band, 0), _before))) AS _wanted"))
     outlined = join_null_safe(counted, F.broadcast(outlines), column).withColumn("_before", F.expr(f"_wanted[{_BAND}]"))
     # All values outside the wanted bands collapse into one row.
     kept = F.expr("nvl2(_before, _value, NULL) AS _kept")

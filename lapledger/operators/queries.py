@@ -114,8 +114,7 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the archive's measures."""
     raw = raw_tables(spark, data_dir)
-    cells = {name: profiling.numeric_cells(raw[name], columns) for name, columns in _MEASURES.items()}
-    return profiling.describe_cells(stack_tables(cells), ["table_name", "column_name"])
+    return profiling.describe_tables({name: raw[name].select(*columns) for name, columns in _MEASURES.items()})
 
 
 def missingness_matrix(spark: SparkSession, data_dir: str, bucket_width: int = 500) -> DataFrame:

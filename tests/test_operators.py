@@ -70,6 +70,19 @@ def test_describe_handles_columns_with_few_or_no_values(spark):
     ]
 
 
+def test_summaries_of_skewed_narrow_and_signed_columns_match_numpy(spark):
+    dice = np.random.default_rng(0)
+    columns = {"hot": dice.zipf(2, 998) * 1.0, "narrow": 1e9 + dice.random(998), "signed": dice.normal(0, 50, 998)}
+    table = frame(spark, "hot double, narrow double, signed double", np.column_stack(list(columns.values())).tolist())
+    summaries = tuples(profiling.describe_numeric(table))
+    assert sorted(name for name, *_ in summaries) == list(columns)
+    for name, count, mean, deviation, *marks in summaries:
+        values = columns[name]
+        assert (count, mean, deviation) == pytest.approx((998, values.mean(), values.std(ddof=1)))
+        assert marks == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-14)
+    assert profiling.describe_numeric(frame(spark, "name string", [("a",)])).isEmpty()
+
+
 def test_distinct_estimates_are_within_five_percent(spark):
     table = spark.range(200_000, numPartitions=4).selectExpr(
         "id", "string(id % 3000) AS text", "get(array('a', 'A', ''), int(id % 4)) AS code", "int(NULL) AS none"
