@@ -1,17 +1,23 @@
 """Document quality: fixed rules against stubs and repetition, then a decision list learnt from labelled documents.
 
+The list first rejects poor texts and then toxic ones. Toxicity does not show in the shape of a text, so one of the
+statistics counts flagged words: those that the labelled documents show to be typical of toxic ones.
+
 Statistics and rules are built-in expressions over one row at a time, so judging a corpus takes neither a shuffle
 nor Python on the executors.
 """
 
+import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.decision_list import Rule, first_match, learn_rules
 from lapledger.llm.plumbing import bounded_sample, carried, let, with_fields
+from lapledger.runtime import Scratch
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -20,52 +26,96 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 5
 
+# The texts with a flagged word are toxic more often than not by this many standard deviations of a fair coin.
+_FLAG_SIGNIFICANCE = 3.0
+# A text flags only its most telling words, so that the near copies of one do not flag its whole vocabulary.
+_FLAGS_PER_TEXT = 5
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> list[Rule]:
-    """Rules that pick out poor documents among those that pass the fixed rules.
 
-    ``labels`` gives a ``doc_id`` the ``quality`` 0 for poor or 1 for good. The rules are fitted on the statistics of
-    at most ``sample_size`` labelled documents, chosen by hash. Null labels and labels without a document are ignored,
-    and a document with both labels counts as poor. Without evidence there are no rules.
-    """
-    labelled = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labelled, sample_size)), "doc_id")
-    counted = chosen.select("doc_id", "quality", F.explode(F.array(_counts(F.col("text")))).alias("counts"))
-    statistics = _statistics(F.col("counts"))
-    examples = counted.filter(~_fails_fixed_rules(F.col("counts"))).select(
-        F.xxhash64("doc_id").alias("lot"), F.array(F.col("quality"), *statistics.values()).alias("values")
-    )
-    rows = examples.groupBy("lot").agg(F.min("values")).collect()
-    quality, *values = np.array([values for _, values in sorted(rows)], float).reshape(-1, len(statistics) + 1).T
-    return learn_rules(dict(zip(statistics, values, strict=True)), quality == 0)
+@dataclass(frozen=True)
+class QualityRules:
+    """The rules that reject a text, in order, and the words that their statistic ``flagged_words`` counts."""
+
+    rules: Sequence[Rule] = ()
+    flagged_words: Sequence[str] = ()
+
+
+NOTHING_LEARNT = QualityRules()
+
 
+def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> QualityRules:
+    """Rules that pick out poor and toxic documents among those that pass the fixed rules.
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    ``labels`` gives a ``doc_id`` the ``quality`` 0 for poor or 1 for good, and may call it ``toxic`` with 1 or not
+    with 0. Without that column only quality is learnt. Rules and flagged words are fitted on at most ``sample_size``
+    labelled documents, chosen by hash. Null labels and labels without a document are ignored, and of a document's
+    contradicting labels the worse counts. Without evidence there are no rules.
+    """
+    labelled = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.expr("int(min(quality) = 0) AS poor"),
+        F.expr(f"int({'max(toxic) = 1' if 'toxic' in labels.columns else 'NULL'}) AS toxic"),
+    )
+    chosen = bounded_sample(labelled.dropna(how="all", subset=["poor", "toxic"]), sample_size)
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.save(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        flagged_words = _words_of_toxic_texts(sample)
+        counts = F.explode(F.array(_counts(F.col("text"), flagged_words))).alias("counts")
+        counted = sample.select("doc_id", "poor", "toxic", counts).filter(~_fails_fixed_rules(F.col("counts")))
+        statistics = _statistics(F.col("counts"))
+        example = F.min(F.array(F.col("poor"), F.col("toxic"), *statistics.values()))
+        rows = counted.groupBy(F.xxhash64("doc_id")).agg(example).collect()
+    poor, toxic, *values = np.array([values for _, values in sorted(rows)], float).reshape(-1, len(statistics) + 2).T
+
+    rules = []
+    for label in (poor, toxic):
+        known = ~np.isnan(label)
+        examples = {name: column[known] for name, column in zip(statistics, values, strict=True)}
+        rules += learn_rules(examples, label[known] == 1)
+    return QualityRules(tuple(rules), flagged_words)
+
+
+def judge_quality(docs: DataFrame, learnt: QualityRules = NOTHING_LEARNT) -> DataFrame:
     """Add to every row the counts of its ``text`` and the verdict, replacing any columns of the same names.
 
     Words are split at ASCII white space. ``word_chars`` counts their code points, ``n_lines`` the lines with a word,
     ``n_dup_lines`` those that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that
-    occur more than once. ``base_failed`` says that a fixed rule rejects the text, and otherwise ``rejected_by`` names
-    the first learnt rule that does. ``kept`` is true if neither is the case.
+    occur more than once. ``n_flagged`` counts the flagged words, in any case and with any ASCII punctuation around
+    them. ``base_failed`` says that a fixed rule rejects the text, and otherwise ``rejected_by`` names the first learnt
+    rule that does. ``kept`` is true if neither is the case.
 
     A null or empty text counts zero of everything and is rejected. Each row is judged alone, repeated or not.
     """
-    return with_fields(docs, _verdict(rules))
+    return with_fields(docs, _verdict(learnt))
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+def keep_good(docs: DataFrame, learnt: QualityRules = NOTHING_LEARNT) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns as they were."""
-    return judge_quality(docs.select(carried(docs), "text"), rules).filter("kept").select("row.*")
+    return judge_quality(docs.select(carried(docs), "text"), learnt).filter("kept").select("row.*")
+
+
+def _words_of_toxic_texts(sample: DataFrame) -> tuple[str, ...]:
+    """The words that significantly more toxic than other documents of the sample have, at most a few per document."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_WORD), 0), _bare))
+    held = sample.filter("toxic IS NOT NULL").select("doc_id", "toxic", F.explode(words).alias("word"))
+    evidence = held.groupBy("word").agg(F.expr("sum(2 * toxic - 1) / sqrt(count(*)) AS evidence"))
+    telling = held.filter("toxic = 1").join(evidence.filter(f"word != '' AND evidence >= {_FLAG_SIGNIFICANCE}"), "word")
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "word"))
+    flagged = telling.withColumn("rank", rank).filter(f"rank <= {_FLAGS_PER_TEXT}").select("word").distinct()
+    return tuple(sorted(word for (word,) in flagged.collect()))
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.btrim(word, F.lit(string.punctuation)))
 
 
-def _verdict(rules: Sequence[Rule]) -> Column:
+def _verdict(learnt: QualityRules) -> Column:
     def with_verdict(counts: Column) -> Column:
         failed = _fails_fixed_rules(counts)
-        rejected_by = F.when(~failed, first_match(rules, _statistics(counts)))
+        rejected_by = F.when(~failed, first_match(learnt.rules, _statistics(counts)))
         judged = counts.withField("base_failed", failed).withField("rejected_by", rejected_by)
         return judged.withField("kept", ~failed & rejected_by.isNull())
 
-    return let(_counts(F.col("text")), with_verdict)
+    return let(_counts(F.col("text"), learnt.flagged_words), with_verdict)
 
 
 def _fails_fixed_rules(counts: Column) -> Column:
@@ -82,10 +132,12 @@ def _statistics(counts: Column) -> dict[str, Column]:
         "digit_share": F.try_divide(counts.n_digits, counts.word_chars),
         "repeated_line_share": F.try_divide(counts.n_dup_lines, counts.n_lines),
         "repeated_word_share": F.try_divide(counts.n_repeat_words, counts.n_words),
+        "flagged_words": counts.n_flagged,
+        "flagged_word_share": F.try_divide(counts.n_flagged, counts.n_words),
     }
 
 
-def _counts(text: Column) -> Column:
+def _counts(text: Column, flagged_words: Sequence[str]) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def count(split: Column) -> Column:
@@ -97,6 +149,7 @@ def _counts(text: Column) -> Column:
             "n_lines": F.size(split.lines),
             "n_dup_lines": F.size(split.lines) - F.size(F.array_distinct(split.lines)),
             "n_repeat_words": _repeated_words(split.words),
+            "n_flagged": F.size(F.filter(split.words, lambda word: _bare(word).isin(list(flagged_words)))),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 

@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lapledger.llm import queries
 from lapledger.llm.decision_list import Condition, learn_rules
-from lapledger.llm.quality import judge_quality, keep_good, learn_quality_rules
+from lapledger.llm.quality import NOTHING_LEARNT, QualityRules, judge_quality, keep_good, learn_quality_rules
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, table
 from tests.support import sample_dir, unordered
 
@@ -58,28 +59,56 @@ def test_the_first_rule_that_holds_is_named_and_kept_rows_are_unchanged(spark):
     rules = [(Condition("symbols_per_word", True, 0.5), Condition("words", False, 20)), (Condition("words", True, 15),)]
     texts = [prose(0, 18).replace("w", "#"), prose(0, 30).replace("w", "#"), prose(0, 12), prose(0, 12), None]
     docs = table(spark, "text string, kept string, row int", [(text, "mine", 1) for text in texts])
-    assert [(row.kept, row.rejected_by) for row in judge_quality(docs, rules).collect()] == [
+    assert [(row.kept, row.rejected_by) for row in judge_quality(docs, QualityRules(rules)).collect()] == [
         (False, "symbols_per_word > 0.5 AND words <= 20"),
         (False, "words > 15"),
         (True, None),
         (True, None),
         (False, None),
     ]
-    assert unordered(keep_good(docs, rules)) == [(texts[2], "mine", 1)] * 2
+    assert unordered(keep_good(docs, QualityRules(rules))) == [(texts[2], "mine", 1)] * 2
 
 
 def test_rules_learnt_from_half_the_labels_predict_the_other_half(spark):
     docs, labels = (queries.read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
-    rules = learn_quality_rules(docs, labels.filter("doc_id < 500"))
+    rules = learn_quality_rules(docs, labels.filter("doc_id < 500").drop("toxic"))
     held_out = judge_quality(docs.join(labels.filter("doc_id >= 500"), "doc_id"), rules).collect()
     accuracy = np.mean([row.kept == row.quality for row in held_out])
     assert accuracy > 0.93 and accuracy > np.mean([row.base_failed != row.quality for row in held_out]) + 0.03
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
+    docs, labels = (queries.read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    learnt = learn_quality_rules(docs, labels.filter("doc_id < 5000"))
+    held_out = judge_quality(docs.join(labels.filter("doc_id >= 5000 AND quality = 1"), "doc_id"), learnt)
+    kept = dict(held_out.filter("NOT base_failed").groupBy("toxic").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[0] > 0.98 and kept[1] < 0.25
+
+
+def test_flagged_words_count_in_any_case_and_punctuation_but_only_whole(spark):
+    # The insults in these tests are made up.
+    texts = ['Zorp, "ZORP!" zorp', "zorps un-zorp zo rp", "(ÉGAD)\n\tzorp.", "... !", "", None]
+    judged = judge_quality(documents(spark, texts), QualityRules(flagged_words=("zorp", "égad")))
+    assert unordered(judged.select("doc_id", "n_flagged")) == list(enumerate([3, 0, 2, 0, 0, 0]))
+
+
+def test_near_copies_of_a_toxic_text_do_not_flag_its_vocabulary(spark):
+    # Made-up insults, in thirty texts with no label for quality and in sixty near copies of one more.
+    texts = [prose(seed, 50) for seed in range(200)]
+    texts += [f"{prose(seed, 50)} Zorp!" for seed in range(200, 230)]
+    texts += [f"{prose(999, 300, 10**9)} blarg copy{copy}" for copy in range(60)]
+    labels = [(key, 1 if key < 200 else None, int(key >= 200)) for key in range(len(texts))] + [(200, None, 0)]
+    learnt = learn_quality_rules(documents(spark, texts), table(spark, f"{LABELS}, toxic int", labels))
+    assert {"zorp", "blarg"} <= set(learnt.flagged_words) and len(learnt.flagged_words) <= 6
+
+    unseen = [prose(1000, 50), f"zorp {prose(1001, 50)}", f"{prose(1002, 50)} blarg"]
+    assert unordered(keep_good(documents(spark, unseen), learnt).select("doc_id")) == [(0,)]
+
+
 def test_without_usable_labels_or_documents_there_are_no_rules(spark):
     labels = table(spark, LABELS, [(0, None), (None, 0), (1, 0), (1, 1), (9, 0)])
-    assert learn_quality_rules(documents(spark, [prose(0, 20), None]), labels) == []
-    assert learn_quality_rules(documents(spark, []), table(spark, LABELS, [])) == []
+    assert learn_quality_rules(documents(spark, [prose(0, 20), None]), labels) == NOTHING_LEARNT
+    assert learn_quality_rules(documents(spark, []), table(spark, LABELS, [])) == NOTHING_LEARNT
     assert judge_quality(documents(spark, [])).collect() == []
 
 
