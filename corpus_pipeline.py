@@ -20,7 +20,7 @@ from lapledger.runtime import Scratch, build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or those learnt from the labels reject, null and empty texts among it."""
+    """Drop what the fixed rules reject, null and empty texts among it, and what the learnt ones find poor or toxic."""
     return keep_good(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
