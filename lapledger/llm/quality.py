@@ -159,23 +159,42 @@ def _counts(text: Column, flagged_words: Sequence[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once. Most texts have none and need no sort."""
+    """The number of words inside windows that occur more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (F.get(ordered, i - 1).window == entry.window) | (F.get(ordered, i + 1).window == entry.window)
+    Windows are first compared by hash, which shows that most texts have no repeat and need no sort. Only those
+    that share a hash are then compared by their words.
+    """
+
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelt(start: Column) -> Column:
+        return _window_at(F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " "), start)
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _repeated_starts(F.transform(hashes, _window_at))
+        repeats = F.sort_array(_repeated_starts(F.transform(suspects, spelt)))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(repeats, covered)).otherwise(0)
+
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(F.transform(starts, hashed), count)).otherwise(0)
+
+
+def _window_at(window: Column, start: Column) -> Column:
+    return F.struct(window.alias("window"), start.alias("start"))
+
+
+def _repeated_starts(windows: Column) -> Column:
+    """The ``start`` of every entry whose ``window`` another entry has too."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return (F.get(ordered, i - 1).window == entry.window) | (F.get(ordered, i + 1).window == entry.window)
+
+        return F.filter(ordered, has_twin).start
 
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, _REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(windows), with_twins)
