@@ -50,7 +50,8 @@ def profile(spark: SparkSession, options: Options) -> None:
 
 def stage(spark: SparkSession, options: Options) -> None:
     """Profile and clean raw CSV files, and write the staged files."""
-    stage_raw_files(spark, options.raw_dir, options.staged_dir, _file_tables(options), options.quarantine)
+    file_tables = _file_tables(options)
+    stage_raw_files(spark, options.raw_dir, options.staged_dir, file_tables, options.quarantine, options.compression)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
@@ -216,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = command(stage, "raw_dir", "staged_dir")
     arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, metavar="TABLE")
     arguments.add_argument("--quarantine", action="store_true", help="set malformed records aside instead of failing")
+    arguments.add_argument("--compression", metavar="CODEC", help="of the staged files, such as gzip")
 
     command(ingest, "raw_dir", "store")
     command(apply, "staged_dir", "store")
