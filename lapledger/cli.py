@@ -56,7 +56,8 @@ def stage(spark: SparkSession, options: Options) -> None:
 
 def ingest(spark: SparkSession, options: Options) -> None:
     """Stage and load an export as it was delivered, setting aside whatever is malformed or breaks a constraint."""
-    for outcome in ingest_export(options.raw_dir, _file_tables(options), TableStore(spark, options.store)):
+    store = TableStore(spark, options.store)
+    for outcome in ingest_export(options.raw_dir, _file_tables(options), store, compression=options.compression):
         print(outcome)
 
 
@@ -202,6 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
             arguments.add_argument(
                 "--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="if not TABLE.csv"
             )
+        if handler in (stage, ingest):
+            arguments.add_argument("--compression", metavar="CODEC", help="of the staged files, such as gzip")
         if handler in (publish, run, pull):
             for field in fields(ReportParameters):
                 arguments.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
@@ -217,7 +220,6 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = command(stage, "raw_dir", "staged_dir")
     arguments.add_argument("--tables", nargs="+", choices=OPERATIONAL, metavar="TABLE")
     arguments.add_argument("--quarantine", action="store_true", help="set malformed records aside instead of failing")
-    arguments.add_argument("--compression", metavar="CODEC", help="of the staged files, such as gzip")
 
     command(ingest, "raw_dir", "store")
     command(apply, "staged_dir", "store")
