@@ -12,6 +12,7 @@ from lapledger.functions.values import pair_order
 from lapledger.operators.ordering import run_label
 from lapledger.operators.quantiles import MAX_SORTED_ROWS, exact_quantiles
 from lapledger.operators.skew import with_aggregates
+from lapledger.operators.spreading import spread
 from lapledger.runtime import Scratch, materialize
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -46,7 +47,7 @@ def lap_gaps(tables: Tables) -> DataFrame:
     own_laps = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     laps = _timed_laps(tables).filter("lap >= 1")
     crossings = (
-        laps.repartition(*CAR)
+        spread(laps, CAR)
         .distinct()
         .withColumns({"elapsed_ms": F.sum("milliseconds").over(own_laps), "laps": F.count("*").over(own_laps)})
         .filter("laps = lap")
@@ -75,7 +76,7 @@ def lap_gaps(tables: Tables) -> DataFrame:
         "ahead_driverid": F.lag("driverid").over(road),
         "gap_ahead_ms": elapsed - F.lag(elapsed).over(road),
     }
-    both = crossings.unionByName(markers, allowMissingColumns=True)
+    both = spread(crossings.unionByName(markers, allowMissingColumns=True), ["raceid", "lap", "slice"])
     return both.withColumns(gaps).filter("leader_ms IS NULL").select(*LAP, "elapsed_ms", *gaps)
 
 
