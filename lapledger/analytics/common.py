@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.values import sum_or_zero
+from lapledger.operators.spreading import spread
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -22,8 +23,7 @@ def laps_with_stops(tables: Tables) -> DataFrame:
     laps = tables.lap_times.filter("milliseconds > 0").selectExpr(*LAP, "milliseconds", "false AS pitted")
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(*LAP, "NULL AS milliseconds", "true AS pitted")
     return (
-        laps.union(stops)
-        .repartition(*CAR)
+        spread(laps.union(stops), CAR)
         .groupBy(LAP)
         .agg(F.expr("max(milliseconds) AS milliseconds"), F.expr("max(pitted) AS pitted"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.laps import lap_gaps
+from lapledger.models import lap_time
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
 from tests.support import tuples, unordered, write_archive
@@ -39,3 +40,7 @@ def assert_same_rows_from_small_tasks(job, tables, monkeypatch):
 
 def test_gaps_are_found_in_small_tasks(tables, monkeypatch):
     assert_same_rows_from_small_tasks(lap_gaps, tables, monkeypatch)
+
+
+def test_lap_histories_are_built_in_small_tasks(tables, monkeypatch):
+    assert_same_rows_from_small_tasks(lap_time._laps_with_history, tables, monkeypatch)
