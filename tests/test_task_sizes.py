@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.laps import lap_gaps
+from lapledger.analytics.pit_stops import stint_degradation
 from lapledger.models import lap_time
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
@@ -44,3 +45,7 @@ def test_gaps_are_found_in_small_tasks(tables, monkeypatch):
 
 def test_lap_histories_are_built_in_small_tasks(tables, monkeypatch):
     assert_same_rows_from_small_tasks(lap_time._laps_with_history, tables, monkeypatch)
+
+
+def test_stints_are_measured_in_small_tasks(tables, monkeypatch):
+    assert_same_rows_from_small_tasks(stint_degradation, tables, monkeypatch)
