@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.parsing import duration_ms
 from lapledger.operators.frames import join_null_safe
+from lapledger.operators.quantiles import MAX_SORTED_ROWS
 from lapledger.operators.skew import with_aggregates
+from lapledger.operators.spreading import spread
 from lapledger.runtime import Scratch, write_measured
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
@@ -24,6 +26,9 @@ _QUORUM = 3
 # The least scatter assumed, as a share of the lap time, where laps are too few or too even to show it.
 _MIN_SCATTER = 0.005
 
+# Bounds a broadcast. Any further race has under a 100,000th of all laps.
+_MAX_CROWDED_RACES = 100_000
+
 _KIND = """
     CASE
         WHEN coalesce(milliseconds, 0) <= 0 THEN 'no_time'
@@ -76,35 +81,59 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     return classified
 
 
-def _laps_with_pit_times(tables: Tables) -> DataFrame:
-    """Each lap once, with the time its text states and its pit stop if it had one."""
+def _laps_and_stops(tables: Tables) -> DataFrame:
+    """The rows of both tables: each lap with the time its text states, and each pit stop."""
     laps = tables.lap_times.select(
         *LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"), F.lit(False).alias("pitted")
     )
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(
         *LAP, "true AS pitted", "if(milliseconds > 0, milliseconds, NULL) AS pit_ms"
     )
-    both = laps.unionByName(stops, allowMissingColumns=True)
-    merged = [F.expr(f"max({column}) AS {column}") for column in both.columns if column not in LAP]
-    return both.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
+    return laps.unionByName(stops, allowMissingColumns=True)
 
 
-def with_expectation(tables: Tables) -> DataFrame:
-    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
+def _merged(rows: DataFrame) -> DataFrame:
+    """Each lap once, with its pit stop if it had one."""
+    merged = [F.expr(f"max({column}) AS {column}") for column in rows.columns if column not in LAP]
+    laps = rows.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
+    return laps.withColumn("clean_ms", F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)"))
 
-    A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
+
+def _with_field(rows: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """The merged laps, each with what the whole field did on that lap.
+
+    An ordinary race goes to one task, which compares its laps across the field and along each car without another
+    shuffle. A race with too many laps for that is dealt out by car and joined with one summary per lap.
     """
-    clean_ms = F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)")
     of_the_field = {
         "field_ms": F.median("clean_ms"),
         "field_size": F.count("clean_ms"),
         "last_place": F.max("position"),
     }
+    sizes = lap_times.groupBy("raceid").count().filter(f"count > {MAX_SORTED_ROWS}")
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "raceid").limit(_MAX_CROWDED_RACES).select("raceid"))
+    by_race = _merged(spread(join_null_safe(rows, crowded, ["raceid"], "anti"), ["raceid"]))
+    by_car = _merged(spread(join_null_safe(rows, crowded, ["raceid"], "semi"), CAR))
+    same_lap = Window.partitionBy("raceid", "lap")
+    ordinary = by_race.withColumns({name: total.over(same_lap) for name, total in of_the_field.items()})
+    return ordinary.unionByName(with_aggregates(by_car, ["raceid", "lap"], of_the_field))
+
+
+def with_expectation(tables: Tables, notes: DataFrame | None = None) -> DataFrame:
+    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
+
+    A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
+
+    ``notes`` has a lap's key and further columns, of which each lap gets the greatest values. They travel in the same
+    shuffle, and have no bearing on what is expected.
+    """
+    rows, noted = _laps_and_stops(tables), []
+    if notes is not None:
+        rows, noted = rows.unionByName(notes.dropna(subset=LAP), allowMissingColumns=True), notes.drop(*LAP).columns
     car = Window.partitionBy(*CAR)
     in_order = car.orderBy("lap")
-    laps = _laps_with_pit_times(tables).withColumn("clean_ms", clean_ms)
     laps = (
-        with_aggregates(laps, ["raceid", "lap"], of_the_field)
+        _with_field(rows, tables.lap_times)
         .withColumn("witnessed", F.col("field_size") >= _QUORUM)
         .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
         .withColumns(
@@ -119,6 +148,7 @@ def with_expectation(tables: Tables) -> DataFrame:
     )
     return laps.join(tables.races.select("raceid", "circuitid"), "raceid", "left").selectExpr(
         *LAP,
+        *noted,
         "circuitid",
         "milliseconds",
         "pitted",

@@ -45,8 +45,11 @@ def predict_timing_faults(
     with Scratch(feed.sparkSession) as scratch:
         is_example = F.expr(f"year < {first_test_year} AND corrected IS NOT NULL")
         label = F.col("corrected").cast("double")
-        laps, measured = scratch.save_measured(_labelled_laps(tables, feed), share=F.avg(F.when(is_example, label)))
-        laps = laps.withColumns({"label": label, "features": feature_vector(_FEATURES)})
+        # The grades take a few bits each on disk, unlike the shares that they are made from.
+        grades = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
+        graded = _labelled_laps(tables, feed).selectExpr(*LAP, "year", "milliseconds", "corrected", *grades)
+        laps, measured = scratch.save_measured(graded, share=F.avg(F.when(is_example, label)))
+        laps = laps.withColumns({"label": label, "features": feature_vector({name: name for name in _FEATURES})})
         held_out, baseline = laps.filter(f"year >= {first_test_year}"), F.lit(measured["share"] or 0.0)
 
         model, probability = None, baseline
@@ -63,12 +66,11 @@ def predict_timing_faults(
 def _labelled_laps(tables: Tables, feed: DataFrame) -> DataFrame:
     """Each timed lap of the feed, with the share by which it and its neighbours exceed what was expected."""
     in_order = Window.partitionBy(*CAR).orderBy("lap")
+    published = tables.lap_times.filter("milliseconds > 0").selectExpr(*LAP, "milliseconds AS final_ms")
     laps = (
-        with_expectation(tables.replacing(lap_times=conform(feed, OPERATIONAL["lap_times"])))
+        with_expectation(tables.replacing(lap_times=conform(feed, OPERATIONAL["lap_times"])), notes=published)
         .filter("milliseconds > 0")
         .withColumn("excess", F.col("ratio") - 1)
         .withColumns({"excess_before": F.lag("excess").over(in_order), "excess_after": F.lead("excess").over(in_order)})
     )
-    published = tables.lap_times.filter("milliseconds > 0").groupBy(LAP).agg(F.max("milliseconds").alias("final_ms"))
-    labelled = laps.join(published, LAP, "left").withColumn("corrected", F.expr("milliseconds != final_ms"))
-    return with_race(labelled, tables, "year")
+    return with_race(laps.withColumn("corrected", F.expr("milliseconds != final_ms")), tables, "year")

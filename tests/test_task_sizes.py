@@ -1,15 +1,18 @@
 """More laps make more tasks, not larger ones, whatever number of shuffle partitions the session has."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.laps import lap_gaps
 from lapledger.analytics.pit_stops import stint_degradation
-from lapledger.models import lap_time
+from lapledger.models import lap_time, timing_faults
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
 from tests.support import tuples, unordered, write_archive
+from tests.test_scale import final_plan
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,10 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffle_keys(rows: DataFrame) -> set[str]:
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange hashpartitioning(.*)", final_plan(rows)))))
+
+
 def assert_same_rows_from_small_tasks(job, tables, monkeypatch):
     expected = unordered(job(tables))
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 150)
@@ -49,3 +56,12 @@ def test_lap_histories_are_built_in_small_tasks(tables, monkeypatch):
 
 def test_stints_are_measured_in_small_tasks(tables, monkeypatch):
     assert_same_rows_from_small_tasks(stint_degradation, tables, monkeypatch)
+
+
+def test_a_feed_is_compared_and_labelled_without_shuffling_its_races_apart(tables):
+    feed = tables.lap_times.selectExpr("raceid", "driverid", "lap", "milliseconds + int(lap = 3) AS milliseconds")
+    published = tables.replacing(lap_times=tables.lap_times.filter("lap != 4"))
+    laps = timing_faults._labelled_laps(published, feed.filter("lap <= 4"))
+    assert shuffle_keys(laps) == {"raceid"}
+    labels = [(1, False, 225), (2, False, 225), (3, True, 225), (4, None, 225)]
+    assert unordered(laps.groupBy("lap", "corrected").count()) == labels
