@@ -106,7 +106,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 def run(spark: SparkSession, options: Options) -> None:
     """Run all stages, or chosen ones, from raw CSV files to warehouse and reports."""
     layout = Layout(spark, options.root)
-    run_stages(options.raw_dir, layout, options.stages, _report_parameters(options), _file_tables(options))
+    parameters, file_tables = _report_parameters(options), _file_tables(options)
+    run_stages(options.raw_dir, layout, options.stages, parameters, file_tables, options.compression)
 
 
 def pull(spark: SparkSession, options: Options) -> None:
@@ -203,7 +204,6 @@ def build_parser() -> argparse.ArgumentParser:
             arguments.add_argument(
                 "--file", type=_pair, action="append", default=[], metavar="FILE=TABLE", help="if not TABLE.csv"
             )
-        if handler in (stage, ingest):
             arguments.add_argument("--compression", metavar="CODEC", help="of the staged files, such as gzip")
         if handler in (publish, run, pull):
             for field in fields(ReportParameters):
