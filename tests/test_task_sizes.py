@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.laps import lap_gaps
 from lapledger.analytics.pit_stops import stint_degradation
-from lapledger.models import lap_time, timing_faults
+from lapledger.models import anomalies, lap_time, timing_faults
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
 from tests.support import tuples, unordered, write_archive
@@ -65,3 +65,12 @@ def test_a_feed_is_compared_and_labelled_without_shuffling_its_races_apart(table
     assert shuffle_keys(laps) == {"raceid"}
     labels = [(1, False, 225), (2, False, 225), (3, True, 225), (4, None, 225)]
     assert unordered(laps.groupBy("lap", "corrected").count()) == labels
+
+
+def test_only_a_crowded_race_is_split_and_its_expected_times_stay_the_same(tables, monkeypatch):
+    whole = anomalies.with_expectation(tables)
+    assert shuffle_keys(whole) == {"raceid"}
+    monkeypatch.setattr(anomalies, "MAX_SORTED_ROWS", 100)
+    split = anomalies.with_expectation(tables)
+    assert "driverid" in shuffle_keys(split)
+    assert unordered(split) == unordered(whole)
