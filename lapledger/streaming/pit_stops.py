@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.functions.parsing import clock_seconds
 from lapledger.operators.frames import join_null_safe
-from lapledger.operators.skew import join_summary
+from lapledger.operators.spreading import estimated_rows, spread
 from lapledger.runtime import concurrently
 from lapledger.schemas import CAR, LAP, TableSpec
 from lapledger.streaming.feeds import StreamTarget
@@ -53,17 +53,29 @@ def match_stops_with_laps(stops: DataFrame, laps: DataFrame, target: StreamTarge
         stops_seen, laps_seen, stored = concurrently(
             store.spark, lambda spec: store.read(spec.name, near=batch), [_STOPS_SEEN, _LAPS_SEEN, PIT_LAPS]
         )
-        of_touched_cars = stops_seen.distinct().join(batch.select(CAR).distinct(), CAR, "semi")
-        matches = (
-            join_summary(laps_seen, of_touched_cars, LAP)
-            .distinct()
-            .withColumn("track_ms", F.expr("bigint(lap_ms) - pit_ms"))
-        )
+        matches = _matches(stops_seen.join(batch.select(CAR).distinct(), CAR, "semi"), laps_seen)
         store.append(PIT_LAPS, join_null_safe(matches, stored, [*LAP, "stop", "pit_ms"], "anti"))
 
     return target.start(both_feeds, apply_batch)
 
 
+def _matches(stops: DataFrame, laps: DataFrame) -> DataFrame:
+    """Each distinct pair of a stop and its lap, found in tasks small enough to sort without spilling.
+
+    Laps travel in stretches of 64. That keeps a car's laps together, so that they compress well, and bounds the
+    laps that each stop is compared with.
+    """
+    row_count, stretch = estimated_rows(stops) + estimated_rows(laps), [*CAR, "stretch"]
+    stops, laps = (spread(side.selectExpr("*", "lap >> 6 AS stretch"), stretch, row_count) for side in (stops, laps))
+    return (
+        laps.distinct()
+        .join(stops.distinct().withColumnRenamed("lap", "pit_lap"), stretch)
+        # Spark would make a plain equality part of the join's key, and shuffle both sides again.
+        .filter("lap - pit_lap = 0")
+        .selectExpr(*LAP, "stop", "pit_ms", "position", "lap_ms", "bigint(lap_ms) - pit_ms AS track_ms")
+    )
+
+
 def maintain_pit_sessions(stops: DataFrame, target: StreamTarget, gap_seconds: int = 60) -> StreamingQuery:
     """Keep each race's bursts of pit-lane activity: runs of stops at most ``gap_seconds`` apart.
 

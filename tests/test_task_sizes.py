@@ -11,6 +11,7 @@ from lapledger.analytics.pit_stops import stint_degradation
 from lapledger.models import anomalies, lap_time, timing_faults
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
+from lapledger.streaming import pit_stops
 from tests.support import tuples, unordered, write_archive
 from tests.test_scale import final_plan
 
@@ -74,3 +75,13 @@ def test_only_a_crowded_race_is_split_and_its_expected_times_stay_the_same(table
     split = anomalies.with_expectation(tables)
     assert "driverid" in shuffle_keys(split)
     assert unordered(split) == unordered(whole)
+
+
+def test_stops_meet_their_laps_once_in_small_tasks(tables, monkeypatch):
+    def matches(tables):
+        stops = tables.pit_stops.selectExpr("raceid", "driverid", "lap", "stop", "milliseconds AS pit_ms")
+        laps = tables.lap_times.selectExpr("raceid", "driverid", "lap", "position", "milliseconds AS lap_ms")
+        return pit_stops._matches(stops.union(stops), laps.union(laps))
+
+    assert matches(tables).count() == 225
+    assert_same_rows_from_small_tasks(matches, tables, monkeypatch)
