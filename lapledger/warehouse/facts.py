@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.values import date_key, seconds
 from lapledger.operators.cleaning import sentinel_cast
+from lapledger.operators.spreading import spread
 from lapledger.schemas import CAR, LAP
 from lapledger.sources.tables import Tables
 
@@ -46,7 +47,7 @@ def fact_race_results(tables: Tables) -> DataFrame:
 
 def fact_lap_times(tables: Tables) -> DataFrame:
     """Each lap once, with its time in seconds."""
-    return in_lap_fact_form(tables.lap_times.dropDuplicates(LAP))
+    return in_lap_fact_form(spread(tables.lap_times, CAR).dropDuplicates(LAP))
 
 
 def in_lap_fact_form(lap_times: DataFrame) -> DataFrame:

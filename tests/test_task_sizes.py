@@ -12,6 +12,7 @@ from lapledger.models import anomalies, lap_time, timing_faults
 from lapledger.operators import spreading
 from lapledger.sources.archive import typed_tables
 from lapledger.streaming import pit_stops
+from lapledger.warehouse.facts import fact_lap_times
 from tests.support import tuples, unordered, write_archive
 from tests.test_scale import final_plan
 
@@ -85,3 +86,7 @@ def test_stops_meet_their_laps_once_in_small_tasks(tables, monkeypatch):
 
     assert matches(tables).count() == 225
     assert_same_rows_from_small_tasks(matches, tables, monkeypatch)
+
+
+def test_the_lap_fact_drops_copies_in_small_tasks(tables, monkeypatch):
+    assert_same_rows_from_small_tasks(fact_lap_times, tables, monkeypatch)
