@@ -81,10 +81,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a checksum of those that the rules found."""
+    """Each document's secrets as ``kind:start:end``, with counts and a checksum of those that the rules found.
+
+    A span is a whole match, so that of an assignment includes its name. Spans are listed by start and then by kind.
+    """
+
+    def span(secret: Column) -> Column:
+        rank = F.array_position(F.lit([*RULES, LEARNT]), secret.kind)
+        text = F.concat_ws(":", secret.kind, secret.match_start, secret.end)
+        return F.struct(secret.match_start, rank, text.alias("text"))
 
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     docs = _texts(spark, data_dir)
     return find_secrets(docs, train_secret_classifier(label_by_rules(docs))).select(

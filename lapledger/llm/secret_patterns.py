@@ -24,10 +24,10 @@ _NO_WORD = re.compile(r"[0-9]|.[A-Z]")
 _BEFORE, _AFTER = 24, 12
 
 
-def rule_matches(text: str) -> list[tuple[int, int, str]]:
-    """The (start, end, kind) of what the fixed rules find, in the order of the rules."""
+def rule_matches(text: str) -> list[tuple[int, int, str, int]]:
+    """The (start, end, kind) of each secret that the fixed rules find and the start of its match, rule by rule."""
     return [
-        (*match.span(pattern.groups), kind)
+        (*match.span(pattern.groups), kind, match.start())
         for kind, (pattern, length) in RULES.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= length

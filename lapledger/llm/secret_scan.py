@@ -20,7 +20,9 @@ from lapledger.runtime import Scratch
 
 LEARNT = "model"
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "probability": pa.float64()})
+_SPAN = pa.struct(
+    dict(start=pa.int32(), end=pa.int32(), kind=pa.string(), probability=pa.float64(), match_start=pa.int32())
+)
 _FINDING = pa.struct({"before": pa.string(), "candidate": pa.string(), "after": pa.string(), "secret": pa.bool_()})
 # Words and numbers with single separators, as in addresses and dates. No key generator writes that.
 _READABLE = re.compile(r"[+/]*[A-Z]?[a-z]*[0-9]*(?:[._/-](?:[a-z]+[0-9]?|[0-9]+))*")
@@ -78,9 +80,11 @@ def find_secrets(docs: DataFrame, classifier: SecretClassifier) -> DataFrame:
     ``assign``, ``access`` and ``hex`` come from the fixed rules and may overlap. The network adds the kind ``model``
     for candidates that are not covered yet. Secrets are ordered by start, and then by kind as listed here.
 
+    ``match_start`` is where the whole match begins: for ``assign`` at the name before the value, else at ``start``.
+
     A null or empty text has none. Each row is scanned alone, repeated or not.
     """
-    span = "array<struct<start: int, end: int, kind: string, probability: double>>"
+    span = "array<struct<start: int, end: int, kind: string, probability: double, match_start: int>>"
     secrets = per_text(docs, lambda texts: pa.array(_scan(texts, classifier), pa.list_(_SPAN)), span)
     return with_fields(docs, F.struct(secrets.alias("secrets")))
 
@@ -106,11 +110,11 @@ def _replaced(text: str, spans: Iterable[tuple], replacement: str) -> str:
 
 
 def _scan(texts: pa.Array, classifier: SecretClassifier) -> list[list[tuple]]:
-    """Each text's secrets as (start, end, kind, probability), by start."""
+    """Each text's secrets as (start, end, kind, probability, match_start), by start."""
     spans: list[list[tuple]] = [[] for _ in range(len(texts))]
     covered, places, examples = {}, [], []
     for row, text in _suspects(texts):
-        spans[row] = [(*match, 1.0) for match in rule_matches(text)]
+        spans[row] = [(*secret, 1.0, match_start) for *secret, match_start in rule_matches(text)]
         covered[row] = _coverage(text, spans[row])
         for start, end in candidates(text):
             places.append((row, start, end))
@@ -118,7 +122,7 @@ def _scan(texts: pa.Array, classifier: SecretClassifier) -> list[list[tuple]]:
     for (row, start, end), probability in zip(places, classifier.probabilities(examples), strict=True):
         if probability >= classifier.threshold and not covered[row][start:end].all():
             covered[row][start:end] = True
-            spans[row].append((start, end, LEARNT, probability))
+            spans[row].append((start, end, LEARNT, probability, start))
     return [sorted(found, key=lambda span: span[0]) for found in spans]
 
 

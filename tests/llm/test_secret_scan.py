@@ -128,3 +128,15 @@ def test_the_query_lists_the_secrets_of_the_sample(spark):
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in by_the_rules(text))
         counts = [listed.count(kind) for kind, *_ in PATTERNS]
         assert found[key] == (key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        f"🏁 token = '{HEX}'": (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"{HEX} ApiKey:AKIA{'7' * 16} passwd=short": (1, 1, 1, "hex:0:32,assign:33:60,access:40:60"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for key, (*counts, listed) in enumerate(expected.values()):
+        assert found[key] == (key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
