@@ -63,7 +63,8 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
     """
     quartiles = "percentile_approx(if(pitted, NULL, ln(ratio)), array(0.25, 0.75), 200)"
     with Scratch(tables.lap_times.sparkSession) as scratch:
-        laps = scratch.save(with_expectation(tables))
+        # Expected times and ratios differ on every lap and hardly compress, unlike the paces that they are made from.
+        laps = _with_ratio(scratch.save(_compared_laps(tables)))
         norms, _ = write_measured(
             laps.groupBy("circuitid").agg(
                 F.expr(f"greatest(({quartiles}[1] - {quartiles}[0]) / 1.349, {_MIN_SCATTER}) AS scatter"),
@@ -82,9 +83,13 @@ def classify_laps(tables: Tables, model_dir: str) -> DataFrame:
 
 
 def _laps_and_stops(tables: Tables) -> DataFrame:
-    """The rows of both tables: each lap with the time its text states, and each pit stop."""
+    """The rows of both tables: each lap with the time its text states, and each pit stop.
+
+    That time is given as its ``text_excess`` over the milliseconds, which is mostly 0 and takes no room in a shuffle.
+    """
+    text_excess = duration_ms("time") - F.expr("coalesce(milliseconds, 0L)")
     laps = tables.lap_times.select(
-        *LAP, "position", "milliseconds", duration_ms("time").alias("text_ms"), F.lit(False).alias("pitted")
+        *LAP, "position", "milliseconds", text_excess.alias("text_excess"), F.lit(False).alias("pitted")
     )
     stops = tables.pit_stops.dropna(subset=LAP).selectExpr(
         *LAP, "true AS pitted", "if(milliseconds > 0, milliseconds, NULL) AS pit_ms"
@@ -94,59 +99,60 @@ def _laps_and_stops(tables: Tables) -> DataFrame:
 
 def _merged(rows: DataFrame) -> DataFrame:
     """Each lap once, with its pit stop if it had one."""
+    rows = rows.withColumn("text_ms", F.expr("text_excess + coalesce(milliseconds, 0L)")).drop("text_excess")
     merged = [F.expr(f"max({column}) AS {column}") for column in rows.columns if column not in LAP]
     laps = rows.groupBy(LAP).agg(*merged, F.expr("any(NOT pitted) AS recorded")).filter("recorded")
     return laps.withColumn("clean_ms", F.expr("if(milliseconds > 0 AND NOT pitted, milliseconds, NULL)"))
 
 
-def _with_field(rows: DataFrame, lap_times: DataFrame) -> DataFrame:
-    """The merged laps, each with what the whole field did on that lap.
+def _with_car(laps: DataFrame) -> DataFrame:
+    """Each lap with what its car did on the laps around it, and how that car usually compares with the field."""
+    car = Window.partitionBy(*CAR)
+    in_order = car.orderBy("lap")
+    return (
+        laps.withColumn("witnessed", F.col("field_size") >= _QUORUM)
+        .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
+        .withColumns(
+            {
+                "neighbour_ms": F.greatest(F.lag("clean_ms").over(in_order), F.lead("clean_ms").over(in_order)),
+                "previous_place": F.lag("position").over(in_order),
+                "usual_ms": F.percentile("clean_ms", 0.25).over(car),
+                "car_factor": F.when(F.count("relative").over(car) >= _QUORUM, F.median("relative").over(car)),
+            }
+        )
+    )
+
+
+def _in_context(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The merged laps, each with what the whole field did on that lap, its car's pace and its circuit.
 
     An ordinary race goes to one task, which compares its laps across the field and along each car without another
-    shuffle. A race with too many laps for that is dealt out by car and joined with one summary per lap.
+    shuffle. A race with too many laps for that is dealt out by car and joined with one summary per lap. The two kinds
+    meet only at the end, so that one crowded race does not send all the others through its shuffles.
     """
     of_the_field = {
         "field_ms": F.median("clean_ms"),
         "field_size": F.count("clean_ms"),
         "last_place": F.max("position"),
     }
-    sizes = lap_times.groupBy("raceid").count().filter(f"count > {MAX_SORTED_ROWS}")
+    sizes = tables.lap_times.groupBy("raceid").count().filter(f"count > {MAX_SORTED_ROWS}")
     crowded = F.broadcast(sizes.orderBy(F.desc("count"), "raceid").limit(_MAX_CROWDED_RACES).select("raceid"))
     by_race = _merged(spread(join_null_safe(rows, crowded, ["raceid"], "anti"), ["raceid"]))
     by_car = _merged(spread(join_null_safe(rows, crowded, ["raceid"], "semi"), CAR))
     same_lap = Window.partitionBy("raceid", "lap")
-    ordinary = by_race.withColumns({name: total.over(same_lap) for name, total in of_the_field.items()})
-    return ordinary.unionByName(with_aggregates(by_car, ["raceid", "lap"], of_the_field))
-
-
-def with_expectation(tables: Tables, notes: DataFrame | None = None) -> DataFrame:
-    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
+    ordinary = _with_car(by_race.withColumns({name: total.over(same_lap) for name, total in of_the_field.items()}))
+    split = _with_car(spread(with_aggregates(by_car, ["raceid", "lap"], of_the_field), CAR))
+    circuits = tables.races.select("raceid", "circuitid")
+    crowded_circuits = F.broadcast(circuits.join(crowded, "raceid", "semi"))
+    return ordinary.join(circuits, "raceid", "left").unionByName(split.join(crowded_circuits, "raceid", "left"))
 
-    A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
 
-    ``notes`` has a lap's key and further columns, of which each lap gets the greatest values. They travel in the same
-    shuffle, and have no bearing on what is expected.
-    """
+def _compared_laps(tables: Tables, notes: DataFrame | None = None) -> DataFrame:
+    """Each lap with the pace of its field and of its car, and the signs that tell a fault from an incident."""
     rows, noted = _laps_and_stops(tables), []
     if notes is not None:
         rows, noted = rows.unionByName(notes.dropna(subset=LAP), allowMissingColumns=True), notes.drop(*LAP).columns
-    car = Window.partitionBy(*CAR)
-    in_order = car.orderBy("lap")
-    laps = (
-        _with_field(rows, tables.lap_times)
-        .withColumn("witnessed", F.col("field_size") >= _QUORUM)
-        .withColumn("relative", F.expr("if(witnessed, clean_ms / field_ms, NULL)"))
-        .withColumns(
-            {
-                "neighbour_ms": F.greatest(F.lag("clean_ms").over(in_order), F.lead("clean_ms").over(in_order)),
-                "previous_place": F.lag("position").over(in_order),
-                "usual_ms": F.percentile("clean_ms", 0.25).over(car),
-                "car_factor": F.when(F.count("relative").over(car) >= _QUORUM, F.median("relative").over(car)),
-            }
-        )
-        .withColumn("expected_ms", F.expr("if(witnessed, field_ms * coalesce(car_factor, 1), usual_ms)"))
-    )
-    return laps.join(tables.races.select("raceid", "circuitid"), "raceid", "left").selectExpr(
+    return _in_context(rows, tables).selectExpr(
         *LAP,
         *noted,
         "circuitid",
@@ -155,9 +161,28 @@ def with_expectation(tables: Tables, notes: DataFrame | None = None) -> DataFram
         "pit_ms",
         "witnessed",
         "usual_ms",
-        "expected_ms",
+        "field_ms",
+        "car_factor",
         "text_ms != milliseconds AS text_differs",
         "neighbour_ms > 1.25 * usual_ms AS beside_slow_lap",
         "position <= previous_place AND position < last_place AS kept_place",
-        "(double(milliseconds) - coalesce(pit_ms, 0)) / expected_ms AS ratio",
     )
+
+
+def _with_ratio(compared: DataFrame) -> DataFrame:
+    return (
+        compared.withColumn("expected_ms", F.expr("if(witnessed, field_ms * coalesce(car_factor, 1), usual_ms)"))
+        .withColumn("ratio", F.expr("(double(milliseconds) - coalesce(pit_ms, 0)) / expected_ms"))
+        .drop("field_ms", "car_factor")
+    )
+
+
+def with_expectation(tables: Tables, notes: DataFrame | None = None) -> DataFrame:
+    """Each lap with the time expected of it, and the ``ratio`` of its time on track to that.
+
+    A lap is ``witnessed`` if enough cars were timed on it. Otherwise its car's ``usual_ms`` is all there is.
+
+    ``notes`` has a lap's key and further columns, of which each lap gets the greatest values. They travel in the same
+    shuffle, and have no bearing on what is expected.
+    """
+    return _with_ratio(_compared_laps(tables, notes))
